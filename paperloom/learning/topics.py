@@ -1,0 +1,56 @@
+"""News topics, learned by spherical k-means on TF-IDF vectors (Dhillon and Modha, Machine Learning, 2001)."""
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paperloom.functions.text import TOKEN_CHAR, terms
+from paperloom.learning.training import training_set
+from paperloom.operators.groups import top_per_group
+
+_N_FEATURES = 2**16
+# Every term keeps a little weight, because a text without any would have no direction to compare.
+_LEAST_WEIGHT = 1e-3
+
+
+def with_terms(articles: DataFrame) -> DataFrame:
+    """The articles whose text has a term. No others can be given a topic."""
+    return articles.where(F.col("text").rlike(TOKEN_CHAR))
+
+
+def train_topics(articles: DataFrame, path: str, n_topics: int = 16, seed: int = 7) -> None:
+    """Learn at most ``n_topics`` topics from ``article_id`` and ``text``, and save the model to a new folder."""
+    counting = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=_N_FEATURES)
+    counts = counting.transform(with_terms(articles).withColumn("_terms", terms("text")))
+    with training_set(counts.select("article_id", "_counts"), "article_id") as (rows, _):
+        rarity = IDF(inputCol="_counts", outputCol="_weights", minDocFreq=3).fit(rows).idf.toArray()
+        weighing = ElementwiseProduct(
+            inputCol="_counts", outputCol="_weights", scalingVec=Vectors.dense(rarity.round(3) + _LEAST_WEIGHT)
+        )
+        clustering = KMeans(
+            featuresCol="_weights", predictionCol="topic_no", k=n_topics, distanceMeasure="cosine", maxIter=10, seed=seed
+        )
+        PipelineModel([counting, weighing, clustering.fit(weighing.transform(rows))]).save(path)
+
+
+def assign_topics(articles: DataFrame, path: str) -> DataFrame:
+    """Add the ``topic_no`` of each article that has a term."""
+    assigned = PipelineModel.load(path).transform(with_terms(articles).withColumn("_terms", terms("text")))
+    return assigned.select(*articles.columns, "topic_no")
+
+
+def describe_topics(assigned: DataFrame, n_terms: int = 10) -> DataFrame:
+    """For each topic, the terms that are in many of its articles and in few others, best first."""
+    holders = (
+        assigned.select("topic_no", F.explode(F.array_distinct(terms("text"))).alias("term"))
+        .groupBy("term", "topic_no")
+        .count()
+        .groupBy("term")
+        .agg(F.sum("count").alias("overall"), F.collect_list(F.struct("topic_no", "count")).alias("by_topic"))
+        .select("term", "overall", F.inline("by_topic"))
+    )
+    weight = F.col("count") ** 2 / F.col("overall")
+    return top_per_group(holders, ["topic_no"], [weight.desc(), "term"], n_terms).select("topic_no", "rank_no", "term")

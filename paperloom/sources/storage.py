@@ -1,0 +1,88 @@
+"""Paths on whatever file system Spark is configured for, and scratch space that outlives an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, target = _locate(spark, path)
+    return files.exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, target = _locate(spark, path)
+    return files.isFile(target)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    files, target = _locate(spark, folder)
+    if not files.exists(target):
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(target))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that must still be free."""
+    files, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. An existing file is never replaced."""
+    files, target = _locate(spark, path)
+    stream = files.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    files, target = _locate(spark, path)
+    stream = files.open(target)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="paperloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder below ``spark.checkpoint.dir``. It is removed when the application ends."""
+    files, folder = _locate(spark, f"{_scratch_root(spark)}/paperloom-{purpose}-{uuid.uuid4().hex}")
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return files.makeQualified(folder).toString()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to scratch space and read them back.
+
+    This cuts the lineage, fixes any non-deterministic column, and gives the optimizer the true size of the
+    rows. Unlike a cache, the copy is still there after executors are lost.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
