@@ -1,26 +1,47 @@
-"""Pulling links, a title and a body out of HTML that may be broken."""
+"""Pulling links, a title and a body out of HTML that may be broken.
 
+Comments, scripts and styles hold neither elements nor text. An unclosed element ends with its parent or the
+page, an end tag without a start is ignored, and a tag that the page's end cuts off is dropped.
+"""
+
+import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
-from html.parser import HTMLParser
 
 # The HTML elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+PAGE_CONTENT = "struct<hrefs: array<string>, title: string, fragments: array<string>>"
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        !--.*?(?:-->|\Z)
+      | (script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1\s*>|\Z)
+      | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
+      | [a-z].*
+      | [!?/][^>]*>?
+      | \Z
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 
 
 @dataclass(frozen=True)
 class Selector:
-    """Elements with this tag, whose attribute contains this text. A part that is left out matches anything."""
+    """Elements with this lower-case tag, whose attribute contains this text. A part left out matches anything."""
 
     tag: str | None = None
     attribute: str | None = None
     contains: str = ""
 
-    def matches(self, tag: str, attributes: dict[str, str]) -> bool:
-        if self.tag not in (None, tag):
+    def matches(self, tag: str, attributes: str) -> bool:
+        if self.tag not in (None, tag) or not (self.contains in attributes or "&" in attributes):
             return False
-        return self.attribute is None or (self.attribute in attributes and self.contains in attributes[self.attribute])
+        value = _attribute(attributes, self.attribute) if self.attribute else self.contains
+        return value is not None and self.contains in value
 
 
 @dataclass(frozen=True)
@@ -32,7 +53,16 @@ class Selectors:
     body: Selector = Selector(None, "class", "RichTextContainer")
 
 
-PAGE_CONTENT = "struct<hrefs: array<string>, title: string, fragments: array<string>>"
+@dataclass(slots=True)
+class _Element:
+    """A start tag, the range of the page's pieces of text inside the element, and its first ``a`` and ``p``."""
+
+    tag: str
+    attributes: str
+    start: int
+    end: int | None = None
+    anchor: "_Element | None" = None
+    has_paragraph: bool = False
 
 
 def read_page(html: str | None, selectors: Selectors) -> dict:
@@ -42,87 +72,55 @@ def read_page(html: str | None, selectors: Selectors) -> dict:
     """
     if html is None:
         return {"hrefs": [], "title": None, "fragments": None}
-    page = _PageReader(selectors)
-    page.read(html)
-    anchors = (page.anchors[item.start.anchors] for item in page.items if item.end.anchors > item.start.anchors)
-    return {
-        "hrefs": [href.strip() for href in anchors if href is not None],
-        "title": page.text_of(page.titles[0]) if page.titles else None,
-        "fragments": [page.text_of(part) for part in page.parts if part.end.paragraphs > part.start.paragraphs],
-    }
+    pieces, elements = _outline(html)
 
+    def select(selector: Selector) -> list[_Element]:
+        return [element for element in elements if selector.matches(element.tag, element.attributes)]
 
-@dataclass(slots=True)
-class _Progress:
-    """How many pieces of text, anchors and paragraphs precede a point in the page."""
+    def text_of(element: _Element) -> str:
+        return "".join(map(unescape, pieces[element.start : element.end]))
 
-    pieces: int = 0
-    anchors: int = 0
-    paragraphs: int = 0
+    hrefs = (_attribute(item.anchor.attributes, "href") for item in select(selectors.link_items) if item.anchor)
+    return {
+        "hrefs": [href.strip() for href in hrefs if href is not None],
+        "title": next(map(text_of, select(selectors.title)), None),
+        "fragments": [text_of(part) for part in select(selectors.body) if part.has_paragraph],
+    }
 
 
-@dataclass(slots=True)
-class _Extent:
-    start: _Progress
-    end: _Progress = field(default_factory=_Progress)
-
-
-class _PageReader(HTMLParser):
-    """Notes where selected elements start and end. An unclosed element ends with its parent or the page."""
-
-    def __init__(self, selectors: Selectors):
-        super().__init__()
-        self.items: list[_Extent] = []
-        self.titles: list[_Extent] = []
-        self.parts: list[_Extent] = []
-        self.anchors: list[str | None] = []
-        self._wanted = [(selectors.link_items, self.items), (selectors.title, self.titles), (selectors.body, self.parts)]
-        self._pieces: list[str] = []
-        self._paragraphs = 0
-        self._open: list[tuple[str, _Extent | None]] = []
-        self._depth: Counter[str] = Counter()
-
-    def read(self, html: str) -> None:
-        self.feed(html)
-        # What the parser holds back is either the last text or markup that the page's end cut off.
-        if not self.rawdata.startswith("<"):
-            self.handle_data(unescape(self.rawdata))
-        while self._open:
-            self._close_innermost()
-
-    def text_of(self, extent: _Extent) -> str:
-        return "".join(self._pieces[extent.start.pieces : extent.end.pieces])
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in reversed(attrs)}
-        if tag == "a":
-            self.anchors.append(attributes.get("href"))
-        self._paragraphs += tag == "p"
-        extent = None
-        for selector, found in self._wanted:
-            if selector.matches(tag, attributes):
-                extent = extent or _Extent(self._progress())
-                found.append(extent)
-        self._open.append((tag, extent))
-        self._depth[tag] += 1
-        if tag in VOID_TAGS:
-            self._close_innermost()
-
-    def handle_endtag(self, tag: str) -> None:
-        still_open = self._depth[tag] > 0
-        while still_open:
-            still_open = self._close_innermost() != tag
-
-    def handle_data(self, data: str) -> None:
-        if not (self._depth["script"] or self._depth["style"]):
-            self._pieces.append(data)
-
-    def _progress(self) -> _Progress:
-        return _Progress(len(self._pieces), len(self.anchors), self._paragraphs)
-
-    def _close_innermost(self) -> str:
-        tag, extent = self._open.pop()
-        self._depth[tag] -= 1
-        if extent:
-            extent.end = self._progress()
-        return tag
+def _attribute(attributes: str, name: str) -> str | None:
+    values = ("".join(value) for found, *value in _ATTRIBUTE.findall(attributes) if found.lower() == name)
+    return next(map(unescape, values), None)
+
+
+def _outline(html: str) -> tuple[list[str], list[_Element]]:
+    """The pieces of text between the page's markup, and its elements in opening order."""
+    parts = _MARKUP.split(html)
+    elements, open_elements, depth = [], [_Element("", "", 0)], Counter()
+
+    def close_innermost(end: int) -> str:
+        element = open_elements.pop()
+        element.end = end
+        depth[element.tag] -= 1
+        parent = open_elements[-1]
+        parent.anchor = parent.anchor or (element if element.tag == "a" else element.anchor)
+        parent.has_paragraph |= element.tag == "p" or element.has_paragraph
+        return element.tag
+
+    for position, (is_end_tag, name, attributes) in enumerate(zip(parts[2::5], parts[3::5], parts[4::5]), start=1):
+        if name is None:
+            continue
+        tag = name.lower()
+        if is_end_tag:
+            still_open = depth[tag] > 0
+            while still_open:
+                still_open = close_innermost(position) != tag
+            continue
+        elements.append(_Element(tag, attributes, position))
+        open_elements.append(elements[-1])
+        depth[tag] += 1
+        if tag in VOID_TAGS or (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
+            close_innermost(position)
+    while len(open_elements) > 1:
+        close_innermost(len(parts))
+    return parts[::5], elements

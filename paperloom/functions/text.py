@@ -13,12 +13,12 @@ POST_NOISE = (r"http\S+", r"@\w+", "#", "RT", ":")
 
 def tokens(text: Column | str) -> Column:
     """The maximal runs of Unicode letters and numbers."""
-    return F.regexp_extract_all(text, F.lit(f"{TOKEN_CHAR}+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{TOKEN_CHAR}++"), 0)
 
 
 def token_stretches(text: Column | str) -> Column:
     """Each token together with the gap before it. Their lengths add up to positions in the text."""
-    return F.regexp_extract_all(text, F.lit(rf"\G{GAP_CHAR}*+{TOKEN_CHAR}+"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"\G{GAP_CHAR}*+{TOKEN_CHAR}++"), 0)
 
 
 def terms(text: Column | str) -> Column:

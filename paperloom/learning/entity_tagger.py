@@ -1,8 +1,9 @@
 """An entity tagger learned from labelled spans.
 
 Naive Bayes decides for each token whether it begins an entity of some category, continues one, or lies
-outside, from the token, its neighbours, their shapes and the gaps between them. Training is one pass of
-counting and the model is a table of counts, so it is exact, repeatable, and may outgrow any one machine.
+outside, from the token, its neighbours, their shapes and the gaps between them. A lower-case word is put to
+that question only if training saw it inside an entity, which spares most of the text. Training is counting
+and the model is a table of counts, so it is exact, repeatable, and may outgrow any one machine.
 """
 
 import math
@@ -11,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paperloom.functions.text import GAP_CHAR, normalize_entity, token_stretches
+from paperloom.functions.text import GAP_CHAR, TOKEN_CHAR, normalize_entity, token_stretches, tokens
 from paperloom.operators.entities import Tagger
 
 _OUTSIDE, _BEGINS, _CONTINUES = "O", "B", "I"
 _SMOOTHING = 0.05
-_SHAPES = {"digits": r"^\p{N}+$", "capitals": r"^\p{Lu}{2,}$", "title": r"^\p{Lu}", "lower": r"^\p{Ll}"}
-# Each feature joins some of a token's facts. A number counts tokens back or ahead; a gap precedes its token.
+_SHAPES = {"lower": r"^\p{Ll}", "digits": r"^\p{N}+$", "capitals": r"^\p{Lu}{2,}$", "title": r"^\p{Lu}"}
+# Each feature joins some facts about nearby tokens. A number counts tokens ahead; a gap precedes its token.
 _FEATURES = (
     (("shape", 0),),
     (("word", 0),),
@@ -30,6 +31,7 @@ _FEATURES = (
     (("word", -2), ("shape", -1), ("gap", 0), ("shape", 0)),
     (("shape", -1), ("gap", 0), ("shape", 0), ("gap", 1), ("shape", 1)),
 )
+_OFFSETS = sorted({offset for feature in _FEATURES for _, offset in feature})
 
 
 def train_tagger(samples: DataFrame, path: str) -> None:
@@ -38,99 +40,122 @@ def train_tagger(samples: DataFrame, path: str) -> None:
     Rows with null spans are unlabelled. Spans that hold a null or leave the text are ignored.
     """
     labelled = samples.where("text IS NOT NULL AND spans IS NOT NULL")
-    is_valid = (F.col("start_pos") >= 0) & (F.col("start_pos") < F.col("end_pos")) & (F.col("end_pos") <= F.col("length"))
-    covered = (
-        labelled.select("sample_id", F.length("text").alias("length"), F.inline("spans"))
-        .where(is_valid & F.isnotnull("category"))
-        .withColumn("position", F.explode(F.sequence("start_pos", F.col("end_pos") - 1)))
-        .withColumn("role", F.when(F.col("position") == F.col("start_pos"), _BEGINS).otherwise(_CONTINUES))
+    start, end = F.col("start_pos"), F.col("end_pos")
+    spans = labelled.select("sample_id", "text", F.inline("spans")).where(
+        (start >= 0) & (start < end) & (end <= F.length("text")) & F.isnotnull("category")
+    )
+    words = spans.select(F.explode(tokens(F.substr("text", start + 1, end - start))).alias("word"))
+    words.select(_gate(F.col("word")).alias("gate")).distinct().write.parquet(f"{path}/gates")
+
+    labels = (
+        spans.withColumn("position", F.explode(F.sequence(start, end - 1)))
+        .withColumn("role", F.when(F.col("position") == start, _BEGINS).otherwise(_CONTINUES))
         .groupBy("sample_id", F.col("position").alias("start_pos"))
         .agg(F.min(F.concat("role", "category")).alias("label"))
     )
     counts = (
-        _token_features(labelled, ["sample_id"])
-        .join(covered, ["sample_id", "start_pos"], "left")
-        .select(F.explode("features").alias("feature"), F.coalesce("label", F.lit(_OUTSIDE)).alias("label"))
+        _candidates(labelled, ["sample_id"], _read_gates(samples.sparkSession, path))
+        .join(labels, ["sample_id", "start_pos"], "left")
+        .select(_each_feature(), F.coalesce("label", F.lit(_OUTSIDE)).alias("label"))
         .groupBy("feature", "label")
         .count()
     )
-    counts.write.parquet(path)
+    counts.write.parquet(f"{path}/counts")
 
 
 class LearnedTagger(Tagger):
     """Tags with a model that :func:`train_tagger` saved. A span's ``entity`` is exactly its stretch of the text."""
 
     def __init__(self, spark: SparkSession, path: str):
-        counts = spark.read.schema("feature bigint, label string, count bigint").parquet(path)
-        sizes = counts.rollup("label").agg(F.sum("count"), F.count_distinct("feature")).collect()
-        n_features = max((n_distinct for _, _, n_distinct in sizes), default=1)
-        totals = {label: total for label, total, _ in sizes if label is not None} or {_OUTSIDE: 1}
+        counts = spark.read.schema("feature bigint, label string, count bigint").parquet(f"{path}/counts")
+        totals = dict(counts.groupBy("label").agg(F.sum("count")).collect()) or {_OUTSIDE: 1}
+        n_entries = counts.count()
+        self._gates = _read_gates(spark, path)
         self._labels = sorted(totals)
         self._priors = [math.log(totals[label]) for label in self._labels]
 
         def log_likelihood(label: str) -> Column:
             seen = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
-            return F.ln((seen + _SMOOTHING) / (totals[label] + _SMOOTHING * n_features))
+            return F.ln((seen + _SMOOTHING) / (totals[label] + _SMOOTHING * n_entries)).cast("float")
 
         self._weights = counts.groupBy("feature").agg(F.array(*map(log_likelihood, self._labels)).alias("weights"))
 
     def spans(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        found = self._find(rows, key, "start_pos")
+        end = (F.col("start_pos") + F.length("entity")).alias("end_pos")
+        return found.select(*rows.drop("text").columns, "start_pos", end, "entity", "category")
+
+    def mentions(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return self._find(rows, key).withColumn("entity", normalize_entity("entity"))
+
+    def _find(self, rows: DataFrame, key: Sequence[str], *positions: str) -> DataFrame:
+        """Label the candidates and join them into mentions. Tokens are shuffled only if a position is asked for."""
+        # Rounding keeps a tie between labels from depending on the order in which weights were summed.
+        scores = [F.round(prior + F.zeroifnull(F.sum(F.col("weights")[i])), 6) for i, prior in enumerate(self._priors)]
+        label = F.element_at(F.lit(self._labels), F.array_position("scores", F.array_max("scores")).cast("int"))
+        labelled = (
+            _candidates(rows, key, self._gates)
+            .select("*", _each_feature())
+            .join(self._weights, "feature", "left")
+            .groupBy(*key, "token_no", *positions, "gap", "word")
+            .agg(F.array(*scores).alias("scores"))
+            .withColumn("label", label)
+        )
         in_text = Window.partitionBy(*key).orderBy("token_no")
         follows = F.lag("token_no").over(in_text).eqNullSafe(F.col("token_no") - 1)
         piece = F.when(F.col("continues"), F.concat("gap", "word")).otherwise(F.col("word")).alias("piece")
         found = (
-            self._label_tokens(rows, key)
-            .where(F.col("label") != _OUTSIDE)
+            labelled.where(F.col("label") != _OUTSIDE)
             .withColumn("continues", follows & F.col("label").startswith(_CONTINUES))
-            .withColumn("span_no", F.count_if(~F.col("continues")).over(in_text))
-            .groupBy(*key, "span_no")
+            .withColumn("mention_no", (F.count_if(~F.col("continues")).over(in_text) - 1).cast("int"))
+            .groupBy(*key, "mention_no")
             .agg(
-                F.min("start_pos").alias("start_pos"),
-                F.max(F.col("start_pos") + F.length("word")).alias("end_pos"),
                 F.array_join(F.sort_array(F.collect_list(F.struct("token_no", piece))).piece, "").alias("entity"),
                 F.substr(F.min_by("label", "token_no"), F.lit(2)).alias("category"),
+                *(F.min(position).alias(position) for position in positions),
             )
         )
-        return rows.drop("text").join(found.drop("span_no"), list(key))
+        return rows.drop("text").join(found, list(key))
 
-    def mentions(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return super().mentions(rows, key).withColumn("entity", normalize_entity("entity"))
 
-    def _label_tokens(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        token = [*key, "token_no", "start_pos", "gap", "word"]
-        # Rounding keeps a tie between labels from depending on the order in which weights were summed.
-        scores = [F.round(prior + F.zeroifnull(F.sum(F.col("weights")[i])), 6) for i, prior in enumerate(self._priors)]
-        best = F.element_at(F.lit(self._labels), F.array_position("scores", F.array_max("scores")).cast("int"))
-        return (
-            _token_features(rows, key)
-            .select(*token, F.explode("features").alias("feature"))
-            .join(self._weights, "feature", "left")
-            .groupBy(*token)
-            .agg(F.array(*scores).alias("scores"))
-            .select(*token, best.alias("label"))
-        )
+def _gate(word: Column) -> Column:
+    """What a word must have in common with a labelled one to be considered: itself if lower-case, else nothing."""
+    return F.when(word.rlike(_SHAPES["lower"]), word).otherwise("")
+
+
+def _each_feature() -> Column:
+    # Ahead of a plain explode, Spark would add a filter for empty arrays that computes all features again.
+    return F.explode_outer("features").alias("feature")
 
 
-def _token_features(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per token: its place, its ``word``, the ``gap`` before it, and its hashed ``features``."""
-    in_text = Window.partitionBy(*key).orderBy("token_no")
-    shape = F.coalesce(*(F.when(F.col("word").rlike(pattern), name) for name, pattern in _SHAPES.items()), F.lit("other"))
+def _read_gates(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("gate string").parquet(f"{path}/gates")
 
-    def fact(name: str, offset: int) -> Column:
-        return F.lead(name, offset, "").over(in_text) if offset else F.col(name)
 
-    features = (F.xxhash64(F.lit(i), *(fact(*part) for part in parts)) for i, parts in enumerate(_FEATURES))
+def _candidates(rows: DataFrame, key: Sequence[str], gates: DataFrame) -> DataFrame:
+    """The tokens that pass a gate: their place, ``word``, the ``gap`` before it, and hashed ``features``."""
+
+    def word_of(stretch: Column | str) -> Column:
+        return F.regexp_extract(stretch, f"{TOKEN_CHAR}+", 0)
+
+    def nearby(name: str, offset: int) -> str:
+        return f"{name}_{_OFFSETS.index(offset)}" if offset else name
+
+    def shape(word: str) -> Column:
+        return F.coalesce(*(F.when(F.col(word).rlike(pattern), name) for name, pattern in _SHAPES.items()), F.lit(""))
+
+    ends_at = F.sum(F.length("stretch")).over(Window.partitionBy(*key).orderBy("token_no"))
+    stretches = {nearby("stretch", n): F.coalesce(F.get("stretches", F.col("token_no") + n), F.lit("")) for n in _OFFSETS if n}
+    features = (F.xxhash64(F.lit(i), *(nearby(*fact) for fact in facts)) for i, facts in enumerate(_FEATURES))
     return (
-        rows.select(*key, F.posexplode(token_stretches("text")).alias("token_no", "stretch"))
-        .withColumn("gap", F.regexp_extract("stretch", f"^{GAP_CHAR}*", 0))
-        .withColumn("word", F.substr("stretch", F.length("gap") + 1))
-        .withColumns({"shape": shape, "ending": F.right("word", F.lit(3))})
-        .select(
-            *key,
-            "token_no",
-            (F.sum(F.length("stretch")).over(in_text) - F.length("word")).cast("int").alias("start_pos"),
-            "gap",
-            "word",
-            F.array(*features).alias("features"),
-        )
+        rows.select(*key, token_stretches("text").alias("stretches"))
+        .select("*", F.posexplode_outer("stretches").alias("token_no", "stretch"))
+        .withColumns(stretches)
+        .withColumn("ends_at", ends_at)
+        .join(gates, (_gate(word_of("stretch")) == F.col("gate")) & F.isnotnull("stretch"), "left_semi")
+        .withColumns({nearby("word", n): word_of(nearby("stretch", n)) for n in _OFFSETS})
+        .withColumns({nearby("gap", n): F.regexp_extract(nearby("stretch", n), f"^{GAP_CHAR}*", 0) for n in _OFFSETS})
+        .withColumns({nearby("shape", n): shape(nearby("word", n)) for n in _OFFSETS})
+        .withColumns({"ending": F.right("word", F.lit(3)), "start_pos": (F.col("ends_at") - F.length("word")).cast("int")})
+        .select(*key, "token_no", "start_pos", "gap", "word", F.array(*features).alias("features"))
     )

@@ -6,7 +6,7 @@ document's themes, plus a little for its share of all documents, so every entity
 with the number of links, since documents are never compared with each other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.graph.numbering import NumberedGraph
@@ -35,9 +35,11 @@ def suggest_links(graph: NumberedGraph, documents: DataFrame, k: int = 10) -> Da
 
     wanted = graph.documents.join(documents, "doc_id", "left_semi")
     memberships = wanted.join(themes, "doc_node").unionByName(wanted.withColumn("theme", F.lit(_EVERYTHING)))
+    depth = F.col("doc_degree") + k
     candidates = (
-        memberships.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("doc_degree") + k - 1)))
-        .join(rankings, ["theme", "place"])
+        memberships.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier(depth))))
+        .join(rankings.withColumn("tier", _tier(F.col("place"))), ["theme", "tier"])
+        .where(F.col("place") < depth)
         .join(graph.links, ["doc_node", "entity_node"], "left_anti")
         .groupBy("doc_node", "entity_node", "doc_id")
         .agg((-F.min("cost")).alias("score"))
@@ -58,6 +60,11 @@ def newest_links(edges: DataFrame, min_entities: int = 5) -> DataFrame:
     )
 
 
+def _tier(place: Column) -> Column:
+    """Cuts a ranking into tiers that double in length, so that reading it to any depth is an equi-join."""
+    return F.length(F.bin(place))
+
+
 def _theme_scores(graph: NumberedGraph, themes: DataFrame) -> DataFrame:
     """Each theme's entities with their negated score as ``cost``, so that the best sort first."""
     popularity = _POPULARITY_WEIGHT * F.col("entity_degree") / max(graph.documents.count(), 1)

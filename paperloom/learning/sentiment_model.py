@@ -34,7 +34,7 @@ def train_scorer(samples: DataFrame, path: str) -> None:
                 predictionCol="_prediction",
                 regParam=penalty,
                 standardization=False,
-                maxIter=25,
+                maxIter=15,
             )
             ridge.fit(rated).save(f"{path}/{measure}")
 

@@ -1,6 +1,6 @@
 """Merging entity nodes that differ only by case, punctuation or one misread character."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import terms
@@ -43,23 +43,17 @@ def _alias_links(nodes: DataFrame, min_fuzzy_length: int) -> DataFrame:
     forms = spellings.where((F.col("node") == F.col("first")) & (F.length("form") >= min_fuzzy_length))
     # The forms that fit one pattern differ in a single character, so the alphabet bounds their number.
     near = (
-        forms.select("node", "category", F.explode(_one_edit_patterns("form")).alias("pattern"))
-        .groupBy("category", "pattern")
-        .agg(F.collect_list("node").alias("nodes"))
-        .where(F.size("nodes") > 1)
-        .select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("first"))
+        forms.select("node", "category", "form", F.explode(F.sequence(F.lit(2), 2 * F.length("form") + 2)).alias("place"))
+        .select("node", _one_edit_pattern().alias("pattern"))
+        .select("node", F.min("node").over(Window.partitionBy("pattern.high", "pattern.low")).alias("first"))
     )
     return spellings.select("node", "first").unionByName(near).where("node != first").distinct()
 
 
-def _one_edit_patterns(form: str) -> Column:
-    """Digests of the form with a wildcard in place of each character, and in each gap.
+def _one_edit_pattern() -> Column:
+    """A 128-bit digest of the form with a wildcard in a gap (even ``place``) or for a character (odd ``place``).
 
-    Two forms have a pattern in common exactly when they are at most one edit apart.
+    Two forms of a category have a pattern in common exactly when they are at most one edit apart.
     """
-
-    def patterns(n_replaced: int) -> Column:
-        places = F.sequence(F.lit(1), F.length(form) + 1 - n_replaced)
-        return F.transform(places, lambda place: F.unhex(F.md5(F.overlay(form, F.lit("*"), place, n_replaced))))
-
-    return F.concat(patterns(1), patterns(0))
+    pattern = F.overlay("form", F.lit("*"), F.shiftright("place", 1), F.col("place") % 2)
+    return F.struct(F.xxhash64(pattern, "category").alias("high"), F.xxhash64("category", pattern).alias("low"))

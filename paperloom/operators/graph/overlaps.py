@@ -61,7 +61,7 @@ def overlapping_sets(
     pair = ["set_a", "set_b", "size_a", "size_b"]
     # Beyond the rarest item they meet in, two sets can share only what both have left.
     most_possible = F.max(F.least("n_commoner_a", "n_commoner_b")) + 1
-    candidates = (
+    candidates = materialize(
         _meetings(ranked.where(~F.col("aside")), tile_size)
         .where(similarity(F.least("size_a", "size_b")) >= min_similarity)
         .groupBy(*pair)
@@ -92,11 +92,12 @@ def _count_shared(candidates: DataFrame, ranked: DataFrame, pair: list[str]) ->
     """Add to the items a pair met in those that one of the two put aside and the other holds."""
     both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("set", "other")
     held = ranked.select(F.col("set").alias("other"), "item", F.col("aside").alias("aside_in_other"))
-    counts_here = ~F.col("aside_in_other") | (F.col("aside_in_other") & (F.col("set") < F.col("other")))
-    return (
-        candidates.select(*pair, "n_met", both_ways)
-        .join(ranked.where("aside").select("set", "item"), "set", "left")
-        .join(held, ["other", "item"], "left")
-        .groupBy(*pair)
-        .agg((F.first("n_met") + F.count_if(counts_here)).alias("n_shared"))
+    # An item that both put aside is found from either side, and counted from the first.
+    found = (
+        candidates.select(*pair, both_ways)
+        .join(ranked.where("aside").select("set", "item"), "set")
+        .join(held, ["other", "item"])
+        .where(~F.col("aside_in_other") | (F.col("set") < F.col("other")))
     )
+    tallies = candidates.select(*pair, "n_met").union(found.select(*pair, F.lit(1)))
+    return tallies.groupBy(*pair).agg(F.sum("n_met").alias("n_shared"))

@@ -28,6 +28,15 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("rank_no")
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of a large table whose keys occur in ``rows``.
+
+    An outer or anti-join can't broadcast the side it keeps. Narrowing its other side first means that a large
+    table is only scanned, not shuffled, as long as the keys are few enough for Spark to broadcast.
+    """
+    return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def with_group_stats(
     rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], spread_by: Sequence[str]
 ) -> DataFrame:

@@ -11,7 +11,6 @@ from paperloom.functions.boxes import OCR_PADDING, Box, Padding
 from paperloom.functions.ids import block_id
 from paperloom.functions.times import utc_now
 from paperloom.schemas import BLOCK_KEY, CORNERS, PAGE_KEY
-from paperloom.sources.storage import materialize
 
 # The layout model's classes, by class_id.
 BLOCK_TYPES = ("Text", "Title", "List", "Table", "Figure")
@@ -46,17 +45,17 @@ def assemble_blocks(
 ) -> DataFrame:
     """One block record per confident detection, holding the words centred in its padded box."""
     boxes = confident_detections(detections, threshold)
-    regions = _in_bands(boxes.select(*BLOCK_KEY, *CORNERS), padding)
+    # Grouping sorts the words, which is much faster when the first key tells the blocks of a document apart.
+    key, digest = ["digest", *BLOCK_KEY], F.xxhash64(*BLOCK_KEY)
     pieces = F.transform("words", lambda word, i: F.concat(_separator(F.get("words", i - 1), word), word.word))
     texts = (
-        _word_centres(words)
-        .join(regions, _BAND_KEY)
-        .where(Box.of().padded(padding).contains(F.col("x"), F.col("y")))
-        .groupBy(*BLOCK_KEY)
+        _captures(_word_centres(words), boxes, padding)
+        .withColumn("digest", digest)
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_set(F.struct("word_no", "line_no", "word"))).alias("words"))
-        .select(*BLOCK_KEY, F.array_join(pieces, "").alias("text"))
+        .select(*key, F.array_join(pieces, "").alias("text"))
     )
-    return block_records(boxes.join(texts, BLOCK_KEY, "left"))
+    return block_records(boxes.withColumn("digest", digest).join(texts, key, "left"))
 
 
 def block_records(read_boxes: DataFrame) -> DataFrame:
@@ -109,117 +108,91 @@ def suppress_overlaps(detections: DataFrame, threshold: float = SCORE_THRESHOLD,
     )
 
 
-def word_captures(
+def ocr_coverage(
     detections: DataFrame, words: DataFrame, threshold: float = SCORE_THRESHOLD, padding: Padding = OCR_PADDING
 ) -> DataFrame:
-    """One row per distinct word, with what captures it.
-
-    That is ``captors``, the score and number of each detection whose padded box holds the word, best first, and
-    ``in_unpadded``, whether any of them would hold it without padding.
-    """
-    nearby = (
-        _in_bands(confident_detections(detections, threshold), padding)
-        .groupBy(*_BAND_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("score", "block_no", *CORNERS)), asc=False).alias("nearby"))
-    )
-    centre = F.col("x"), F.col("y")
-    holders = F.filter(F.coalesce("nearby", F.array()), lambda box: Box.of(box).padded(padding).contains(*centre))
-    return (
-        _word_centres(words)
-        .select(*_BAND_KEY, "word_no", "x", "y", "confidence")
-        .distinct()
-        .join(nearby, _BAND_KEY, "left")
-        .withColumn("captors", holders)
-        .select(
-            *PAGE_KEY,
-            "word_no",
-            "confidence",
-            F.arrays_zip(F.col("captors.score"), F.col("captors.block_no")).alias("captors"),
-            F.exists("captors", lambda box: Box.of(box).contains(*centre)).alias("in_unpadded"),
-        )
-    )
-
-
-def ocr_coverage(detections: DataFrame, words: DataFrame, threshold: float = SCORE_THRESHOLD) -> DataFrame:
     """For each document, how many words are lost, read twice, or captured only thanks to padding."""
-    n_captors = F.size("captors")
+    is_captured = F.isnotnull("first_block")
+    # These aggregates are the same whether a word's row is repeated or not, so one grouping does for both.
     return (
-        word_captures(detections, words, threshold)
+        _captures(_word_centres(words), confident_detections(detections, threshold), padding, "left")
+        .groupBy(*PAGE_KEY, "word_no", "confidence")
+        .agg(
+            F.min("block_no").alias("first_block"),
+            F.max("block_no").alias("last_block"),
+            F.some(Box.of().contains(F.col("x"), F.col("y"))).alias("in_unpadded"),
+        )
         .groupBy("doc_id")
         .agg(
             F.count("*").alias("n_words"),
-            F.count_if(n_captors == 0).alias("n_lost"),
-            F.count_if(n_captors >= 2).alias("n_repeated"),
-            F.count_if((n_captors > 0) & ~F.col("in_unpadded")).alias("n_by_padding"),
-            F.avg(F.when(n_captors > 0, F.col("confidence"))).alias("mean_confidence"),
+            F.count_if(~is_captured).alias("n_lost"),
+            F.count_if(F.col("first_block") < F.col("last_block")).alias("n_repeated"),
+            F.count_if(~F.col("in_unpadded")).alias("n_by_padding"),
+            F.avg(F.when(is_captured, F.col("confidence"))).alias("mean_confidence"),
         )
     )
 
 
-def threshold_sweep(detections: DataFrame, words: DataFrame, n_steps: int = 16) -> DataFrame:
-    """What each of ``n_steps`` evenly spaced thresholds would keep and capture, from one pass over the words.
+def threshold_sweep(
+    detections: DataFrame, words: DataFrame, n_steps: int = 16, padding: Padding = OCR_PADDING
+) -> DataFrame:
+    """What each of ``n_steps`` evenly spaced thresholds from 0 would keep and capture.
 
-    Everything counted lasts as long as some score is above the threshold: a word stays captured up to its best
-    box's score, and repeated up to the second best. So it is enough to count by the number of steps survived.
+    Words and blocks that fare alike at every threshold are counted together before the steps are spread out.
     """
-    thresholds = F.lit([step / n_steps for step in range(n_steps)])
-
-    def steps_survived(score: Column) -> Column:
-        return F.size(F.filter(thresholds, lambda threshold: score > threshold))
-
-    captures = word_captures(detections, words, threshold=0.0)
-    alike_words = materialize(captures.groupBy(*PAGE_KEY, "captors").agg(F.count("*").alias("n")))
-    word_tally = alike_words.groupBy(
-        steps_survived(F.get("captors", 0).score).alias("captured"),
-        steps_survived(F.get("captors", 1).score).alias("repeated"),
-    ).agg(F.sum("n").alias("n"))
-    filled = alike_words.select(*PAGE_KEY, F.explode("captors.block_no").alias("block_no"), F.lit(True).alias("filled"))
-    kept = steps_survived(F.col("score"))
-    block_tally = (
-        confident_detections(detections, threshold=0.0)
-        .join(filled.dropDuplicates(BLOCK_KEY), BLOCK_KEY, "left")
-        .groupBy(kept.alias("kept"), F.when(F.isnull("filled"), kept).alias("empty"))
-        .agg(F.count("*").alias("n"))
-    )
-    nothing = detections.sparkSession.range(1).select(F.lit(0).alias("n"))
-
-    def surviving(column: str) -> Column:
-        return F.sum(F.when(F.col(column) > F.col("step_no"), F.col("n")).otherwise(0))
-
-    return (
-        word_tally.unionByName(block_tally, allowMissingColumns=True)
-        .unionByName(nothing, allowMissingColumns=True)
-        .select("*", F.posexplode(thresholds).alias("step_no", "threshold"))
-        .groupBy("step_no", "threshold")
+    boxes = confident_detections(detections, threshold=0.0)
+    centres = _word_centres(words).select(*_BAND_KEY, "word_no", "x", "y")
+    passes = [F.col("score") > step / n_steps for step in range(n_steps)]
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    n_captors = F.col("n_captors")
+    word_counts = (
+        _captures(centres.distinct(), boxes, padding, "left")
+        .groupBy(centres.columns)
+        .agg(F.array(*map(F.count_if, passes)).alias("by_step"))
+        .groupBy("by_step")
+        .count()
+        .select("count", F.posexplode("by_step").alias("step_no", "n_captors"))
+        .groupBy("step_no")
         .agg(
-            surviving("kept").alias("n_blocks"),
-            surviving("empty").alias("n_empty"),
-            surviving("captured").alias("n_captured"),
-            surviving("repeated").alias("n_repeated"),
-            F.try_divide(surviving("captured"), F.sum(F.when(F.isnotnull("captured"), F.col("n")))).alias("recall"),
+            total(n_captors >= 1).alias("n_captured"),
+            total(n_captors >= 2).alias("n_repeated"),
+            (total(n_captors >= 1) / F.sum("count")).alias("recall"),
         )
     )
+    filled = _captures(centres, boxes, padding).select(*BLOCK_KEY).distinct().withColumn("filled", F.lit(True))
+    block_counts = (
+        boxes.join(filled, BLOCK_KEY, "left")
+        .groupBy(F.array(*passes).alias("by_step"), "filled")
+        .count()
+        .select("count", "filled", F.posexplode("by_step").alias("step_no", "kept"))
+        .groupBy("step_no")
+        .agg(total(F.col("kept")).alias("n_blocks"), total(F.col("kept") & F.isnull("filled")).alias("n_empty"))
+    )
+    steps = detections.sparkSession.range(n_steps).selectExpr("int(id) AS step_no", f"id / {n_steps} AS threshold")
+    counted = steps.join(block_counts, "step_no", "left").join(word_counts, "step_no", "left")
+    return counted.fillna(0, ["n_blocks", "n_empty", "n_captured", "n_repeated"])
 
 
 def flatten_boxes(layouts: DataFrame) -> DataFrame:
     """One row of corners for each block with a whole box, from nested layout records.
 
-    A record has a ``doc_id`` and ``pages``, a list of lists of ``block_id`` and ``box``. A long document may
-    continue over several records, each of which then gives the ``first_page_pos`` of its pages.
+    A record has a ``doc_id`` and ``pages``, a list of lists of ``block_id`` and ``box``. A long document or page
+    may continue over several records, which then say where they start in ``first_page_pos`` and ``first_block_pos``.
     """
-    first_page = F.col("first_page_pos") if "first_page_pos" in layouts.columns else F.lit(0)
+
+    def position(name: str) -> Column:
+        first = F.col(f"first_{name}") if f"first_{name}" in layouts.columns else F.lit(0)
+        return (first + F.col(name)).cast("int").alias(name)
+
     box = Box.of(F.col("block.box"))
     return (
-        layouts.select("doc_id", first_page.alias("first_page"), F.posexplode("pages").alias("offset", "blocks"))
-        .select("doc_id", "first_page", "offset", F.posexplode("blocks").alias("block_pos", "block"))
+        layouts.select("*", F.posexplode("pages").alias("page_pos", "blocks"))
+        .select("*", F.posexplode("blocks").alias("block_pos", "block"))
         .where(box.is_whole())
-        .select(
-            "block.block_id",
-            "doc_id",
-            (F.col("first_page") + F.col("offset")).cast("int").alias("page_pos"),
-            "block_pos",
-            *box.columns(),
-        )
+        .select("block.block_id", "doc_id", position("page_pos"), position("block_pos"), *box.columns())
     )
 
 
@@ -228,9 +201,14 @@ def _band(y: Column) -> Column:
     return F.least(F.greatest(y / _BAND_HEIGHT, F.lit(0)), F.lit(_LAST_BAND)).cast("int")
 
 
-def _in_bands(boxes: DataFrame, padding: Padding) -> DataFrame:
+def _captures(centres: DataFrame, boxes: DataFrame, padding: Padding, how: str = "inner") -> DataFrame:
+    """Join each word to the boxes that hold its centre once they are padded."""
     padded = Box.of().padded(padding)
-    return boxes.where(padded.y1 < padded.y2).withColumn("band", F.explode(F.sequence(_band(padded.y1), _band(padded.y2))))
+    bands = F.explode(F.sequence(_band(padded.y1), _band(padded.y2))).alias("band")
+    box_key = {column: f"box_{column}" for column in _BAND_KEY}
+    regions = boxes.select(*BLOCK_KEY, *CORNERS, "score", bands).withColumnsRenamed(box_key)
+    same_band = [F.col(own) == F.col(of_box) for own, of_box in box_key.items()]
+    return centres.join(regions, [*same_band, padded.contains(F.col("x"), F.col("y"))], how)
 
 
 def _word_centres(words: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import terms, tokens
-from paperloom.operators.groups import top_per_group, with_group_stats
+from paperloom.operators.groups import narrowed_to, top_per_group, with_group_stats
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
 from paperloom.sources.storage import materialize
 
@@ -22,9 +22,10 @@ BM25_B = 0.75
 
 def find_by_value(searches: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Each search with the rows whose ``column`` equals what it wants, or once with nulls if there are none."""
-    # Only the matches reach the outer join, which can't broadcast the searches.
-    matches = rows.join(searches.select(F.col("wanted").alias(column)), column, "left_semi")
-    return searches.select("lookup_id", F.col("wanted").alias(column)).join(matches, column, "left").drop(column)
+    wanted = searches.select("lookup_id", F.col("wanted").alias(column))
+    # One outer join would send all rows of a common value to a single task.
+    in_vain = wanted.join(narrowed_to(rows.select(column), wanted, [column]).distinct(), column, "left_anti")
+    return wanted.join(rows, column).unionByName(in_vain, allowMissingColumns=True).drop(column)
 
 
 def first_page(index: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -135,9 +136,11 @@ def entity_facets(searches: DataFrame, blocks: DataFrame, edges: DataFrame, k: i
     documents = match_terms(searches, blocks.where(F.isnotnull("doc_id")), ["doc_id"]).where("has_all")
     matching = materialize(documents.select("lookup_id", "doc_id"))
     facets = (
-        matching.join(edges.select(*EDGE_KEY), "doc_id")
+        narrowed_to(edges.select(*EDGE_KEY), matching, ["doc_id"])
+        .distinct()
+        .join(matching, "doc_id")
         .groupBy("lookup_id", *ENTITY_KEY)
-        .agg(F.count_distinct("doc_id").alias("n_documents"))
+        .agg(F.count("*").alias("n_documents"))
     )
     return (
         top_per_group(facets, ["lookup_id"], [F.desc("n_documents"), *ENTITY_KEY], k)
@@ -151,16 +154,16 @@ def postings(blocks: DataFrame) -> DataFrame:
 
     A block's occurrences are sorted and cut into runs within its row, so nothing is shuffled.
     """
-    occurrences = F.sort_array(F.transform(terms("text"), lambda term, pos: F.struct(term.alias("term"), pos.alias("pos"))))
-    run_starts = F.transform("terms", lambda term, i: F.when(~term.eqNullSafe(F.get("terms", i - 1)), i))
+    occurrences = F.transform(tokens("text"), lambda token, i: F.struct(F.lower(token).alias("term"), i.alias("pos")))
+    run_starts = F.transform("sorted", lambda this, i: F.when(~this.term.eqNullSafe(F.get("sorted", i - 1).term), i))
 
     def run(start: Column, run_no: Column) -> Column:
-        end = F.coalesce(F.get("starts", run_no + 1), F.size("terms"))
-        return F.struct(F.get("terms", start).alias("term"), F.slice("places", start + 1, end - start).alias("positions"))
+        end = F.coalesce(F.get("starts", run_no + 1), F.size("sorted"))
+        positions = F.slice("sorted", start + 1, end - start).pos
+        return F.struct(F.get("sorted", start).term.alias("term"), positions.alias("positions"))
 
     return (
-        blocks.select("block_id", "doc_id", occurrences.alias("sorted"))
-        .withColumns({"terms": "sorted.term", "places": "sorted.pos"})
+        blocks.select("block_id", "doc_id", F.sort_array(occurrences).alias("sorted"))
         .withColumn("starts", F.array_compact(run_starts))
         .select("block_id", "doc_id", F.inline(F.transform("starts", run)))
     )
@@ -168,13 +171,18 @@ def postings(blocks: DataFrame) -> DataFrame:
 
 def term_dictionary(postings: DataFrame) -> DataFrame:
     """For each term of the postings, how often it occurs and where it does first."""
-    first = F.min(F.struct("block_id", F.col("positions")[0].alias("pos")))
-    return postings.groupBy("term").agg(
-        F.count("*").alias("n_blocks"),
-        F.count_distinct("doc_id").alias("n_documents"),
-        F.sum(F.size("positions")).alias("n_occurrences"),
-        first.block_id.alias("first_block_id"),
-        first.pos.alias("first_pos"),
+    occurrence = F.struct("block_id", F.col("positions")[0].alias("pos"))
+    return (
+        postings.groupBy("term", "doc_id")
+        .agg(F.count("*").alias("n_blocks"), F.sum(F.size("positions")).alias("n"), F.min(occurrence).alias("first"))
+        .groupBy("term")
+        .agg(
+            F.sum("n_blocks").alias("n_blocks"),
+            F.count("doc_id").alias("n_documents"),
+            F.sum("n").alias("n_occurrences"),
+            F.min("first").block_id.alias("first_block_id"),
+            F.min("first").pos.alias("first_pos"),
+        )
     )
 
 

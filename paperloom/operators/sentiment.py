@@ -52,7 +52,7 @@ class InlineScorer(Scorer):
     """Looks words up in a small lexicon that is part of the expression."""
 
     def __init__(self, entries: Mapping[str, Mapping]):
-        words = f"transform(regexp_extract_all(text, {sql_string(f'{TOKEN_CHAR}+')}, 0), token -> lower(token))"
+        words = f"transform(regexp_extract_all(text, {sql_string(f'{TOKEN_CHAR}++')}, 0), token -> lower(token))"
         self._totals_sql = _totals_sql(f"transform({words}, word -> {sql_lookup(entries, _ENTRY_TYPE, 'word')})")
 
     def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

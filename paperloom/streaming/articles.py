@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paperloom.functions.html import Selectors
 from paperloom.functions.ids import article_id
 from paperloom.jobs.news import sentiment_requests
+from paperloom.operators.groups import narrowed_to
 from paperloom.operators.messages import SENTIMENT_REQUEST
 from paperloom.operators.web import CRAWL_LINK, read_fronts, read_stories
 from paperloom.sources.inputs import spread
@@ -64,7 +65,7 @@ class ArticleStream(StreamJob):
                 "is_new": F.lit(True),
             }
         )
-        stored = self.articles.read().join(fetches, "article_id", "left_semi").withColumn("is_new", F.lit(False))
+        stored = narrowed_to(self.articles.read(), fetches, ["article_id"]).withColumn("is_new", F.lit(False))
         earliest = F.min(F.struct("first_seen", "first_fetch_id", "title", "link", "text"))
         return (
             stored.unionByName(additions.select(stored.columns))

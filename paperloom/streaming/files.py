@@ -8,6 +8,7 @@ from paperloom.functions.ids import stable_id
 from paperloom.functions.times import MICROS_PER_MINUTE, micros_between, utc_now
 from paperloom.jobs.blocks import ingest_layout
 from paperloom.jobs.intake import UploadIntake
+from paperloom.operators.groups import narrowed_to
 from paperloom.operators.layout import SCORE_THRESHOLD
 from paperloom.operators.messages import NEW_DOCUMENT, PROCESSED_DOCUMENT, decode
 from paperloom.session import with_defaults
@@ -37,9 +38,12 @@ class LandingStream(StreamJob):
 
     def run(self, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> None:
         spark = source.sparkSession
-        # Left to itself, Spark starts a task for every single file of a batch just to look up its size.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-        with with_defaults(spark, listing):
+        # Left to itself, Spark starts a task to look up the size of each file, and reads only 32 files per task.
+        many_small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "128k",
+        }
+        with with_defaults(spark, many_small_files):
             super().run(source, checkpoint, every)
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -54,10 +58,8 @@ class LandingStream(StreamJob):
         ).withColumn("doc_id", stable_id("file_name", "sha256"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        # A task reads only a few dozen small files, and would write as few rows to each file of a table.
-        files = batch.hint("rebalance")
-        self.intake.run(files.withColumns({"filename": "file_name", "received_at": utc_now()}), label)
-        self.arrivals.insert_absent(files, ["doc_id"], label)
+        self.intake.run(batch.withColumns({"filename": "file_name", "received_at": utc_now()}), label)
+        self.arrivals.insert_absent(batch, ["doc_id"], label)
 
 
 class LayoutStream(StreamJob):
@@ -113,7 +115,7 @@ class LayoutStream(StreamJob):
         return (
             messages.select(*self._REQUEST)
             .distinct()
-            .join(stored.join(messages, "doc_id", "left_semi"), "doc_id", "left")
+            .join(narrowed_to(stored, messages, ["doc_id"]), "doc_id", "left")
             # Making a name safe can take its dot away, as in ".pdf".
             .withColumn("file_format", file_route("filename", require_dot=False))
             .withColumn("status", status)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions.times import MICROS_PER_MINUTE, epoch_micros, micros_between
-from paperloom.operators.groups import top_per_group
+from paperloom.operators.groups import narrowed_to, top_per_group
 from paperloom.operators.messages import MENTION, MessageType, complete_messages, decode
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
 from paperloom.sources.stores import GraphStore
@@ -56,8 +56,7 @@ class NewEntityStream(StreamJob):
         return complete_messages(source, MENTION).select(*EDGE_KEY, "sent_at", "record_id")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        mentioned = batch.select(*ENTITY_KEY).distinct()
-        known = current_rows(self.known_edges).select(*ENTITY_KEY).join(mentioned, ENTITY_KEY, "left_semi").distinct()
+        known = narrowed_to(current_rows(self.known_edges).select(*ENTITY_KEY), batch, ENTITY_KEY).distinct()
         edges = batch.groupBy(*EDGE_KEY).agg(F.min(F.struct("sent_at", "record_id")).alias("first"))
         sighted = self.sightings.append(edges.join(known, ENTITY_KEY, "left_anti"), label).select(*ENTITY_KEY).distinct()
         self.first_sightings.upsert(

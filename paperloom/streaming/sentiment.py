@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.operators.groups import narrowed_to
 from paperloom.operators.messages import SENTIMENT_REQUEST, SENTIMENT_RESULT, decode
 from paperloom.operators.sentiment import Scorer, clean_segments
 from paperloom.sources.inputs import spread
@@ -66,8 +67,7 @@ class SentimentWriteback(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         usable = batch.where(F.isnull("reason")).withColumns({"article_id": "key_text", "scored_at": "sent_at"})
-        # The index is narrowed to the batch's ids first, so that it is scanned but not shuffled.
-        known = self.index.articles.read().select("article_id").join(usable, "article_id", "left_semi")
+        known = narrowed_to(self.index.articles.read().select("article_id"), usable, ["article_id"])
         unknown = usable.join(known, "article_id", "left_anti").withColumn("reason", F.lit("unknown_id"))
         self.quarantine.append(batch.where(F.isnotnull("reason")).unionByName(unknown.select(batch.columns)), label)
         self.index.add_scores(usable.join(known, "article_id", "left_semi"), label)
@@ -105,12 +105,12 @@ class SentimentWindows(StreamJob):
         moved = self.results.upsert(
             batch.groupBy(*self._RESULT)
             .agg(F.min("sent_at").alias("sent_at"))
-            .join(counted.join(batch, self._RESULT, "left_semi"), self._RESULT, "left")
+            .join(narrowed_to(counted, batch, self._RESULT), self._RESULT, "left")
             .where("moved_from IS NULL OR sent_at < moved_from"),
             label,
         )
         changes = self._contributions(moved, "sent_at", 1).unionByName(self._contributions(moved, "moved_from", -1))
-        touched = self.totals.read().join(changes.select("window_start").distinct(), "window_start", "left_semi")
+        touched = narrowed_to(self.totals.read(), changes, ["window_start"])
         sums = (F.sum(total).alias(total) for total in self._TOTALS)
         self.totals.upsert(changes.unionByName(touched).groupBy("window_start").agg(*sums), label)
 
