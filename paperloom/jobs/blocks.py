@@ -1,11 +1,12 @@
 """Loading the block index, and rebuilding it through an export."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.operators.layout import SCORE_THRESHOLD, assemble_blocks
+from paperloom.operators.layout import SCORE_THRESHOLD, assemble_blocks, block_records
 from paperloom.schemas import BLOCK_KEY
 from paperloom.sources.bulk_json import BLOCK_RECORDS, read_block_lines
 from paperloom.sources.storage import materialize
@@ -34,20 +35,24 @@ def ingest_layout(
     return size
 
 
-def store_detections(warehouse: Warehouse, results: DataFrame, name: str = "detected_boxes") -> DataFrame:
-    """Run a stage of :mod:`paperloom.operators.pixels` once, and store its boxes in the table ``name``.
-
-    The files that it couldn't decode are kept in ``unreadable_files``. Returns the whole table of boxes.
-    """
-    results = materialize(results)
-    unreadable = warehouse.table("unreadable_files", "doc_id string, route string, detail string")
-    unreadable.insert_absent(results.where(F.isnotnull("error")), ["doc_id"])
-    boxes = results.where(F.isnull("error")).drop("route", "error", "detail")
-    table = warehouse.table(name, boxes.schema)
+def store_detections(warehouse: Warehouse, results: DataFrame) -> DataFrame:
+    """Store the boxes that :func:`paperloom.operators.pixels.detect_layout` gives, and return all stored boxes."""
+    boxes = _set_unreadable_aside(warehouse, results)
+    table = warehouse.table("detected_boxes", boxes.schema)
     table.insert_absent(boxes, BLOCK_KEY)
     return table.read()
 
 
+def ingest_scans(warehouse: Warehouse, files: DataFrame, read: Callable[[DataFrame], DataFrame]) -> None:
+    """Add to the index the blocks of the files that have none yet, straight from their pixels.
+
+    ``read`` is :func:`paperloom.operators.pixels.read_blocks` with the caller's models filled in.
+    """
+    index = BlockIndex(warehouse)
+    new_files = files.join(index.blocks.read().select("doc_id").distinct(), "doc_id", "left_anti")
+    index.add(block_records(_set_unreadable_aside(warehouse, read(new_files))))
+
+
 def load_block_lines(warehouse: Warehouse, folder: str, reset: bool = False) -> Table:
     """Load exported JSON lines into the table of search records. Its rows are kept unless ``reset`` is asked for."""
     table = warehouse.table("search_records", BLOCK_RECORDS).create()
@@ -55,3 +60,11 @@ def load_block_lines(warehouse: Warehouse, folder: str, reset: bool = False) ->
         table.reset()
     table.insert_absent(read_block_lines(warehouse.spark, folder), ["block_id"])
     return table
+
+
+def _set_unreadable_aside(warehouse: Warehouse, results: DataFrame) -> DataFrame:
+    """Run the models once, keep the files they couldn't decode in ``unreadable_files``, and return the rest."""
+    results = materialize(results)
+    unreadable = warehouse.table("unreadable_files", "doc_id string, route string, detail string")
+    unreadable.insert_absent(results.where(F.isnotnull("error")), ["doc_id"])
+    return results.where(F.isnull("error")).drop("route", "error", "detail")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.operators.search import postings, term_dictionary
+from paperloom.operators.search import match_postings, postings, term_dictionary
 from paperloom.sources.warehouse import Warehouse
 
 
 class TermIndex:
-    """Postings sorted by term within each file, so that a search for a term skips most of the data.
+    """Postings sorted by term within each file, so that a filter on terms skips most of the data.
 
     The posting of each block's first term lies in a partition of its own. That partition lists the indexed
     blocks, and is committed together with the rest.
@@ -27,5 +27,10 @@ class TermIndex:
         new_postings = postings(new_blocks).withColumn("opens_block", F.col("positions")[0] == 0)
         self.postings.append(new_postings.sortWithinPartitions("opens_block", "term"))
 
+    def search(self, searches: DataFrame) -> DataFrame:
+        """The blocks that hold any term of each search, without reading their text."""
+        return match_postings(searches, self.postings.read(), ["block_id", "doc_id"])
+
     def dictionary(self) -> DataFrame:
+        """Each indexed term, with how often it occurs and where it does first."""
         return term_dictionary(self.postings.read())

@@ -20,7 +20,7 @@ def train_classifier(blocks: DataFrame, path: str, seed: int = 7) -> None:
     typed = blocks.where(F.isnotnull("block_type")).select("block_id", "block_type", _features())
     types = StringIndexer(inputCol="block_type", outputCol="label", stringOrderType="alphabetAsc")
     forest = RandomForestClassifier(numTrees=12, maxDepth=8, featureSubsetStrategy="0.5", seed=seed)
-    with training_set(typed, "block_id") as (rows, _):
+    with training_set(typed, "block_id") as rows:
         Pipeline(stages=[types, forest]).fit(rows).save(path)
 
 

@@ -22,7 +22,7 @@ _PRIOR_TEXTS = 15
 def train_scorer(samples: DataFrame, path: str) -> None:
     """Learn each rating from the samples that have it and a text, and save the models to a new folder."""
     featured = _with_features(samples.where(F.isnotnull("text"))).select("sample_id", "_features", *RANGES)
-    with training_set(featured, "sample_id") as (rows, _):
+    with training_set(featured, "sample_id") as rows:
         for measure in RANGES:
             rated = rows.where(F.isnotnull(measure))
             n_rated, deviation = rated.agg(F.count("*"), F.stddev(measure)).first()

@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.ids import stable_id
 from paperloom.functions.text import TOKEN_CHAR, terms
 from paperloom.learning.training import training_set
 from paperloom.operators.groups import top_per_group
@@ -22,17 +23,24 @@ def with_terms(articles: DataFrame) -> DataFrame:
 
 
 def train_topics(articles: DataFrame, path: str, n_topics: int = 16, seed: int = 7) -> None:
-    """Learn at most ``n_topics`` topics from ``article_id`` and ``text``, and save the model to a new folder."""
+    """Learn at most ``n_topics`` topics from the distinct texts, and save the model to a new folder."""
+    texts = with_terms(articles).select(stable_id("text").alias("digest"), "text").distinct()
     counting = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=_N_FEATURES)
-    counts = counting.transform(with_terms(articles).withColumn("_terms", terms("text")))
-    with training_set(counts.select("article_id", "_counts"), "article_id") as (rows, _):
+    counts = counting.transform(texts.withColumn("_terms", terms("text")))
+    # The default seeding averages unrelated texts into one centre, which then attracts a third of the news.
+    clustering = KMeans(
+        featuresCol="_weights",
+        predictionCol="topic_no",
+        k=n_topics,
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=10,
+        seed=seed,
+    )
+    with training_set(counts.select("digest", "_counts"), "digest") as rows:
         rarity = IDF(inputCol="_counts", outputCol="_weights", minDocFreq=3).fit(rows).idf.toArray()
-        weighing = ElementwiseProduct(
-            inputCol="_counts", outputCol="_weights", scalingVec=Vectors.dense(rarity.round(3) + _LEAST_WEIGHT)
-        )
-        clustering = KMeans(
-            featuresCol="_weights", predictionCol="topic_no", k=n_topics, distanceMeasure="cosine", maxIter=10, seed=seed
-        )
+        weights = Vectors.dense(rarity.round(3) + _LEAST_WEIGHT)
+        weighing = ElementwiseProduct(inputCol="_counts", outputCol="_weights", scalingVec=weights)
         PipelineModel([counting, weighing, clustering.fit(weighing.transform(rows))]).save(path)
 
 

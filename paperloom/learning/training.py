@@ -13,8 +13,8 @@ _MIN_PARTITIONS = 4
 
 
 @contextmanager
-def training_set(rows: DataFrame, key: str) -> Iterator[tuple[DataFrame, int]]:
-    """The rows, cached in an order and partitioning that depend on nothing but the rows, and their number.
+def training_set(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The rows, cached in an order and partitioning that depend on nothing but the rows.
 
     Spark ML draws its samples partition by partition, so a seed alone doesn't make training repeatable.
     """
@@ -25,6 +25,6 @@ def training_set(rows: DataFrame, key: str) -> Iterator[tuple[DataFrame, int]]:
     n_partitions = max(_MIN_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
     arranged = stored.repartition(n_partitions, key).sortWithinPartitions(key).persist()
     try:
-        yield arranged, n_rows
+        yield arranged
     finally:
         arranged.unpersist()

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperloom.operators.messages import SENTIMENT_REQUEST, SENTIMENT_RESULT, decode
-from paperloom.schemas import EDGE_KEY
+from paperloom.operators.messages import NEW_DOCUMENT, PROCESSED_DOCUMENT, SENTIMENT_REQUEST, SENTIMENT_RESULT, decode
+from paperloom.operators.uploads import upload_error
+from paperloom.schemas import EDGE_KEY, ENTITY_KEY
 
 
 def key_violations(table: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
@@ -34,6 +35,28 @@ def index_counts(blocks: DataFrame) -> DataFrame:
     return days.withColumn("index_count", F.sum("n_blocks").over(Window.orderBy(F.asc_nulls_last("load_day"))))
 
 
+def upload_progress(uploads: DataFrame, records: DataFrame, blocks: DataFrame, edges: DataFrame) -> DataFrame:
+    """How far each upload has come on its way to the graph: its furthest ``stage``, and what it has left behind."""
+    messages = decode(records, NEW_DOCUMENT, PROCESSED_DOCUMENT).groupBy("doc_id")
+    traces = (
+        messages.agg(F.some(F.col("topic") == PROCESSED_DOCUMENT.topic).alias("is_laid_out")),
+        blocks.groupBy("doc_id").agg(F.count("*").alias("n_blocks"), F.count_if(~F.col("processed")).alias("n_pending")),
+        edges.groupBy("doc_id").agg(F.count_distinct(*ENTITY_KEY).alias("n_entities")),
+    )
+    stage = (
+        F.when(F.isnotnull("error"), "refused")
+        .when(F.isnotnull("n_entities"), "in_graph")
+        .when(F.col("n_pending") == 0, "tagged")
+        .when(F.isnotnull("n_blocks") | F.col("is_laid_out"), "laid_out")
+        .when(F.isnotnull("is_laid_out"), "announced")
+        .otherwise("stored")
+    )
+    progress = uploads.select("doc_id", upload_error().alias("error"))
+    for trace in traces:
+        progress = progress.join(trace, "doc_id", "left")
+    return progress.select("doc_id", stage.alias("stage"), "n_blocks", "n_pending", "n_entities").fillna(0)
+
+
 def sentiment_deliveries(articles: DataFrame, records: DataFrame) -> DataFrame:
     """Every id in the news index or on the sentiment topics, as 'scored', 'waiting', 'lost' or 'not_indexed'."""
     is_request, is_result = F.col("topic") == SENTIMENT_REQUEST.topic, F.col("topic") == SENTIMENT_RESULT.topic

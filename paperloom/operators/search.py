@@ -41,9 +41,13 @@ def match_terms(searches: DataFrame, texts: DataFrame, key: Sequence[str]) -> Da
 
     Several rows may share a key, as the blocks of a document do.
     """
+    return match_postings(searches, _occurrences(texts, key), key)
+
+
+def match_postings(searches: DataFrame, postings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like :func:`match_terms`, for rows that already hold a ``term`` each."""
     return (
-        _occurrences(texts, key)
-        .join(_wanted_terms(searches), "term")
+        postings.join(_wanted_terms(searches), "term")
         .groupBy("lookup_id", *key, "n_wanted")
         .agg(F.count_distinct("term").cast("int").alias("n_matched"))
         .select("lookup_id", *key, "n_matched", (F.col("n_matched") == F.col("n_wanted")).alias("has_all"))

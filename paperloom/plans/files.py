@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paperloom.jobs.blocks import store_detections
 from paperloom.jobs.flows import run_file_flow
 from paperloom.jobs.intake import UploadIntake
-from paperloom.operators import pixels, uploads
+from paperloom.operators import audits, pixels, uploads
 from paperloom.plans.defaults import default_tagger, read_spread
 from paperloom.schemas import BLOCK_KEY, CORNERS
 from paperloom.sources.inputs import read_table, stream_table
@@ -44,6 +44,12 @@ def uploads_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_file_flow(Warehouse.scratch(spark), *tables, default_tagger(spark, data_dir))
 
 
+def upload_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The furthest stage that each upload has reached, to find the files that are stuck."""
+    names = "uploads", "topic_records", "text_blocks", "graph_edges"
+    return audits.upload_progress(*(read_table(spark, data_dir, name) for name in names))
+
+
 def document_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each announced file waited for its layout, or that it still does."""
     stream = LatencyStream(Warehouse.scratch(spark))

@@ -2,7 +2,7 @@
 
 import unicodedata
 
-from paperloom.plans.shared_sql import ACCEPTED_UPLOADS, BOX_TEXTS, RECORDS, mentions
+from paperloom.plans.shared_sql import ACCEPTED_UPLOADS, BOX_TEXTS, DISTINCT_EDGES, RECORDS, mentions
 
 
 def _ascii_parts() -> str:
@@ -72,6 +72,25 @@ FROM {mentions(f"(SELECT doc_id, page_no, text FROM {BOX_TEXTS} SEMI JOIN {ACCEP
 GROUP BY ALL
 """
 
+UPLOAD_PROGRESS = f"""
+WITH messages AS (SELECT topic, body ->> 'docId' AS subject FROM {RECORDS})
+SELECT doc_id, CASE
+        WHEN doc_id NOT IN (SELECT doc_id FROM {ACCEPTED_UPLOADS}) THEN 'refused'
+        WHEN n_entities > 0 THEN 'in_graph'
+        WHEN n_blocks > 0 AND n_pending = 0 THEN 'tagged'
+        WHEN n_blocks > 0 OR doc_id IN (SELECT subject FROM messages WHERE topic = 'processed-document') THEN 'laid_out'
+        WHEN doc_id IN (SELECT subject FROM messages WHERE topic = 'new-document') THEN 'announced'
+        ELSE 'stored' END AS stage,
+    n_blocks, n_pending, n_entities
+FROM (
+    SELECT doc_id,
+        (SELECT count(*) FROM text_blocks WHERE doc_id = u.doc_id) AS n_blocks,
+        (SELECT count(*) FROM text_blocks WHERE doc_id = u.doc_id AND NOT processed) AS n_pending,
+        (SELECT count(*) FROM {DISTINCT_EDGES} WHERE doc_id = u.doc_id) AS n_entities
+    FROM uploads u
+)
+"""
+
 DOCUMENT_LATENCY_STREAM = f"""
 SELECT body ->> 'docId' AS doc_id,
     min(sent_at) FILTER (topic = 'new-document') AS announced_at,

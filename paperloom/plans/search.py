@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperloom.jobs.term_index import TermIndex
 from paperloom.operators import search
 from paperloom.plans.defaults import read_spread, saved_searches
 from paperloom.sources.inputs import read_table
+from paperloom.sources.warehouse import Warehouse
 
 
 def blocks_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,13 @@ def text_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.match_terms(saved_searches(spark, data_dir, "terms"), blocks.union(articles), ["field_name", "id"])
 
 
+def search_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the blocks' terms, and answer each search from the stored postings alone."""
+    index = TermIndex(Warehouse.scratch(spark))
+    index.add(read_spread(spark, data_dir, "text_blocks"))
+    return index.search(saved_searches(spark, data_dir, "terms"))
+
+
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant blocks for each search, by BM25."""
     return search.rank_blocks(saved_searches(spark, data_dir, "terms"), read_spread(spark, data_dir, "text_blocks"))

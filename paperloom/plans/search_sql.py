@@ -41,6 +41,11 @@ FROM (
 JOIN {_WANTED_TERMS} USING (term) GROUP BY lookup_id, field_name, id
 """
 
+SEARCH_TERM_INDEX = f"""
+SELECT lookup_id, block_id, doc_id, count(DISTINCT term)::INT AS n_matched, n_matched = max(n_wanted) AS has_all
+FROM {BLOCK_TERMS} JOIN {_WANTED_TERMS} USING (term) GROUP BY lookup_id, block_id, doc_id
+"""
+
 RANKED_SEARCH = f"""
 WITH
 counted AS (

@@ -1,6 +1,7 @@
 """Starting a Spark session, and making this package importable in its Python workers."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ SETTINGS = {
 }
 
 _shipped_to: set[str] = set()
+_shipping = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,17 +46,19 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it needn't be installed there."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    package = Path(__file__).parent
-    # A package imported from an archive came through --py-files, so the executors already have it.
-    if package.is_dir():
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as bundle:
-            for module in sorted(package.rglob("*.py")):
-                bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{storage.scratch_folder(spark, 'package')}/{package.name}.zip"
-        storage.write_bytes(spark, path, archive.getvalue())
-        context.addPyFile(path)
-    _shipped_to.add(context.applicationId)
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package imported from an archive came through --py-files, so the executors already have it.
+        if context.applicationId not in _shipped_to and package.is_dir():
+            path = f"{storage.scratch_folder(spark, 'package')}/{package.name}.zip"
+            storage.write_bytes(spark, path, _zipped(package))
+            context.addPyFile(path)
+            _shipped_to.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for module in sorted(package.rglob("*.py")):
+            bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return archive.getvalue()

@@ -9,6 +9,7 @@ nothing, which is what lets a job start again after a crash. Commits are never c
 DataFrame read from a table is a snapshot. A table has one writer at a time.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from paperloom.operators.groups import first_per_group
 from paperloom.sources import storage
 
+_DEFINITION = "_table.json"
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(append|replace)-([\w-]+)")
 
 
@@ -47,15 +49,18 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
 
+    def definition(self) -> dict:
+        """What is stored beside the rows, so that :func:`open_table` needs nothing but the path."""
+        return {"schema": self.schema.toNullable().jsonValue(), "partition_by": self.partition_by}
+
     def create(self) -> Self:
-        """Create the table if it is absent. An existing table keeps its rows, and must have the same schema."""
-        declared, schema_file = self.schema.simpleString(), f"{self.path}/_schema"
-        if not storage.exists(self.spark, schema_file):
+        """Create the table if it is absent. An existing table keeps its rows, and must be defined the same way."""
+        if not storage.exists(self.spark, f"{self.path}/{_DEFINITION}"):
             staged = self._staging_path()
-            storage.write_bytes(self.spark, staged, declared.encode())
-            storage.rename(self.spark, staged, schema_file)
-        elif (stored := storage.read_bytes(self.spark, schema_file).decode()) != declared:
-            raise ValueError(f"{self.path} holds {stored}, not {declared}")
+            storage.write_bytes(self.spark, staged, json.dumps(self.definition()).encode())
+            storage.rename(self.spark, staged, f"{self.path}/{_DEFINITION}")
+        elif (stored := open_table(self.spark, self.path)).definition() != self.definition():
+            raise ValueError(f"{self.path} is defined differently, with the columns {stored.schema.simpleString()}")
         return self
 
     def commits(self) -> list[Commit]:
@@ -133,6 +138,9 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
+    def definition(self) -> dict:
+        return super().definition() | {"key": self.key}
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or replace ``rows``, whose keys must be unique and not null. Returns them as stored."""
         return self.append(rows, label)
@@ -145,3 +153,12 @@ class KeyedTable(Table):
         changes = self._scan(commits[1:])
         newest = first_per_group(changes, self.key, [F.desc("commit")]).select(self.schema.names)
         return newest.unionByName(base.join(changes.select(self.key), self.key, "left_anti"))
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table that was created at ``path``."""
+    definition = json.loads(storage.read_bytes(spark, f"{path}/{_DEFINITION}"))
+    schema = StructType.fromJson(definition["schema"])
+    if "key" in definition:
+        return KeyedTable(spark, path, schema, definition["key"])
+    return Table(spark, path, schema, definition["partition_by"])

@@ -42,7 +42,11 @@ class Topic(Table):
         for commit in table.appends_missing_from(self):
             self.publish(as_message(table.read_commits([commit])), commit.label)
 
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        raise TypeError("a topic is never rewritten: its consumers would take the new files for new messages")
+
     def stream(self) -> DataFrame:
+        """The topic's records as a stream, from the earliest."""
         return stream_parquet(self.spark, self.create().path, TOPIC_RECORDS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from paperloom.operators.messages import MessageType
 from paperloom.schemas import TOPIC_RECORDS
 from paperloom.sources.storage import scratch_folder
-from paperloom.sources.tables import KeyedTable, Table
+from paperloom.sources.tables import KeyedTable, Table, open_table
 from paperloom.sources.topics import Topic
 
 QUARANTINE = f"{TOPIC_RECORDS}, reason string, field_name string"
@@ -35,6 +35,11 @@ class Warehouse:
     def keyed_table(self, name: str, schema: str | StructType, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, key)
 
+    def open(self, name: str) -> Table:
+        """A table or topic that some job has created."""
+        folder, _, topic = name.partition("/")
+        return self.topic(MessageType(topic, {})) if folder == "topics" else open_table(self.spark, self.path(name))
+
     def topic(self, kind: MessageType) -> Topic:
         return Topic(self.spark, self.path(f"topics/{kind.topic}"), kind)
 

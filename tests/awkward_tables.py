@@ -62,7 +62,7 @@ class Maker:
         return self.random.sample(rows, len(rows))
 
     def uploads(self):
-        ids = DOCUMENTS[2:] + [f"f{number:031x}" for number in range(50)]
+        ids = DOCUMENTS[2:] + [f"f{number:031x}" for number in range(150)]
         return [(doc_id, self.time(), self.pick(FILE_NAMES), self.pick(FILES)) for doc_id in ids]
 
     def detections(self):
