@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.functions.html import Selectors
 from paperloom.jobs import flows, news
-from paperloom.jobs.blocks import ingest_layout, load_block_lines
+from paperloom.jobs.blocks import ingest_uploads, load_block_lines
 from paperloom.jobs.change_feed import ChangeFeed
 from paperloom.jobs.entities import EntityJob
 from paperloom.jobs.intake import UploadIntake
@@ -16,7 +16,6 @@ from paperloom.learning import block_classifier, entity_tagger, sentiment_model,
 from paperloom.operators.entities import Tagger
 from paperloom.operators.layout import SCORE_THRESHOLD
 from paperloom.operators.sentiment import Scorer
-from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import GRAPH_EDGES
 from paperloom.sources.bulk_json import write_block_lines
 from paperloom.sources.stores import BlockIndex, GraphStore, NewsIndex
@@ -61,7 +60,7 @@ def intake(warehouse: Warehouse, uploads: Rows) -> None:
 @command
 def layout(warehouse: Warehouse, uploads: Rows, detections: Rows, words: Rows, threshold: float = SCORE_THRESHOLD) -> None:
     """Add the text blocks of the accepted uploads to the block index."""
-    ingest_layout(warehouse, accepted_uploads(uploads()), detections(), words(), threshold)
+    ingest_uploads(warehouse, uploads(), detections(), words(), threshold)
 
 
 @command

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.layout import SCORE_THRESHOLD, assemble_blocks, block_records
+from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import BLOCK_KEY
 from paperloom.sources.bulk_json import BLOCK_RECORDS, read_block_lines
 from paperloom.sources.storage import materialize
@@ -14,22 +15,36 @@ from paperloom.sources.stores import BlockIndex
 from paperloom.sources.tables import Table
 from paperloom.sources.warehouse import Warehouse
 
+MAX_BROADCAST_IDS = 500_000
+
 log = logging.getLogger(__name__)
 
 
+def ingest_uploads(
+    warehouse: Warehouse, uploads: DataFrame, detections: DataFrame, words: DataFrame, threshold: float = SCORE_THRESHOLD
+) -> int:
+    """Add the blocks of the accepted uploads to the index. Returns the size of the whole index."""
+    # Telling whether an upload has a file means reading the file, which should happen only once.
+    documents = materialize(accepted_uploads(uploads).select("doc_id"))
+    return ingest_layout(warehouse, documents, detections, words, threshold)
+
+
 def ingest_layout(
     warehouse: Warehouse,
-    files: DataFrame,
+    documents: DataFrame,
     detections: DataFrame,
     words: DataFrame,
     threshold: float = SCORE_THRESHOLD,
     label: str | None = None,
 ) -> int:
-    """Add to the index the blocks it lacks of each ``doc_id`` in ``files``. Returns the size of the whole index."""
+    """Add to the index the blocks it lacks of each ``doc_id`` in ``documents``. Returns the index's size."""
+    ids = documents.select("doc_id")
+    # A short list drops other documents' words at the scan. With a long one, they just find no box to join.
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+        words = words.join(ids, "doc_id", "left_semi")
     index = BlockIndex(warehouse)
-    documents = files.select("doc_id")
-    boxes, words = (rows.join(documents, "doc_id", "left_semi") for rows in (detections, words))
-    index.add(assemble_blocks(boxes, words, threshold), label)
+    index.add(assemble_blocks(detections.join(ids, "doc_id", "left_semi"), words, threshold), label)
     size = index.count()
     log.info("the block index holds %d records", size)
     return size

@@ -41,7 +41,7 @@ class EntityJob:
         self.topic.publish(self.mentions.append(found, claim.label), claim.label)
 
     def flag(self, claim: Commit) -> None:
-        self.index.flags.insert_absent(self.claims.read_commits([claim]), ["block_id"], claim.label)
+        self.index.flags.add_to_set(self.claims.read_commits([claim]), claim.label)
 
     def _finish_claims(self) -> None:
         for claim in self.claims.appends_missing_from(self.index.flags):

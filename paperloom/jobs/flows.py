@@ -9,7 +9,7 @@ from paperloom.jobs.entities import EntityJob
 from paperloom.jobs.intake import UploadIntake
 from paperloom.jobs.news import scrape
 from paperloom.operators.entities import Tagger
-from paperloom.operators.groups import first_per_group
+from paperloom.operators.groups import first_per_group, join_lookup
 from paperloom.operators.layout import SCORE_THRESHOLD
 from paperloom.operators.messages import SENTIMENT_REQUEST, SENTIMENT_RESULT, decode
 from paperloom.operators.sentiment import Scorer
@@ -48,4 +48,4 @@ def run_news_flow(warehouse: Warehouse, fetches: DataFrame, scorer: Scorer, sele
 
     results = decode(scoring.topic.read(), SENTIMENT_RESULT).withColumnRenamed("key_text", "article_id")
     newest = first_per_group(results, ["article_id"], [F.desc("sent_at"), F.desc("record_id")])
-    return stories.join(newest, "article_id").select("crawl_id", "link", "title", "polarity", "subjectivity")
+    return join_lookup(stories, newest, ["article_id"]).select("crawl_id", "link", "title", "polarity", "subjectivity")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import GAP_CHAR, TOKEN_CHAR, normalize_entity, token_stretches, tokens
 from paperloom.operators.entities import Tagger
+from paperloom.operators.groups import join_lookup
 
 _OUTSIDE, _BEGINS, _CONTINUES = "O", "B", "I"
 _SMOOTHING = 0.05
@@ -93,10 +94,9 @@ class LearnedTagger(Tagger):
         # Rounding keeps a tie between labels from depending on the order in which weights were summed.
         scores = [F.round(prior + F.zeroifnull(F.sum(F.col("weights")[i])), 6) for i, prior in enumerate(self._priors)]
         label = F.element_at(F.lit(self._labels), F.array_position("scores", F.array_max("scores")).cast("int"))
+        features = _candidates(rows, key, self._gates).select("*", _each_feature())
         labelled = (
-            _candidates(rows, key, self._gates)
-            .select("*", _each_feature())
-            .join(self._weights, "feature", "left")
+            join_lookup(features, self._weights, ["feature"], "left")
             .groupBy(*key, "token_no", *positions, "gap", "word")
             .agg(F.array(*scores).alias("scores"))
             .withColumn("label", label)

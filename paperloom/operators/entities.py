@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.literals import longest_of, sql_lookup, sql_string
 from paperloom.functions.text import GAP_CHAR, TOKEN_CHAR, normalize_entity, token_stretches, tokens
+from paperloom.operators.groups import join_lookup
 
 CARDINAL = "CARDINAL"
 MAX_INLINE_PHRASES = 50_000
@@ -114,15 +115,14 @@ class JoinTagger(Tagger):
             F.collect_list("stretch").over(in_text.rowsBetween(0, self._longest - 1)).alias("ahead"),
         )
         runs = F.transform("ahead", lambda _, last: F.array_join(F.slice("ahead", 1, last + 1), ""))
+        phrases = starts.select(*key, "offset", F.explode(runs).alias("run")).select(
+            *key,
+            (F.col("offset") + F.length("run")).cast("int").alias("end_pos"),
+            F.regexp_replace("run", f"^{GAP_CHAR}+", "").alias("entity"),
+            F.array_join(tokens("run"), " ").alias("phrase"),
+        )
         return (
-            starts.select(*key, "offset", F.explode(runs).alias("run"))
-            .select(
-                *key,
-                (F.col("offset") + F.length("run")).cast("int").alias("end_pos"),
-                F.regexp_replace("run", f"^{GAP_CHAR}+", "").alias("entity"),
-                F.array_join(tokens("run"), " ").alias("phrase"),
-            )
-            .join(self._phrases.hint("rebalance"), "phrase", "left")
+            join_lookup(phrases, self._phrases, ["phrase"], "left")
             .where(F.col("category").isNotNull() | F.col("phrase").rlike(r"^[0-9]+\z"))
             .select(
                 *key,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paperloom.sources.storage import materialize
 
 SLICE = "slice_no"
+_MAX_SALTS = 1024
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -34,7 +35,16 @@ def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     An outer or anti-join can't broadcast the side it keeps. Narrowing its other side first means that a large
     table is only scanned, not shuffled, as long as the keys are few enough for Spark to broadcast.
     """
-    return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    return join_lookup(table, rows.select(*keys).distinct(), keys, "left_semi")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to a lookup that has just been grouped by the same keys.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, so the lookup is
+    made to give up the partitioning that it already has.
+    """
+    return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
 def with_group_stats(
@@ -45,7 +55,7 @@ def with_group_stats(
     Rows are salted by the ``spread_by`` columns, and a group's aggregates are copied once for each salt that
     occurs in it. A large group is thus joined in many tasks, while a group of one row is not copied at all.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
     totals = salted.groupBy(*keys).agg(
         F.collect_set("_salt").alias("_salt"), *(value.alias(name) for name, value in stats.items())

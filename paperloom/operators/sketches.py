@@ -12,6 +12,9 @@ from paperloom.schemas import ENTITY_KEY
 _LOG_REGISTERS = 14
 # A frequent-items sketch that tracks n items is off by at most about 2.7 / n of the total.
 _TRACKED_PER_ERROR = 10
+_MERGE_GROUPS = 256
+# A percentile's rank is off by at most one part in this many.
+_RANK_ACCURACY = 1000
 
 
 def daily_reach(mention_records: DataFrame) -> DataFrame:
@@ -40,13 +43,18 @@ def weekly_reach(days: DataFrame) -> DataFrame:
 def heavy_entities(mentions: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The entities with at least ``share`` of all mentions, and none with less than ``share - error``.
 
-    Each task keeps a frequent-items sketch whose size depends on ``error`` alone.
+    Each task keeps a frequent-items sketch whose size depends on ``error`` alone. The sketches are merged in
+    two steps, so that no task has to take in all of them.
     """
-    cutoff = share - error / 2
-    node = F.to_json(F.struct(*ENTITY_KEY))
-    top = F.call_function("approx_top_k", node, F.lit(int(2 / cutoff)), F.lit(int(_TRACKED_PER_ERROR / error)))
+    cutoff, n_tracked = share - error / 2, F.lit(int(_TRACKED_PER_ERROR / error))
+    sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.struct(*ENTITY_KEY)), n_tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", n_tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / cutoff)))
     return (
-        mentions.agg(top.alias("top"), F.count("*").alias("n_total"))
+        mentions.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        .agg(top.alias("top"), F.sum("n").alias("n_total"))
         .select(F.inline("top"), "n_total")
         .where(F.col("count") >= cutoff * F.col("n_total"))
         .select(F.json_tuple("item", *ENTITY_KEY).alias(*ENTITY_KEY), F.col("count").alias("approx_mentions"), "n_total")
@@ -55,7 +63,7 @@ def heavy_entities(mentions: DataFrame, share: float = 0.005, error: float = 0.0
 
 def score_quantiles(detections: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Approximate percentiles of the detection score for each block type, before any threshold."""
-    scores = F.percentile_approx("score", [pct / 100 for pct in percentiles])
+    scores = F.percentile_approx("score", [pct / 100 for pct in percentiles], _RANK_ACCURACY)
     return (
         confident_detections(detections, threshold=float("-inf"))
         .groupBy(F.coalesce(block_type(), F.lit("Unknown")).alias("block_type"))

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperloom.jobs.blocks import ingest_layout
+from paperloom.jobs.blocks import ingest_uploads
 from paperloom.operators import layout, sketches
-from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import BLOCK_KEY
 from paperloom.sources.inputs import read_table, stream_table
 from paperloom.sources.stores import BlockIndex
@@ -15,7 +14,7 @@ from paperloom.streaming.files import LayoutStream
 def layout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the blocks of all accepted files into an empty index, and read them back."""
     warehouse = Warehouse.scratch(spark)
-    ingest_layout(warehouse, accepted_uploads(read_table(spark, data_dir, "uploads")), *_boxes_and_words(spark, data_dir))
+    ingest_uploads(warehouse, read_table(spark, data_dir, "uploads"), *_boxes_and_words(spark, data_dir))
     return BlockIndex(warehouse).read().select("block_id", *BLOCK_KEY, "box.*", "text", "block_type", "score", "processed")
 
 

@@ -115,12 +115,11 @@ class GraphStore:
 
         Nodes are taken from the edges that turned out to be new, including any that a crash left without them.
         """
-        key = self.edges.schema.names
-        self.edges.insert_absent(rows.select(key).distinct(), key, label)
+        self.edges.add_to_set(rows, label)
         self.complete_nodes()
 
     def complete_nodes(self) -> None:
+        """Insert the nodes of every commit of edges that the node tables haven't followed yet."""
         for nodes in (self.sources, self.targets):
             for commit in self.edges.appends_missing_from(nodes):
-                ends = self.edges.read_commits([commit]).select(nodes.schema.names).distinct()
-                nodes.insert_absent(ends, nodes.schema.names, commit.label)
+                nodes.add_to_set(self.edges.read_commits([commit]), commit.label)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperloom.operators.groups import first_per_group
+from paperloom.operators.groups import first_per_group, narrowed_to
 from paperloom.sources import storage
 
 _DEFINITION = "_table.json"
@@ -97,6 +97,17 @@ class Table:
             rows = rows.join(self.read_commits(commits).select(*key), list(key), "left_anti")
         return self.append(rows, label)
 
+    def add_to_set(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Append the distinct rows that the table lacks. No value may be null.
+
+        The rows are read twice, so that adding a few to a large table scans it but doesn't shuffle it.
+        """
+        columns = self.schema.names
+        new = rows.select(columns).distinct()
+        if commits := self.live_commits():
+            new = new.join(narrowed_to(self.read_commits(commits), rows, columns), columns, "left_anti")
+        return self.append(new, label)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         return self._commit("replace", rows, label)

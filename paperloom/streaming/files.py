@@ -97,8 +97,7 @@ class LayoutStream(StreamJob):
         refused = batch.join(failed, self._REQUEST, "left").withColumn("reason", F.coalesce("reason", "status"))
         self.quarantine.append(refused.where(F.isnotnull("reason")), label)
 
-        done = requests.where("status = 'done'").select("doc_id").distinct()
-        new = self.documents.insert_absent(done, ["doc_id"], label)
+        new = self.documents.add_to_set(requests.where("status = 'done'"), label)
         ingest_layout(self.warehouse, new, current_rows(self.detections), current_rows(self.words), self.threshold, label)
         self.topic.publish(new, label)
 

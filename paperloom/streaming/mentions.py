@@ -70,7 +70,7 @@ class NewEntityStream(StreamJob):
             ),
             label,
         )
-        self.topic.publish(self.alerted.insert_absent(sighted, ENTITY_KEY, label), label)
+        self.topic.publish(self.alerted.add_to_set(sighted, label), label)
 
 
 class TrendingStream(StreamJob):
