@@ -39,7 +39,12 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 @command
 def file_flow(
-    warehouse: Warehouse, uploads: Rows, detections: Rows, words: Rows, tagger: Tagger, threshold: float = SCORE_THRESHOLD
+    warehouse: Warehouse,
+    uploads: Rows,
+    detections: Rows,
+    words: Rows,
+    tagger: Tagger,
+    threshold: float = SCORE_THRESHOLD,
 ) -> None:
     """Run uploads through intake, layout and entity extraction into the graph."""
     flows.run_file_flow(warehouse, uploads(), detections(), words(), tagger, threshold)
@@ -58,7 +63,9 @@ def intake(warehouse: Warehouse, uploads: Rows) -> None:
 
 
 @command
-def layout(warehouse: Warehouse, uploads: Rows, detections: Rows, words: Rows, threshold: float = SCORE_THRESHOLD) -> None:
+def layout(
+    warehouse: Warehouse, uploads: Rows, detections: Rows, words: Rows, threshold: float = SCORE_THRESHOLD
+) -> None:
     """Add the text blocks of the accepted uploads to the block index."""
     ingest_uploads(warehouse, uploads(), detections(), words(), threshold)
 
@@ -222,7 +229,9 @@ def train_topics(articles: Rows, output: str) -> None:
 
 
 @command
-def load(warehouse: Warehouse, blocks: Rows | None = None, articles: Rows | None = None, edges: Rows | None = None) -> None:
+def load(
+    warehouse: Warehouse, blocks: Rows | None = None, articles: Rows | None = None, edges: Rows | None = None
+) -> None:
     """Add existing blocks, articles or edges to the warehouse, where it lacks them."""
     if blocks:
         BlockIndex(warehouse).add(blocks())

@@ -21,7 +21,11 @@ log = logging.getLogger(__name__)
 
 
 def ingest_uploads(
-    warehouse: Warehouse, uploads: DataFrame, detections: DataFrame, words: DataFrame, threshold: float = SCORE_THRESHOLD
+    warehouse: Warehouse,
+    uploads: DataFrame,
+    detections: DataFrame,
+    words: DataFrame,
+    threshold: float = SCORE_THRESHOLD,
 ) -> int:
     """Add the blocks of the accepted uploads to the index. Returns the size of the whole index."""
     # Telling whether an upload has a file means reading the file, which should happen only once.

@@ -22,16 +22,19 @@ class ChangeFeed:
         self.topic = warehouse.topic(MessageType(name, {column: column for column in self.emitted.schema.names[:-1]}))
 
     def poll(self, rows: DataFrame) -> None:
+        """Publish those of the rows now visible that are beyond the cursor, then move it past them."""
         last_poll, last_cursor = self._position()
         label, poll_no = f"poll-{last_poll + 1}", F.lit(last_poll + 1).alias("poll_no")
         cursor = F.lit(last_cursor).cast("timestamp_ntz")
         emitted = self.emitted.append(rows.where(F.col(self.time_column) > cursor).select("*", poll_no), label)
         self.topic.publish(emitted, label)
-        self.cursors.append(emitted.agg(poll_no, F.coalesce(F.max(self.time_column), cursor).alias("next_cursor")), label)
+        next_cursor = F.coalesce(F.max(self.time_column), cursor).alias("next_cursor")
+        self.cursors.append(emitted.agg(poll_no, next_cursor), label)
 
     def history(self) -> DataFrame:
         """Every emitted row, with the ``poll_no`` that emitted it and the ``next_cursor`` that poll committed."""
-        return self.emitted.read().join(self.cursors.read(), "poll_no").select(*self.emitted.schema.names, "next_cursor")
+        polled = self.emitted.read().join(self.cursors.read(), "poll_no")
+        return polled.select(*self.emitted.schema.names, "next_cursor")
 
     def _position(self) -> tuple[int, str]:
         last = self.cursors.read_commits(self.cursors.commits()[-1:]).orderBy(F.desc("poll_no"))

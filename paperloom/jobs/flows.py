@@ -40,7 +40,9 @@ def run_file_flow(
     return graph.edges.read().join(entities.mentions.read().groupBy(*EDGE_KEY).agg(*counts), EDGE_KEY)
 
 
-def run_news_flow(warehouse: Warehouse, fetches: DataFrame, scorer: Scorer, selectors: Selectors = Selectors()) -> DataFrame:
+def run_news_flow(
+    warehouse: Warehouse, fetches: DataFrame, scorer: Scorer, selectors: Selectors = Selectors()
+) -> DataFrame:
     """Pages to articles to requests to results. Returns each crawled link with its title and published scores."""
     stories = scrape(warehouse, fetches, selectors)
     scoring = SentimentStream(warehouse, scorer)

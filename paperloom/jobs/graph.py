@@ -20,8 +20,7 @@ def project_rows(warehouse: Warehouse, rows: DataFrame, shape: GraphShape) -> Gr
 
 def store_daily_reach(warehouse: Warehouse, mention_records: DataFrame) -> DataFrame:
     """Replace the summaries of the days that the records cover, each in full. Returns all stored summaries."""
-    summaries = warehouse.keyed_table(
-        "daily_reach", "category string, day date, n_mentions bigint, entities binary, documents binary", ["category", "day"]
-    )
+    columns = "category string, day date, n_mentions bigint, entities binary, documents binary"
+    summaries = warehouse.keyed_table("daily_reach", columns, ["category", "day"])
     summaries.upsert(daily_reach(mention_records))
     return summaries.read()

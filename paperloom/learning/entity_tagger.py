@@ -145,7 +145,9 @@ def _candidates(rows: DataFrame, key: Sequence[str], gates: DataFrame) -> DataFr
         return F.coalesce(*(F.when(F.col(word).rlike(pattern), name) for name, pattern in _SHAPES.items()), F.lit(""))
 
     ends_at = F.sum(F.length("stretch")).over(Window.partitionBy(*key).orderBy("token_no"))
-    stretches = {nearby("stretch", n): F.coalesce(F.get("stretches", F.col("token_no") + n), F.lit("")) for n in _OFFSETS if n}
+    stretches = {
+        nearby("stretch", n): F.coalesce(F.get("stretches", F.col("token_no") + n), F.lit("")) for n in _OFFSETS if n
+    }
     features = (F.xxhash64(F.lit(i), *(nearby(*fact) for fact in facts)) for i, facts in enumerate(_FEATURES))
     return (
         rows.select(*key, token_stretches("text").alias("stretches"))
@@ -156,6 +158,7 @@ def _candidates(rows: DataFrame, key: Sequence[str], gates: DataFrame) -> DataFr
         .withColumns({nearby("word", n): word_of(nearby("stretch", n)) for n in _OFFSETS})
         .withColumns({nearby("gap", n): F.regexp_extract(nearby("stretch", n), f"^{GAP_CHAR}*", 0) for n in _OFFSETS})
         .withColumns({nearby("shape", n): shape(nearby("word", n)) for n in _OFFSETS})
-        .withColumns({"ending": F.right("word", F.lit(3)), "start_pos": (F.col("ends_at") - F.length("word")).cast("int")})
+        .withColumn("ending", F.right("word", F.lit(3)))
+        .withColumn("start_pos", (F.col("ends_at") - F.length("word")).cast("int"))
         .select(*key, "token_no", "start_pos", "gap", "word", F.array(*features).alias("features"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperloom.operators.groups import count_each
 from paperloom.operators.messages import NEW_DOCUMENT, PROCESSED_DOCUMENT, SENTIMENT_REQUEST, SENTIMENT_RESULT, decode
 from paperloom.operators.uploads import upload_error
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
@@ -40,7 +41,9 @@ def upload_progress(uploads: DataFrame, records: DataFrame, blocks: DataFrame, e
     messages = decode(records, NEW_DOCUMENT, PROCESSED_DOCUMENT).groupBy("doc_id")
     traces = (
         messages.agg(F.some(F.col("topic") == PROCESSED_DOCUMENT.topic).alias("is_laid_out")),
-        blocks.groupBy("doc_id").agg(F.count("*").alias("n_blocks"), F.count_if(~F.col("processed")).alias("n_pending")),
+        blocks.groupBy("doc_id").agg(
+            F.count("*").alias("n_blocks"), F.count_if(~F.col("processed")).alias("n_pending")
+        ),
         edges.groupBy("doc_id").agg(F.count_distinct(*ENTITY_KEY).alias("n_entities")),
     )
     stage = (
@@ -72,7 +75,11 @@ def sentiment_deliveries(articles: DataFrame, records: DataFrame) -> DataFrame:
         messages.where(F.isnotnull("id"))
         .unionByName(articles.select(F.col("article_id").alias("id")), allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.count_if(is_request).alias("n_requests"), F.count_if(is_result).alias("n_results"), status.alias("status"))
+        .agg(
+            F.count_if(is_request).alias("n_requests"),
+            F.count_if(is_result).alias("n_results"),
+            status.alias("status"),
+        )
     )
 
 
@@ -91,5 +98,5 @@ def reconcile_graph(mention_records: DataFrame, edges: DataFrame) -> DataFrame:
         .agg(F.min("sent_at").alias("sent_at"), F.min("created_at").alias("created_at"))
         .select("doc_id", state.alias("state"))
         .groupBy("doc_id")
-        .agg(*(F.count_if(F.col("state") == name).alias(f"n_{name}") for name in ("both", "only_stored", "lost", "pending")))
+        .agg(*count_each("state", "both", "only_stored", "lost", "pending"))
     )

@@ -104,7 +104,8 @@ def document_receipts(blocks: DataFrame) -> DataFrame:
 
 def document_sentiment(blocks: DataFrame, lexicon_scorer: Scorer) -> DataFrame:
     """Each document's sentiment, averaged over all hits in its blocks, and its most negative block."""
-    scored = lexicon_scorer.score(blocks.where(F.isnotnull("doc_id")).select("block_id", "doc_id", "text"), ["block_id"])
+    texts = blocks.where(F.isnotnull("doc_id")).select("block_id", "doc_id", "text")
+    scored = lexicon_scorer.score(texts, ["block_id"])
     harshness = F.when(F.col("n_hits") > 0, F.struct(F.round("polarity", 9), "block_id"))
     return scored.groupBy("doc_id").agg(
         F.zeroifnull(F.sum("n_hits")).alias("n_hits"),

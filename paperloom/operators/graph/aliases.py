@@ -24,9 +24,8 @@ def entity_aliases(edges: DataFrame, min_fuzzy_length: int = 8) -> DataFrame:
         .withColumns({"node": F.monotonically_increasing_id(), "form": F.array_join(terms("entity"), " ")})
     )
     components = connected_components(_alias_links(nodes.where("form != ''"), min_fuzzy_length))
-    grouped = materialize(
-        nodes.join(components, "node", "left").select(*ENTITY_KEY, "reach", F.coalesce("component", "node").alias("group"))
-    )
+    group = F.coalesce("component", "node").alias("group")
+    grouped = materialize(nodes.join(components, "node", "left").select(*ENTITY_KEY, "reach", group))
     documents = edges.join(grouped, ENTITY_KEY).groupBy("group").agg(F.count_distinct("doc_id").alias("group_reach"))
     stats = {
         "preferred": F.min(F.when(F.isnotnull("entity"), F.struct(-F.col("reach"), "entity"))).entity,
@@ -43,7 +42,7 @@ def _alias_links(nodes: DataFrame, min_fuzzy_length: int) -> DataFrame:
     forms = spellings.where((F.col("node") == F.col("first")) & (F.length("form") >= min_fuzzy_length))
     # The forms that fit one pattern differ in a single character, so the alphabet bounds their number.
     near = (
-        forms.select("node", "category", "form", F.explode(F.sequence(F.lit(2), 2 * F.length("form") + 2)).alias("place"))
+        forms.withColumn("place", F.explode(F.sequence(F.lit(2), 2 * F.length("form") + 2)))
         .select("node", _one_edit_pattern().alias("pattern"))
         .select("node", F.min("node").over(Window.partitionBy("pattern.high", "pattern.low")).alias("first"))
     )

@@ -23,7 +23,7 @@ def find_communities(graph: NumberedGraph, passes: int = 2, seed_degree: int = 3
         entities = _best_communities(graph.links, n_links, documents, fixed="doc", moving="entity")
         documents = _best_communities(graph.links, n_links, entities, fixed="entity", moving="doc")
     # Node numbers depend on the partitioning, so a community is named after its seed's name instead.
-    names = graph.entities.select(F.col("entity_node").alias("seed"), F.xxhash64("entity", "category").alias("community"))
+    names = graph.entities.selectExpr("entity_node AS seed", "xxhash64(entity, category) AS community")
     members = documents.union(entities).toDF("node", "degree", "seed").join(names, "seed")
     return graph.nodes.join(members, "node").select("node_kind", "node_name", "category", "community")
 

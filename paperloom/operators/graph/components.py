@@ -23,10 +23,9 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     while True:
         local_stars = partial(_local_stars, seed=len(levels))
         stars = map_link_chunks(links, local_stars, ["node", "root", "priority"], chunk_size)
+        leader = F.min_by("root", "priority").alias("leader")
         # A node has at most one root for each chunk, and one with a single root needs no further pass.
-        level = materialize(
-            stars.groupBy("node").agg(F.min_by("root", "priority").alias("leader"), F.collect_set("root").alias("roots"))
-        )
+        level = materialize(stars.groupBy("node").agg(leader, F.collect_set("root").alias("roots")))
         levels.append(level.select("node", "leader"))
         if level.where(F.size("roots") > 1).isEmpty():
             break
@@ -50,7 +49,11 @@ def document_components(graph: NumberedGraph) -> DataFrame:
     """Each document's component, named by its smallest ``doc_id``, with its numbers of documents and entities."""
     members = graph.nodes.join(connected_components(graph.links.select("doc_node", "entity_node")), "node")
     doc_id = F.when(F.col("node_kind") == "document", F.col("node_name"))
-    stats = {"component_id": F.min("doc_id"), "n_documents": F.count("doc_id"), "n_entities": F.count_if(F.isnull("doc_id"))}
+    stats = {
+        "component_id": F.min("doc_id"),
+        "n_documents": F.count("doc_id"),
+        "n_entities": F.count_if(F.isnull("doc_id")),
+    }
     sized = with_group_stats(members.withColumn("doc_id", doc_id), ["component"], stats, ["node"])
     return sized.where(F.isnotnull("doc_id")).select("doc_id", *stats)
 

@@ -80,7 +80,8 @@ def _relax(
     active = np.flatnonzero(label < _UNREACHED * len(sources))
     while active.size:
         counts = degree[active]
-        targets = neighbours[np.repeat(first_neighbour[active] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        shifts = np.repeat(first_neighbour[active] - (np.cumsum(counts) - counts), counts)
+        targets = neighbours[shifts + np.arange(len(shifts))]
         offers = np.repeat(label[active] + len(sources), counts)
         active = np.unique(targets[offers < label[targets]])
         np.minimum.at(label, targets, offers)

@@ -75,7 +75,9 @@ def map_link_chunks(
 
 
 def _documents(nodes: DataFrame) -> DataFrame:
-    return nodes.where("node_kind = 'document'").selectExpr("node AS doc_node", "node_name AS doc_id", "degree AS doc_degree")
+    return nodes.where("node_kind = 'document'").selectExpr(
+        "node AS doc_node", "node_name AS doc_id", "degree AS doc_degree"
+    )
 
 
 def _entities(nodes: DataFrame) -> DataFrame:

@@ -51,9 +51,13 @@ def overlapping_sets(
     ``members`` has one row per ``set`` and ``item``, with the set's ``size`` and the item's ``frequency``.
     """
     shareable = members.where((F.col("size") >= min_shared) & (F.col("frequency") > 1))
-    ranked = with_position(shareable.withColumn("rarity", -F.col("frequency")), ["set"], ["rarity", "item"], "n_commoner")
+    by_rarity = shareable.withColumn("rarity", -F.col("frequency"))
     n_aside = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_similarity - _TOLERANCE)) - 1
-    ranked = materialize(ranked.select("set", "size", "item", "n_commoner", (F.col("n_commoner") < n_aside).alias("aside")))
+    ranked = materialize(
+        with_position(by_rarity, ["set"], ["rarity", "item"], "n_commoner")
+        .drop("frequency", "rarity")
+        .withColumn("aside", F.col("n_commoner") < n_aside)
+    )
 
     def similarity(n_shared: Column) -> Column:
         return n_shared / (F.col("size_a") + F.col("size_b") - n_shared)

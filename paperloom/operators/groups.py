@@ -15,6 +15,11 @@ SLICE = "slice_no"
 _MAX_SALTS = 1024
 
 
+def count_each(column: str, *values: str) -> list[Column]:
+    """An aggregate ``n_<value>`` for each value, which counts the rows whose ``column`` holds it."""
+    return [F.count_if(F.col(column) == value).alias(f"n_{value}") for value in values]
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with ``rank_no`` from 1.
 

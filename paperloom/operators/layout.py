@@ -32,7 +32,9 @@ def confident_detections(detections: DataFrame, threshold: float = SCORE_THRESHO
     return detections.where((F.col("score") > threshold) & ~F.isnan("score")).dropDuplicates(BLOCK_KEY)
 
 
-def crop_regions(detections: DataFrame, threshold: float = SCORE_THRESHOLD, padding: Padding = OCR_PADDING) -> DataFrame:
+def crop_regions(
+    detections: DataFrame, threshold: float = SCORE_THRESHOLD, padding: Padding = OCR_PADDING
+) -> DataFrame:
     """The labelled, padded and clipped region that OCR reads for each confident detection."""
     crop = Box.of().padded(padding).clipped("page_width", "page_height")
     return confident_detections(detections, threshold).select(

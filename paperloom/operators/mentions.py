@@ -19,7 +19,13 @@ def enrich(rows: DataFrame, key: Sequence[str], tagger: Tagger, scorer: Scorer)
     return (
         scorer.score(rows, key)
         .join(found, list(key), "left")
-        .select(*key, F.size(entities).alias("n_entities"), F.to_json(entities).alias("entities"), "polarity", "subjectivity")
+        .select(
+            *key,
+            F.size(entities).alias("n_entities"),
+            F.to_json(entities).alias("entities"),
+            "polarity",
+            "subjectivity",
+        )
     )
 
 

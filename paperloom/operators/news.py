@@ -1,6 +1,6 @@
 """The news index over time: the copies and versions that repeated scrapes leave, and what they say."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.ids import article_id, stable_id
@@ -34,7 +34,8 @@ def article_versions(articles: DataFrame) -> DataFrame:
     copies = articles.where("link IS NOT NULL AND scraped_at IS NOT NULL").select(
         *link, *order, "title", stable_id("text").alias("digest")
     )
-    same_title, same_text = F.col("title").eqNullSafe(F.col("previous.title")), F.col("digest") == F.col("previous.digest")
+    same_title = F.col("title").eqNullSafe(F.col("previous.title"))
+    same_text = F.col("digest") == F.col("previous.digest")
     changed = (
         F.when(F.isnull("previous"), "first")
         .when(~same_title & ~same_text, "both")
@@ -70,13 +71,10 @@ def article_versions(articles: DataFrame) -> DataFrame:
 
 def story_changes(current: DataFrame, fresh: DataFrame) -> DataFrame:
     """Those ``fresh`` versions (``link``, ``title``, ``text``, ``version_at``) that are new, or newer and different."""
-
-    def content() -> Column:
-        return stable_id("title", "text")
-
-    stored = current.select("link", content().alias("stored_content"), F.col("version_at").alias("stored_at"))
+    content = stable_id("title", "text")
+    stored = current.select("link", content.alias("stored_content"), F.col("version_at").alias("stored_at"))
     is_newer = F.isnull("stored_at") | (F.col("version_at") > F.col("stored_at"))
-    differs = ~content().eqNullSafe(F.col("stored_content"))
+    differs = ~content.eqNullSafe(F.col("stored_content"))
     return fresh.join(stored, "link", "left").where(is_newer & differs).select(fresh.columns)
 
 

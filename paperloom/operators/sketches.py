@@ -57,7 +57,9 @@ def heavy_entities(mentions: DataFrame, share: float = 0.005, error: float = 0.0
         .agg(top.alias("top"), F.sum("n").alias("n_total"))
         .select(F.inline("top"), "n_total")
         .where(F.col("count") >= cutoff * F.col("n_total"))
-        .select(F.json_tuple("item", *ENTITY_KEY).alias(*ENTITY_KEY), F.col("count").alias("approx_mentions"), "n_total")
+        .select(
+            F.json_tuple("item", *ENTITY_KEY).alias(*ENTITY_KEY), F.col("count").alias("approx_mentions"), "n_total"
+        )
     )
 
 

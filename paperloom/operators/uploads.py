@@ -30,7 +30,9 @@ def refused_uploads(uploads: DataFrame) -> DataFrame:
 
 def filename_collisions(uploads: DataFrame) -> DataFrame:
     """The safe names that several accepted uploads share, and what a store keyed by name would lose."""
-    files = accepted_uploads(uploads).select("doc_id", "received_at", "filename", F.sha2("content", 256).alias("sha256"))
+    files = accepted_uploads(uploads).select(
+        "doc_id", "received_at", "filename", F.sha2("content", 256).alias("sha256")
+    )
     by_content = (
         files.groupBy(safe_filename("filename").alias("stored_name"), "sha256", "filename")
         .agg(F.count("*").alias("n"), F.max(F.struct("received_at", "doc_id")).alias("last"))

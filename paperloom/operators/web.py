@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 
 from paperloom.functions.html import PAGE_CONTENT, Selectors, read_page
 from paperloom.functions.ids import article_id
-from paperloom.operators.groups import first_per_group, with_position
+from paperloom.operators.groups import count_each, first_per_group, with_position
 from paperloom.session import ship_package
 from paperloom.sources.storage import materialize
 
@@ -55,7 +55,9 @@ def read_fronts(fetches: DataFrame, selectors: Selectors = Selectors()) -> DataF
 def read_stories(fetches: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
     """Each row of a story fetch that was answered, with its ``title`` and ``text``."""
     stories = extract_content(fetches.where("page_kind = 'story' AND html IS NOT NULL"), selectors)
-    return stories.select("fetch_id", "crawl_id", F.col("url").alias("link"), "fetched_at", "http_status", "title", "text")
+    return stories.select(
+        "fetch_id", "crawl_id", F.col("url").alias("link"), "fetched_at", "http_status", "title", "text"
+    )
 
 
 def latest_fetch(pages: DataFrame, keys: list[str]) -> DataFrame:
@@ -127,7 +129,7 @@ def scrape_health(fetches: DataFrame, selectors: Selectors = Selectors()) -> Dat
             F.count_if(F.isnull("link")).alias("n_blank"),
             F.count("link").alias("n_links"),
             (F.count("link") - F.count("outcome")).alias("n_dead"),
-            *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("error", "no_title", "no_body", "good")),
+            *count_each("outcome", "error", "no_title", "no_body", "good"),
         )
     )
 

@@ -10,7 +10,8 @@ _IN_COLUMNS = """(
     ),
     left_edges AS (
         SELECT DISTINCT a.doc_id, a.page_no, a.x1 AS edge
-        FROM placed a ANTI JOIN placed b ON a.doc_id = b.doc_id AND a.page_no = b.page_no AND b.x1 < a.x1 AND a.x1 < b.x2
+        FROM placed a
+        ANTI JOIN placed b ON a.doc_id = b.doc_id AND a.page_no = b.page_no AND b.x1 < a.x1 AND a.x1 < b.x2
     )
     SELECT p.*, count(*) AS column_no
     FROM placed p JOIN left_edges e ON p.doc_id = e.doc_id AND p.page_no = e.page_no AND edge <= x1

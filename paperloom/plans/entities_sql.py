@@ -18,9 +18,13 @@ SELECT block_id, mention_no, doc_id, entity, category
 FROM {mentions("(SELECT block_id, doc_id, text FROM text_blocks WHERE NOT processed)")}
 """
 
-_ARTICLE_FIELDS = "(SELECT article_id, unnest(['title', 'text']) AS field_name, unnest([title, text]) AS text FROM articles)"
+_ARTICLE_FIELDS = """(
+    SELECT article_id, unnest(['title', 'text']) AS field_name, unnest([title, text]) AS text FROM articles
+)"""
 
-EXTRACT_ENTITIES = f"SELECT article_id, field_name, start_pos, end_pos, entity, category FROM {mentions(_ARTICLE_FIELDS)}"
+EXTRACT_ENTITIES = f"""
+SELECT article_id, field_name, start_pos, end_pos, entity, category FROM {mentions(_ARTICLE_FIELDS)}
+"""
 
 SQL_ENTITIES = f"""
 SELECT block_id, coalesce(len(found), 0)::INT AS n_entities, coalesce(to_json(found)::VARCHAR, '[]') AS entities
@@ -48,7 +52,8 @@ old AS (
     FROM {mentions(_PROCESSED_TEXTS, "(FROM gazetteer WHERE edition = 1)")} GROUP BY ALL
 ),
 new AS (SELECT entity, category, doc_id, count(*) AS n FROM {mentions(_PROCESSED_TEXTS)} GROUP BY ALL)
-SELECT entity, category, doc_id, if(old.n IS NULL, 'added', 'removed') AS change_kind, coalesce(old.n, new.n) AS n_mentions
+SELECT entity, category, doc_id, if(old.n IS NULL, 'added', 'removed') AS change_kind,
+    coalesce(old.n, new.n) AS n_mentions
 FROM old FULL JOIN new USING (entity, category, doc_id) WHERE old.n IS NULL OR new.n IS NULL
 """
 
@@ -88,6 +93,7 @@ labelled AS (
 SELECT category, count(label) AS n_labelled, count(mention_no) AS n_predicted, count(label + mention_no) AS n_right,
     n_right / nullif(n_predicted, 0) AS precision_share, n_right / nullif(n_labelled, 0) AS recall_share,
     2 * n_right / (n_labelled + n_predicted) AS f1
-FROM labelled FULL JOIN {mentions("(SELECT sample_id, text FROM samples)")} USING (sample_id, start_pos, end_pos, category)
+FROM labelled
+FULL JOIN {mentions("(SELECT sample_id, text FROM samples)")} USING (sample_id, start_pos, end_pos, category)
 GROUP BY category
 """

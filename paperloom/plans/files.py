@@ -33,7 +33,8 @@ def explode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bands of ink that the built-in detector finds on each uploaded PNG."""
-    scans = uploads.accepted_uploads(read_spread(spark, data_dir, "uploads")).where(F.col("filename").rlike(r"(?i)png\z"))
+    files = uploads.accepted_uploads(read_spread(spark, data_dir, "uploads"))
+    scans = files.where(F.col("filename").rlike(r"(?i)png\z"))
     boxes = store_detections(Warehouse.scratch(spark), pixels.detect_layout(scans))
     return boxes.select(*BLOCK_KEY, *(F.col(corner).cast("int") for corner in CORNERS), "score")
 

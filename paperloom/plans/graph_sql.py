@@ -85,7 +85,8 @@ reached(node, distance, lookup_id) USING KEY (node) AS (
     FROM graph_edges JOIN lookups ON kind = 'entity' AND wanted = entity GROUP BY entity, category
     UNION ALL
     SELECT neighbour, min(frontier.distance) + 1, min(frontier.lookup_id)
-    FROM reached frontier JOIN arcs ON arcs.node = frontier.node ANTI JOIN recurring.reached seen ON seen.node = neighbour
+    FROM reached frontier JOIN arcs ON arcs.node = frontier.node
+    ANTI JOIN recurring.reached seen ON seen.node = neighbour
     GROUP BY neighbour
 )
 SELECT DISTINCT entity, category, distance // 2 AS hops, lookup_id

@@ -15,7 +15,8 @@ def layout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the blocks of all accepted files into an empty index, and read them back."""
     warehouse = Warehouse.scratch(spark)
     ingest_uploads(warehouse, read_table(spark, data_dir, "uploads"), *_boxes_and_words(spark, data_dir))
-    return BlockIndex(warehouse).read().select("block_id", *BLOCK_KEY, "box.*", "text", "block_type", "score", "processed")
+    blocks = BlockIndex(warehouse).read()
+    return blocks.select("block_id", *BLOCK_KEY, "box.*", "text", "block_type", "score", "processed")
 
 
 def layout_stream(spark: SparkSession, data_dir: str) -> DataFrame:

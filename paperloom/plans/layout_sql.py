@@ -60,7 +60,8 @@ clashes AS (
     GROUP BY ALL
 ),
 decided AS (
-    SELECT doc_id, page_no, block_no, place, NULL::INT AS dropped_by, [block_no] AS survivors FROM clashes WHERE place = 1
+    SELECT doc_id, page_no, block_no, place, NULL::INT AS dropped_by, [block_no] AS survivors
+    FROM clashes WHERE place = 1
     UNION ALL
     SELECT c.doc_id, c.page_no, c.block_no, c.place, [s FOR s IN survivors IF s IN others][1] AS winner,
         if(winner IS NULL, survivors || [c.block_no], survivors)

@@ -49,7 +49,9 @@ def train_block_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.col("block_id").rlike("^[012]") | F.isnull("block_type")
     model = Warehouse.scratch(spark).path("models/block_types")
     train_classifier(blocks.where(~held_out), model)
-    return classify_blocks(blocks.where(held_out), model).select("block_id", "block_type", "predicted_type", "confidence")
+    return classify_blocks(blocks.where(held_out), model).select(
+        "block_id", "block_type", "predicted_type", "confidence"
+    )
 
 
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +83,13 @@ def pretrained_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
     train_scorer(train, f"{models}/scorer")
 
     def texts(name: str, id_column: str) -> DataFrame:
-        return read_spread(spark, data_dir, name).select(F.lit(name).alias("index_name"), F.col(id_column).alias("id"), "text")
+        return read_spread(spark, data_dir, name).select(
+            F.lit(name).alias("index_name"), F.col(id_column).alias("id"), "text"
+        )
 
     everything = texts("text_blocks", "block_id").union(texts("articles", "article_id"))
-    return enrich(everything, ["index_name", "id"], LearnedTagger(spark, f"{models}/tagger"), LearnedScorer(f"{models}/scorer"))
+    tagger, scorer = LearnedTagger(spark, f"{models}/tagger"), LearnedScorer(f"{models}/scorer")
+    return enrich(everything, ["index_name", "id"], tagger, scorer)
 
 
 def _folds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

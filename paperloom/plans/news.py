@@ -48,7 +48,11 @@ def top_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, body and links of arbitrary web pages, selected by their plain HTML tags."""
     return web.extract_content(read_spread(spark, data_dir, "pages"), PLAIN_HTML).select(
-        "page_id", "title", F.col("text").alias("body"), F.size("hrefs").alias("n_links"), F.get("hrefs", 0).alias("first_href")
+        "page_id",
+        "title",
+        F.col("text").alias("body"),
+        F.size("hrefs").alias("n_links"),
+        F.get("hrefs", 0).alias("first_href"),
     )
 
 

@@ -36,7 +36,8 @@ def _contents(table: str, is_item: str, is_title: str, is_body: str) -> str:
             SELECT page, unnest(found) AS piece, generate_subscripts(found, 1) AS i
             FROM (
                 SELECT page, regexp_extract_all(
-                    regexp_replace(html, '(?is)<!--.*?(-->|$)|<script.*?(</script>|$)|<style.*?(</style>|$)', '<!>', 'g'),
+                    regexp_replace(html, '(?is)<!--.*?(-->|$)|<script.*?(</script>|$)|<style.*?(</style>|$)',
+                        '<!>', 'g'),
                     '<(?:[^>"'']|"[^"]*"|''[^'']*'')*>|<[^>]*$|[^<]+') AS found
                 FROM distinct_pages
             )
@@ -147,17 +148,22 @@ FROM pages LEFT JOIN {_contents("pages", "tag = 'li'", "tag = 'h1'", "tag = 'art
 MOST_READ_SPELLS = f"""{_WITH_FETCHES},
 listings AS (
     SELECT front_url, link, snapshot_no, fetched_at, min(rank_no) AS best,
-        lag(snapshot_no) OVER (PARTITION BY front_url, link ORDER BY snapshot_no) IS DISTINCT FROM snapshot_no - 1 AS enters
+        lag(snapshot_no) OVER (PARTITION BY front_url, link ORDER BY snapshot_no)
+            IS DISTINCT FROM snapshot_no - 1 AS enters
     FROM top_ten GROUP BY front_url, link, snapshot_no, fetched_at
 )
 SELECT front_url, link, spell_no::INT AS spell_no, min(fetched_at) AS entered_at, max(fetched_at) AS last_listed_at,
     count(*) AS n_snapshots, min(best) AS best_rank
-FROM (SELECT *, count(*) FILTER (enters) OVER (PARTITION BY front_url, link ORDER BY snapshot_no) AS spell_no FROM listings)
+FROM (
+    SELECT *, count(*) FILTER (enters) OVER (PARTITION BY front_url, link ORDER BY snapshot_no) AS spell_no
+    FROM listings
+)
 GROUP BY front_url, link, spell_no
 """
 
 SCRAPE_HEALTH = f"""{_WITH_FETCHES}
-SELECT front_url, count(DISTINCT crawl_id) AS n_crawls, count(*) FILTER (link IS NULL) AS n_blank, count(link) AS n_links,
+SELECT front_url, count(DISTINCT crawl_id) AS n_crawls, count(*) FILTER (link IS NULL) AS n_blank,
+    count(link) AS n_links,
     count(*) FILTER (class = 1) AS n_dead, count(*) FILTER (class = 2) AS n_error,
     count(*) FILTER (class = 3) AS n_no_title, count(*) FILTER (class = 4) AS n_no_body,
     count(*) FILTER (class = 5) AS n_good
@@ -174,7 +180,8 @@ ARTICLE_VERSIONS = """
 WITH
 compared AS (
     SELECT *, row_number() OVER in_time AS place, count(*) OVER (PARTITION BY link) AS size,
-        title IS DISTINCT FROM lag(title) OVER in_time AS new_title, text IS DISTINCT FROM lag(text) OVER in_time AS new_text
+        title IS DISTINCT FROM lag(title) OVER in_time AS new_title,
+        text IS DISTINCT FROM lag(text) OVER in_time AS new_text
     FROM articles WHERE link IS NOT NULL AND scraped_at IS NOT NULL
     WINDOW in_time AS (PARTITION BY link ORDER BY scraped_at, article_id)
 )

@@ -36,7 +36,9 @@ def match_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks, titles and article texts that hold any term of each search, unranked."""
-    blocks = read_spread(spark, data_dir, "text_blocks").selectExpr("block_id AS id", "'block_text' AS field_name", "text")
+    blocks = read_spread(spark, data_dir, "text_blocks").selectExpr(
+        "block_id AS id", "'block_text' AS field_name", "text"
+    )
     articles = read_spread(spark, data_dir, "articles").selectExpr(
         "article_id AS id", "stack(2, 'article_title', title, 'article_text', text) AS (field_name, text)"
     )

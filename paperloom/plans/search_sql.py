@@ -7,7 +7,8 @@ _WANTED_TERMS = f"""(
     FROM (SELECT DISTINCT lookup_id, unnest({terms("wanted")}) AS term FROM lookups WHERE kind = 'terms')
 )"""
 BLOCK_TERMS = f"""(
-    SELECT block_id, doc_id, len(found) AS n_terms, unnest(found) AS term, (generate_subscripts(found, 1) - 1)::INT AS pos
+    SELECT block_id, doc_id, len(found) AS n_terms, unnest(found) AS term,
+        (generate_subscripts(found, 1) - 1)::INT AS pos
     FROM (SELECT *, {terms("text")} AS found FROM text_blocks)
 )"""
 
@@ -93,7 +94,9 @@ patterns AS (
     ]))) AS pattern
     FROM {_WANTED_TERMS}
 ),
-near AS (SELECT DISTINCT sought, term FROM patterns JOIN (SELECT DISTINCT term FROM {BLOCK_TERMS}) ON term LIKE pattern),
+near AS (
+    SELECT DISTINCT sought, term FROM patterns JOIN (SELECT DISTINCT term FROM {BLOCK_TERMS}) ON term LIKE pattern
+),
 costs AS (
     SELECT block_id, sought, min((sought <> term)::INT) AS cost FROM {BLOCK_TERMS} JOIN near USING (term) GROUP BY ALL
 )

@@ -126,7 +126,8 @@ def scores(texts: str) -> str:
     ),
     means AS (
         SELECT score_no, count(*) AS n,
-            avg(greatest(-1, least(1, polarity * boost * turn))) AS p, avg(greatest(0, least(1, subjectivity * boost))) AS s
+            avg(greatest(-1, least(1, polarity * boost * turn))) AS p,
+            avg(greatest(0, least(1, subjectivity * boost))) AS s
         FROM hits GROUP BY score_no
     )
     SELECT to_score.* EXCLUDE (score_no), coalesce(n, 0)::INT AS n_hits,

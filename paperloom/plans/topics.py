@@ -24,7 +24,9 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = DeadLetterStream(Warehouse.scratch(spark))
     stream.run(stream_table(spark, data_dir, "topic_records"))
     size = F.length("msg_value").cast("bigint").alias("size_bytes")
-    return stream.quarantine.read().select("record_id", "topic", "partition_no", "offset_no", "reason", "field_name", size)
+    return stream.quarantine.read().select(
+        "record_id", "topic", "partition_no", "offset_no", "reason", "field_name", size
+    )
 
 
 def graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:

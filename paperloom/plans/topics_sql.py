@@ -43,7 +43,8 @@ SELECT doc_id, count(*) FILTER (is_stored AND overdue IS NOT NULL) AS n_both,
     count(*) FILTER (overdue IS NULL) AS n_only_stored, count(*) FILTER (is_stored IS NULL AND overdue) AS n_lost,
     count(*) FILTER (is_stored IS NULL AND NOT overdue) AS n_pending
 FROM (
-    SELECT entity, category, doc_id, coalesce(min(sent_at) <= (SELECT max(created_at) FROM graph_edges), false) AS overdue
+    SELECT entity, category, doc_id,
+        coalesce(min(sent_at) <= (SELECT max(created_at) FROM graph_edges), false) AS overdue
     FROM {MENTION_RECORDS} GROUP BY entity, category, doc_id
 )
 FULL JOIN (SELECT *, true AS is_stored FROM {DISTINCT_EDGES}) USING (entity, category, doc_id)
@@ -55,10 +56,12 @@ WITH days AS (
     SELECT sent_at::DATE AS event_day, entity, category, count(DISTINCT doc_id) AS n FROM {MENTION_RECORDS} GROUP BY ALL
 )
 SELECT event_day,
-    (row_number() OVER (PARTITION BY event_day ORDER BY n - coalesce(earlier, 0) DESC, entity, category))::INT AS rank_no,
+    (row_number() OVER (PARTITION BY event_day ORDER BY n - coalesce(earlier, 0) DESC, entity, category))::INT
+        AS rank_no,
     entity, category, n AS n_documents, coalesce(earlier, 0) AS n_before
 FROM days
-LEFT JOIN (SELECT event_day + 1 AS event_day, entity, category, n AS earlier FROM days) USING (event_day, entity, category)
+LEFT JOIN (SELECT event_day + 1 AS event_day, entity, category, n AS earlier FROM days)
+    USING (event_day, entity, category)
 WHERE n_documents > n_before QUALIFY rank_no <= 10
 """
 
@@ -75,7 +78,8 @@ WITH gaps AS (
 SELECT entity, category, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*) AS n_mentions,
     count(DISTINCT doc_id) AS n_documents
 FROM (
-    SELECT *, count(*) FILTER (gap > INTERVAL 60 MINUTE) OVER (PARTITION BY entity, category ORDER BY sent_at) AS stretch
+    SELECT *, count(*) FILTER (gap > INTERVAL 60 MINUTE)
+        OVER (PARTITION BY entity, category ORDER BY sent_at) AS stretch
     FROM gaps
 )
 GROUP BY entity, category, stretch HAVING n_documents >= 2

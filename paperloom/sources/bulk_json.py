@@ -15,14 +15,15 @@ SOURCE_FIELDS = {
     "Score": "score",
     "Processed": "processed",
 }
-BLOCK_RECORDS = f"block_id string, doc_id string, box {BOX}, text string, block_type string, score float, processed boolean"
-_LINES = f"""_id string,
-    _source struct<Doc_id: string, `Co-ordinates`: {BOX}, Text: string, Type: string, Score: float, Processed: string>"""
+BLOCK_RECORDS = (
+    f"block_id string, doc_id string, box {BOX}, text string, block_type string, score float, processed boolean"
+)
+_SOURCE = f"Doc_id: string, `Co-ordinates`: {BOX}, Text: string, Type: string, Score: float, Processed: string"
 
 
 def write_block_lines(blocks: DataFrame, folder: str, index_name: str = INDEX_NAME) -> None:
     """Write one line per block to a new folder. By convention, a flag is the string "false" or the boolean true."""
-    flag = F.when(F.col("processed"), F.lit(True).cast("variant")).when(~F.col("processed"), F.lit("false").cast("variant"))
+    flag = F.expr("CASE processed WHEN true THEN true::variant WHEN false THEN 'false'::variant END")
     source = F.struct(*(F.col(column).alias(field) for field, column in SOURCE_FIELDS.items()))
     lines = blocks.withColumn("processed", flag).select(
         F.lit(index_name).alias("_index"), F.col("block_id").alias("_id"), source.alias("_source")
@@ -32,6 +33,7 @@ def write_block_lines(blocks: DataFrame, folder: str, index_name: str = INDEX_NA
 
 def read_block_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read such lines as block records with a boolean flag. A damaged line fails the read."""
-    lines = spark.read.schema(_LINES).json(folder, mode="FAILFAST")
+    lines = spark.read.schema(f"_id string, _source struct<{_SOURCE}>").json(folder, mode="FAILFAST")
     fields = (F.col("_source")[field].alias(column) for field, column in SOURCE_FIELDS.items())
-    return lines.select(F.col("_id").alias("block_id"), *fields).withColumn("processed", F.col("processed").cast("boolean"))
+    records = lines.select(F.col("_id").alias("block_id"), *fields)
+    return records.withColumn("processed", F.col("processed").cast("boolean"))

@@ -98,7 +98,8 @@ class LayoutStream(StreamJob):
         self.quarantine.append(refused.where(F.isnotnull("reason")), label)
 
         new = self.documents.add_to_set(requests.where("status = 'done'"), label)
-        ingest_layout(self.warehouse, new, current_rows(self.detections), current_rows(self.words), self.threshold, label)
+        detections, words = current_rows(self.detections), current_rows(self.words)
+        ingest_layout(self.warehouse, new, detections, words, self.threshold, label)
         self.topic.publish(new, label)
 
     def report(self) -> DataFrame:
@@ -109,8 +110,11 @@ class LayoutStream(StreamJob):
         return self.requests.read().join(sizes, "doc_id", "left").withColumns(if_done)
 
     def _resolve(self, messages: DataFrame) -> DataFrame:
-        stored = current_rows(self.uploads).where(F.isnotnull("content")).select("doc_id", F.lit(True).alias("is_stored"))
-        status = F.when(F.isnull("is_stored"), "missing_file").when(F.isnull("file_format"), "wrong_type").otherwise("done")
+        files = current_rows(self.uploads).where(F.isnotnull("content"))
+        stored = files.select("doc_id", F.lit(True).alias("is_stored"))
+        status = (
+            F.when(F.isnull("is_stored"), "missing_file").when(F.isnull("file_format"), "wrong_type").otherwise("done")
+        )
         return (
             messages.select(*self._REQUEST)
             .distinct()

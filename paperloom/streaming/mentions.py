@@ -58,10 +58,9 @@ class NewEntityStream(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         known = narrowed_to(current_rows(self.known_edges).select(*ENTITY_KEY), batch, ENTITY_KEY).distinct()
         edges = batch.groupBy(*EDGE_KEY).agg(F.min(F.struct("sent_at", "record_id")).alias("first"))
-        sighted = self.sightings.append(edges.join(known, ENTITY_KEY, "left_anti"), label).select(*ENTITY_KEY).distinct()
+        unknown = self.sightings.append(edges.join(known, ENTITY_KEY, "left_anti"), label)
         self.first_sightings.upsert(
-            self.sightings.read()
-            .join(sighted, ENTITY_KEY, "left_semi")
+            narrowed_to(self.sightings.read(), unknown, ENTITY_KEY)
             .groupBy(*ENTITY_KEY)
             .agg(
                 F.min("first.sent_at").alias("first_seen"),
@@ -70,7 +69,7 @@ class NewEntityStream(StreamJob):
             ),
             label,
         )
-        self.topic.publish(self.alerted.add_to_set(sighted, label), label)
+        self.topic.publish(self.alerted.add_to_set(unknown, label), label)
 
 
 class TrendingStream(StreamJob):
@@ -87,7 +86,9 @@ class TrendingStream(StreamJob):
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        mentions = complete_messages(source, MENTION).select(F.col("sent_at").cast("date").alias("event_day"), *EDGE_KEY)
+        mentions = complete_messages(source, MENTION).select(
+            F.col("sent_at").cast("date").alias("event_day"), *EDGE_KEY
+        )
         return mentions.dropDuplicates().groupBy(*self._KEY).agg(F.count("*").alias("n_documents"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
@@ -130,9 +131,9 @@ class BurstStream(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        touched = self.slots.append(_spans(batch, *EDGE_KEY, "slot"), label).select(*ENTITY_KEY).distinct()
-        before = self.bursts().join(touched, ENTITY_KEY, "left_semi")
-        after = self._stitch(self.slots.read().join(touched, ENTITY_KEY, "left_semi"))
+        touched = self.slots.append(_spans(batch, *EDGE_KEY, "slot"), label)
+        before = narrowed_to(self.bursts(), touched, ENTITY_KEY)
+        after = self._stitch(narrowed_to(self.slots.read(), touched, ENTITY_KEY))
         # A burst that a late mention merged into an earlier one is overwritten by a row with only its key.
         compared = after.join(before.select(*self._KEY, F.col("n_mentions").alias("n_before")), self._KEY, "full")
         self.stretches.upsert(compared.where("n_mentions IS DISTINCT FROM n_before"), label)

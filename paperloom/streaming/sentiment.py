@@ -1,6 +1,6 @@
 """Streams around sentiment: scoring requests, writing results back to the news index, and tracking the mood."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.groups import narrowed_to
@@ -93,7 +93,8 @@ class SentimentWindows(StreamJob):
         )
         self.totals = warehouse.keyed_table(
             "sentiment_windows",
-            "window_start timestamp_ntz, n_results bigint, n_negative bigint, polarity_sum double, subjectivity_sum double",
+            "window_start timestamp_ntz, n_results bigint, n_negative bigint, "
+            "polarity_sum double, subjectivity_sum double",
             ["window_start"],
         )
 
@@ -120,7 +121,7 @@ class SentimentWindows(StreamJob):
         return self.totals.read().where("n_results > 0").select("window_start", "n_results", "n_negative", *means)
 
     def _contributions(self, results: DataFrame, time: str, sign: int) -> DataFrame:
-        amounts: list[Column] = [F.lit(1), (F.col("polarity") < 0).cast("int"), F.col("polarity"), F.col("subjectivity")]
+        amounts = F.lit(1), (F.col("polarity") < 0).cast("int"), F.col("polarity"), F.col("subjectivity")
         return results.select(
             F.window(time, self.length, self.slide).start.alias("window_start"),
             *((amount * sign).alias(total) for amount, total in zip(amounts, self._TOTALS)),

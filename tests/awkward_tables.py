@@ -23,18 +23,59 @@ SCHEMAS = INPUT_TABLES | {
     "customer": "c_custkey bigint, c_name string, c_nationkey int",
 }
 NAMES = ["New", "York", "Bank", "of", "Łódź", "𠀀", "7", "Act"]
-WORDS = NAMES + "good GOOD bad flat not very 42 ٣ 4th reading readings rewding 𠀀York café t_end RT @bob http://a.example/#x".split()
+WORDS = [
+    *NAMES,
+    *("good", "GOOD", "bad", "flat", "not", "very", "42", "٣", "4th"),
+    *("reading", "readings", "rewding", "𠀀York", "café", "t_end", "RT", "@bob", "http://a.example/#x"),
+]
 GAPS = [" ", " ", " ", " ", "\n", ", ", "-", " 😀", "\f", '"', "{", "] ", " ", "\\", ":"]
 ENTITIES = ["", "--", "York", "york", "New York", "New,York", "New Yorks", "New Yorké", "Mew Yorké", "😀", "￮", "7"]
 CATEGORIES = ["GPE", "ORG", "CARDINAL"]
-FILE_NAMES = [None, "", "a.pdf", "A.PDF", "a b.pdf", "a/b.pdf", ".pdf", "pdf", "a.pdf\n", "ä ﬁ②.png", "x.jpeg", "x.jpg", "文.PNG"]
-FILES = [None, b"", b"text", pdf((612, 792), (595, 842)), pdf((9, 9))[:-9], png(ink(9, 30, (1, 2, 5, 6))), jpeg(640, 480)]
-BAD_VALUES = [None, b"", b" ", b"null", b"17", b'"x"', b"[]", b'[{"id": "a"}]', b"\xff\xfe", b'{"id": "\xff"}', b"{} x", b"{'id': 'a'}"]
+FILE_NAMES = [
+    None,
+    "",
+    "a.pdf",
+    "A.PDF",
+    "a b.pdf",
+    "a/b.pdf",
+    ".pdf",
+    "pdf",
+    "a.pdf\n",
+    "ä ﬁ②.png",
+    "x.jpeg",
+    "x.jpg",
+    "文.PNG",
+]
+FILES = [
+    None,
+    b"",
+    b"text",
+    pdf((612, 792), (595, 842)),
+    pdf((9, 9))[:-9],
+    png(ink(9, 30, (1, 2, 5, 6))),
+    jpeg(640, 480),
+]
+BAD_VALUES = [
+    None,
+    b"",
+    b" ",
+    b"null",
+    b"17",
+    b'"x"',
+    b"[]",
+    b'[{"id": "a"}]',
+    b"\xff\xfe",
+    b'{"id": "\xff"}',
+    b"{} x",
+    b"{'id': 'a'}",
+]
 DOCUMENTS = [f"{number:032x}" for number in range(14)]
 ARTICLES = [f"a{number:031x}" for number in range(60)]
 HOSTS = ["https://one.example", "http://two.example:8080"]
 TIMES = [datetime(2024, 3, day) for day in (10, 11, 16, 17, 25)]
-DELAYS = [timedelta(minutes=minutes, microseconds=extra) for minutes in (0, 0, 10, 60, 120, 150) for extra in (0, 0, 1, -1)]
+DELAYS = [
+    timedelta(minutes=minutes, microseconds=extra) for minutes in (0, 0, 10, 60, 120, 150) for extra in (0, 0, 1, -1)
+]
 
 
 class Maker:
@@ -51,11 +92,13 @@ class Maker:
         return self.pick(TIMES) + self.pick(DELAYS)
 
     def text(self, most: int = 14, words: list[str] = WORDS) -> str:
-        return "".join(self.pick(GAPS) + self.pick(words) for _ in range(self.random.randint(0, most)))[self.pick([0, 1]) :]
+        text = "".join(self.pick(GAPS) + self.pick(words) for _ in range(self.random.randint(0, most)))
+        return self.pick([text, text[1:]])
 
     def box(self) -> tuple[float, ...]:
         x, y = self.pick([-30, 0, 20, 100, 120, 580]), self.pick([-10, 0, 20, 241, 256, 20_000])
-        return float(x), float(y), float(x + self.pick([-20, 0, 80, 100, 100, 200])), float(y + self.pick([-10, 0, 15, 250, 300]))
+        width, height = self.pick([-20, 0, 80, 100, 100, 200]), self.pick([-10, 0, 15, 250, 300])
+        return x, y, x + width, y + height
 
     def with_repeats(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.random.choices(rows, k=len(rows) // 4)
@@ -67,18 +110,29 @@ class Maker:
 
     def detections(self):
         scores = [None, float("nan"), 0.0, 0.25, 0.5, 0.75, 0.75, 0.8, 0.8, 1.0]
-        places = [(doc_id, page, block) for doc_id in DOCUMENTS[1:] for page in (0, 2) for block in range(self.pick([0, 4, 40]))]
+        places = [
+            (doc_id, page, block)
+            for doc_id in DOCUMENTS[1:]
+            for page in (0, 2)
+            for block in range(self.pick([0, 4, 40]))
+        ]
         return self.with_repeats(
-            [(*place, 600, 800, *self.box(), self.maybe(self.random.randint(-1, 5)), self.pick(scores)) for place in places]
+            [
+                (*place, 600, 800, *self.box(), self.maybe(self.random.randint(-1, 5)), self.pick(scores))
+                for place in places
+            ]
         )
 
     def ocr_words(self):
         def word(number: int) -> tuple:
             x, y = self.pick([-50, -20, 0, 20, 99, 100, 120, 140]), self.pick([-10, 0, 15, 30, 255, 256, 271, 20_010])
             corners = x - 5, y - 5, x + self.pick([5, 6]), y + self.pick([4, 5])
-            return number // 4, *corners, self.maybe(self.pick(WORDS + ["", " "])), self.maybe(self.random.randint(0, 100))
+            text, confidence = self.maybe(self.pick(WORDS + ["", " "])), self.maybe(self.random.randint(0, 100))
+            return number // 4, *corners, text, confidence
 
-        return self.with_repeats([(doc_id, page, n, *word(n)) for doc_id in DOCUMENTS[:-1] for page in (0, 1, 2) for n in range(30)])
+        return self.with_repeats(
+            [(doc_id, page, n, *word(n)) for doc_id in DOCUMENTS[:-1] for page in (0, 1, 2) for n in range(30)]
+        )
 
     def text_blocks(self):
         return [
@@ -100,14 +154,23 @@ class Maker:
     def html(self) -> str:
         def item() -> str:
             href = self.pick(["/1", " /2\n", "/3?a=1&amp;b=2", f"{HOSTS[0]}/1", "/dead"])
-            inner = self.pick([f'<a href="{href}">x</a>', f"<b><A HREF='{href}'>x</A>", '<a name="n">x</a><a href="/1">y</a>', "x"])
-            return f'<li data-entityid="{self.pick(["a|most-popular-read-1"] * 5 + ["Most-Popular-Read"])}">{inner}</li>'
+            inner = self.pick(
+                [f'<a href="{href}">x</a>', f"<b><A HREF='{href}'>x</A>", '<a name="n">x</a><a href="/1">y</a>', "x"]
+            )
+            entity_id = self.pick(["a|most-popular-read-1"] * 5 + ["Most-Popular-Read"])
+            return f'<li data-entityid="{entity_id}">{inner}</li>'
 
-        title = self.pick(["", '<h1 id="main-heading"> A &amp; B</h1>', '<h1 id="x-main-heading"></h1><h1 id="main-heading">C</h1>'])
+        title = self.pick(
+            ["", '<h1 id="main-heading"> A &amp; B</h1>', '<h1 id="x-main-heading"></h1><h1 id="main-heading">C</h1>']
+        )
         part = '<div class="a RichTextContainer" title="a>b">{}</div>'.format
-        body = self.pick([part("bare"), part("<p>not <b>good"), part("x" + part("<P>very<br> bad</P>")) + "<!-- <p>no -->"])
+        body = self.pick(
+            [part("bare"), part("<p>not <b>good"), part("x" + part("<P>very<br> bad</P>")) + "<!-- <p>no -->"]
+        )
         items = "".join(item() for _ in range(self.pick([0, 2, 4, 30])))
-        return f"<html><script>'<h1 id=main-heading>'</script><ol>{items}</ol><article>{title}{body}" + self.pick(["</article>", "<a hr"])
+        return f"<html><script>'<h1 id=main-heading>'</script><ol>{items}</ol><article>{title}{body}" + self.pick(
+            ["</article>", "<a hr"]
+        )
 
     def page_fetches(self):
         def fetch(number: int) -> tuple:
@@ -122,7 +185,14 @@ class Maker:
         links = [f"{host}/{number}" for host in HOSTS for number in (1, 2, 9)]
         texts, titles = [None, "", "not good", self.text(60), self.text(60)], [None, "", " A & B", "bad York"]
         return [
-            (article_id, self.maybe(self.pick(links)), self.pick(titles), self.pick(texts), self.maybe(False), self.maybe(self.time()))
+            (
+                article_id,
+                self.maybe(self.pick(links)),
+                self.pick(titles),
+                self.pick(texts),
+                self.maybe(False),
+                self.maybe(self.time()),
+            )
             for article_id in self.random.sample(ARTICLES, 55)
         ]
 
@@ -131,16 +201,26 @@ class Maker:
             messages = {
                 "new-document": {"filename": self.pick(FILE_NAMES), "docId": self.pick(DOCUMENTS)},
                 "processed-document": {"docId": self.pick(DOCUMENTS[4:] + ARTICLES)},
-                "ner-finished": {"docID": self.pick(DOCUMENTS), "entity": self.pick(ENTITIES[:4] + ["é"]), "category": self.pick(["GPE", ""])},
+                "ner-finished": {
+                    "docID": self.pick(DOCUMENTS),
+                    "entity": self.pick(ENTITIES[:4] + ["é"]),
+                    "category": self.pick(["GPE", ""]),
+                },
                 "sentiment-ready": {"id": self.pick(ARTICLES), "content": self.text()},
-                "sentiment-finished": {"polarity": self.pick([-0.5, 0, 0.0, -0.0, 1e-3]), "subjectivity": self.pick([1, 1.0])},
+                "sentiment-finished": {
+                    "polarity": self.pick([-0.5, 0, 0.0, -0.0, 1e-3]),
+                    "subjectivity": self.pick([1, 1.0]),
+                },
                 "other/topic": {},
             }
             topic = self.pick([*messages, "ner-finished", "ner-finished"])
             fields = self.pick([{}, {}, {"Entity": {"id": [1]}, "docid": "x", "subjectivity": 0.5}]) | messages[topic]
-            value = json.dumps({name: self.maybe(value) for name, value in fields.items() if self.maybe(name)}, ensure_ascii=number % 2).encode()
+            value = json.dumps(
+                {name: self.maybe(value) for name, value in fields.items() if self.maybe(name)}, ensure_ascii=number % 2
+            ).encode()
             value = self.pick([value] * 12 + [value[: len(value) // 2], self.pick(BAD_VALUES)])
-            return number, topic, number % 3, 2 * number, self.time(), self.maybe(self.pick(ARTICLES[:15]).encode()), value
+            sent_at, key = self.time(), self.maybe(self.pick(ARTICLES[:15]).encode())
+            return number, topic, number % 3, 2 * number, sent_at, key, value
 
         return [record(number) for number in range(700)]
 
@@ -153,7 +233,8 @@ class Maker:
     def annotations(self):
         def span() -> tuple:
             start = self.random.randint(-1, 1)
-            return self.maybe(start), self.maybe(start + self.pick([0, 1, 2, 3, 4, 500])), self.maybe(self.pick(CATEGORIES))
+            bounds = self.maybe(start), self.maybe(start + self.pick([0, 1, 2, 3, 4, 500]))
+            return *bounds, self.maybe(self.pick(CATEGORIES))
 
         def sample(number: int) -> tuple:
             spans = self.maybe([self.maybe(span()) for _ in range(self.random.randrange(6))])
@@ -163,17 +244,37 @@ class Maker:
         return [sample(number) for number in range(150)]
 
     def gazetteer(self):
-        return [(number, self.text(3, NAMES), self.pick(CATEGORIES + ["it's ${x}"]), self.pick([1, 2])) for number in range(40)]
+        return [
+            (number, self.text(3, NAMES), self.pick(CATEGORIES + ["it's ${x}"]), self.pick([1, 2]))
+            for number in range(40)
+        ]
 
     def lexicon(self):
-        opinions = [(word, "opinion", *scores, 9.0) for word, *scores in [("good", 0.7, 0.6), ("bad", -0.7, 0.9), ("flat", 0.0, 0.1)]]
-        return [*opinions, ("very", "intensifier", 0.5, 0.5, 1.7), ("łódź", "intensifier", 0.0, 0.0, -1.0), ("not", "negator", 0.5, 0.5, 9.0)]
+        opinions = [
+            (word, "opinion", *scores, 9.0)
+            for word, *scores in [("good", 0.7, 0.6), ("bad", -0.7, 0.9), ("flat", 0.0, 0.1)]
+        ]
+        return [
+            *opinions,
+            ("very", "intensifier", 0.5, 0.5, 1.7),
+            ("łódź", "intensifier", 0.0, 0.0, -1.0),
+            ("not", "negator", 0.5, 0.5, 9.0),
+        ]
 
     def lookups(self):
         wanted = {
             "document": [DOCUMENTS[1], DOCUMENTS[1], DOCUMENTS[-1]],
             "entity": ["York", "York", "", "link 20", "link 30", "YORK"],
-            "terms": ["?!", "READING", "reading readings good", "raeding", "rading", "cafe", "𠀀york York york", self.text(3)],
+            "terms": [
+                "?!",
+                "READING",
+                "reading readings good",
+                "raeding",
+                "rading",
+                "cafe",
+                "𠀀york York york",
+                self.text(3),
+            ],
             "phrase": ["", "good", "good good", *(self.text(3) for _ in range(12))],
         }
         searches = [(kind, value) for kind, values in wanted.items() for value in [None, *values]]

@@ -19,7 +19,10 @@ def pdf_of(*dictionaries: str) -> bytes:
 
 def jpeg(width: int, height: int, comment: bytes = b"scan") -> bytes:
     frame = struct.pack(">BHHB3B", 8, height, width, 1, 1, 0x11, 0)
-    segments = (marker + struct.pack(">H", len(body) + 2) + body for marker, body in ((b"\xff\xfe", comment), (b"\xff\xc0", frame)))
+    segments = (
+        marker + struct.pack(">H", len(body) + 2) + body
+        for marker, body in ((b"\xff\xfe", comment), (b"\xff\xc0", frame))
+    )
     return b"\xff\xd8" + b"".join(segments) + b"\xff\xd9"
 
 
@@ -38,12 +41,17 @@ def png(black: np.ndarray, filters: tuple[int, ...] = (0,)) -> bytes:
         kind = filters[y % len(filters)]
         encoded.append(kind)
         for x, value in enumerate(line):
-            a, b, c = (lines[row][column] if min(row, column) >= 0 else 0 for row, column in ((y, x - 1), (y - 1, x), (y - 1, x - 1)))
+            a, b, c = (
+                lines[row][column] if min(row, column) >= 0 else 0
+                for row, column in ((y, x - 1), (y - 1, x), (y - 1, x - 1))
+            )
             pa, pb, pc = abs(b - c), abs(a - c), abs(a + b - 2 * c)
             paeth = a if pa <= pb and pa <= pc else b if pb <= pc else c
             encoded.append((value - [0, a, b, (a + b) // 2, paeth][kind]) % 256)
     header = struct.pack(">IIBBBBB", black.shape[1], black.shape[0], 1, 0, 0, 0, 0)
     packed = zlib.compress(encoded)
     chunks = [(b"IHDR", header), (b"IDAT", packed[:5]), (b"IDAT", packed[5:]), (b"IEND", b"")]
-    framed = (struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in chunks)
+    framed = (
+        struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in chunks
+    )
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)

@@ -11,7 +11,9 @@ from tests.support import assert_matches_sql, rows
 @pytest.fixture
 def run(warehouse, awkward_dir):
     def command(name: str, **options: str) -> None:
-        values = {flag: value.format(data=awkward_dir, topics=warehouse.path("topics")) for flag, value in options.items()}
+        values = {
+            flag: value.format(data=awkward_dir, topics=warehouse.path("topics")) for flag, value in options.items()
+        }
         main([name, f"--warehouse={warehouse.root}", *(f"--{flag}={value}" for flag, value in values.items())])
 
     return command

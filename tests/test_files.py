@@ -27,18 +27,26 @@ FILES = "doc_id string, route string, content binary"
 def test_which_uploads_are_refused(spark):
     accepted, wrong = ["a.pdf", "A.PDF", "x.tar.png", "b.jpeg", ".pdf"], ["b.jpg", "pdf", "a.pdf.exe", "", "a.pdf\n"]
     cases = [(name, b"", None) for name in accepted] + [(name, b"x", WRONG_TYPE) for name in wrong]
-    uploads = frame("filename string, content binary, error string", [*cases, ("a.pdf", None, NO_FILE), (None, b"x", NO_FILE)])
+    uploads = frame(
+        "filename string, content binary, error string", [*cases, ("a.pdf", None, NO_FILE), (None, b"x", NO_FILE)]
+    )
     assert rows(uploads.withColumn("error", upload_error())) == rows(uploads)
 
 
 def test_names_are_made_safe(spark):
-    cases = [("../../my scan (1).pdf", "my_scan_1.pdf"), ("ä ﬁ\t②.png", "a_fi_2.png"), ("a $ b", "a__b"), ("文.pdf", "pdf")]
+    cases = [
+        ("../../my scan (1).pdf", "my_scan_1.pdf"),
+        ("ä ﬁ\t②.png", "a_fi_2.png"),
+        ("a $ b", "a__b"),
+        ("文.pdf", "pdf"),
+    ]
     names = frame("raw string, safe string", [*cases, ("C:\\x／y", "Cx_y"), (None, None)])
     assert rows(names.withColumn("safe", safe_filename("raw"))) == rows(names)
 
 
 def test_pdf_pages_follow_the_page_tree_and_inherit_its_size():
-    tree = "/Pages 2 0 R", "/Kids [4 0 R 3 0 R] /MediaBox [0 0 1 2]", "/Type /Page", "/Kids [5 0 R]", "/MediaBox [10 10 30.5 50]"
+    root = "/Kids [4 0 R 3 0 R] /MediaBox [0 0 1 2]"
+    tree = "/Pages 2 0 R", root, "/Type /Page", "/Kids [5 0 R]", "/MediaBox [10 10 30.5 50]"
     assert list(page_sizes("pdf", pdf_of(*tree))) == [(20.5, 40), (1, 2)]
     with pytest.raises(KeyError):
         list(page_sizes("pdf", pdf_of("/Pages 2 0 R", "/Kids [2 0 R]")))
@@ -49,7 +57,9 @@ def test_a_jpeg_comment_is_not_taken_for_its_frame():
 
 
 @settings(deadline=None, database=None)
-@given(arrays(bool, array_shapes(min_dims=2, max_dims=2, max_side=40)), st.lists(st.integers(0, 4), min_size=1, max_size=4))
+@given(
+    arrays(bool, array_shapes(min_dims=2, max_dims=2, max_side=40)), st.lists(st.integers(0, 4), min_size=1, max_size=4)
+)
 def test_a_png_decodes_to_its_pixels_under_any_filters(black, filters):
     (page,) = render_scan("image", png(black, tuple(filters)))
     assert np.array_equal(page, np.where(black, 0, 255))
@@ -62,7 +72,9 @@ def test_a_band_ends_after_twelve_blank_rows():
 
 
 def test_detected_boxes_equal_a_row_by_row_scan(spark, sample_dir):
-    whole_scans = "SELECT doc_id, content FROM uploads WHERE filename ILIKE '%.png' AND hex(content) LIKE '89504E47%AE426082'"
+    whole_scans = """
+        SELECT doc_id, content FROM uploads WHERE filename ILIKE '%.png' AND hex(content) LIKE '89504E47%AE426082'
+    """
     expected = []
     for doc_id, content in rows(run_sql(sample_dir, whole_scans)):
         (page,) = render_scan("image", content)
@@ -71,7 +83,9 @@ def test_detected_boxes_equal_a_row_by_row_scan(spark, sample_dir):
             if xs := np.flatnonzero(line == 0).tolist():
                 x1, y1, x2, _, n = bands.pop() if bands and y - bands[-1][3] < 12 else (math.inf, y, 0, y, 0)
                 bands.append((min(x1, xs[0]), y1, max(x2, xs[-1] + 1), y + 1, n + len(xs)))
-        expected += [(doc_id, 0, i, x1, y1, x2, y2, n / ((x2 - x1) * (y2 - y1))) for i, (x1, y1, x2, y2, n) in enumerate(bands)]
+        expected += [
+            (doc_id, 0, i, x1, y1, x2, y2, n / ((x2 - x1) * (y2 - y1))) for i, (x1, y1, x2, y2, n) in enumerate(bands)
+        ]
     assert rows(detect_layout(spark, sample_dir)) == expected != []
 
 
@@ -81,7 +95,11 @@ def test_a_decoder_that_fails_midway_gives_one_error_row(spark):
         yield 3.0, float(content)
 
     pages = pixels.explode_pages(frame(FILES, [("a", "pdf", b"4"), ("b", "pdf", b"x")]), decode)
-    assert rows(pages.drop("file_format")) == [("a", 0, 1, 2, None), ("a", 1, 3, 4, None), ("b", None, None, None, "unreadable")]
+    assert rows(pages.drop("file_format")) == [
+        ("a", 0, 1, 2, None),
+        ("a", 1, 3, 4, None),
+        ("b", None, None, None, "unreadable"),
+    ]
 
 
 def test_a_detector_is_loaded_once_per_worker_and_bad_files_are_kept(warehouse, tmp_path_factory):

@@ -58,7 +58,9 @@ def test_the_nearest_source_wins_and_then_the_smallest(spark):
     for start, source in sources:
         for node, distance in distances_from(start, links).items():
             offers[node].append((distance, source))
-    found = nearest_sources(frame("a bigint, b bigint", links), frame("node bigint, source bigint", sources), chunk_size=4)
+    found = nearest_sources(
+        frame("a bigint, b bigint", links), frame("node bigint, source bigint", sources), chunk_size=4
+    )
     assert rows(found) == sorted((node, *min(offered)) for node, offered in offers.items())
 
 

@@ -28,7 +28,9 @@ def test_looking_back_equals_a_window_over_the_whole_group(skewed):
 
 def test_group_stats_equal_a_window_and_share_out_the_hot_group(skewed):
     result = with_group_stats(skewed, ["key"], {"total": F.sum("value")}, ["id"])
-    assert rows(result.select("id", "total")) == rows(skewed.select("id", F.sum("value").over(Window.partitionBy("key"))))
+    assert rows(result.select("id", "total")) == rows(
+        skewed.select("id", F.sum("value").over(Window.partitionBy("key")))
+    )
     assert result.where("key = 50").select(F.spark_partition_id()).distinct().count() >= 4
 
 

@@ -9,11 +9,10 @@ from paperloom.functions.html import VOID_TAGS, Selector, Selectors, read_page
 
 PLAIN = Selectors(Selector("li"), Selector("h1"), Selector("div"))
 # Made-up markup, to be strung together into broken pages.
-SCRAPS = [
-    *("<li>", "</li>", "<H1>", "</h1>", "<div>", '<div title="a>b">', "</DIV >", "<div/>", "<p>", "</p>", "<b>", "<br>"),
-    *('<a href=" /1 ">', "<a HREF=/2>", "<a href='?a&amp;b'>", "<a>", "<a href>", '<a title="href=x">', "</a>", "</br>"),
-    *("x", " y\n", "&lt;p&gt;", "&#233;", "1 < 2", "<!-- <h1>no</h1> -->", "<script>'</p><h1>'</script>", "<!DOCTYPE html>"),
-]
+TAGS = ["<li>", "</li>", "<H1>", "</h1>", "<div>", '<div title="a>b">', "</DIV >", "<div/>", "<p>", "</p>", "<b>"]
+ANCHORS = ['<a href=" /1 ">', "<a HREF=/2>", "<a href='?a&amp;b'>", "<a>", "<a href>", '<a title="href=x">', "</a>"]
+TEXTS = ["x", " y\n", "&lt;p&gt;", "&#233;", "1 < 2"]
+WITHOUT_TEXT = ["<br>", "</br>", "<!-- <h1>no</h1> -->", "<script>'</p><h1>'</script>", "<!DOCTYPE html>"]
 
 
 @dataclass
@@ -54,7 +53,7 @@ class Tree(HTMLParser):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(SCRAPS), max_size=40).map("".join))
+@given(st.lists(st.sampled_from(TAGS + ANCHORS + TEXTS + WITHOUT_TEXT), max_size=40).map("".join))
 def test_any_page_reads_as_its_tree_does(html):
     root = Tree(html).path[0]
     anchors = [item.all("a")[0].attributes for item in root.all("li") if item.all("a")]

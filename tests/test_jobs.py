@@ -26,7 +26,9 @@ from tests.support import Crash, assert_matches_sql, crash_before, frame, publis
 
 
 def blocks(*contents: tuple[str, str | None, bool | None]):
-    return frame(TEXT_BLOCKS, [(name, "d", 0, 0, (1, 2, 3, 4), text, "Text", 1.0, flag, None) for name, text, flag in contents])
+    return frame(
+        TEXT_BLOCKS, [(name, "d", 0, 0, (1, 2, 3, 4), text, "Text", 1.0, flag, None) for name, text, flag in contents]
+    )
 
 
 def test_the_file_flow_survives_a_crash_at_every_stage(spark, warehouse, awkward_dir):
@@ -99,7 +101,10 @@ def test_exported_lines_have_the_search_engines_form(spark, tmp_path):
         '{"_index":"document-index","_id":"%s","_source":{"Doc_id":"d",'
         '"Co-ordinates":{"x1":1.0,"y1":2.0,"x2":3.0,"y2":4.0},"Text":%s,"Type":"Text","Score":1.0,"Processed":%s}}'
     )
-    assert rows(spark.read.text(f"{tmp_path}/lines")) == [(line % ("a", '"x"', '"false"'),), (line % ("b", "null", "true"),)]
+    assert rows(spark.read.text(f"{tmp_path}/lines")) == [
+        (line % ("a", '"x"', '"false"'),),
+        (line % ("b", "null", "true"),),
+    ]
 
 
 def test_a_poll_stopped_before_its_cursor_is_finished_with_the_same_rows(warehouse):

@@ -48,7 +48,10 @@ def test_the_scorer_beats_the_training_mean(spark, large_dir):
     predicted = {row[0]: row[1:] for row in rows(predictions)}
     for sample_id, text in rows(test.select("sample_id", "text")):
         polarity, subjectivity = predicted[sample_id]
-        assert (polarity, subjectivity) == (None, None) if text is None else abs(polarity) <= 1 and 0 <= subjectivity <= 1
+        assert (
+            polarity,
+            subjectivity,
+        ) == (None, None) if text is None else abs(polarity) <= 1 and 0 <= subjectivity <= 1
 
     report = rows(held_out_errors(predictions, test, train))
     assert [row[0] for row in report] == ["polarity", "subjectivity"]
@@ -87,7 +90,9 @@ def test_topics_hold_articles_that_are_alike(spark, large_dir):
 
 
 def test_a_topic_is_described_by_what_sets_it_apart(spark):
-    assigned = frame("topic_no int, text string", [(0, "the Cat"), (0, "the cat sat"), (1, "the dog"), (1, "The dog ran")])
+    assigned = frame(
+        "topic_no int, text string", [(0, "the Cat"), (0, "the cat sat"), (1, "the dog"), (1, "The dog ran")]
+    )
     assert rows(describe_topics(assigned, n_terms=1)) == [(0, 1, "cat"), (1, 1, "dog")]
 
 
@@ -122,13 +127,17 @@ def test_suggestions_recover_more_hidden_links_than_popularity(spark, large_dir)
         assert len(scores) == 10 and scores.keys() <= reach.keys() - remaining[doc_id]
         assert list(scores.values()) == sorted(scores.values(), reverse=True)
     hits = sum(node in suggested[doc_id] for doc_id, node in hidden.items())
-    by_popularity = sum(node in [n for n in popular if n not in remaining[doc_id]][:10] for doc_id, node in hidden.items())
+    by_popularity = sum(
+        node in [n for n in popular if n not in remaining[doc_id]][:10] for doc_id, node in hidden.items()
+    )
     assert hits > 1.7 * by_popularity
 
 
 def test_learned_models_enrich_every_block_and_article(spark, awkward_dir):
     enriched = rows(learning.pretrained_model_enrichment(spark, awkward_dir).drop("index_name"))
-    texts = rows(run_sql(awkward_dir, "SELECT block_id, text FROM text_blocks UNION ALL SELECT article_id, text FROM articles"))
+    texts = rows(
+        run_sql(awkward_dir, "SELECT block_id, text FROM text_blocks UNION ALL SELECT article_id, text FROM articles")
+    )
     for (record_id, n_entities, entities, polarity, _), (text_id, text) in zip(enriched, texts, strict=True):
         assert record_id == text_id and n_entities == len(json.loads(entities)) and (polarity is None) == (text is None)
         assert all(mention["entity"] in text.replace("\n", ",") for mention in json.loads(entities))

@@ -16,13 +16,17 @@ def test_each_model_is_loaded_once_per_worker_and_never_sees_null(spark, tmp_pat
         (tmp_path / f"{name}-{os.getpid()}.{uuid.uuid4().hex}").touch()
         return lambda texts: [name + text for text in texts]
 
-    texts = spark.range(0, 300, numPartitions=30).selectExpr("if(id % 2 = 0, 'en', 'de') AS lang", "string(nullif(id, 7)) AS text")
+    texts = spark.range(0, 300, numPartitions=30).selectExpr(
+        "if(id % 2 = 0, 'en', 'de') AS lang", "string(nullif(id, 7)) AS text"
+    )
     assert rows(apply_model(texts, load, "string", F.col("lang"))) == rows(texts.select("*", F.concat("lang", "text")))
     assert set(Counter(path.stem for path in tmp_path.iterdir()).values()) == {1}
 
 
 def test_a_callers_models_serve_as_tagger_and_scorer(spark):
-    tagger = ModelTagger(lambda name: lambda texts: [[(0, len(text), text, name)] if text else [] for text in texts], "GPE")
+    tagger = ModelTagger(
+        lambda name: lambda texts: [[(0, len(text), text, name)] if text else [] for text in texts], "GPE"
+    )
     scorer = ModelScorer(lambda name: lambda texts: [(len(text) / 10, 1.0) for text in texts])
     texts = frame("id int, text string", [(1, "New\nYork"), (2, ""), (3, None)])
     assert rows(tagger.spans(texts, ["id"])) == [(1, 0, 8, "New,York", "GPE")]
@@ -38,6 +42,8 @@ def test_the_optional_libraries_are_adapted(monkeypatch):
     parsed = SimpleNamespace(ents=[SimpleNamespace(start_char=0, end_char=4, text="York", label_="GPE")])
     pipeline = SimpleNamespace(pipe=lambda texts: [parsed for _ in texts])
     monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=lambda name: pipeline))
-    monkeypatch.setitem(sys.modules, "textblob", SimpleNamespace(TextBlob=lambda text: SimpleNamespace(sentiment=(0.1, 0.2))))
+    monkeypatch.setitem(
+        sys.modules, "textblob", SimpleNamespace(TextBlob=lambda text: SimpleNamespace(sentiment=(0.1, 0.2)))
+    )
     assert load_spacy("any")(["York"]) == [[(0, 4, "York", "GPE")]]
     assert load_textblob("any")(["York"]) == [(0.1, 0.2)]

@@ -8,10 +8,13 @@ from tests.support import rows, run_sql
 
 def test_reach_is_within_five_percent(spark, large_dir):
     exact = f"""
-        SELECT category, date_trunc('week', sent_at)::DATE AS week, count(*), count(DISTINCT entity), count(DISTINCT doc_id)
+        SELECT category, date_trunc('week', sent_at)::DATE AS week,
+            count(*), count(DISTINCT entity), count(DISTINCT doc_id)
         FROM {MENTION_RECORDS} GROUP BY category, ROLLUP(week)
     """
-    for estimated, counted in zip(rows(approx_entity_reach(spark, large_dir)), rows(run_sql(large_dir, exact)), strict=True):
+    for estimated, counted in zip(
+        rows(approx_entity_reach(spark, large_dir)), rows(run_sql(large_dir, exact)), strict=True
+    ):
         assert estimated[:3] == counted[:3]
         assert all(abs(guess - truth) <= 0.05 * truth for guess, truth in zip(estimated[3:], counted[3:]))
 

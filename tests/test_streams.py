@@ -75,9 +75,13 @@ def test_the_graph_holds_each_node_and_edge_once(warehouse, awkward_dir, table,
 def test_replaying_a_topic_from_a_new_checkpoint_leaves_the_graph_as_it_is(warehouse, tmp_path):
     topic, stream = warehouse.topic(MENTION), GraphStream(warehouse)
     for n_documents in (7, 10):
-        topic.publish(frame("doc_id string, entity string, category string", [(str(n), "MIT", "ORG") for n in range(n_documents)]))
+        topic.publish(
+            frame("doc_id string, entity string, category string", [(str(n), "MIT", "ORG") for n in range(n_documents)])
+        )
         stream.run(topic.stream(), f"{tmp_path}/checkpoint-{n_documents}")
-    assert [part.read().count() for part in (stream.graph.sources, stream.graph.targets, stream.graph.edges)] == [1, 10, 10]
+    assert [
+        part.read().count() for part in (stream.graph.sources, stream.graph.targets, stream.graph.edges)
+    ] == [1, 10, 10]
 
 
 def test_each_version_of_a_story_is_announced_once(warehouse, awkward_dir, feed):
@@ -110,7 +114,9 @@ def test_a_late_result_never_replaces_a_newer_one(warehouse, awkward_dir, table,
     stream.index.add(table("articles"))
     articles = feed(stream).index.read()
     assert_matches_sql(articles.drop("title", "text", "scraped_at"), awkward_dir, sentiment_sql.SENTIMENT_WRITEBACK)
-    assert rows(articles.select("article_id", "title", "text")) == rows(table("articles").select("article_id", "title", "text"))
+    assert rows(articles.select("article_id", "title", "text")) == rows(
+        table("articles").select("article_id", "title", "text")
+    )
     assert {("unknown_id",), ("missing_key",)} <= set(rows(stream.quarantine.read().select("reason")))
 
 
