@@ -11,6 +11,7 @@ from paperloom.functions.boxes import OCR_PADDING, Box, Padding
 from paperloom.functions.ids import block_id
 from paperloom.functions.times import utc_now
 from paperloom.schemas import BLOCK_KEY, CORNERS, PAGE_KEY
+from paperloom.sources.storage import materialize
 
 # The layout model's classes, by class_id.
 BLOCK_TYPES = ("Text", "Title", "List", "Table", "Figure")
@@ -138,42 +139,47 @@ def ocr_coverage(
 def threshold_sweep(
     detections: DataFrame, words: DataFrame, n_steps: int = 16, padding: Padding = OCR_PADDING
 ) -> DataFrame:
-    """What each of ``n_steps`` evenly spaced thresholds from 0 would keep and capture.
+    """What each of ``n_steps`` evenly spaced thresholds from 0 would keep and capture, in one pass over the words.
 
-    Words and blocks that fare alike at every threshold are counted together before the steps are spread out.
+    A word stays captured up to the score of its best box, and repeated up to that of the second best. Words in
+    the same boxes fare alike, and are counted together before they meet the thresholds.
     """
     boxes = confident_detections(detections, threshold=0.0)
-    centres = _word_centres(words).select(*_BAND_KEY, "word_no", "x", "y")
-    passes = [F.col("score") > step / n_steps for step in range(n_steps)]
+    region = F.struct("score", "block_no", *Box.of().padded(padding).columns())
+    nearby = _in_bands(boxes, padding).groupBy(*_BAND_KEY).agg(
+        F.sort_array(F.collect_list(region), False).alias("nearby")
+    )
+    captors = F.filter("nearby", lambda box: Box.of(box).contains(F.col("x"), F.col("y"))).alias("captors")
+    centres = _word_centres(words).select(*_BAND_KEY, "word_no", "x", "y").distinct()
+    alike = materialize(
+        centres.join(nearby, _BAND_KEY, "left")
+        .select(*PAGE_KEY, captors)
+        .groupBy(*PAGE_KEY, F.col("captors.block_no").alias("blocks"), F.col("captors.score").alias("scores"))
+        .count()
+    )
+    each_step = F.posexplode(F.lit([step / n_steps for step in range(n_steps)])).alias("step_no", "threshold")
 
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+    def words_above(place: int) -> Column:
+        return F.sum(F.when(F.get("scores", place) > F.col("threshold"), F.col("count")).otherwise(0))
 
-    n_captors = F.col("n_captors")
     word_counts = (
-        _captures(centres.distinct(), boxes, padding, "left")
-        .groupBy(centres.columns)
-        .agg(F.array(*map(F.count_if, passes)).alias("by_step"))
-        .groupBy("by_step")
-        .count()
-        .select("count", F.posexplode("by_step").alias("step_no", "n_captors"))
+        alike.select("scores", "count", each_step)
         .groupBy("step_no")
         .agg(
-            total(n_captors >= 1).alias("n_captured"),
-            total(n_captors >= 2).alias("n_repeated"),
-            (total(n_captors >= 1) / F.sum("count")).alias("recall"),
+            words_above(0).alias("n_captured"),
+            words_above(1).alias("n_repeated"),
+            (words_above(0) / F.sum("count")).alias("recall"),
         )
     )
-    filled = _captures(centres, boxes, padding).select(*BLOCK_KEY).distinct().withColumn("filled", F.lit(True))
+    filled = alike.select(*PAGE_KEY, F.explode("blocks").alias("block_no")).distinct().withColumn("filled", F.lit(True))
     block_counts = (
         boxes.join(filled, BLOCK_KEY, "left")
-        .groupBy(F.array(*passes).alias("by_step"), "filled")
-        .count()
-        .select("count", "filled", F.posexplode("by_step").alias("step_no", "kept"))
+        .select("score", "filled", each_step)
+        .where("score > threshold")
         .groupBy("step_no")
-        .agg(total(F.col("kept")).alias("n_blocks"), total(F.col("kept") & F.isnull("filled")).alias("n_empty"))
+        .agg(F.count("*").alias("n_blocks"), F.count_if(F.isnull("filled")).alias("n_empty"))
     )
-    steps = detections.sparkSession.range(n_steps).selectExpr("int(id) AS step_no", f"id / {n_steps} AS threshold")
+    steps = detections.sparkSession.range(1).select(each_step)
     counted = steps.join(block_counts, "step_no", "left").join(word_counts, "step_no", "left")
     return counted.fillna(0, ["n_blocks", "n_empty", "n_captured", "n_repeated"])
 
@@ -203,14 +209,18 @@ def _band(y: Column) -> Column:
     return F.least(F.greatest(y / _BAND_HEIGHT, F.lit(0)), F.lit(_LAST_BAND)).cast("int")
 
 
+def _in_bands(boxes: DataFrame, padding: Padding) -> DataFrame:
+    """Each box once for every band that it reaches when padded."""
+    padded = Box.of().padded(padding)
+    return boxes.withColumn("band", F.explode(F.sequence(_band(padded.y1), _band(padded.y2))))
+
+
 def _captures(centres: DataFrame, boxes: DataFrame, padding: Padding, how: str = "inner") -> DataFrame:
     """Join each word to the boxes that hold its centre once they are padded."""
-    padded = Box.of().padded(padding)
-    bands = F.explode(F.sequence(_band(padded.y1), _band(padded.y2))).alias("band")
     box_key = {column: f"box_{column}" for column in _BAND_KEY}
-    regions = boxes.select(*BLOCK_KEY, *CORNERS, "score", bands).withColumnsRenamed(box_key)
+    regions = _in_bands(boxes.select(*BLOCK_KEY, *CORNERS), padding).withColumnsRenamed(box_key)
     same_band = [F.col(own) == F.col(of_box) for own, of_box in box_key.items()]
-    return centres.join(regions, [*same_band, padded.contains(F.col("x"), F.col("y"))], how)
+    return centres.join(regions, [*same_band, Box.of().padded(padding).contains(F.col("x"), F.col("y"))], how)
 
 
 def _word_centres(words: DataFrame) -> DataFrame:

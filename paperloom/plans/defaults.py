@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paperloom.operators.entities import Tagger, gazetteer_tagger
 from paperloom.operators.sentiment import Scorer, lexicon_scorer
+from paperloom.schemas import PAGE_KEY
 from paperloom.sources.inputs import read_table, spread
 
 
@@ -13,6 +14,10 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def boxes_and_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "detections"), spread(read_table(spark, data_dir, "ocr_words"), *PAGE_KEY)
+
+
 def default_tagger(spark: SparkSession, data_dir: str) -> Tagger:
     return gazetteer_tagger(read_table(spark, data_dir, "gazetteer"))
 

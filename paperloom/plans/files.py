@@ -7,7 +7,7 @@ from paperloom.jobs.blocks import store_detections
 from paperloom.jobs.flows import run_file_flow
 from paperloom.jobs.intake import UploadIntake
 from paperloom.operators import audits, pixels, uploads
-from paperloom.plans.defaults import default_tagger, read_spread
+from paperloom.plans.defaults import boxes_and_words, default_tagger, read_spread
 from paperloom.schemas import BLOCK_KEY, CORNERS
 from paperloom.sources.inputs import read_table, stream_table
 from paperloom.sources.warehouse import Warehouse
@@ -41,7 +41,7 @@ def detect_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the file flow from uploads to the entity graph, and give its edges."""
-    tables = (read_table(spark, data_dir, name) for name in ("uploads", "detections", "ocr_words"))
+    tables = read_table(spark, data_dir, "uploads"), *boxes_and_words(spark, data_dir)
     return run_file_flow(Warehouse.scratch(spark), *tables, default_tagger(spark, data_dir))
 
 

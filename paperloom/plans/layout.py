@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.jobs.blocks import ingest_uploads
 from paperloom.operators import layout, sketches
+from paperloom.plans.defaults import boxes_and_words
 from paperloom.schemas import BLOCK_KEY
 from paperloom.sources.inputs import read_table, stream_table
 from paperloom.sources.stores import BlockIndex
@@ -14,7 +15,7 @@ from paperloom.streaming.files import LayoutStream
 def layout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the blocks of all accepted files into an empty index, and read them back."""
     warehouse = Warehouse.scratch(spark)
-    ingest_uploads(warehouse, read_table(spark, data_dir, "uploads"), *_boxes_and_words(spark, data_dir))
+    ingest_uploads(warehouse, read_table(spark, data_dir, "uploads"), *boxes_and_words(spark, data_dir))
     blocks = BlockIndex(warehouse).read()
     return blocks.select("block_id", *BLOCK_KEY, "box.*", "text", "block_type", "score", "processed")
 
@@ -22,7 +23,7 @@ def layout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the blocks of each file announced on the stream, and report what became of each announcement."""
     uploads = read_table(spark, data_dir, "uploads")
-    stream = LayoutStream(Warehouse.scratch(spark), uploads, *_boxes_and_words(spark, data_dir))
+    stream = LayoutStream(Warehouse.scratch(spark), uploads, *boxes_and_words(spark, data_dir))
     stream.run(stream_table(spark, data_dir, "topic_records"))
     return stream.report()
 
@@ -39,18 +40,14 @@ def suppress_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ocr_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the layout step loses, repeats, or captures only by padding."""
-    return layout.ocr_coverage(*_boxes_and_words(spark, data_dir))
+    return layout.ocr_coverage(*boxes_and_words(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen confidence thresholds, compared by the blocks they keep and the words they capture."""
-    return layout.threshold_sweep(*_boxes_and_words(spark, data_dir))
+    return layout.threshold_sweep(*boxes_and_words(spark, data_dir))
 
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of detection confidence for each block type."""
     return sketches.score_quantiles(read_table(spark, data_dir, "detections"))
-
-
-def _boxes_and_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "detections"), read_table(spark, data_dir, "ocr_words")

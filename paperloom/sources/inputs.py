@@ -27,10 +27,11 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
     return reader.parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal a scan with fewer splits than cores out to all cores, ahead of costly per-row work.
 
-    A large input has enough splits and is returned as it is, so only small inputs are ever shuffled.
+    A large input has enough splits and is returned as it is, so only small inputs are ever shuffled. Many
+    short rows are dealt faster ``by`` some columns than in turn.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan

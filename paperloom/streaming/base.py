@@ -10,12 +10,14 @@ from paperloom.session import with_defaults
 from paperloom.sources.tables import new_label
 from paperloom.sources.warehouse import Warehouse
 
-# No record is ever too late for these jobs, so their state has no watermark and must not live on the heap.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # No record is ever too late for these jobs, so their state has no watermark and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch is cached only for its two or three writes. Compressing it costs as much as decoding it again.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 type TableSource = DataFrame | Callable[[], DataFrame]
@@ -61,7 +63,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._handle)
         )
-        with with_defaults(source.sparkSession, _STATE_ON_DISK):
+        with with_defaults(source.sparkSession, _STREAM_SETTINGS):
             return writer.start()
 
     def run(self, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> None:
