@@ -6,7 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.ids import block_id
 from paperloom.operators.layout import SCORE_THRESHOLD, assemble_blocks, block_records
+from paperloom.operators.messages import PROCESSED_DOCUMENT
 from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import BLOCK_KEY
 from paperloom.sources.bulk_json import BLOCK_RECORDS, read_block_lines
@@ -41,14 +43,23 @@ def ingest_layout(
     threshold: float = SCORE_THRESHOLD,
     label: str | None = None,
 ) -> int:
-    """Add to the index the blocks it lacks of each ``doc_id`` in ``documents``. Returns the index's size."""
+    """Add to the index the blocks it lacks of each ``doc_id`` in ``documents``. Returns the index's size.
+
+    Once its blocks are visible, each document is announced as processed, only once and even if it has none.
+    """
     ids = documents.select("doc_id")
     # A short list drops other documents' words at the scan. With a long one, they just find no box to join.
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
         words = words.join(ids, "doc_id", "left_semi")
     index = BlockIndex(warehouse)
-    index.add(assemble_blocks(detections.join(ids, "doc_id", "left_semi"), words, threshold), label)
+    boxes = detections.join(ids, "doc_id", "left_semi").withColumn("block_id", block_id())
+    unread = boxes.join(index.blocks.read(), "block_id", "left_anti").drop("block_id")
+    index.blocks.append(assemble_blocks(unread, words, threshold), label)
+
+    finished = warehouse.table("finished_documents", "doc_id string")
+    finished.add_to_set(documents, label)
+    warehouse.topic(PROCESSED_DOCUMENT).announce(finished)
     size = index.count()
     log.info("the block index holds %d records", size)
     return size

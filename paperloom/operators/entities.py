@@ -16,7 +16,7 @@ from paperloom.operators.groups import join_lookup
 
 CARDINAL = "CARDINAL"
 MAX_INLINE_PHRASES = 50_000
-MAX_INLINE_PHRASE_LENGTH = 300
+MAX_INLINE_PHRASE_LENGTH = 1_000
 
 
 class Tagger(ABC):

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paperloom.schemas import INPUT_TABLES
 from paperloom.sources import storage
 
+# By default a file stream silently skips a file that is dated more than a week before the newest one.
+ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, with its declared schema if it has one."""
@@ -23,8 +26,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.parquet(path)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def spread(scan: DataFrame, *by: str) -> DataFrame:

@@ -34,7 +34,7 @@ class Topic(Table):
         }
         self.append(encode(rows, self.kind).withColumns(place).withColumn("record_id", _record_id()), label)
 
-    def announce(self, table: Table, as_message: Callable[[DataFrame], DataFrame]) -> None:
+    def announce(self, table: Table, as_message: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Publish a message for each row appended to ``table`` that doesn't have one yet.
 
         Rows are announced only once they are visible, and those stored just before a crash by the next run.

@@ -12,6 +12,7 @@ from paperloom.operators.groups import narrowed_to
 from paperloom.operators.layout import SCORE_THRESHOLD
 from paperloom.operators.messages import NEW_DOCUMENT, PROCESSED_DOCUMENT, decode
 from paperloom.session import with_defaults
+from paperloom.sources.inputs import ANY_AGE
 from paperloom.sources.stores import BlockIndex
 from paperloom.sources.warehouse import Warehouse
 from paperloom.streaming.base import StreamJob, TableSource, current_rows
@@ -19,7 +20,7 @@ from paperloom.streaming.base import StreamJob, TableSource, current_rows
 
 def landing_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Stream the files that appear in a folder. Spark skips empty files and names that start with '.' or '_'."""
-    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
     return reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
 
 
@@ -85,8 +86,6 @@ class LayoutStream(StreamJob):
         self.requests = warehouse.keyed_table(
             "layout_requests", "doc_id string, filename string, file_format string, status string", self._REQUEST
         )
-        self.documents = warehouse.table("layout_documents", "doc_id string")
-        self.topic = warehouse.topic(PROCESSED_DOCUMENT)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return decode(source, NEW_DOCUMENT)
@@ -97,10 +96,8 @@ class LayoutStream(StreamJob):
         refused = batch.join(failed, self._REQUEST, "left").withColumn("reason", F.coalesce("reason", "status"))
         self.quarantine.append(refused.where(F.isnotnull("reason")), label)
 
-        new = self.documents.add_to_set(requests.where("status = 'done'"), label)
         detections, words = current_rows(self.detections), current_rows(self.words)
-        ingest_layout(self.warehouse, new, detections, words, self.threshold, label)
-        self.topic.publish(new, label)
+        ingest_layout(self.warehouse, requests.where("status = 'done'"), detections, words, self.threshold, label)
 
     def report(self) -> DataFrame:
         """Each distinct request with its status and, if it is done, the blocks and characters stored for it."""

@@ -43,14 +43,15 @@ class SentimentStream(StreamJob):
 
 
 class SegmentSentimentStream(SentimentStream):
-    """Cleans each request as a social post, and publishes one result per segment. Needs a lexicon scorer."""
+    """Cleans each request as a social post, and publishes one result per segment."""
 
     name = "segment_sentiment"
     schema = f"{_SCORES}, segment_no int, n_hits int"
 
     def score(self, requests: DataFrame) -> DataFrame:
         segments = clean_segments(requests, "content").withColumnRenamed("cleaned", "text")
-        return self.scorer.score(segments, [*_RECORD, "segment_no"])
+        scored = self.scorer.score(segments, [*_RECORD, "segment_no"])
+        return scored if "n_hits" in scored.columns else scored.withColumn("n_hits", F.lit(None).cast("int"))
 
 
 class SentimentWriteback(StreamJob):

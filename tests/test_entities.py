@@ -58,6 +58,14 @@ def test_sql_callers_get_the_same_mentions(spark, gazetteer, texts):
     assert [[tuple(mention) for mention in row[0]] for row in found] == list(MENTIONS.values())
 
 
+def test_a_very_long_phrase_is_matched(spark):
+    phrase = " ".join("ab" * 250)
+    tagger = gazetteer_tagger(frame("phrase string, category string", [(phrase, "LAW")]))
+    assert rows(
+        tagger.mentions(frame("id int, text string", [(1, f"b {phrase} a")]), ["id"])
+    ) == [(1, 0, phrase, "LAW")]
+
+
 def test_an_empty_gazetteer_finds_only_numbers(gazetteer, texts):
     found = gazetteer_tagger(gazetteer.limit(0)).mentions(texts, ["id"])
     assert rows(found.select("entity")) == [("2024",), ("20245",), ("3",)]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from paperloom.jobs.blocks import ingest_uploads
 from paperloom.jobs.change_feed import ChangeFeed
 from paperloom.jobs.entities import EntityJob
 from paperloom.jobs.flows import run_file_flow, run_news_flow
@@ -14,9 +15,9 @@ from paperloom.jobs.intake import UploadIntake
 from paperloom.jobs.news import CurrentArticles, audit_deliveries, migrate_ids
 from paperloom.jobs.term_index import TermIndex
 from paperloom.operators.entities import InlineTagger
-from paperloom.operators.messages import MENTION, NEW_DOCUMENT, SENTIMENT_REQUEST, SENTIMENT_RESULT
+from paperloom.operators.messages import MENTION, NEW_DOCUMENT, PROCESSED_DOCUMENT, SENTIMENT_REQUEST, SENTIMENT_RESULT
 from paperloom.operators.search import postings, term_dictionary
-from paperloom.plans import files_sql, news_sql
+from paperloom.plans import files_sql, layout_sql, news_sql
 from paperloom.plans.defaults import default_scorer, default_tagger
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY, TEXT_BLOCKS
 from paperloom.sources.bulk_json import write_block_lines
@@ -40,6 +41,7 @@ def test_the_file_flow_survives_a_crash_at_every_stage(spark, warehouse, awkward
     intake, graph = UploadIntake(warehouse), GraphStore(warehouse)
     assert_matches_sql(intake.receipts(), awkward_dir, files_sql.UPLOAD_INTAKE)
     assert published(warehouse, NEW_DOCUMENT) == rows(intake.files.read().select("stored_name", "doc_id"))
+    assert published(warehouse, PROCESSED_DOCUMENT) == rows(intake.files.read().select("doc_id"))
     assert len(published(warehouse, MENTION)) == edges.agg(F.sum("n_mentions")).first()[0]
     assert rows(BlockIndex(warehouse).read().select("processed").distinct()) == [(True,)]
     assert rows(graph.edges.read()) == rows(edges.select(EDGE_KEY))
@@ -47,6 +49,16 @@ def test_the_file_flow_survives_a_crash_at_every_stage(spark, warehouse, awkward
     assert rows(graph.targets.read()) == rows(edges.select("doc_id").distinct())
 
 
+def test_a_lower_threshold_adds_only_the_missing_blocks(spark, warehouse, awkward_dir, monkeypatch):
+    inputs = [read_table(spark, awkward_dir, name) for name in ("uploads", "detections", "ocr_words")]
+    n_confident = ingest_uploads(warehouse, *inputs, threshold=0.9)
+    monkeypatch.setattr("paperloom.jobs.blocks.MAX_BROADCAST_IDS", 0)
+    n_blocks = ingest_uploads(warehouse, *inputs)
+    stored = BlockIndex(warehouse).read().select("block_id", "text")
+    assert 0 < n_confident < n_blocks == stored.count()
+    assert_matches_sql(stored, awkward_dir, f"SELECT block_id, text FROM ({layout_sql.LAYOUT_INGEST})")
+
+
 def test_the_news_flow_survives_a_crash_at_every_stage(spark, warehouse, awkward_dir):
     fetches, scorer = read_table(spark, awkward_dir, "page_fetches"), default_scorer(spark, awkward_dir)
     scored = run_through_crashes(lambda: run_news_flow(warehouse, fetches, scorer))

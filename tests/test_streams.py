@@ -1,5 +1,6 @@
 """Streams give the batch answer when records come out of order, over several runs, with crashes between writes."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -13,6 +14,7 @@ from paperloom.operators.messages import (
     SENTIMENT_RESULT,
     decode,
 )
+from paperloom.operators.models import ModelScorer
 from paperloom.plans import files_sql, layout_sql, news_sql, sentiment_sql, topics_sql
 from paperloom.plans.defaults import default_scorer
 from paperloom.schemas import ENTITY_KEY, INPUT_TABLES
@@ -109,6 +111,19 @@ def test_each_request_is_answered_once(spark, warehouse, awkward_dir, table, fee
     assert rows(stream.quarantine.read().select("record_id")) == rows(refused.select("record_id"))
 
 
+def test_a_running_stream_scores_new_posts_with_a_callers_model(warehouse):
+    requests = warehouse.topic(SENTIMENT_REQUEST)
+    scorer = ModelScorer(lambda name: lambda texts: [(len(text) / 10, 1.0) for text in texts])
+    query = SegmentSentimentStream(warehouse, scorer).start(requests.stream(), every="1 second")
+    try:
+        for post in ("#a", "bbt_endccc"):
+            requests.publish(frame("id string, content string", [("x", post)]))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert published(warehouse, SENTIMENT_RESULT) == [(0.1, 1.0), (0.2, 1.0), (0.3, 1.0)]
+
+
 def test_a_late_result_never_replaces_a_newer_one(warehouse, awkward_dir, table, feed):
     stream = SentimentWriteback(warehouse)
     stream.index.add(table("articles"))
@@ -151,13 +166,14 @@ def test_late_mentions_extend_and_join_bursts(warehouse, awkward_dir, feed):
     assert stream.stretches.read().count() > stream.bursts().count()
 
 
-def test_a_landing_folder_is_taken_in_file_by_file(spark, warehouse, tmp_path):
+def test_each_landed_file_is_taken_in_once_however_old_it_is(spark, warehouse, tmp_path):
     landing, stream = tmp_path / "landing", LandingStream(warehouse)
     landing.mkdir()
     (landing / "my scan.PDF").write_bytes(pdf((9, 9)))
     stream.run(landing_files(spark, str(landing)))
     (landing / "copy.png").write_bytes(pdf((9, 9)))
     (landing / "photo.jpg").write_bytes(jpeg(9, 9))
+    os.utime(landing / "photo.jpg", (86_400, 86_400))
     run_through_crashes(lambda: stream.run(landing_files(spark, str(landing))))
 
     arrivals = [("copy.png", "image", "pdf"), ("my scan.PDF", "pdf", "pdf"), ("photo.jpg", "refused", "jpeg")]

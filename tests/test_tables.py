@@ -66,10 +66,10 @@ def test_the_newest_upsert_wins_before_and_after_compaction(warehouse):
 def test_a_topic_announces_each_row_once_even_after_compaction(warehouse):
     table, topic = warehouse.table("things", COLUMNS), warehouse.topic(PROCESSED_DOCUMENT)
     table.append(frame(COLUMNS, [("a", 1)]))
-    topic.announce(table, lambda stored: stored)
+    topic.announce(table)
     table.append(frame(COLUMNS, [("b", 2), ("c", 3)]))
     table.compact()
-    topic.announce(table, lambda stored: stored)
+    topic.announce(table)
     assert rows(decode(topic.read(), PROCESSED_DOCUMENT).select("doc_id")) == [("a",), ("b",), ("c",)]
     assert topic.read().select("record_id").distinct().count() == 3
     with pytest.raises(TypeError, match="never rewritten"):
