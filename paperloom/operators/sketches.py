@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paperloom.operators.layout import block_type, confident_detections
 from paperloom.schemas import ENTITY_KEY
+from paperloom.sources.storage import materialize
 
 # 2**14 registers give a standard error of 0.8%, in at most 16 KB.
 _LOG_REGISTERS = 14
@@ -44,22 +45,22 @@ def heavy_entities(mentions: DataFrame, share: float = 0.005, error: float = 0.0
     """The entities with at least ``share`` of all mentions, and none with less than ``share - error``.
 
     Each task keeps a frequent-items sketch whose size depends on ``error`` alone. The sketches are merged in
-    two steps, so that no task has to take in all of them.
+    groups, so that no task has to take in all of them, and the groups' counts are then added up.
     """
-    cutoff, n_tracked = share - error / 2, F.lit(int(_TRACKED_PER_ERROR / error))
-    sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.struct(*ENTITY_KEY)), n_tracked)
-    merged = F.call_function("approx_top_k_combine", "sketch", n_tracked)
-    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / cutoff)))
-    return (
+    n_tracked = F.lit(int(_TRACKED_PER_ERROR / error))
+    frequent = F.call_function("approx_top_k", F.to_json(F.struct(*ENTITY_KEY)), n_tracked, n_tracked)
+    groups = materialize(
         mentions.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
-        .agg(top.alias("top"), F.sum("n").alias("n_total"))
-        .select(F.inline("top"), "n_total")
-        .where(F.col("count") >= cutoff * F.col("n_total"))
-        .select(
-            F.json_tuple("item", *ENTITY_KEY).alias(*ENTITY_KEY), F.col("count").alias("approx_mentions"), "n_total"
-        )
+        .agg(frequent.alias("frequent"), F.count("*").alias("n"))
+    )
+    return (
+        groups.select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("approx_mentions"))
+        .select(F.json_tuple("item", *ENTITY_KEY).alias(*ENTITY_KEY), "approx_mentions")
+        .withColumn("n_total", groups.agg(F.sum("n")).scalar())
+        .where(F.col("approx_mentions") >= (share - error / 2) * F.col("n_total"))
     )
 
 

@@ -5,6 +5,7 @@ import pytest
 from paperloom.session import build_session
 from paperloom.sources.warehouse import Warehouse
 from tests.awkward_tables import write_tables
+from tests.support import AS_ON_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), seed=None)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -41,10 +47,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Keep small data in many partitions and join it by shuffling, as happens to large data."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in AS_ON_A_CLUSTER.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_ON_A_CLUSTER:
         spark.conf.unset(name)

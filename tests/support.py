@@ -17,6 +17,12 @@ from paperloom.operators.messages import MessageType, decode
 from paperloom.sources import storage
 from paperloom.sources.warehouse import Warehouse
 
+# Keeps small data in many partitions and joins it by shuffling, as happens to large data.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(columns: str, values: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(columns)
@@ -46,12 +52,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The same columns, types and rows, and at least one row."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, may_be_empty: bool = False) -> None:
+    """The same columns, types and rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert len(actual) == len(expected) > 0, (len(actual), len(expected))
+    assert len(expected) > 0 or may_be_empty
+    assert len(actual) == len(expected), (len(actual), len(expected))
     for found, wanted in zip(rows(actual), rows(expected)):
         assert all(map(_same_value, found, wanted)), (found, wanted)
 

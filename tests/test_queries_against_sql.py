@@ -1,11 +1,11 @@
-"""Each query that SQL can state gives the same rows as that SQL, on the sample tables and on the awkward ones."""
+"""Each query that SQL can state gives the same rows as that SQL, on the sample, awkward and empty tables."""
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, physical_plan
 
 AREAS = ("blocks", "entities", "files", "graph", "layout", "news", "search", "sentiment", "topics")
 STATED_QUERIES = {
@@ -17,16 +17,19 @@ STATED_QUERIES = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     """The selected comparisons, several at a time, because one small query leaves most cores idle."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def compare(name: str, tables: str) -> None:
         query, sql = STATED_QUERIES[name]
-        result = query(spark.newSession(), folders[tables])
+        session = spark.newSession()
+        for setting in AS_ON_A_CLUSTER.items() if tables == "awkward" else ():
+            session.conf.set(*setting)
+        result = query(session, folders[tables])
         plan = physical_plan(result)
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-        assert_matches_sql(result, folders[tables], sql)
+        assert_matches_sql(result, folders[tables], sql, may_be_empty=tables == "empty")
 
     selected = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
@@ -34,7 +37,7 @@ def comparisons(request, spark, sample_dir, awkward_dir):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED_QUERIES)
 def test_query_matches_its_sql(request, comparisons, name, tables):
     comparisons[request.node.name].result()

@@ -1,10 +1,15 @@
 """Estimates stay within their bounds of the exact answers."""
 
+import pytest
+
+from paperloom.operators import sketches
 from paperloom.plans.layout import score_quantiles
 from paperloom.plans.shared_sql import BLOCK_TYPE, MENTION_RECORDS, SCORED_BOXES
 from paperloom.plans.topics import approx_entity_reach, heavy_entities
 from tests.support import rows, run_sql
 
+pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
+
 
 def test_reach_is_within_five_percent(spark, large_dir):
     exact = f"""
@@ -29,6 +34,13 @@ def test_heavy_entities_are_all_found_and_light_ones_left_out(spark, large_dir):
         assert n_total == total and counts[node] >= 0.004 * total and abs(estimate - counts[node]) <= 0.001 * total
 
 
+def test_heavy_entities_stand_out_among_more_names_than_a_sketch_tracks(spark):
+    name = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 256 = 1 THEN 'just too light' ELSE string(id) END"
+    mentions = spark.range(0, 400_000, numPartitions=3).selectExpr(f"{name} AS entity", "'ORG' AS category")
+    assert rows(sketches.heavy_entities(mentions)) == [("", "ORG", pytest.approx(2000, abs=400), 400_000)]
+    assert rows(sketches.heavy_entities(mentions.where("entity = 'none'"))) == []
+
+
 def test_quantiles_are_real_scores_of_nearly_the_right_rank(spark, large_dir):
     exact = f"SELECT coalesce({BLOCK_TYPE}, 'Unknown'), list(score) FROM {SCORED_BOXES} GROUP BY ALL"
     scores = dict(rows(run_sql(large_dir, exact)))
