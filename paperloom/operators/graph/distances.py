@@ -1,8 +1,8 @@
 """Distances from the nearest of many sources.
 
 In each pass, tasks carry distances as far as their share of the links allows, and each node takes its best
-offer. Links behind the frontier are then dropped. Once the dense core is done, the remaining chains fit in a
-few tasks, which walk them in a few passes and not in one pass per link.
+offer. Links behind the frontier are then dropped. Once the dense core is done, what remains falls apart into
+chains. Every few passes each of these is brought together in a task, which walks it in a single pass.
 """
 
 from functools import reduce
@@ -12,12 +12,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.operators.graph.components import connected_components
 from paperloom.operators.graph.numbering import LINKS_PER_CHUNK, NumberedGraph, map_link_chunks
+from paperloom.operators.groups import with_group_stats
 from paperloom.schemas import ENTITY_KEY
 from paperloom.sources.storage import materialize
 
 # Above any real distance, yet small enough to share 63 bits with the rank of a source within a chunk.
 _UNREACHED = 2**36
+_PASSES_PER_GATHERING = 4
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -34,6 +37,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame, chunk_size: int = LINK
             offered = open_links.join(improvements[-1].toDF(end, "offer"), end, "left")
             open_links = offered.withColumn(f"{end}_label", F.coalesce("offer", f"{end}_label")).drop("offer")
         open_links = materialize(open_links.where(F.least("a_label.distance", "b_label.distance") >= frontier))
+        if len(improvements) % _PASSES_PER_GATHERING == 0:
+            open_links = _gather_components(open_links, chunk_size)
         labelled = open_links.select("a", "b", "a_label.*", "b_label.*").toDF(
             "a", "b", "a_distance", "a_source", "b_distance", "b_source"
         )
@@ -54,6 +59,14 @@ def entity_hops(graph: NumberedGraph, watch_list: DataFrame) -> DataFrame:
     )
 
 
+def _gather_components(links: DataFrame, chunk_size: int) -> DataFrame:
+    """Store the links of each connected part side by side. A part larger than a chunk is split among tasks."""
+    parts = materialize(links.join(connected_components(links.select("a", "b")).toDF("a", "part"), "a"))
+    sized = with_group_stats(parts, ["part"], {"n_chunks": F.ceil(F.count("*") / chunk_size)}, ["a", "b"])
+    gathered = sized.repartition("part", F.pmod(F.xxhash64("a", "b"), "n_chunks")).sortWithinPartitions("part")
+    return materialize(gathered.select(links.columns))
+
+
 def _best_offers(offers: DataFrame) -> DataFrame:
     return offers.groupBy("node").agg(F.min(F.struct("distance", "source")).alias("label"))
 

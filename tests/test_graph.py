@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
+from paperloom.operators.graph import distances
 from paperloom.operators.graph.communities import find_communities
 from paperloom.operators.graph.components import connected_components
 from paperloom.operators.graph.distances import nearest_sources
@@ -64,6 +66,15 @@ def test_the_nearest_source_wins_and_then_the_smallest(spark):
     assert rows(found) == sorted((node, *min(offered)) for node, offered in offers.items())
 
 
+def test_a_long_chain_scattered_over_tasks_takes_few_passes(spark, as_on_a_cluster):
+    links = tangled_links(3000)
+    scattered = frame("a bigint, b bigint", links).repartition(8)
+    with mock.patch.object(distances, "map_link_chunks", wraps=distances.map_link_chunks) as passes:
+        found = nearest_sources(scattered, frame("node bigint, source bigint", [(1, 1)]))
+    assert rows(found.drop("source")) == sorted(distances_from(1, links).items())
+    assert passes.call_count <= 6
+
+
 @pytest.mark.parametrize(("min_shared", "min_similarity"), [(1, 0.0), (3, 0.0), (2, 0.3)])
 def test_prefix_filtering_misses_no_pair(spark, min_shared, min_similarity):
     rng = random.Random(min_shared)
