@@ -2,12 +2,14 @@
 
 import importlib
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.functions.html import Selectors
+from paperloom.functions.pages import render_scan
 from paperloom.jobs import flows, news
-from paperloom.jobs.blocks import ingest_uploads, load_block_lines
+from paperloom.jobs.blocks import ingest_scans, ingest_uploads, load_block_lines
 from paperloom.jobs.change_feed import ChangeFeed
 from paperloom.jobs.entities import EntityJob
 from paperloom.jobs.intake import UploadIntake
@@ -15,10 +17,12 @@ from paperloom.jobs.term_index import TermIndex
 from paperloom.learning import block_classifier, entity_tagger, sentiment_model, topics
 from paperloom.operators.entities import Tagger
 from paperloom.operators.layout import SCORE_THRESHOLD
+from paperloom.operators.pixels import load_ink_detector, read_blocks
 from paperloom.operators.sentiment import Scorer
+from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import GRAPH_EDGES
 from paperloom.sources.bulk_json import write_block_lines
-from paperloom.sources.stores import BlockIndex, GraphStore, NewsIndex
+from paperloom.sources.stores import BlockIndex, GraphStore, NewsIndex, read_stored
 from paperloom.sources.warehouse import Warehouse
 from paperloom.streaming.articles import ArticleStream
 from paperloom.streaming.base import StreamJob
@@ -70,6 +74,15 @@ def layout(
     ingest_uploads(warehouse, uploads(), detections(), words(), threshold)
 
 
+@command
+def read_scans(
+    warehouse: Warehouse, ocr: Callable, detector: Callable = load_ink_detector, render: Callable = render_scan
+) -> None:
+    """Add the text blocks of the stored files to the block index, by running models on their pixels."""
+    read = partial(read_blocks, load_ocr=ocr, load_detector=detector, render=render)
+    ingest_scans(warehouse, accepted_uploads(UploadIntake(warehouse).files.read()), read)
+
+
 @command
 def entities(warehouse: Warehouse, tagger: Tagger) -> None:
     """Publish the mentions in the unprocessed blocks, then flag those blocks."""
@@ -89,9 +102,9 @@ def index_terms(warehouse: Warehouse) -> None:
 
 
 @command
-def crawl(warehouse: Warehouse, requests: Rows) -> None:
-    """Fetch a table of URLs and log every attempt."""
-    news.crawl(warehouse, requests())
+def crawl(warehouse: Warehouse, fronts: Rows, selectors: Selectors = Selectors()) -> None:
+    """Fetch front pages and the stories they list, and log every attempt in the table page_fetches."""
+    news.crawl_sites(warehouse, fronts(), selectors=selectors)
 
 
 @command
@@ -256,7 +269,13 @@ def import_blocks(warehouse: Warehouse, folder: str, reset: bool = False) -> Non
 @command
 def show(warehouse: Warehouse, table: str) -> None:
     """Print the first rows of a table."""
-    warehouse.open(table).read().show()
+    read_stored(warehouse, table).show()
+
+
+@command
+def export(warehouse: Warehouse, table: str, sink: str, options: dict[str, str]) -> None:
+    """Append a table to any Spark data source, such as a search engine's or a graph database's connector."""
+    read_stored(warehouse, table).write.format(sink).options(**options).mode("append").save()
 
 
 @command

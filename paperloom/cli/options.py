@@ -3,17 +3,19 @@
 import json
 from collections.abc import Callable
 from functools import partial
+from pkgutil import resolve_name
 from typing import Any, NamedTuple
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom import schemas
+from paperloom.functions.adapters import load_spacy, load_textblob
 from paperloom.functions.html import Selector, Selectors
 from paperloom.learning.entity_tagger import LearnedTagger
 from paperloom.learning.sentiment_model import LearnedScorer
 from paperloom.operators.entities import Tagger, gazetteer_tagger
-from paperloom.operators.models import ModelScorer, ModelTagger, load_spacy, load_textblob
+from paperloom.operators.models import ModelScorer, ModelTagger
 from paperloom.operators.sentiment import Scorer, lexicon_scorer
 from paperloom.sources.inputs import stream_parquet
 from paperloom.sources.topics import kafka_records
@@ -30,6 +32,10 @@ def _parquet(content: str, schema: str) -> Option:
     return Option(f"Parquet table of {content}", lambda spark, path: partial(spark.read.schema(schema).parquet, path))
 
 
+def _function(purpose: str) -> Option:
+    return Option(f"MODULE:FUNCTION that {purpose}", lambda spark, name: resolve_name(name))
+
+
 def _records(spark: SparkSession, location: str) -> DataFrame:
     address = urlsplit(location)
     if address.scheme == "kafka":
@@ -66,7 +72,7 @@ OPTIONS = {
     "words": _parquet("an OCR engine's words", schemas.OCR_WORDS),
     "blocks": _parquet("text blocks", schemas.TEXT_BLOCKS),
     "updates": _parquet("the block_id of each block to flag", "block_id string"),
-    "requests": _parquet("the crawl_id, page_kind and url to fetch", "crawl_id bigint, page_kind string, url string"),
+    "fronts": _parquet("the crawl_id and url of each front page to visit", "crawl_id bigint, url string"),
     "fetches": _parquet("fetched pages", schemas.PAGE_FETCHES),
     "articles": _parquet("articles", schemas.ARTICLES),
     "records": _parquet("topic records", schemas.TOPIC_RECORDS),
@@ -78,6 +84,9 @@ OPTIONS = {
     "every": Option("keep running at this interval, such as '1 minute' (default: end once caught up)"),
     "tagger": Option("a gazetteer's Parquet path, learned:FOLDER or spacy:PIPELINE", _tagger),
     "scorer": Option("a lexicon's Parquet path, learned:FOLDER or textblob", _scorer),
+    "render": _function("gives a file's pages as pixels (default: reads only 1-bit PNGs)"),
+    "detector": _function("loads a layout detector (default: finds bands of ink)"),
+    "ocr": _function("loads an OCR engine, such as paperloom.functions.adapters:load_tesseract"),
     "selectors": Option('link_items, title and body as JSON, such as {"title": {"tag": "h1"}}', _selectors),
     "threshold": Option("keep detections scored above this (default: 0.5)", lambda spark, text: float(text)),
     "clean": Option("clean each text as a social post, and score it segment by segment"),
@@ -87,6 +96,8 @@ OPTIONS = {
     "since": Option("the cursor before the first poll, such as '2024-01-31 00:00:00'"),
     "servers": Option("Kafka brokers, as HOST:PORT,HOST:PORT"),
     "table": Option("a table's path within the warehouse, such as blocks or graph/FOUND_IN"),
+    "sink": Option("a Spark data source to append to, such as json or a connector's name"),
+    "options": Option("the sink's options as JSON", lambda spark, text: json.loads(text)),
     "name": Option("a function in paperloom.plans, such as graph.entity_pagerank"),
     "data": Option("folder of the input tables, each as NAME.parquet"),
 }

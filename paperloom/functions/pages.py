@@ -51,7 +51,7 @@ def render_scan(route: str, content: bytes) -> Iterator[np.ndarray]:
 
 def detect_ink(page: np.ndarray, min_gap: int = 12) -> Iterator[Detection]:
     """One box for each band of rows with dark pixels, scored by the share of the box that is dark."""
-    ink = page < 128
+    ink = (page if page.ndim == 2 else page.mean(axis=2)) < 128
     rows = np.flatnonzero(ink.any(axis=1))
     for band in np.split(rows, np.flatnonzero(np.diff(rows) > min_gap) + 1) if rows.size else []:
         top, bottom = int(band[0]), int(band[-1]) + 1

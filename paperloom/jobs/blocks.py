@@ -56,10 +56,7 @@ def ingest_layout(
     boxes = detections.join(ids, "doc_id", "left_semi").withColumn("block_id", block_id())
     unread = boxes.join(index.blocks.read(), "block_id", "left_anti").drop("block_id")
     index.blocks.append(assemble_blocks(unread, words, threshold), label)
-
-    finished = warehouse.table("finished_documents", "doc_id string")
-    finished.add_to_set(documents, label)
-    warehouse.topic(PROCESSED_DOCUMENT).announce(finished)
+    _announce_finished(warehouse, documents, label)
     size = index.count()
     log.info("the block index holds %d records", size)
     return size
@@ -67,20 +64,22 @@ def ingest_layout(
 
 def store_detections(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     """Store the boxes that :func:`paperloom.operators.pixels.detect_layout` gives, and return all stored boxes."""
-    boxes = _set_unreadable_aside(warehouse, results)
+    boxes, _ = _set_unreadable_aside(warehouse, results)
     table = warehouse.table("detected_boxes", boxes.schema)
     table.insert_absent(boxes, BLOCK_KEY)
     return table.read()
 
 
 def ingest_scans(warehouse: Warehouse, files: DataFrame, read: Callable[[DataFrame], DataFrame]) -> None:
-    """Add to the index the blocks of the files that have none yet, straight from their pixels.
+    """Add to the index the blocks of the files that aren't finished yet, straight from their pixels.
 
-    ``read`` is :func:`paperloom.operators.pixels.read_blocks` with the caller's models filled in.
+    ``read`` is :func:`paperloom.operators.pixels.read_blocks` with the caller's models filled in. A file that
+    can't be decoded stays unfinished, so a later run with a better renderer takes it up again.
     """
-    index = BlockIndex(warehouse)
-    new_files = files.join(index.blocks.read().select("doc_id").distinct(), "doc_id", "left_anti")
-    index.add(block_records(_set_unreadable_aside(warehouse, read(new_files))))
+    new_files = files.join(_finished_documents(warehouse).read(), "doc_id", "left_anti")
+    boxes, unreadable = _set_unreadable_aside(warehouse, read(new_files))
+    BlockIndex(warehouse).add(block_records(boxes))
+    _announce_finished(warehouse, new_files.join(unreadable, "doc_id", "left_anti"))
 
 
 def load_block_lines(warehouse: Warehouse, folder: str, reset: bool = False) -> Table:
@@ -92,9 +91,19 @@ def load_block_lines(warehouse: Warehouse, folder: str, reset: bool = False) ->
     return table
 
 
-def _set_unreadable_aside(warehouse: Warehouse, results: DataFrame) -> DataFrame:
-    """Run the models once, keep the files they couldn't decode in ``unreadable_files``, and return the rest."""
+def _finished_documents(warehouse: Warehouse) -> Table:
+    return warehouse.table("finished_documents", "doc_id string")
+
+
+def _announce_finished(warehouse: Warehouse, documents: DataFrame, label: str | None = None) -> None:
+    finished = _finished_documents(warehouse)
+    finished.add_to_set(documents, label)
+    warehouse.topic(PROCESSED_DOCUMENT).announce(finished)
+
+
+def _set_unreadable_aside(warehouse: Warehouse, results: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Run the models once. Returns their boxes, and the files that are now recorded in ``unreadable_files``."""
     results = materialize(results)
-    unreadable = warehouse.table("unreadable_files", "doc_id string, route string, detail string")
-    unreadable.insert_absent(results.where(F.isnotnull("error")), ["doc_id"])
-    return results.where(F.isnull("error")).drop("route", "error", "detail")
+    unreadable = results.where(F.isnotnull("error"))
+    warehouse.table("unreadable_files", "doc_id string, detail string").insert_absent(unreadable, ["doc_id"])
+    return results.where(F.isnull("error")).drop("route", "error", "detail"), unreadable

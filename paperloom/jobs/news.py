@@ -9,7 +9,7 @@ from paperloom.operators.fetch import FETCH_LOG, REQUEST_KEY, Fetcher, fetch_pag
 from paperloom.operators.groups import first_per_group
 from paperloom.operators.messages import SENTIMENT_REQUEST
 from paperloom.operators.news import newest_per_link, stable_id_map, story_changes
-from paperloom.operators.web import CRAWL_LINK, follow_links, latest_fetch, read_stories
+from paperloom.operators.web import CRAWL_LINK, follow_links, latest_fetch, listed_links, read_stories
 from paperloom.schemas import ARTICLES
 from paperloom.sources.storage import materialize
 from paperloom.sources.stores import NewsIndex
@@ -29,6 +29,16 @@ def crawl(warehouse: Warehouse, requests: DataFrame, fetch: Fetcher = http_get,
     return fetch_log.read()
 
 
+def crawl_sites(
+    warehouse: Warehouse, fronts: DataFrame, fetch: Fetcher = http_get, selectors: Selectors = Selectors()
+) -> DataFrame:
+    """Fetch front pages (``crawl_id``, ``url``), then the stories they list. Returns the whole fetch log."""
+    visits = fronts.withColumn("page_kind", F.lit("front"))
+    fetched = crawl(warehouse, visits, fetch).join(visits, REQUEST_KEY, "left_semi")
+    stories = listed_links(fetched, selectors).selectExpr("crawl_id", "'story' AS page_kind", "link AS url")
+    return crawl(warehouse, stories, fetch)
+
+
 def scrape(warehouse: Warehouse, fetches: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
     """Store each new article once and request its sentiment. Links without a page are kept in ``dead_links``.
 

@@ -87,21 +87,3 @@ def load_capitalised_words(name: str) -> TextModel:
     """A baseline for any language that needs no weights: its entities are the tokens that start with a capital."""
     pattern = regex.compile(rf"\p{{Lu}}(?<!{TOKEN_CHAR}.){TOKEN_CHAR}*")
     return lambda texts: map(pattern.findall, texts)
-
-
-def load_spacy(name: str) -> TextModel:
-    """A loader for :class:`ModelTagger`. spaCy and the named pipeline must be installed on the workers."""
-    import spacy
-
-    pipeline = spacy.load(name)
-    return lambda texts: [
-        [(span.start_char, span.end_char, span.text, span.label_) for span in parsed.ents]
-        for parsed in pipeline.pipe(texts)
-    ]
-
-
-def load_textblob(name: str) -> TextModel:
-    """A loader for :class:`ModelScorer`. TextBlob must be installed on the workers."""
-    from textblob import TextBlob
-
-    return lambda texts: [tuple(TextBlob(text).sentiment) for text in texts]

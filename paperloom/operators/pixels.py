@@ -2,7 +2,7 @@
 
 Decoding, detection and OCR are fused in one stage and work page by page, so pixels are never shuffled and
 never leave the worker. A file that can't be decoded gives one row with an ``error`` and the job goes on. A
-failure of the caller's model is not the file's fault, and fails the task.
+missing library or a failure of the caller's model is not the file's fault, and fails the task.
 """
 
 import math
@@ -86,6 +86,8 @@ class _UnreadableFile(Exception):
 def _pages_of[Page](decode: Decoder[Page], route: str, content: bytes) -> Iterator[Page]:
     try:
         yield from decode(route, content)
+    except (ImportError, MemoryError):
+        raise
     except Exception as error:
         raise _UnreadableFile(f"{type(error).__name__}: {error}") from error
 

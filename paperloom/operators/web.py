@@ -60,7 +60,13 @@ def read_stories(fetches: DataFrame, selectors: Selectors = Selectors()) -> Data
     )
 
 
+def listed_links(fetches: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
+    """Each ``crawl_id`` and ``link`` that any fetch of a front page lists."""
+    return read_fronts(fetches, selectors).select("crawl_id", F.explode("links").alias("link")).distinct()
+
+
 def latest_fetch(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """The last fetch for each key. Of two at the same instant, the one with the higher id is the later."""
     return first_per_group(pages, keys, [F.desc("fetched_at"), F.desc("fetch_id")])
 
 

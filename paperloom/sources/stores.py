@@ -74,8 +74,16 @@ def _newest_scores(results: DataFrame) -> DataFrame:
     return first_per_group(results, ["article_id"], [F.desc("scored_at"), F.desc("record_id")])
 
 
+def read_stored(warehouse: Warehouse, name: str) -> DataFrame:
+    """Any table of the warehouse. The two indexes come with their partial updates applied."""
+    indexes = {"blocks": BlockIndex, "articles": NewsIndex}
+    return (indexes[name](warehouse) if name in indexes else warehouse.open(name)).read()
+
+
 @dataclass(frozen=True)
 class NodeKind:
+    """The label of some nodes, and the columns that identify one."""
+
     label: str
     key: tuple[str, ...]
 

@@ -8,7 +8,7 @@ from paperloom.functions.ids import article_id
 from paperloom.jobs.news import sentiment_requests
 from paperloom.operators.groups import narrowed_to
 from paperloom.operators.messages import SENTIMENT_REQUEST
-from paperloom.operators.web import CRAWL_LINK, read_fronts, read_stories
+from paperloom.operators.web import CRAWL_LINK, listed_links, read_stories
 from paperloom.sources.inputs import spread
 from paperloom.sources.warehouse import Warehouse
 from paperloom.streaming.base import StreamJob
@@ -45,9 +45,8 @@ class ArticleStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         pages = spread(batch)
-        links = read_fronts(pages, self.selectors).select("crawl_id", F.explode("links").alias("link"))
         stories = read_stories(pages, self.selectors).drop("http_status").withColumn("article_id", article_id())
-        new_links = self.links.insert_absent(links.distinct(), CRAWL_LINK, label)
+        new_links = self.links.insert_absent(listed_links(pages, self.selectors), CRAWL_LINK, label)
         new_stories = self.stories.insert_absent(stories.distinct(), ["fetch_id"], label)
 
         waiting = self.stories.read().join(new_links, CRAWL_LINK).join(new_stories, "fetch_id", "left_anti")

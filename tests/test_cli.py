@@ -1,5 +1,8 @@
 """Commands chain through a shared warehouse."""
 
+import json
+from string import Template
+
 import pytest
 
 from paperloom.cli import main
@@ -11,20 +14,19 @@ from tests.support import assert_matches_sql, rows
 @pytest.fixture
 def run(warehouse, awkward_dir):
     def command(name: str, **options: str) -> None:
-        values = {
-            flag: value.format(data=awkward_dir, topics=warehouse.path("topics")) for flag, value in options.items()
-        }
-        main([name, f"--warehouse={warehouse.root}", *(f"--{flag}={value}" for flag, value in values.items())])
+        places = {"data": awkward_dir, "topics": warehouse.path("topics")}
+        flags = (f"--{flag}={Template(value).substitute(places)}" for flag, value in options.items())
+        main([name, f"--warehouse={warehouse.root}", *flags])
 
     return command
 
 
 def test_files_reach_the_graph_through_the_topics(warehouse, awkward_dir, run, capsys):
-    run("intake", uploads="{data}/uploads.parquet")
-    boxes_and_words = {"detections": "{data}/detections.parquet", "words": "{data}/ocr_words.parquet"}
-    run("layout-stream", source="{topics}/new-document", threshold="0.5", **boxes_and_words)
-    run("entities", tagger="{data}/gazetteer.parquet")
-    run("graph-stream", source="{topics}/ner-finished")
+    run("intake", uploads="$data/uploads.parquet")
+    boxes_and_words = {"detections": "$data/detections.parquet", "words": "$data/ocr_words.parquet"}
+    run("layout-stream", source="$topics/new-document", threshold="0.5", **boxes_and_words)
+    run("entities", tagger="$data/gazetteer.parquet")
+    run("graph-stream", source="$topics/ner-finished")
     run("compact", table="graph/FOUND_IN")
     edges = f"SELECT entity, category, doc_id FROM ({files_sql.UPLOADS_TO_GRAPH})"
     assert_matches_sql(GraphStore(warehouse).edges.read(), awkward_dir, edges)
@@ -33,13 +35,28 @@ def test_files_reach_the_graph_through_the_topics(warehouse, awkward_dir, run, c
 
 
 def test_scraped_articles_get_their_scores_written_back(warehouse, run):
-    run("scrape", fetches="{data}/page_fetches.parquet", selectors='{{"title": {{"tag": "p"}}}}')
-    run("sentiment-stream", source="{topics}/sentiment-ready", scorer="{data}/lexicon.parquet")
-    run("writeback-stream", source="{topics}/sentiment-finished")
+    run("scrape", fetches="$data/page_fetches.parquet", selectors='{"title": {"tag": "p"}}')
+    run("sentiment-stream", source="$topics/sentiment-ready", scorer="$data/lexicon.parquet")
+    run("writeback-stream", source="$topics/sentiment-finished")
     articles = NewsIndex(warehouse).read().selectExpr("title", "processed", "round(polarity, 3)").distinct()
     assert rows(articles) == [(None, True, 0.0), ("not good", True, -0.35), ("very bad", True, -0.7)]
 
 
+def test_blocks_are_loaded_flagged_and_exported(spark, awkward_dir, run, tmp_path):
+    run("load", blocks="$data/text_blocks.parquet")
+    run("mark-processed", updates="$data/text_blocks.parquet")
+    run("export", table="blocks", sink="orc", options=json.dumps({"path": f"{tmp_path}/orc"}))
+    exported = spark.read.orc(f"{tmp_path}/orc").select("block_id", "processed")
+    assert_matches_sql(exported, awkward_dir, "SELECT block_id, true AS processed FROM text_blocks")
+
+
+def test_stored_scans_are_read_with_the_named_engine(warehouse, run, monkeypatch):
+    monkeypatch.setattr("paperloom.functions.adapters.load_tesseract", lambda: lambda crop: "words")
+    run("intake", uploads="$data/uploads.parquet")
+    run("read-scans", ocr="paperloom.functions.adapters:load_tesseract")
+    assert rows(warehouse.open("blocks").read().select("text").distinct()) == [("words",)]
+
+
 def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     main(["query", "--name=blocks.index_counts", f"--data={awkward_dir}", f"--output={tmp_path}/counts"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/counts"), awkward_dir, blocks_sql.INDEX_COUNTS)

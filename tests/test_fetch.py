@@ -5,7 +5,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from paperloom.jobs.news import crawl
+from paperloom.jobs.news import crawl, crawl_sites, scrape
 from paperloom.operators import fetch
 from tests.support import frame, rows
 
@@ -31,6 +31,23 @@ def test_every_attempt_is_logged_and_no_url_is_fetched_by_two_runs(warehouse):
     assert log.select("fetch_id").distinct().count() == 8
 
 
+def test_a_crawl_goes_from_a_front_page_to_its_articles(warehouse):
+    # A made-up site.
+    item = '<li data-entityid="most-popular-read-1"><a href="{}"></a></li>'.format
+    site = {
+        "https://a.example/news": item("/1") + item("/1") + item("/gone"),
+        "https://a.example/1": '<h1 id="main-heading">One</h1><div class="RichTextContainer"><p>Body',
+    }
+
+    def fetcher(request):
+        return (200, site[request["url"]]) if request["url"] in site else (404, "")
+
+    log = crawl_sites(warehouse, frame("crawl_id bigint, url string", [(1, "https://a.example/news")]), fetcher)
+    assert log.count() == 3
+    stories = scrape(warehouse, log).select("link", "title", "text")
+    assert rows(stories) == [("https://a.example/1", "One", "Body"), ("https://a.example/gone", None, "")]
+
+
 def test_an_error_page_is_an_answer_in_its_own_encoding():
     headers = Message()
     headers["Content-Type"] = "text/html; charset=latin-1"

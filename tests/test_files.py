@@ -3,6 +3,7 @@ import os
 import uuid
 from collections import Counter
 from functools import partial
+from importlib import import_module
 
 import numpy as np
 import pytest
@@ -15,11 +16,12 @@ from paperloom.functions.files import safe_filename
 from paperloom.functions.pages import detect_ink, page_sizes, render_scan
 from paperloom.jobs.blocks import ingest_scans, store_detections
 from paperloom.operators import pixels
+from paperloom.operators.messages import PROCESSED_DOCUMENT
 from paperloom.operators.uploads import NO_FILE, WRONG_TYPE, upload_error
 from paperloom.plans.files import detect_layout
 from paperloom.sources.stores import BlockIndex
 from tests.made_files import ink, jpeg, pdf, pdf_of, png
-from tests.support import frame, rows, run_sql
+from tests.support import frame, published, rows, run_sql
 
 FILES = "doc_id string, route string, content binary"
 
@@ -117,9 +119,12 @@ def test_a_detector_is_loaded_once_per_worker_and_bad_files_are_kept(warehouse,
     assert set(Counter(path.stem for path in loads.iterdir()).values()) == {1}
 
 
-def test_a_failing_model_is_not_blamed_on_the_file(spark):
+def test_a_failing_model_or_a_missing_library_is_not_blamed_on_the_file(spark):
+    files = frame(FILES, [("a", "image", png(ink(7, 5)))])
     with pytest.raises(PythonException, match="ZeroDivisionError"):
-        pixels.detect_layout(frame(FILES, [("a", "image", png(ink(7, 5)))]), lambda: lambda page: 1 / 0).collect()
+        pixels.detect_layout(files, lambda: lambda page: 1 / 0).collect()
+    with pytest.raises(PythonException, match="ModuleNotFoundError"):
+        pixels.detect_layout(files, render=lambda route, content: import_module("no_such_renderer")).collect()
 
 
 def test_ocr_reads_the_padded_crop_of_each_confident_box_once(warehouse):
@@ -129,3 +134,4 @@ def test_ocr_reads_the_padded_crop_of_each_confident_box_once(warehouse):
         ingest_scans(warehouse, files, partial(pixels.read_blocks, load_ocr=lambda: lambda crop: str(crop.shape)))
     blocks = BlockIndex(warehouse).read().select("block_no", "box.x1", "box.y2", "text", "processed")
     assert rows(blocks) == [(0, 50, 20, "(25, 70)", False), (2, 5, 195, "(10, 200)", False)]
+    assert published(warehouse, PROCESSED_DOCUMENT) == [("a",)]

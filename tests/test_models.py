@@ -1,13 +1,11 @@
 import os
-import sys
 import uuid
 from collections import Counter
-from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from paperloom.operators.mentions import enrich
-from paperloom.operators.models import ModelScorer, ModelTagger, apply_model, load_spacy, load_textblob
+from paperloom.operators.models import ModelScorer, ModelTagger, apply_model
 from tests.support import frame, rows
 
 
@@ -35,15 +33,3 @@ def test_a_callers_models_serve_as_tagger_and_scorer(spark):
         (2, 0, "[]", 0.0, 1.0),
         (3, 0, "[]", None, None),
     ]
-
-
-def test_the_optional_libraries_are_adapted(monkeypatch):
-    # Made-up stand-ins with the shape of each library's results.
-    parsed = SimpleNamespace(ents=[SimpleNamespace(start_char=0, end_char=4, text="York", label_="GPE")])
-    pipeline = SimpleNamespace(pipe=lambda texts: [parsed for _ in texts])
-    monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=lambda name: pipeline))
-    monkeypatch.setitem(
-        sys.modules, "textblob", SimpleNamespace(TextBlob=lambda text: SimpleNamespace(sentiment=(0.1, 0.2)))
-    )
-    assert load_spacy("any")(["York"]) == [[(0, 4, "York", "GPE")]]
-    assert load_textblob("any")(["York"]) == [(0.1, 0.2)]
