@@ -25,6 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Its options are checked before Spark is started."""
     given = vars(build_parser().parse_args(arguments))
     command = COMMANDS[given.pop("command")]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -37,6 +37,7 @@ COMMANDS: dict[str, Callable[..., None]] = {}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
+    """Offer a function as the command of the same name, with '-' for '_'."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -98,7 +99,7 @@ def mark_processed(warehouse: Warehouse, updates: Rows) -> None:
 @command
 def index_terms(warehouse: Warehouse) -> None:
     """Add the blocks that it lacks to the term index."""
-    TermIndex(warehouse).add(BlockIndex(warehouse).blocks.read())
+    TermIndex(warehouse).follow(BlockIndex(warehouse).blocks)
 
 
 @command

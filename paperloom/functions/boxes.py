@@ -36,6 +36,7 @@ class Box(NamedTuple):
         return Box(self.x1 - padding.left, self.y1 - padding.top, self.x2 + padding.right, self.y2 + padding.bottom)
 
     def clipped(self, width: Column | str, height: Column | str) -> "Box":
+        """Each corner moved onto the page. Corners are never swapped."""
         limits = (width, height, width, height)
         return Box(*(F.least(F.greatest(corner, F.lit(0)), limit) for corner, limit in zip(self, limits)))
 
@@ -48,6 +49,7 @@ class Box(NamedTuple):
         return (x >= self.x1) & (x < self.x2) & (y >= self.y1) & (y < self.y2)
 
     def is_whole(self) -> Column:
+        """Whether no corner is null."""
         return self.x1.isNotNull() & self.y1.isNotNull() & self.x2.isNotNull() & self.y2.isNotNull()
 
     def columns(self, prefix: str = "") -> list[Column]:

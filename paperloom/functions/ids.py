@@ -12,8 +12,10 @@ def stable_id(*columns: str) -> Column:
 
 
 def block_id() -> Column:
+    """A block is identified by its place in its document."""
     return stable_id("doc_id", "page_no", "block_no")
 
 
 def article_id() -> Column:
+    """An article is identified by its link and body, so a new headline alone doesn't make a new one."""
     return stable_id("link", "text")

@@ -21,6 +21,8 @@ JPEG_FRAMES = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 
 
 class Detection(NamedTuple):
+    """A box that a detector proposes, in pixels from the page's top left corner."""
+
     x1: float
     y1: float
     x2: float

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.ids import block_id
 from paperloom.operators.layout import SCORE_THRESHOLD, assemble_blocks, block_records
 from paperloom.operators.messages import PROCESSED_DOCUMENT
 from paperloom.operators.uploads import accepted_uploads
@@ -32,7 +31,10 @@ def ingest_uploads(
     """Add the blocks of the accepted uploads to the index. Returns the size of the whole index."""
     # Telling whether an upload has a file means reading the file, which should happen only once.
     documents = materialize(accepted_uploads(uploads).select("doc_id"))
-    return ingest_layout(warehouse, documents, detections, words, threshold)
+    ingest_layout(warehouse, documents, detections, words, threshold)
+    size = BlockIndex(warehouse).count()
+    log.info("the block index holds %d records", size)
+    return size
 
 
 def ingest_layout(
@@ -42,24 +44,20 @@ def ingest_layout(
     words: DataFrame,
     threshold: float = SCORE_THRESHOLD,
     label: str | None = None,
-) -> int:
-    """Add to the index the blocks it lacks of each ``doc_id`` in ``documents``. Returns the index's size.
+) -> None:
+    """Add to the index the blocks it lacks of each ``doc_id`` in ``documents``.
 
     Once its blocks are visible, each document is announced as processed, only once and even if it has none.
     """
-    ids = documents.select("doc_id")
-    # A short list drops other documents' words at the scan. With a long one, they just find no box to join.
+    blocks = BlockIndex(warehouse).blocks
+    ids, stored = documents.select("doc_id"), blocks.read()
+    # A short list drops other documents' rows at the scan. With a long one, they just find nothing to join.
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
-        words = words.join(ids, "doc_id", "left_semi")
-    index = BlockIndex(warehouse)
-    boxes = detections.join(ids, "doc_id", "left_semi").withColumn("block_id", block_id())
-    unread = boxes.join(index.blocks.read(), "block_id", "left_anti").drop("block_id")
-    index.blocks.append(assemble_blocks(unread, words, threshold), label)
+        words, stored = words.join(ids, "doc_id", "left_semi"), stored.join(ids, "doc_id", "left_semi")
+    unread = detections.join(ids, "doc_id", "left_semi").join(stored, BLOCK_KEY, "left_anti")
+    blocks.append(assemble_blocks(unread, words, threshold), label)
     _announce_finished(warehouse, documents, label)
-    size = index.count()
-    log.info("the block index holds %d records", size)
-    return size
 
 
 def store_detections(warehouse: Warehouse, results: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """The scheduled entity job: publish the mentions in unprocessed blocks, then flag those blocks."""
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from paperloom.operators.entities import Tagger
 from paperloom.operators.messages import MENTION
-from paperloom.sources.inputs import spread
 from paperloom.sources.stores import BlockIndex
 from paperloom.sources.tables import Commit
 from paperloom.sources.warehouse import Warehouse
@@ -15,35 +14,35 @@ MENTIONS = "block_id string, mention_no int, doc_id string, page_no int, entity
 class EntityJob:
     """Publishes each mention exactly once, wherever a run is stopped.
 
-    A run first writes down which blocks it claims, and everything it then writes carries the claim's label.
-    The next run finishes any claim that has no flags yet, skipping the writes that were made. Blocks that
-    arrive in the meantime are in no claim, and stay unprocessed until one takes them.
+    The unit of work is a commit of the block index, which never changes. A run reads only the commits that have
+    no flags yet, however large the index is, and writes under their labels. The next run thus finishes a
+    stopped one by skipping the writes that were made. Blocks that arrive meanwhile wait for a later run.
     """
 
     def __init__(self, warehouse: Warehouse, tagger: Tagger):
         self.tagger = tagger
         self.index = BlockIndex(warehouse)
-        self.claims = warehouse.table("claimed_blocks", "block_id string")
         self.mentions = warehouse.table("mentions", MENTIONS)
         self.topic = warehouse.topic(MENTION)
 
     def run(self) -> None:
-        self._finish_claims()
-        pending = self.index.pending().select("block_id")
-        if not pending.isEmpty():
-            self.claims.append(pending)
-            self._finish_claims()
-
-    def publish(self, claim: Commit) -> None:
-        unprocessed = spread(self.index.blocks.read()).where(~F.col("processed"))
-        blocks = unprocessed.join(self.claims.read_commits([claim]), "block_id", "left_semi")
+        """Process the blocks that are pending now. With no new commit, nothing is read or written."""
+        for commit in self._unfinished_commits():
+            blocks = self.index.pending([commit])
+            self.publish(blocks, commit.label)
+            self.flag(blocks, commit.label)
+
+    def publish(self, blocks: DataFrame, label: str) -> None:
+        """Store the blocks' mentions, and publish a message for each."""
         found = self.tagger.mentions(blocks.select("block_id", "doc_id", "page_no", "text"), ["block_id"])
-        self.topic.publish(self.mentions.append(found, claim.label), claim.label)
+        self.topic.publish(self.mentions.append(found, label), label)
 
-    def flag(self, claim: Commit) -> None:
-        self.index.flags.add_to_set(self.claims.read_commits([claim]), claim.label)
+    def flag(self, blocks: DataFrame, label: str) -> None:
+        """Mark the blocks as processed, those without mentions too."""
+        self.index.flags.append(blocks, label)
 
-    def _finish_claims(self) -> None:
-        for claim in self.claims.appends_missing_from(self.index.flags):
-            self.publish(claim)
-            self.flag(claim)
+    def _unfinished_commits(self) -> list[Commit]:
+        # A commit that was begun is finished first, even if compaction has since moved its blocks to another.
+        due = {commit.label for commit in self.index.blocks.live_commits() + self.mentions.commits()}
+        due -= {commit.label for commit in self.index.flags.commits()}
+        return [commit for commit in self.index.blocks.commits() if commit.label in due]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.search import match_postings, postings, term_dictionary
+from paperloom.sources.tables import Table
 from paperloom.sources.warehouse import Warehouse
 
 
@@ -21,11 +22,16 @@ class TermIndex:
             partition_by=["opens_block"],
         )
 
-    def add(self, blocks: DataFrame) -> None:
+    def add(self, blocks: DataFrame, label: str | None = None) -> None:
         """Index the blocks that aren't indexed yet."""
         new_blocks = blocks.join(self.postings.read().where("opens_block"), "block_id", "left_anti")
         new_postings = postings(new_blocks).withColumn("opens_block", F.col("positions")[0] == 0)
-        self.postings.append(new_postings.sortWithinPartitions("opens_block", "term"))
+        self.postings.append(new_postings.sortWithinPartitions("opens_block", "term"), label)
+
+    def follow(self, blocks: Table) -> None:
+        """Index what has been appended to a table of blocks since the last call, without reading the rest."""
+        for commit in blocks.appends_missing_from(self.postings):
+            self.add(blocks.read_commits([commit]), commit.label)
 
     def search(self, searches: DataFrame) -> DataFrame:
         """The blocks that hold any term of each search, without reading their text."""

@@ -32,6 +32,7 @@ type OcrEngine = Callable[[np.ndarray], str]
 
 
 def load_ink_detector() -> Detector:
+    """The default detector, which needs no weights and gives no classes."""
     return detect_ink
 
 

@@ -4,6 +4,7 @@ A partial update is kept in a narrow table beside the index and applied on readi
 a score never rewrites any text.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from paperloom.operators.groups import first_per_group
 from paperloom.schemas import ARTICLES, TEXT_BLOCKS
+from paperloom.sources.inputs import spread
+from paperloom.sources.storage import materialize
+from paperloom.sources.tables import Commit, Table
 from paperloom.sources.warehouse import Warehouse
 
 
@@ -28,14 +32,21 @@ class BlockIndex:
         self.blocks.insert_absent(blocks, ["block_id"], label)
 
     def read(self) -> DataFrame:
+        """Every block, with its current flag."""
         flagged = self.blocks.read().join(self.flags.read().withColumn("flag", F.lit(True)), "block_id", "left")
         return flagged.withColumn("processed", F.coalesce("flag", "processed")).drop("flag")
 
-    def pending(self) -> DataFrame:
-        """The blocks whose flag is false. A null flag doesn't qualify."""
-        return self.blocks.read().where(~F.col("processed")).join(self.flags.read(), "block_id", "left_anti")
+    def pending(self, commits: Sequence[Commit]) -> DataFrame:
+        """The blocks of some commits whose flag is false. A null flag doesn't qualify."""
+        blocks = spread(self.blocks.read_commits(commits)).where(~F.col("processed"))
+        if not self.flags.commits():
+            return blocks
+        # Few of them have been flagged, if any. Knowing that size lets Spark leave the text where it is.
+        flagged = materialize(self.flags.read().join(blocks, "block_id", "left_semi"))
+        return blocks.join(flagged, "block_id", "left_anti")
 
     def count(self) -> int:
+        """The number of blocks in the whole index."""
         return self.blocks.read().count()
 
     def mark_processed(self, updates: DataFrame) -> DataFrame:
@@ -66,6 +77,7 @@ class NewsIndex:
         self.scores.append(_newest_scores(results), label)
 
     def read(self) -> DataFrame:
+        """Every article, with its newest scores. One that has any is processed."""
         scored = self.articles.read().join(_newest_scores(self.scores.read()), "article_id", "left")
         return scored.withColumn("processed", F.isnotnull("scored_at") | F.col("processed")).drop("record_id")
 
@@ -108,7 +120,7 @@ class GraphStore:
     """A graph as two node tables and an edge table. Key columns are strings, unless ``schema`` says otherwise."""
 
     def __init__(self, warehouse: Warehouse, shape: GraphShape = ENTITY_GRAPH, schema: StructType | None = None):
-        def table(label: str, key: tuple[str, ...] | list[str]):
+        def table(label: str, key: Sequence[str]) -> Table:
             columns = StructType()
             for name in key:
                 columns.add(name, schema[name].dataType if schema else "string")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperloom.operators.groups import first_per_group, narrowed_to
+from paperloom.operators.groups import first_per_group
 from paperloom.sources import storage
 
 _DEFINITION = "_table.json"
@@ -27,6 +27,8 @@ _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(append|replace)-([\w-]+)")
 
 
 class Commit(NamedTuple):
+    """One write to a table: an 'append', or a 'replace' that supersedes all earlier ones."""
+
     number: int
     action: str
     label: str
@@ -37,6 +39,7 @@ class Commit(NamedTuple):
 
 
 def new_label() -> str:
+    """A label that no table has yet."""
     return uuid.uuid4().hex
 
 
@@ -100,12 +103,12 @@ class Table:
     def add_to_set(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Append the distinct rows that the table lacks. No value may be null.
 
-        The rows are read twice, so that adding a few to a large table scans it but doesn't shuffle it.
+        The table is first narrowed to these rows, so that adding a few scans it but doesn't shuffle it.
         """
         columns = self.schema.names
         new = rows.select(columns).distinct()
         if commits := self.live_commits():
-            new = new.join(narrowed_to(self.read_commits(commits), rows, columns), columns, "left_anti")
+            new = new.join(self.read_commits(commits).join(new, columns, "left_semi"), columns, "left_anti")
         return self.append(new, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ QUARANTINE = f"{TOPIC_RECORDS}, reason string, field_name string"
 
 @dataclass(frozen=True)
 class Warehouse:
+    """Names the tables below ``root``. A table is created by its first write."""
+
     spark: SparkSession
     root: str
 

@@ -10,6 +10,7 @@ from paperloom.operators.groups import narrowed_to
 from paperloom.operators.messages import SENTIMENT_REQUEST
 from paperloom.operators.web import CRAWL_LINK, listed_links, read_stories
 from paperloom.sources.inputs import spread
+from paperloom.sources.tables import Table
 from paperloom.sources.warehouse import Warehouse
 from paperloom.streaming.base import StreamJob
 
@@ -44,13 +45,20 @@ class ArticleStream(StreamJob):
         return source.where(F.isnotnull("html"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
+        # Crawls are numbered as they run, so this filter skips nearly all of the stored history.
+        in_these_crawls = F.col("crawl_id").between(*batch.agg(F.min("crawl_id"), F.max("crawl_id")).first())
+
+        def stored(table: Table) -> DataFrame:
+            return table.read().where(in_these_crawls)
+
         pages = spread(batch)
-        stories = read_stories(pages, self.selectors).drop("http_status").withColumn("article_id", article_id())
-        new_links = self.links.insert_absent(listed_links(pages, self.selectors), CRAWL_LINK, label)
-        new_stories = self.stories.insert_absent(stories.distinct(), ["fetch_id"], label)
+        links = listed_links(pages, self.selectors)
+        stories = read_stories(pages, self.selectors).distinct().withColumn("article_id", article_id())
+        new_links = self.links.append(links.join(stored(self.links), CRAWL_LINK, "left_anti"), label)
+        new_stories = self.stories.append(stories.join(stored(self.stories), "fetch_id", "left_anti"), label)
 
-        waiting = self.stories.read().join(new_links, CRAWL_LINK).join(new_stories, "fetch_id", "left_anti")
-        counted = new_stories.join(self.links.read(), CRAWL_LINK).unionByName(waiting)
+        waiting = stored(self.stories).join(new_links, CRAWL_LINK).join(new_stories, "fetch_id", "left_anti")
+        counted = new_stories.join(stored(self.links), CRAWL_LINK).unionByName(waiting)
         changed = self.articles.upsert(self._add_to_stored(counted), label)
         self.topic.publish(sentiment_requests(changed.where("is_new")), label)
 

@@ -139,6 +139,7 @@ class BurstStream(StreamJob):
         self.stretches.upsert(compared.where("n_mentions IS DISTINCT FROM n_before"), label)
 
     def bursts(self) -> DataFrame:
+        """Every burst so far, those still open included."""
         return self.stretches.read().where(F.isnotnull("n_mentions"))
 
     def _stitch(self, slots: DataFrame) -> DataFrame:

@@ -72,9 +72,9 @@ def test_the_news_flow_survives_a_crash_at_every_stage(spark, warehouse, awkward
 
 def test_the_entity_job_flags_exactly_the_blocks_it_read(warehouse):
     class Overtaken(EntityJob):
-        def flag(self, claim):
+        def flag(self, read, label):
             self.index.add(blocks(("late", "MIT", False)))
-            super().flag(claim)
+            super().flag(read, label)
 
     job = Overtaken(warehouse, InlineTagger({"MIT": "ORG"}))
     job.index.add(blocks(("a", "MIT and MIT", False), ("b", None, False), ("c", "MIT", True), ("d", "MIT", None)))
@@ -90,7 +90,9 @@ def test_the_entity_job_finishes_a_stopped_run_and_then_writes_nothing(warehouse
     job.index.add(blocks(("a", "1 1", False)))
     with crash_before("processed_blocks"), pytest.raises(Crash):
         job.run()
-    job.index.add(blocks(("b", "2", False)))
+    job.index.add(blocks(("b", "2", False), ("c", "3", False)))
+    job.index.mark_processed(blocks(("c", "", None)))
+    job.index.blocks.compact()
     job.run()
     assert [entity for _, entity, _ in published(warehouse, MENTION)] == ["1", "1", "2"]
     files = set(Path(warehouse.root).rglob("*"))
@@ -166,8 +168,11 @@ def test_any_table_merges_into_a_graph_once(warehouse):
 
 def test_a_term_index_built_in_overlapping_parts_equals_one_built_at_once(spark, warehouse, awkward_dir):
     everything, index = read_table(spark, awkward_dir, "text_blocks"), TermIndex(warehouse)
-    for part in (everything.where("page_no = 0"), everything, everything):
-        index.add(part)
+    stored = BlockIndex(warehouse).blocks
+    for part in (everything.where("page_no = 0"), everything):
+        stored.append(part)
+        index.follow(stored)
+    index.add(everything)
     assert rows(index.dictionary()) == rows(term_dictionary(postings(everything)))
 
 
