@@ -14,7 +14,7 @@ from paperloom.jobs.change_feed import ChangeFeed
 from paperloom.jobs.entities import EntityJob
 from paperloom.jobs.intake import UploadIntake
 from paperloom.jobs.term_index import TermIndex
-from paperloom.learning import block_classifier, entity_tagger, sentiment_model, topics
+from paperloom.learning import block_classifier, entity_tagger, sentiment_model, topic_model
 from paperloom.operators.entities import Tagger
 from paperloom.operators.layout import SCORE_THRESHOLD
 from paperloom.operators.pixels import load_ink_detector, read_blocks
@@ -239,7 +239,7 @@ def train_classifier(blocks: Rows, output: str) -> None:
 @command
 def train_topics(articles: Rows, output: str) -> None:
     """Learn sixteen news topics."""
-    topics.train_topics(articles(), output)
+    topic_model.train_topics(articles(), output)
 
 
 @command

@@ -11,10 +11,10 @@ from paperloom.operators.messages import PROCESSED_DOCUMENT
 from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import BLOCK_KEY
 from paperloom.sources.bulk_json import BLOCK_RECORDS, read_block_lines
-from paperloom.sources.storage import materialize
 from paperloom.sources.stores import BlockIndex
 from paperloom.sources.tables import Table
 from paperloom.sources.warehouse import Warehouse
+from paperloom.storage import materialize
 
 MAX_BROADCAST_IDS = 500_000
 

@@ -11,9 +11,9 @@ from paperloom.operators.messages import SENTIMENT_REQUEST
 from paperloom.operators.news import newest_per_link, stable_id_map, story_changes
 from paperloom.operators.web import CRAWL_LINK, follow_links, latest_fetch, listed_links, read_stories
 from paperloom.schemas import ARTICLES
-from paperloom.sources.storage import materialize
 from paperloom.sources.stores import NewsIndex
 from paperloom.sources.warehouse import Warehouse
+from paperloom.storage import materialize
 
 
 def sentiment_requests(articles: DataFrame) -> DataFrame:

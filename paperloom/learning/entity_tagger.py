@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import GAP_CHAR, TOKEN_CHAR, normalize_entity, token_stretches, tokens
 from paperloom.operators.entities import Tagger
-from paperloom.operators.groups import join_lookup
+from paperloom.storage import materialize
 
 _OUTSIDE, _BEGINS, _CONTINUES = "O", "B", "I"
 _SMOOTHING = 0.05
@@ -32,6 +32,7 @@ _FEATURES = (
     (("word", -2), ("shape", -1), ("gap", 0), ("shape", 0)),
     (("shape", -1), ("gap", 0), ("shape", 0), ("gap", 1), ("shape", 1)),
 )
+_FEATURE_COLUMNS = [f"feature_{i}" for i in range(len(_FEATURES))]
 _OFFSETS = sorted({offset for feature in _FEATURES for _, offset in feature})
 
 
@@ -57,7 +58,9 @@ def train_tagger(samples: DataFrame, path: str) -> None:
     counts = (
         _candidates(labelled, ["sample_id"], _read_gates(samples.sparkSession, path))
         .join(labels, ["sample_id", "start_pos"], "left")
-        .select(_each_feature(), F.coalesce("label", F.lit(_OUTSIDE)).alias("label"))
+        .select(
+            F.explode(F.array(*_FEATURE_COLUMNS)).alias("feature"), F.coalesce("label", F.lit(_OUTSIDE)).alias("label")
+        )
         .groupBy("feature", "label")
         .count()
     )
@@ -79,7 +82,8 @@ class LearnedTagger(Tagger):
             seen = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
             return F.ln((seen + _SMOOTHING) / (totals[label] + _SMOOTHING * n_entries)).cast("float")
 
-        self._weights = counts.groupBy("feature").agg(F.array(*map(log_likelihood, self._labels)).alias("weights"))
+        weights = F.array(*map(log_likelihood, self._labels)).alias("weights")
+        self._weights = materialize(counts.groupBy("feature").agg(weights))
 
     def spans(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         found = self._find(rows, key, "start_pos")
@@ -89,18 +93,24 @@ class LearnedTagger(Tagger):
     def mentions(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return self._find(rows, key).withColumn("entity", normalize_entity("entity"))
 
-    def _find(self, rows: DataFrame, key: Sequence[str], *positions: str) -> DataFrame:
-        """Label the candidates and join them into mentions. Tokens are shuffled only if a position is asked for."""
-        # Rounding keeps a tie between labels from depending on the order in which weights were summed.
-        scores = [F.round(prior + F.zeroifnull(F.sum(F.col("weights")[i])), 6) for i, prior in enumerate(self._priors)]
-        label = F.element_at(F.lit(self._labels), F.array_position("scores", F.array_max("scores")).cast("int"))
-        features = _candidates(rows, key, self._gates).select("*", _each_feature())
-        labelled = (
-            join_lookup(features, self._weights, ["feature"], "left")
-            .groupBy(*key, "token_no", *positions, "gap", "word")
-            .agg(F.array(*scores).alias("scores"))
-            .withColumn("label", label)
+    def _label(self, candidates: DataFrame) -> DataFrame:
+        """Look up each feature's weights, one join per feature, and give each token its likeliest ``label``."""
+        looked_up = [f"weights_{i}" for i in range(len(_FEATURES))]
+        for feature, weights in zip(_FEATURE_COLUMNS, looked_up):
+            candidates = candidates.join(self._weights.toDF(feature, weights), feature, "left")
+        scores = F.aggregate(
+            F.array_compact(F.array(*looked_up)),
+            F.lit(self._priors),
+            lambda totals, weights: F.zip_with(totals, weights, lambda total, weight: total + weight),
         )
+        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        # Exploding an array of one keeps later filters from computing the scores again.
+        scored = candidates.withColumn("scores", F.explode(F.array(scores)))
+        return scored.withColumn("label", F.element_at(F.lit(self._labels), best))
+
+    def _find(self, rows: DataFrame, key: Sequence[str], *positions: str) -> DataFrame:
+        """Join labelled tokens into mentions. All tokens are shuffled only if a position is asked for."""
+        labelled = self._label(_candidates(rows, key, self._gates))
         in_text = Window.partitionBy(*key).orderBy("token_no")
         follows = F.lag("token_no").over(in_text).eqNullSafe(F.col("token_no") - 1)
         piece = F.when(F.col("continues"), F.concat("gap", "word")).otherwise(F.col("word")).alias("piece")
@@ -123,11 +133,6 @@ def _gate(word: Column) -> Column:
     return F.when(word.rlike(_SHAPES["lower"]), word).otherwise("")
 
 
-def _each_feature() -> Column:
-    # Ahead of a plain explode, Spark would add a filter for empty arrays that computes all features again.
-    return F.explode_outer("features").alias("feature")
-
-
 def _read_gates(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("gate string").parquet(f"{path}/gates")
 
@@ -148,7 +153,10 @@ def _candidates(rows: DataFrame, key: Sequence[str], gates: DataFrame) -> DataFr
     stretches = {
         nearby("stretch", n): F.coalesce(F.get("stretches", F.col("token_no") + n), F.lit("")) for n in _OFFSETS if n
     }
-    features = (F.xxhash64(F.lit(i), *(nearby(*fact) for fact in facts)) for i, facts in enumerate(_FEATURES))
+    features = (
+        F.xxhash64(F.lit(name), *(nearby(*fact) for fact in facts)).alias(name)
+        for name, facts in zip(_FEATURE_COLUMNS, _FEATURES)
+    )
     return (
         rows.select(*key, token_stretches("text").alias("stretches"))
         .select("*", F.posexplode_outer("stretches").alias("token_no", "stretch"))
@@ -160,5 +168,5 @@ def _candidates(rows: DataFrame, key: Sequence[str], gates: DataFrame) -> DataFr
         .withColumns({nearby("shape", n): shape(nearby("word", n)) for n in _OFFSETS})
         .withColumn("ending", F.right("word", F.lit(3)))
         .withColumn("start_pos", (F.col("ends_at") - F.length("word")).cast("int"))
-        .select(*key, "token_no", "start_pos", "gap", "word", F.array(*features).alias("features"))
+        .select(*key, "token_no", "start_pos", "gap", "word", *features)
     )

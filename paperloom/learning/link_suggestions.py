@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paperloom.operators.graph.numbering import NumberedGraph
 from paperloom.operators.groups import top_per_group, with_group_stats, with_position
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 _THEMES_PER_DOCUMENT = 4
 _THEME_DEGREE = 8

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 _ROWS_PER_PARTITION = 50_000
 _MIN_PARTITIONS = 4

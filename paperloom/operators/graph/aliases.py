@@ -7,7 +7,7 @@ from paperloom.functions.text import terms
 from paperloom.operators.graph.components import connected_components
 from paperloom.operators.groups import with_group_stats
 from paperloom.schemas import ENTITY_KEY
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 
 def entity_aliases(edges: DataFrame, min_fuzzy_length: int = 8) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paperloom.operators.graph.numbering import NumberedGraph
 from paperloom.operators.groups import first_per_group, with_group_stats
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 
 def find_communities(graph: NumberedGraph, passes: int = 2, seed_degree: int = 30) -> DataFrame:

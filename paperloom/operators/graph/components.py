@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paperloom.operators.graph.numbering import LINKS_PER_CHUNK, NumberedGraph, map_link_chunks
 from paperloom.operators.groups import with_group_stats
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 
 def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:

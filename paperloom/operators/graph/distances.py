@@ -16,7 +16,7 @@ from paperloom.operators.graph.components import connected_components
 from paperloom.operators.graph.numbering import LINKS_PER_CHUNK, NumberedGraph, map_link_chunks
 from paperloom.operators.groups import with_group_stats
 from paperloom.schemas import ENTITY_KEY
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 # Above any real distance, yet small enough to share 63 bits with the rank of a source within a chunk.
 _UNREACHED = 2**36

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paperloom.operators.groups import top_per_group
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
 from paperloom.session import ship_package
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 LINKS_PER_CHUNK = 1_000_000
 

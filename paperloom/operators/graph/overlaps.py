@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paperloom.operators.graph.numbering import NumberedGraph
 from paperloom.operators.groups import with_group_stats, with_position
 from paperloom.schemas import ENTITY_KEY
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 SETS_PER_TILE = 1_000
 # Keeps a bound that is a whole number from being rounded up to the next by floating-point error.

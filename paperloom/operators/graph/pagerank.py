@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paperloom.operators.graph.numbering import NumberedGraph
 from paperloom.schemas import ENTITY_KEY
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 NEIGHBOURS_PER_PART = 10_000
 _ITERATIONS_PER_CUT = 5

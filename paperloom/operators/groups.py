@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 SLICE = "slice_no"
 _MAX_SALTS = 1024

@@ -11,7 +11,7 @@ from paperloom.functions.boxes import OCR_PADDING, Box, Padding
 from paperloom.functions.ids import block_id
 from paperloom.functions.times import utc_now
 from paperloom.schemas import BLOCK_KEY, CORNERS, PAGE_KEY
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 # The layout model's classes, by class_id.
 BLOCK_TYPES = ("Text", "Title", "List", "Table", "Figure")

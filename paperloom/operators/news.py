@@ -8,7 +8,7 @@ from paperloom.operators.entities import CARDINAL, Tagger
 from paperloom.operators.groups import first_per_group, look_back, slice_groups, with_group_stats
 from paperloom.operators.sentiment import Scorer, is_negative, is_positive
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 
 def newest_per_link(articles: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paperloom.functions.text import terms, tokens
 from paperloom.operators.groups import narrowed_to, top_per_group, with_group_stats
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 PAGE_SIZE = 10
 # BM25's saturation of term frequency, and the weight it gives to a text's length.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paperloom.operators.layout import block_type, confident_detections
 from paperloom.schemas import ENTITY_KEY
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 # 2**14 registers give a standard error of 0.8%, in at most 16 KB.
 _LOG_REGISTERS = 14

@@ -13,7 +13,7 @@ from paperloom.functions.html import PAGE_CONTENT, Selectors, read_page
 from paperloom.functions.ids import article_id
 from paperloom.operators.groups import count_each, first_per_group, with_position
 from paperloom.session import ship_package
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 
 LIST_LENGTH = 10
 CRAWL_LINK = ["crawl_id", "link"]

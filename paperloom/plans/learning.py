@@ -9,15 +9,15 @@ from paperloom.learning.block_classifier import classify_blocks, train_classifie
 from paperloom.learning.entity_tagger import LearnedTagger, train_tagger
 from paperloom.learning.link_suggestions import newest_links, suggest_links
 from paperloom.learning.sentiment_model import LearnedScorer, held_out_errors, train_scorer
-from paperloom.learning.topics import assign_topics, describe_topics, train_topics, with_terms
+from paperloom.learning.topic_model import assign_topics, describe_topics, train_topics, with_terms
 from paperloom.operators.graph.numbering import number_graph
 from paperloom.operators.mentions import enrich
 from paperloom.operators.news import newest_per_link
 from paperloom.plans.defaults import read_spread
 from paperloom.schemas import EDGE_KEY
 from paperloom.sources.inputs import read_table
-from paperloom.sources.storage import materialize
 from paperloom.sources.warehouse import Warehouse
+from paperloom.storage import materialize
 
 log = logging.getLogger(__name__)
 

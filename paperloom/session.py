@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from paperloom.sources import storage
+from paperloom import storage
 
 SETTINGS = {
     "spark.ui.enabled": "false",

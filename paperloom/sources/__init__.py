@@ -1 +1 @@
-"""Where data comes from and goes to: input tables, stored tables, topics and scratch space."""
+"""Where data comes from and goes to: input tables, and the warehouse with its tables and topics."""

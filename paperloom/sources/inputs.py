@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperloom import storage
 from paperloom.schemas import INPUT_TABLES
-from paperloom.sources import storage
 
 # By default a file stream silently skips a file that is dated more than a week before the newest one.
 ANY_AGE = "36500d"

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from paperloom.operators.groups import first_per_group
 from paperloom.schemas import ARTICLES, TEXT_BLOCKS
 from paperloom.sources.inputs import spread
-from paperloom.sources.storage import materialize
 from paperloom.sources.tables import Commit, Table
 from paperloom.sources.warehouse import Warehouse
+from paperloom.storage import materialize
 
 
 class BlockIndex:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paperloom import storage
 from paperloom.operators.groups import first_per_group
-from paperloom.sources import storage
 
 _DEFINITION = "_table.json"
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(append|replace)-([\w-]+)")

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from paperloom.operators.messages import MessageType
 from paperloom.schemas import TOPIC_RECORDS
-from paperloom.sources.storage import scratch_folder
 from paperloom.sources.tables import KeyedTable, Table, open_table
 from paperloom.sources.topics import Topic
+from paperloom.storage import scratch_folder
 
 QUARANTINE = f"{TOPIC_RECORDS}, reason string, field_name string"
 

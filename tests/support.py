@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paperloom import storage
 from paperloom.operators.messages import MessageType, decode
-from paperloom.sources import storage
 from paperloom.sources.warehouse import Warehouse
 
 # Keeps small data in many partitions and joins it by shuffling, as happens to large data.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paperloom.learning.block_classifier import classify_blocks, train_classifier
 from paperloom.learning.entity_tagger import LearnedTagger, train_tagger
 from paperloom.learning.sentiment_model import held_out_errors
-from paperloom.learning.topics import assign_topics, describe_topics, train_topics
+from paperloom.learning.topic_model import assign_topics, describe_topics, train_topics
 from paperloom.plans import learning
 from paperloom.plans.shared_sql import terms
 from paperloom.sources.inputs import read_table

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from paperloom.operators.messages import PROCESSED_DOCUMENT, decode
-from paperloom.sources.storage import materialize
+from paperloom.storage import materialize
 from tests.support import Crash, crash_before, frame, rows
 
 COLUMNS = "doc_id string, n int"
