@@ -1,7 +1,6 @@
 """A stored index from terms to the blocks and positions at which they occur."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paperloom.operators.search import match_postings, postings, term_dictionary
 from paperloom.sources.tables import Table
@@ -9,24 +8,16 @@ from paperloom.sources.warehouse import Warehouse
 
 
 class TermIndex:
-    """Postings sorted by term within each file, so that a filter on terms skips most of the data.
-
-    The posting of each block's first term lies in a partition of its own. That partition lists the indexed
-    blocks, and is committed together with the rest.
-    """
+    """Postings sorted by term within each file, so that a filter on terms skips most of the data."""
 
     def __init__(self, warehouse: Warehouse):
-        self.postings = warehouse.table(
-            "postings",
-            "term string, block_id string, doc_id string, positions array<int>, opens_block boolean",
-            partition_by=["opens_block"],
-        )
+        self.postings = warehouse.table("postings", "term string, block_id string, doc_id string, positions array<int>")
+        self._indexed = warehouse.table("blocks_with_postings", "block_id string")
 
     def add(self, blocks: DataFrame, label: str | None = None) -> None:
         """Index the blocks that aren't indexed yet."""
-        new_blocks = blocks.join(self.postings.read().where("opens_block"), "block_id", "left_anti")
-        new_postings = postings(new_blocks).withColumn("opens_block", F.col("positions")[0] == 0)
-        self.postings.append(new_postings.sortWithinPartitions("opens_block", "term"), label)
+        new_blocks = blocks.join(self._indexed_blocks(), "block_id", "left_anti")
+        self.postings.append(postings(new_blocks).sortWithinPartitions("term"), label)
 
     def follow(self, blocks: Table) -> None:
         """Index what has been appended to a table of blocks since the last call, without reading the rest."""
@@ -40,3 +31,9 @@ class TermIndex:
     def dictionary(self) -> DataFrame:
         """Each indexed term, with how often it occurs and where it does first."""
         return term_dictionary(self.postings.read())
+
+    def _indexed_blocks(self) -> DataFrame:
+        """The list of indexed blocks. It is brought up to date from the postings, so no crash can set the two apart."""
+        for commit in self.postings.appends_missing_from(self._indexed):
+            self._indexed.append(self.postings.read_commits([commit]).where("positions[0] = 0"), commit.label)
+        return self._indexed.read()
