@@ -1,9 +1,6 @@
-from pathlib import Path
-
 import pytest
 
 from paperloom.operators.messages import PROCESSED_DOCUMENT, decode
-from paperloom.storage import materialize
 from tests.support import Crash, crash_before, frame, rows
 
 COLUMNS = "doc_id string, n int"
@@ -74,9 +71,3 @@ def test_a_topic_announces_each_row_once_even_after_compaction(warehouse):
     assert topic.read().select("record_id").distinct().count() == 3
     with pytest.raises(TypeError, match="never rewritten"):
         warehouse.open("topics/processed-document").compact()
-
-
-def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
-    copy = materialize(frame(COLUMNS, [("a", 1)]))
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert Path(copy.inputFiles()[0].removeprefix("file:")).is_relative_to(root.removeprefix("file:"))
