@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paperloom.storage import materialize
 
 SLICE = "slice_no"
+MAX_BROADCAST_ROWS = 200_000
 _MAX_SALTS = 1024
 
 
@@ -34,6 +35,18 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("rank_no")
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of short rows for broadcasting if a count shows it to be small. Else it is shuffled."""
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(rows) if allowed and rows.count() <= max_rows else rows
+
+
+def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
+    """A number that deals the rows of a large group out over the shuffle partitions."""
+    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    return F.pmod(F.xxhash64(*spread_by), F.lit(n_salts))
+
+
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of a large table whose keys occur in ``rows``.
 
@@ -60,8 +73,7 @@ def with_group_stats(
     Rows are salted by the ``spread_by`` columns, and a group's aggregates are copied once for each salt that
     occurs in it. A large group is thus joined in many tasks, while a group of one row is not copied at all.
     """
-    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    salted = rows.withColumn("_salt", salt(rows, *spread_by))
     totals = salted.groupBy(*keys).agg(
         F.collect_set("_salt").alias("_salt"), *(value.alias(name) for name, value in stats.items())
     )

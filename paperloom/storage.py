@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperloom.settings import with_defaults
+
+# Otherwise the shuffle files behind a written table stay on disk until the JVM happens to collect its garbage.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -68,7 +74,9 @@ def _scratch_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paperloom-"))
+    files, root = _locate(spark, f"file://{tempfile.mkdtemp(prefix='paperloom-')}")
+    files.deleteOnExit(root)
+    context.setCheckpointDir(root.toString())
     return context.getCheckpointDir()
 
 
@@ -86,7 +94,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes any non-deterministic column, and gives the optimizer the true size of the
     rows. Unlike a cache, the copy is still there after executors are lost.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Intermediates:
+    """Materialized steps that are removed as soon as they have served, at the latest when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(scratch_folder(self._spark, "step"))
+        return _written(rows, self._folders[-1])
+
+    def release(self, keep_newest: int = 0) -> None:
+        """Remove the steps written so far. They can't be read afterwards."""
+        while len(self._folders) > keep_newest:
+            files, folder = _locate(self._spark, self._folders.pop(0))
+            files.delete(folder, True)
+            files.cancelDeleteOnExit(folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with with_defaults(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

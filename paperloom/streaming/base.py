@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from paperloom.session import with_defaults
+from paperloom.settings import with_defaults
 from paperloom.sources.tables import new_label
 from paperloom.sources.warehouse import Warehouse
 

@@ -11,7 +11,7 @@ from paperloom.jobs.intake import UploadIntake
 from paperloom.operators.groups import narrowed_to
 from paperloom.operators.layout import SCORE_THRESHOLD
 from paperloom.operators.messages import NEW_DOCUMENT, PROCESSED_DOCUMENT, decode
-from paperloom.session import with_defaults
+from paperloom.settings import with_defaults
 from paperloom.sources.inputs import ANY_AGE
 from paperloom.sources.stores import BlockIndex
 from paperloom.sources.warehouse import Warehouse

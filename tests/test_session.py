@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from paperloom.session import with_defaults
+from paperloom.settings import with_defaults
 from paperloom.sources.inputs import spread
 from paperloom.storage import materialize, scratch_folder
 from tests.support import physical_plan, rows
