@@ -6,8 +6,10 @@ page, an end tag without a start is ignored, and a tag that the page's end cuts
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5
 
 # The HTML elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -27,6 +29,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+_LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
+_NAMED_REFERENCE = re.compile(r"&([A-Za-z0-9]+[;=]?)")
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class Selector:
     def matches(self, tag: str, attributes: str) -> bool:
         if self.tag not in (None, tag) or not (self.contains in attributes or "&" in attributes):
             return False
-        value = _attribute(attributes, self.attribute) if self.attribute else self.contains
+        value = attribute_value(attributes, self.attribute) if self.attribute else self.contains
         return value is not None and self.contains in value
 
 
@@ -78,9 +82,9 @@ def read_page(html: str | None, selectors: Selectors) -> dict:
         return [element for element in elements if selector.matches(element.tag, element.attributes)]
 
     def text_of(element: _Element) -> str:
-        return "".join(map(unescape, pieces[element.start : element.end]))
+        return "".join(map(decode_text, pieces[element.start : element.end]))
 
-    hrefs = (_attribute(item.anchor.attributes, "href") for item in select(selectors.link_items) if item.anchor)
+    hrefs = (attribute_value(item.anchor.attributes, "href") for item in select(selectors.link_items) if item.anchor)
     return {
         "hrefs": [href.strip() for href in hrefs if href is not None],
         "title": next(map(text_of, select(selectors.title)), None),
@@ -88,14 +92,37 @@ def read_page(html: str | None, selectors: Selectors) -> dict:
     }
 
 
-def _attribute(attributes: str, name: str) -> str | None:
+def attribute_value(attributes: str, name: str) -> str | None:
+    """The decoded value of the first attribute with this lower-case name."""
     values = ("".join(value) for found, *value in _ATTRIBUTE.findall(attributes) if found.lower() == name)
-    return next(map(unescape, values), None)
+    return next(map(_decode_value, values), None)
+
+
+def decode_text(text: str) -> str:
+    """Decode character references. A number beyond Unicode, however long, gives U+FFFD."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))
+
+
+def split_markup(html: str) -> tuple[list[str], Iterator[tuple[str | None, ...]]]:
+    """The pieces of text, and between each two an end mark, tag name and attributes, all null for other markup."""
+    parts = _MARKUP.split(html)
+    return parts[::5], zip(parts[2::5], parts[3::5], parts[4::5])
+
+
+def is_empty_element(tag: str, attributes: str) -> bool:
+    return tag in VOID_TAGS or (attributes.endswith("/") and _SELF_CLOSING.search(attributes) is not None)
+
+
+def _decode_value(value: str) -> str:
+    """As in a browser, a name without ``;`` stays if a letter, a digit or ``=`` follows, as in ``?a=1&region=uk``."""
+    return decode_text(_NAMED_REFERENCE.sub(lambda name: name[0] if name[1] in html5 else f"&amp;{name[1]}", value))
 
 
 def _outline(html: str) -> tuple[list[str], list[_Element]]:
     """The pieces of text between the page's markup, and its elements in opening order."""
-    parts = _MARKUP.split(html)
+    pieces, tags = split_markup(html)
     elements, open_elements, depth = [], [_Element("", "", 0)], Counter()
 
     def close_innermost(end: int) -> str:
@@ -107,7 +134,7 @@ def _outline(html: str) -> tuple[list[str], list[_Element]]:
         parent.has_paragraph |= element.tag == "p" or element.has_paragraph
         return element.tag
 
-    for position, (is_end_tag, name, attributes) in enumerate(zip(parts[2::5], parts[3::5], parts[4::5]), start=1):
+    for position, (is_end_tag, name, attributes) in enumerate(tags, start=1):
         if name is None:
             continue
         tag = name.lower()
@@ -119,8 +146,8 @@ def _outline(html: str) -> tuple[list[str], list[_Element]]:
         elements.append(_Element(tag, attributes, position))
         open_elements.append(elements[-1])
         depth[tag] += 1
-        if tag in VOID_TAGS or (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
+        if is_empty_element(tag, attributes):
             close_innermost(position)
     while len(open_elements) > 1:
-        close_innermost(len(parts))
-    return parts[::5], elements
+        close_innermost(len(pieces))
+    return pieces, elements
