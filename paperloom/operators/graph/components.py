@@ -58,17 +58,23 @@ def document_components(graph: NumberedGraph) -> DataFrame:
     return sized.where(F.isnotnull("doc_id")).select("doc_id", *stats)
 
 
-def _local_stars(left: np.ndarray, right: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
-    """Each node of these links, the node of least priority that they connect it to, and that priority."""
-    ends, nodes = pd.factorize(np.concatenate([left, right]))
-    priority = pd.util.hash_array(nodes + seed).view(np.int64)
-    by_priority = np.argsort(priority)
-    left, right = np.split(np.argsort(by_priority)[ends], 2)
-    root = np.arange(len(nodes))
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the smallest node that each node is connected to, the same after adding links from left to right."""
+    root, left, right = root.copy(), root[left], root[right]
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, higher := root[root]):
             root = higher
         left, right = root[left], root[right]
+    return root
+
+
+def _local_stars(left: np.ndarray, right: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
+    """Each node of these links, the node of least priority that they connect it to, and that priority."""
+    ends, nodes = pd.factorize(np.concatenate([left, right]))
+    priority = pd.util.hash_array(nodes + seed).view(np.int64)
+    by_priority = np.argsort(priority)
+    left, right = np.split(np.argsort(by_priority)[ends], 2)
+    root = merge_roots(np.arange(len(nodes)), left, right)
     return nodes[by_priority], nodes[by_priority[root]], priority[by_priority[root]]

@@ -35,10 +35,12 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("rank_no")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of short rows for broadcasting if a count shows it to be small. Else it is shuffled."""
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(rows) if allowed and rows.count() <= max_rows else rows
+def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS, size: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcasting if its ``size``, by default its row count, is within the limit."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows
+    (measured,) = rows.agg(F.count("*") if size is None else size).first()
+    return F.broadcast(rows) if (measured or 0) <= limit else rows
 
 
 def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
