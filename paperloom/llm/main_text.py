@@ -42,7 +42,7 @@ class Repetition:
     """
 
     length: int = 6
-    common_share: float = 0.05
+    common_share: float = 0.01
     site_wide_share: float = 0.75
     site_wide_pages: int = 5
     coverage: float = 0.7
