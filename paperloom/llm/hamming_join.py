@@ -26,6 +26,7 @@ from paperloom.storage import Intermediates, materialize
 TILE_SIZE = 1024
 _ENTRIES_PER_TASK = 100_000
 _ROWS_AT_ONCE = 500_000
+_ENTRY = "bucket bigint, is_probe boolean, fingerprint bigint"
 
 
 def hamming_links(
@@ -38,8 +39,7 @@ def hamming_links(
     spark, fingerprints = fingerprints.sparkSession, fingerprints.select("fingerprint")
     plan = spark.sparkContext.broadcast(plan_search(fingerprints, max_distance, n_parts))
     with Intermediates(spark) as steps:
-        entries = map_batches(fingerprints, partial(_entries, plan), "bucket bigint, is_probe boolean, fingerprint bigint")
-        entries = steps.materialize(entries)
+        entries = steps.materialize(map_batches(fingerprints, partial(_entries, plan), _ENTRY))
         sides = {"n_rows": F.col("is_probe"), "n_columns": ~F.col("is_probe")}
         grids = entries.groupBy("bucket").agg(*(F.ceil(F.count_if(s) / tile_size).alias(n) for n, s in sides.items()))
         crowded = steps.materialize(grids.where(F.greatest(*sides) > 1))

@@ -47,7 +47,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
     log_odds, trees = np.full(len(labels), prior), []
     for _ in range(settings.n_trees):
         predicted = _probability(log_odds)
-        features, split_bins, leaves, leaf_of_row = _grow(bins, predicted - labels, predicted * (1 - predicted), settings)
+        slopes, curvatures = predicted - labels, predicted * (1 - predicted)
+        features, split_bins, leaves, leaf_of_row = _grow(bins, slopes, curvatures, settings)
         trees.append((features, edges[features, split_bins], leaves))
         log_odds += leaves[leaf_of_row]
     return Forest(*map(np.stack, zip(*trees)), prior)

@@ -17,9 +17,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
     pairs, gaps = [], [(range(len(text)), range(len(template)))]
     while gaps:
         here, there = gaps.pop()
-        unique_there = _unique_positions(template, there)
-        shared = ((at, unique_there[word]) for word, at in _unique_positions(text, here).items() if word in unique_there)
-        if anchors := longest_increasing(list(shared)):
+        ours, theirs = _unique_positions(text, here), _unique_positions(template, there)
+        if anchors := longest_increasing([(at, theirs[word]) for word, at in ours.items() if word in theirs]):
             fences = [(here.start - 1, there.start - 1), *anchors, (here.stop, there.stop)]
             between = ((range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in pairwise(fences))
             gaps.extend(filter(all, between))

@@ -50,7 +50,10 @@ _CONTRACTIONS = {
 
 
 def _split_step(state: _State, kind: Kind) -> tuple[_State, int]:
-    r"""One transition for the pattern ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``."""
+    r"""One transition of the splitter, which follows this pattern.
+
+    ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``
+    """
     opened = _OPENS[kind]
     run = _State.OTHERS if kind == Kind.APOSTROPHE else opened
     if (state, kind) in _CONTRACTIONS:

@@ -54,7 +54,7 @@ class LanguageModel:
     weights: gru.Weights
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """The log10 probability of each whole text, as ``score``, and that under add-one word counts, as ``base_score``.
+        """The log10 probability of each whole text, as ``score``, and under add-one word counts, as ``base_score``.
 
         Also returns ``doc_id``, ``n_tokens`` and ``n_known``, the tokens seen in training. A null or empty text is its
         end token alone. Every row is scored, whatever its id. Other columns are ignored, and no rows give no rows.
@@ -89,7 +89,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     n_shards = training.rounds * max(1, math.ceil(vocabulary.n_tokens / training.rounds / training.tokens_per_shard))
     encode = text_function(spark, partial(_units, spark.sparkContext.broadcast(vocabulary)), "binary", WORD_PIECE_BYTES)
-    encoded = texts.select(F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw"), encode("text").alias("units"))
+    draw = F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw")
+    encoded = texts.select(draw, encode("text").alias("units"))
     with Intermediates(spark) as steps:
         sharded = steps.materialize(encoded).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
         for round_no in range(training.rounds):

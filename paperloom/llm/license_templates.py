@@ -78,10 +78,10 @@ COMMON_LICENSES = (
         for wording in (_GNU_HEADER, "Licensed under the [{name}], [version {version}]")
     ),
     *(
-        LicenseTemplate(f"CC-{short}-{version}", category, wording)
+        LicenseTemplate(f"CC-{short}-{version}", category, f"Licensed under {title}")
         for short, name, category in _COMMONS_LICENSES
         for version in ("3.0", "4.0")
-        for wording in (f"Licensed under [CC {short} {version}]", f"Licensed under a Creative [Commons {name} {version}]")
+        for title in (f"[CC {short} {version}]", f"a Creative [Commons {name} {version}]")
     ),
     LicenseTemplate("CC0-1.0", "public domain", "Licensed under [CC0 1.0] Universal"),
     LicenseTemplate("Unlicense", "public domain", _UNLICENSE),

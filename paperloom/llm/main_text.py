@@ -7,7 +7,7 @@ of a host's only page, is recognised by its markup.
 
 A large host is cut into shards, each with its own suffix array. A substring on some share of a host's pages is on
 that share of some shard's pages, so the shards nominate substrings, which are then counted over the whole host
-(Savasere, Omiecinski and Navathe, VLDB 1995). The pages' blocks are shuffled once, and all three steps read that shuffle.
+(Savasere, Omiecinski and Navathe, VLDB 1995). The blocks are shuffled once, and all three steps read that shuffle.
 """
 
 from dataclasses import dataclass
@@ -65,7 +65,7 @@ def extract_main_text(
     nominees = map_groups(shards, _SHARD, nominate, "host string, n_shards bigint, substring bigint").distinct()
     tally, tallied = partial(_tally, repetition=repetition), "host string, n_shards bigint, substring bigint"
     counts = map_cogroups(shards, _for_each_shard(nominees), _SHARD, tally, f"{tallied}, n bigint, n_pages bigint")
-    counts = counts.groupBy(*nominees.columns).agg(F.sum("n").alias("n"), (F.sum("n") / F.sum("n_pages")).alias("share"))
+    counts = counts.groupBy(*nominees.columns).agg(F.sum("n").alias("n"), F.expr("sum(n) / sum(n_pages) AS share"))
     is_site_wide = (F.col("share") >= repetition.site_wide_share) & (F.col("n") >= repetition.site_wide_pages)
     common = counts.where(F.col("share") >= repetition.common_share)
     template = common.select(*nominees.columns, is_site_wide.alias("is_site_wide"))
@@ -80,7 +80,8 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     page_hash = F.xxhash64("page_id", "url", "html")
     host = F.coalesce(F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")), page_hash.cast("string"))
     hosted = pages.select("page_id", "url", page_hash.alias("page_hash"), host.alias("host"), "html")
-    sizes = hosted.groupBy("host").agg(F.ceil(F.sum(F.zeroifnull(F.octet_length("html")) + 200) / shard_bytes).alias("n"))
+    weight = F.zeroifnull(F.octet_length("html")) + 200
+    sizes = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / shard_bytes).alias("n"))
     large_hosts = broadcast_if_small(materialize(sizes.where("n > 1")))
     sharded = spread(hosted).join(large_hosts, "host", "left").withColumn("n_shards", F.coalesce("n", F.lit(1)))
     shard, text = F.pmod("page_hash", "n_shards").alias("shard"), F.make_valid_utf8("html").alias("text")

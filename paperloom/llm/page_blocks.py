@@ -162,8 +162,8 @@ def page_blocks(html: str | None) -> list[Block]:
     def role(box: _Box, is_link: bool) -> Role:
         if box.article in declared and not box.is_furniture:
             return Role.ARTICLE
-        is_outside = bool(declared) and box.main not in declared
-        return Role.FURNITURE if box is not headline and (box.is_furniture or is_outside or is_link) else Role.UNDECLARED
+        is_aside = box.is_furniture or is_link or (declared and box.main not in declared)
+        return Role.FURNITURE if is_aside and box is not headline else Role.UNDECLARED
 
     return [Block(text, box.slot, role(box, is_link), box.kinship) for text, box, is_link in outline.texts]
 

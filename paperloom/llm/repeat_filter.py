@@ -110,7 +110,7 @@ def _as_ranges(replies: pa.Table) -> list:
 
 
 def _pack(places: np.ndarray) -> bytes:
-    """Places in reading order differ little, so their differences are compressed, one byte of significance at a time."""
+    """Places in reading order differ little, so their differences are compressed, low bytes apart from high."""
     steps = np.ascontiguousarray(np.diff(places, prepend=0))
     planes = ((steps << 1) ^ (steps >> 63)).view(np.uint8).reshape(-1, 8).T.tobytes()
     return len(planes).to_bytes(5) + pa.compress(planes, "zstd", asbytes=True)

@@ -57,4 +57,5 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.exact_duplicate_groups(spark, sample_dir), sample_dir, queries_sql.EXACT_DUPLICATE_GROUPS)
+    groups = queries.exact_duplicate_groups(spark, sample_dir)
+    assert_matches_sql(groups, sample_dir, queries_sql.EXACT_DUPLICATE_GROUPS)

@@ -22,8 +22,8 @@ BY_MARKUP = {
     "<header><h1>Site</h1></header><nav>menu</nav><p>text</p><aside>more</aside><footer>legal</footer>": "text",
     "<article><header><h1>Title</h1></header><p>text<div class=ad>buy</div><form>mail</form></article>": "Title text",
     "<article><p>text</article><section id=userComments><article>me too</article></section>": "text",
-    "<main><h1>Title</h1><p>text <a href=/>link</a> text<ul><li><a href=/>next</a></ul></main>off": "Title text link text",
-    "<form><div class='page has-sidebar'><h1>Title</h1>the text<div class=sidebar>x</div></div></form>": "Title the text",
+    "<main><h1>Title</h1><p>a <a href=/>link</a> here<ul><li><a href=/>next</a></ul></main>off": "Title a link here",
+    "<form><div class='page has-sidebar'><h1>Title</h1>text<div class=sidebar>x</div></div></form>": "Title text",
     "<div><div><h1>Title</h1><p>a long text of words</div><div><p>a remark</div></div>": "Title a long text of words",
     "<p hidden>no<p style='display: none'>no<p>yes<table><tr><td>a<td>b<tr><td>c</table><p cut=": "yes a b c",
     "<nav>only a menu</nav>": "",
@@ -55,7 +55,8 @@ def test_shared_substrings_are_those_in_enough_distinct_texts(texts, length, min
     within = ({tuple(text[at : at + length]) for at in range(len(text) - length + 1)} for text in texts)
     counts, symbols = Counter(substring for found in within for substring in found), sum(texts, [])
     starts = shared_substrings(np.array(symbols, np.uint64), np.cumsum([0, *map(len, texts)]), length, min_texts)
-    assert sorted(tuple(symbols[at : at + length]) for at in starts) == sorted(s for s in counts if counts[s] >= min_texts)
+    expected = sorted(substring for substring, count in counts.items() if count >= min_texts)
+    assert sorted(tuple(symbols[at : at + length]) for at in starts) == expected
 
 
 def test_pages_without_siblings_are_read_by_their_markup(spark):
@@ -106,7 +107,8 @@ def test_query_gives_the_articles_of_the_sample(spark, sample_dir):
 
 def test_the_sample_without_any_telling_markup(spark, large_dir):
     pages = spark.read.parquet(f"{large_dir}/pages.parquet").withColumn("url", F.lit("http://example.org"))
-    plain = pages.withColumn("html", F.regexp_replace("html", r'<(/?)(nav|article|footer|h1|div class="ad")>', "<$1div>"))
+    telling = r'<(/?)(nav|article|footer|h1|div class="ad")>'
+    plain = pages.withColumn("html", F.regexp_replace("html", telling, "<$1div>"))
     found = [Counter(text.split()) for text in texts_of(plain)]
     expected = [Counter(article_of(page).split()) for _, _, page in rows(pages)]
     n_right = sum((a & b).total() for a, b in zip(found, expected))

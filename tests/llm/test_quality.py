@@ -27,7 +27,8 @@ def test_trees_learn_an_interaction_and_arrays_agree_with_a_walk_node_by_node():
     def leaf(tree: int, row: np.ndarray, node: int = 0) -> float:
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(tree, row, 2 * node + (2 if goes_right else 1))
 
     log_odds = np.array([forest.prior + sum(leaf(tree, row) for tree in range(30)) for row in features[3000:3100]])
     assert predicted[:100] == pytest.approx(1 / (1 + np.exp(-log_odds)))

@@ -58,7 +58,9 @@ def test_query_equals_the_comparison_of_all_pairs(spark, sample_dir):
     assert rows(queries.near_duplicate_groups(spark, sample_dir)) == expected
 
 
-@pytest.mark.parametrize(("max_distance", "n_parts", "tile_size"), [(4, None, 16), (4, 3, 1024), (3, 2, 8), (0, None, 8)])
+@pytest.mark.parametrize(
+    ("max_distance", "n_parts", "tile_size"), [(4, None, 16), (4, 3, 1024), (3, 2, 8), (0, None, 8)]
+)
 def test_links_connect_what_all_pairs_connect(spark, max_distance, n_parts, tile_size):
     draw = random.Random(1)
 
