@@ -32,8 +32,8 @@ def run_file_flow(
     intake.run(uploads)
     ingest_layout(warehouse, intake.files.read(), detections, words, threshold)
     entities.run()
-    for commit in entities.mentions.appends_missing_from(graph.edges):
-        graph.merge(entities.mentions.read_commits([commit]).where(F.isnotnull("doc_id")), commit.label)
+    for backlog in entities.mentions.backlogs(graph.edges):
+        graph.merge(backlog.new_rows().where(F.isnotnull("doc_id")), backlog.label)
     graph.complete_nodes()
 
     counts = F.count("*").alias("n_mentions"), F.min("page_no").alias("first_page")

@@ -14,10 +14,9 @@ class UploadIntake:
     """Files are stored by ``doc_id``, so equal names or contents never overwrite each other."""
 
     def __init__(self, warehouse: Warehouse):
-        self.files = warehouse.table("files", f"{UPLOADS}, stored_name string")
-        self.refused = warehouse.table(
-            "refused_uploads", "doc_id string, received_at timestamp_ntz, filename string, error string"
-        )
+        self.files = warehouse.table("files", f"{UPLOADS}, stored_name string", sorted_by=["doc_id"])
+        columns = "doc_id string, received_at timestamp_ntz, filename string, error string"
+        self.refused = warehouse.table("refused_uploads", columns, sorted_by=["doc_id"])
         self.topic = warehouse.topic(NEW_DOCUMENT)
 
     def run(self, uploads: DataFrame, label: str | None = None) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from paperloom.operators.search import match_postings, postings, term_dictionary
+from paperloom.operators.search import match_postings, postings, term_dictionary, wanted_terms
 from paperloom.sources.tables import Table
 from paperloom.sources.warehouse import Warehouse
 
@@ -11,22 +11,23 @@ class TermIndex:
     """Postings sorted by term within each file, so that a filter on terms skips most of the data."""
 
     def __init__(self, warehouse: Warehouse):
-        self.postings = warehouse.table("postings", "term string, block_id string, doc_id string, positions array<int>")
+        columns = "term string, block_id string, doc_id string, positions array<int>"
+        self.postings = warehouse.table("postings", columns, sorted_by=["term"])
         self._indexed = warehouse.table("blocks_with_postings", "block_id string")
 
     def add(self, blocks: DataFrame, label: str | None = None) -> None:
         """Index the blocks that aren't indexed yet."""
         new_blocks = blocks.join(self._indexed_blocks(), "block_id", "left_anti")
-        self.postings.append(postings(new_blocks).sortWithinPartitions("term"), label)
+        self.postings.append(postings(new_blocks), label)
 
     def follow(self, blocks: Table) -> None:
         """Index what has been appended to a table of blocks since the last call, without reading the rest."""
-        for commit in blocks.appends_missing_from(self.postings):
-            self.add(blocks.read_commits([commit]), commit.label)
+        for backlog in blocks.backlogs(self.postings):
+            self.add(backlog.new_rows(), backlog.label)
 
     def search(self, searches: DataFrame) -> DataFrame:
         """The blocks that hold any term of each search, without reading their text."""
-        return match_postings(searches, self.postings.read(), ["block_id", "doc_id"])
+        return match_postings(searches, self.postings.lookup(wanted_terms(searches)), ["block_id", "doc_id"])
 
     def dictionary(self) -> DataFrame:
         """Each indexed term, with how often it occurs and where it does first."""
@@ -34,6 +35,6 @@ class TermIndex:
 
     def _indexed_blocks(self) -> DataFrame:
         """The list of indexed blocks. It is brought up to date from the postings, so no crash can set the two apart."""
-        for commit in self.postings.appends_missing_from(self._indexed):
-            self._indexed.append(self.postings.read_commits([commit]).where("positions[0] = 0"), commit.label)
+        for backlog in self.postings.backlogs(self._indexed):
+            self._indexed.append(backlog.new_rows().where("positions[0] = 0"), backlog.label)
         return self._indexed.read()

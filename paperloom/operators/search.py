@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import terms, tokens
-from paperloom.operators.groups import narrowed_to, top_per_group, with_group_stats
+from paperloom.operators.groups import may_match, narrowed_to, top_per_group, with_group_stats
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
 from paperloom.storage import materialize
 
@@ -23,9 +23,10 @@ BM25_B = 0.75
 def find_by_value(searches: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Each search with the rows whose ``column`` equals what it wants, or once with nulls if there are none."""
     wanted = searches.select("lookup_id", F.col("wanted").alias(column))
-    # One outer join would send all rows of a common value to a single task.
-    in_vain = wanted.join(narrowed_to(rows.select(column), wanted, [column]).distinct(), column, "left_anti")
-    return wanted.join(rows, column).unionByName(in_vain, allowMissingColumns=True).drop(column)
+    hits = materialize(wanted.join(rows.where(may_match(wanted, column)), column).drop(column))
+    # An outer join would send all rows of a common value to a single task.
+    in_vain = wanted.select("lookup_id").join(hits.select("lookup_id").distinct(), "lookup_id", "left_anti")
+    return hits.unionByName(in_vain, allowMissingColumns=True)
 
 
 def first_page(index: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -47,7 +48,7 @@ def match_terms(searches: DataFrame, texts: DataFrame, key: Sequence[str]) -> Da
 def match_postings(searches: DataFrame, postings: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like :func:`match_terms`, for rows that already hold a ``term`` each."""
     return (
-        postings.join(_wanted_terms(searches), "term")
+        postings.join(wanted_terms(searches), "term")
         .groupBy("lookup_id", *key, "n_wanted")
         .agg(F.count_distinct("term").cast("int").alias("n_matched"))
         .select("lookup_id", *key, "n_matched", (F.col("n_matched") == F.col("n_wanted")).alias("has_all"))
@@ -56,16 +57,18 @@ def match_postings(searches: DataFrame, postings: DataFrame, key: Sequence[str])
 
 def rank_blocks(searches: DataFrame, blocks: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """The ``k`` blocks that BM25 scores highest for each search. Blocks without a term are not in the collection."""
-    wanted = _wanted_terms(searches)
+    wanted = wanted_terms(searches)
     collection = blocks.select("block_id", tokens("text").alias("tokens")).withColumn("length", F.size("tokens"))
-    frequencies = materialize(
-        collection.select("block_id", "length", F.explode_outer("tokens").alias("token"))
-        .withColumn("term", F.lower("token"))
-        .join(wanted, "term", "left_semi")
+    # Each block also keeps a row for its first token, so that one pass over the text gives the collection's size.
+    counted = materialize(
+        collection.select("block_id", "length", F.posexplode_outer("tokens").alias("pos", "token"))
+        .join(wanted.select("term").distinct(), F.lower("token") == F.col("term"), "left")
+        .where("term IS NOT NULL OR pos = 0")
         .groupBy("block_id", "length", "term")
-        .agg(F.count("*").alias("frequency"))
+        .agg(F.count("*").alias("frequency"), F.min("pos").alias("first_pos"))
     )
-    n_blocks, n_terms = collection.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
+    frequencies = counted.where(F.isnotnull("term"))
+    n_blocks, n_terms = counted.where("first_pos = 0").agg(F.count("*"), F.sum("length")).first()
     mean_length = n_terms / n_blocks if n_blocks else 1.0
     n_holders, frequency = F.col("n_holders"), F.col("frequency")
     rarity = F.ln(1 + (n_blocks - n_holders + 0.5) / (n_holders + 0.5))
@@ -114,7 +117,7 @@ def match_fuzzily(searches: DataFrame, blocks: DataFrame, min_length: int = 5) -
     sought, found = F.col("sought"), F.col("term")
     slack = (F.length(sought) >= min_length).cast("int")
     wanted = (
-        _wanted_terms(searches)
+        wanted_terms(searches)
         .withColumnRenamed("term", "sought")
         .withColumn("length", F.explode(F.sequence(F.length(sought) - slack, F.length(sought) + slack)))
         .select("*", F.posexplode(_halves(sought, F.col("length"))).alias("side", "half"))
@@ -190,7 +193,7 @@ def term_dictionary(postings: DataFrame) -> DataFrame:
     )
 
 
-def _wanted_terms(searches: DataFrame) -> DataFrame:
+def wanted_terms(searches: DataFrame) -> DataFrame:
     distinct = searches.select("lookup_id", F.array_distinct(terms("wanted")).alias("terms"))
     return distinct.select("lookup_id", F.size("terms").alias("n_wanted"), F.explode("terms").alias("term"))
 

@@ -12,14 +12,14 @@ from paperloom.sources.warehouse import Warehouse
 
 def blocks_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks of each document that is asked for by id."""
-    blocks = read_table(spark, data_dir, "text_blocks")
+    blocks = read_table(spark, data_dir, "text_blocks").drop("box", "score", "indexed_at")
     found = search.find_by_value(saved_searches(spark, data_dir, "document"), blocks, "doc_id")
     return found.select("lookup_id", "block_id", "page_no", "block_no", "block_type", "text", "processed")
 
 
 def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of each entity that is asked for by name."""
-    edges = read_table(spark, data_dir, "graph_edges")
+    edges = read_table(spark, data_dir, "graph_edges").drop("edge_id")
     found = search.find_by_value(saved_searches(spark, data_dir, "entity"), edges, "entity")
     return found.groupBy("lookup_id", "category", "doc_id").agg(F.min("created_at").alias("linked_at"))
 

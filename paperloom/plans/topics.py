@@ -56,7 +56,7 @@ def new_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once on each entity that the graph has never seen, and give its first sighting."""
     stream = NewEntityStream(Warehouse.scratch(spark), read_table(spark, data_dir, "graph_edges"))
     stream.run(stream_table(spark, data_dir, "topic_records"))
-    return stream.first_sightings.read()
+    return stream.sightings()
 
 
 def entity_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

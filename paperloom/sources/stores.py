@@ -19,17 +19,36 @@ from paperloom.sources.warehouse import Warehouse
 from paperloom.storage import materialize
 
 
+class ErasedDocuments:
+    """The ids of the documents that users have had erased. No store takes rows of these again."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.ids = warehouse.table("erased_documents", "doc_id string", sorted_by=["doc_id"])
+
+    def drop_from(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.ids.read(), "doc_id", "left_anti") if self.ids.commits() else rows
+
+
 class BlockIndex:
     """Text blocks by ``block_id``, each flagged as processed once its entities have been published."""
 
     def __init__(self, warehouse: Warehouse):
-        self.blocks = warehouse.table("blocks", TEXT_BLOCKS).create()
+        self.blocks = warehouse.table("blocks", TEXT_BLOCKS, sorted_by=["doc_id"]).create()
         self.flags = warehouse.table("processed_blocks", "block_id string")
         self.unknown_updates = warehouse.table("unknown_block_updates", "block_id string")
+        self.finished_documents = warehouse.table("finished_documents", "doc_id string", sorted_by=["doc_id"])
+        self.erased = ErasedDocuments(warehouse)
 
     def add(self, blocks: DataFrame, label: str | None = None) -> None:
         """Append the blocks whose id the index lacks."""
-        self.blocks.insert_absent(blocks, ["block_id"], label)
+        if self.blocks.commits():
+            blocks = blocks.join(self.blocks.read().select("block_id"), "block_id", "left_anti")
+        self.blocks.append(self.erased.drop_from(blocks), label)
+
+    def reset(self) -> None:
+        """Drop every block and what is known about it, so that blocks which are loaded again are processed again."""
+        for table in (self.flags, self.finished_documents, self.blocks):
+            table.reset()
 
     def read(self) -> DataFrame:
         """Every block, with its current flag."""
@@ -39,10 +58,13 @@ class BlockIndex:
     def pending(self, commits: Sequence[Commit]) -> DataFrame:
         """The blocks of some commits whose flag is false. A null flag doesn't qualify."""
         blocks = spread(self.blocks.read_commits(commits)).where(~F.col("processed"))
-        if not self.flags.commits():
+        # What the entity job has flagged lies in earlier commits, unless the index has been rewritten since.
+        is_rewritten = any(commit.action == "replace" for commit in commits)
+        flags = [commit for commit in self.flags.live_commits() if is_rewritten or not commit.follows_a_table]
+        if not flags:
             return blocks
         # Few of them have been flagged, if any. Knowing that size lets Spark leave the text where it is.
-        flagged = materialize(self.flags.read().join(blocks, "block_id", "left_semi"))
+        flagged = materialize(self.flags.read_commits(flags).join(blocks, "block_id", "left_semi"))
         return blocks.join(flagged, "block_id", "left_anti")
 
     def count(self) -> int:
@@ -62,7 +84,7 @@ class NewsIndex:
     """Articles by ``article_id``, each with the newest sentiment result that has arrived for it."""
 
     def __init__(self, warehouse: Warehouse):
-        self.articles = warehouse.table("articles", ARTICLES).create()
+        self.articles = warehouse.table("articles", ARTICLES, sorted_by=["article_id"]).create()
         self.scores = warehouse.table(
             "article_scores",
             "article_id string, polarity double, subjectivity double, scored_at timestamp_ntz, record_id bigint",
@@ -72,13 +94,22 @@ class NewsIndex:
         """Append the articles whose id the index lacks."""
         self.articles.insert_absent(articles, ["article_id"], label)
 
+    def reset(self) -> None:
+        """Drop every article and its scores."""
+        for table in (self.scores, self.articles):
+            table.reset()
+
     def add_scores(self, results: DataFrame, label: str | None = None) -> None:
         """Record results in any order. Reading picks the newest, so a late one never replaces a newer."""
         self.scores.append(_newest_scores(results), label)
 
     def read(self) -> DataFrame:
-        """Every article, with its newest scores. One that has any is processed."""
-        scored = self.articles.read().join(_newest_scores(self.scores.read()), "article_id", "left")
+        """Every article, with its newest scores."""
+        return self.with_scores(self.articles.read())
+
+    def with_scores(self, articles: DataFrame) -> DataFrame:
+        """Some of the stored articles with their newest scores. One that has any is processed."""
+        scored = articles.join(_newest_scores(self.scores.read()), "article_id", "left")
         return scored.withColumn("processed", F.isnotnull("scored_at") | F.col("processed")).drop("record_id")
 
 
@@ -86,10 +117,10 @@ def _newest_scores(results: DataFrame) -> DataFrame:
     return first_per_group(results, ["article_id"], [F.desc("scored_at"), F.desc("record_id")])
 
 
-def read_stored(warehouse: Warehouse, name: str) -> DataFrame:
-    """Any table of the warehouse. The two indexes come with their partial updates applied."""
+def open_stored(warehouse: Warehouse, name: str) -> BlockIndex | NewsIndex | Table:
+    """Any table of the warehouse, to read or to reset. The two indexes come with their partial updates."""
     indexes = {"blocks": BlockIndex, "articles": NewsIndex}
-    return (indexes[name](warehouse) if name in indexes else warehouse.open(name)).read()
+    return indexes[name](warehouse) if name in indexes else warehouse.open(name)
 
 
 @dataclass(frozen=True)
@@ -120,26 +151,27 @@ class GraphStore:
     """A graph as two node tables and an edge table. Key columns are strings, unless ``schema`` says otherwise."""
 
     def __init__(self, warehouse: Warehouse, shape: GraphShape = ENTITY_GRAPH, schema: StructType | None = None):
-        def table(label: str, key: Sequence[str]) -> Table:
+        def table(label: str, key: Sequence[str], found_by: Sequence[str]) -> Table:
             columns = StructType()
             for name in key:
                 columns.add(name, schema[name].dataType if schema else "string")
-            return warehouse.table(f"graph/{label}", columns)
+            return warehouse.table(f"graph/{label}", columns, sorted_by=found_by[:1])
 
-        self.sources = table(shape.source.label, shape.source.key)
-        self.targets = table(shape.target.label, shape.target.key)
-        self.edges = table(shape.relation, shape.edge_key)
+        self.sources = table(shape.source.label, shape.source.key, shape.source.key)
+        self.targets = table(shape.target.label, shape.target.key, shape.target.key)
+        self.edges = table(shape.relation, shape.edge_key, shape.target.key)
+        self._erased = ErasedDocuments(warehouse) if "doc_id" in shape.edge_key else None
 
     def merge(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert the edges and nodes of ``rows`` that are absent. No key may be null.
 
         Nodes are taken from the edges that turned out to be new, including any that a crash left without them.
         """
-        self.edges.add_to_set(rows, label)
+        self.edges.add_to_set(self._erased.drop_from(rows) if self._erased else rows, label)
         self.complete_nodes()
 
     def complete_nodes(self) -> None:
         """Insert the nodes of every commit of edges that the node tables haven't followed yet."""
         for nodes in (self.sources, self.targets):
-            for commit in self.edges.appends_missing_from(nodes):
-                nodes.add_to_set(self.edges.read_commits([commit]), commit.label)
+            for backlog in self.edges.backlogs(nodes):
+                nodes.add_to_set(backlog.new_rows(), backlog.label)

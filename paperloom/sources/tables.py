@@ -12,18 +12,23 @@ DataFrame read from a table is a snapshot. A table has one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperloom import storage
-from paperloom.operators.groups import first_per_group
+from paperloom.operators.groups import first_per_group, may_match
+from paperloom.settings import with_defaults
 
 _DEFINITION = "_table.json"
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(append|replace)-([\w-]+)")
+_COMPACTED = "compacted-"
+_UP_TO = "-upto-"
+# Left to itself, Spark starts a task for each folder to list once there are more than 32.
+_LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 
 class Commit(NamedTuple):
@@ -37,6 +42,32 @@ class Commit(NamedTuple):
     def folder(self) -> str:
         return f"commit={self.number:08d}-{self.action}-{self.label}"
 
+    @property
+    def is_compaction(self) -> bool:
+        return self.label.startswith(_COMPACTED)
+
+    @property
+    def follows_a_table(self) -> bool:
+        return _UP_TO in self.label
+
+
+class Backlog(NamedTuple):
+    """Consecutive commits of a table, which a follower handles in one plan and writes under one ``label``."""
+
+    table: "Table"
+    commits: list[Commit]
+    label: str
+
+    def new_rows(self) -> DataFrame:
+        """The rows that these commits added and did not drop again."""
+        return self.table.read_commits(live([commit for commit in self.commits if not commit.is_compaction]))
+
+
+def live(commits: Sequence[Commit]) -> list[Commit]:
+    """The last replacement among some commits, and the appends since."""
+    start = max((commit.number for commit in commits if commit.action == "replace"), default=0)
+    return [commit for commit in commits if commit.number >= start]
+
 
 def new_label() -> str:
     """A label that no table has yet."""
@@ -44,13 +75,25 @@ def new_label() -> str:
 
 
 class Table:
-    """A table that rows are appended to."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()):
+    """A table that rows are appended to.
+
+    Its files are ``sorted_by`` some columns, if any, and have a Bloom filter on the first. Looking up a few values of
+    that column then reads a page for each, however large the table is.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self.sorted_by = list(sorted_by)
 
     def definition(self) -> dict:
         """What is stored beside the rows, so that :func:`open_table` needs nothing but the path."""
@@ -60,7 +103,8 @@ class Table:
         """Create the table if it is absent. An existing table keeps its rows, and must be defined the same way."""
         if not storage.exists(self.spark, f"{self.path}/{_DEFINITION}"):
             staged = self._staging_path()
-            storage.write_bytes(self.spark, staged, json.dumps(self.definition()).encode())
+            described = self.definition() | {"sorted_by": self.sorted_by}
+            storage.write_bytes(self.spark, staged, json.dumps(described).encode())
             storage.rename(self.spark, staged, f"{self.path}/{_DEFINITION}")
         elif (stored := open_table(self.spark, self.path)).definition() != self.definition():
             raise ValueError(f"{self.path} is defined differently, with the columns {stored.schema.simpleString()}")
@@ -72,19 +116,34 @@ class Table:
         return [Commit(int(match[1]), match[2], match[3]) for match in matches if match]
 
     def live_commits(self) -> list[Commit]:
-        """The commits that make up the table now: the last replacement and the appends since."""
-        commits = self.commits()
-        start = max((commit.number for commit in commits if commit.action == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        """The commits that make up the table now."""
+        return live(self.commits())
 
-    def appends_missing_from(self, follower: "Table") -> list[Commit]:
-        """The appends whose label ``follower`` doesn't have yet."""
-        followed = {commit.label for commit in follower.commits()}
-        return [commit for commit in self.commits() if commit.action == "append" and commit.label not in followed]
+    def backlogs(self, follower: "Table", begun_in: "Table | None" = None) -> Iterator[Backlog]:
+        """The commits beyond those that the labels of ``follower`` cover, if there are any.
+
+        If a stopped run wrote to ``begun_in`` but not to ``follower``, its backlog comes first, just as it was.
+        """
+        prefix, commits = self.path.rpartition("/")[2] + _UP_TO, self.commits()
 
-    def read(self) -> DataFrame:
-        """A snapshot of the table."""
-        return self.read_commits(self.live_commits())
+        def reached(table: Table) -> int:
+            labels = (commit.label for commit in table.commits() if commit.label.startswith(prefix))
+            return max((int(label.removeprefix(prefix)) for label in labels), default=0)
+
+        done = reached(follower)
+        for end in (reached(begun_in) if begun_in else done, len(commits)):
+            if end > done:
+                yield Backlog(self, commits[done:end], f"{prefix}{end}")
+                done = end
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """A snapshot of the table, or of its rows that meet a condition."""
+        rows = self.read_commits(self.live_commits())
+        return rows if where is None else rows.where(where)
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that includes every row which equals one of ``rows`` in the first sorting column."""
+        return self.read(may_match(rows, self.sorted_by[0]) if self.sorted_by and self.commits() else None)
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given commits wrote."""
@@ -96,19 +155,19 @@ class Table:
 
     def insert_absent(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> DataFrame:
         """Append those of ``rows`` whose key the table lacks. Keys must be unique in ``rows`` and not null."""
-        if commits := self.live_commits():
-            rows = rows.join(self.read_commits(commits).select(*key), list(key), "left_anti")
+        if self.commits():
+            rows = rows.join(self.lookup(rows).select(*key), list(key), "left_anti")
         return self.append(rows, label)
 
     def add_to_set(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Append the distinct rows that the table lacks. No value may be null.
 
-        The table is first narrowed to these rows, so that adding a few scans it but doesn't shuffle it.
+        The table is first narrowed to these rows, so that it is not shuffled.
         """
         columns = self.schema.names
         new = rows.select(columns).distinct()
-        if commits := self.live_commits():
-            new = new.join(self.read_commits(commits).join(new, columns, "left_semi"), columns, "left_anti")
+        if self.commits():
+            new = new.join(self.lookup(rows).join(new, columns, "left_semi"), columns, "left_anti")
         return self.append(new, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -121,7 +180,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as a single commit of evenly sized files."""
-        self.replace(self.read().hint("rebalance"))
+        self.replace(self.read().hint("rebalance", *self.sorted_by[:1]), _COMPACTED + new_label())
 
     def _staging_path(self) -> str:
         return f"{self.path}/_staged-{new_label()}"
@@ -130,7 +189,9 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         if not commits:
             return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+        folders = (f"{self.path}/{commit.folder}" for commit in commits)
+        with with_defaults(self.spark, _LIST_WITHOUT_A_JOB):
+            return reader.option("basePath", self.path).parquet(*folders)
 
     def _commit(self, action: str, rows: DataFrame, label: str | None) -> DataFrame:
         commits = self.create().commits()
@@ -140,16 +201,28 @@ class Table:
             if not _COMMIT_FOLDER.fullmatch(commit.folder):
                 raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
             staged = self._staging_path()
-            rows.select(self.schema.names).to(self.schema).write.partitionBy(self.partition_by).parquet(staged)
+            self._write(rows.select(self.schema.names).to(self.schema), staged)
             storage.rename(self.spark, staged, f"{self.path}/{commit.folder}")
         return self.read_commits([commit])
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        options = {}
+        if self.sorted_by:
+            rows, key = rows.sortWithinPartitions(*self.sorted_by), self.sorted_by[0]
+            options = {
+                "parquet.page.row.count.limit": 1_000,
+                "parquet.bloom.filter.adaptive.enabled": True,
+                f"parquet.bloom.filter.enabled#{key}": True,
+                f"parquet.bloom.filter.candidates.number#{key}": 10,
+            }
+        rows.write.options(**options).partitionBy(self.partition_by).parquet(folder)
+
 
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows, and a read takes the newest."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, sorted_by=key)
         self.key = list(key)
 
     def definition(self) -> dict:
@@ -159,12 +232,13 @@ class KeyedTable(Table):
         """Insert or replace ``rows``, whose keys must be unique and not null. Returns them as stored."""
         return self.append(rows, label)
 
-    def read(self) -> DataFrame:
-        commits = self.live_commits()
-        base = self.read_commits(commits[:1])
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The condition is applied to every stored version, so a key that has met it once must go on meeting it."""
+        commits, where = self.live_commits(), F.lit(True) if where is None else where
+        base = self.read_commits(commits[:1]).where(where)
         if len(commits) < 2:
             return base
-        changes = self._scan(commits[1:])
+        changes = self._scan(commits[1:]).where(where)
         newest = first_per_group(changes, self.key, [F.desc("commit")]).select(self.schema.names)
         return newest.unionByName(base.join(changes.select(self.key), self.key, "left_anti"))
 
@@ -175,4 +249,4 @@ def open_table(spark: SparkSession, path: str) -> Table:
     schema = StructType.fromJson(definition["schema"])
     if "key" in definition:
         return KeyedTable(spark, path, schema, definition["key"])
-    return Table(spark, path, schema, definition["partition_by"])
+    return Table(spark, path, schema, definition["partition_by"], definition.get("sorted_by", ()))

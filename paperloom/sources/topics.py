@@ -39,8 +39,8 @@ class Topic(Table):
 
         Rows are announced only once they are visible, and those stored just before a crash by the next run.
         """
-        for commit in table.appends_missing_from(self):
-            self.publish(as_message(table.read_commits([commit])), commit.label)
+        for backlog in table.backlogs(self):
+            self.publish(as_message(backlog.new_rows()), backlog.label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         raise TypeError("a topic is never rewritten: its consumers would take the new files for new messages")

@@ -31,8 +31,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, schema: str | StructType, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), schema, partition_by)
+    def table(
+        self, name: str, schema: str | StructType, partition_by: Sequence[str] = (), sorted_by: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.spark, self.path(name), schema, partition_by, sorted_by)
 
     def keyed_table(self, name: str, schema: str | StructType, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, key)

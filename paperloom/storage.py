@@ -2,18 +2,27 @@
 
 import tempfile
 import uuid
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.settings import with_defaults
 
-# Otherwise the shuffle files behind a written table stay on disk until the JVM happens to collect its garbage.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Otherwise the shuffle files behind a written table stay on disk until the JVM happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins on a hub are split even in a session that lacks this package's settings.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def _java(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, class_name)
+    return _java_class(spark._jvm, class_name)
+
+
+# Looking a class up takes a call to the JVM, and tables do it for every listing.
+_java_class = cache(getattr)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -124,6 +133,6 @@ class Intermediates:
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
-    with with_defaults(spark, _FREE_SHUFFLE_FILES):
+    with with_defaults(spark, _WRITE_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

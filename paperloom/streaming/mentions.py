@@ -3,11 +3,11 @@
 No record is too late for any of them, so none has a watermark.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions.times import MICROS_PER_MINUTE, epoch_micros, micros_between
-from paperloom.operators.groups import narrowed_to, top_per_group
+from paperloom.operators.groups import join_lookup, may_match, narrowed_to, top_per_group
 from paperloom.operators.messages import MENTION, MessageType, complete_messages, decode
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
 from paperloom.sources.stores import GraphStore
@@ -36,40 +36,46 @@ class GraphStream(StreamJob):
 
 
 class NewEntityStream(StreamJob):
-    """Publishes one alert for each entity that ``known_edges`` lacks, and keeps its first sighting current."""
+    """Publishes one alert for each entity that the graph lacks, and keeps its first sighting current.
+
+    ``known_edges`` is read once, for the first batch. After that, a batch looks up only its own entities and documents.
+    """
 
     name = "new_entities"
 
     def __init__(self, warehouse: Warehouse, known_edges: TableSource):
         super().__init__(warehouse)
         self.known_edges = known_edges
-        self.sightings = warehouse.table(
-            "entity_sightings", f"{_NODE}, doc_id string, first struct<sent_at: timestamp_ntz, record_id: bigint>"
-        )
-        self.first_sightings = warehouse.keyed_table(
-            "first_sightings", f"{_NODE}, first_seen timestamp_ntz, first_doc_id string, n_documents bigint", ENTITY_KEY
-        )
-        self.alerted = warehouse.table("alerted_entities", _NODE)
+        self.known = warehouse.table("known_entities", _NODE, sorted_by=["entity"])
+        self.sighted = warehouse.table("sighted_edges", f"{_NODE}, doc_id string", sorted_by=["doc_id"])
+        columns = f"{_NODE}, first_seen timestamp_ntz, first_record_id bigint, first_doc_id string, n_documents bigint"
+        self.first_sightings = warehouse.keyed_table("first_sightings", columns, ENTITY_KEY)
+        self.alerted = warehouse.table("alerted_entities", _NODE, sorted_by=["entity"])
         self.topic = warehouse.topic(NEW_ENTITY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return complete_messages(source, MENTION).select(*EDGE_KEY, "sent_at", "record_id")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        known = narrowed_to(current_rows(self.known_edges).select(*ENTITY_KEY), batch, ENTITY_KEY).distinct()
-        edges = batch.groupBy(*EDGE_KEY).agg(F.min(F.struct("sent_at", "record_id")).alias("first"))
-        unknown = self.sightings.append(edges.join(known, ENTITY_KEY, "left_anti"), label)
-        self.first_sightings.upsert(
-            narrowed_to(self.sightings.read(), unknown, ENTITY_KEY)
+        self.known.append(current_rows(self.known_edges).select(*ENTITY_KEY).distinct(), "seed")
+        unknown = batch.join(narrowed_to(self.known.lookup(batch), batch, ENTITY_KEY), ENTITY_KEY, "left_anti")
+        first = {"sent_at": "first_seen", "record_id": "first_record_id", "doc_id": "first_doc_id"}
+        new_documents = self.sighted.add_to_set(unknown, label).withColumn("n_documents", F.lit(1))
+        earliest = F.min(F.when(F.isnotnull("first_seen"), F.struct(*first.values())))
+        sighted = self.first_sightings.upsert(
+            narrowed_to(self.first_sightings.lookup(unknown), unknown, ENTITY_KEY)
+            .unionByName(unknown.withColumnsRenamed(first), allowMissingColumns=True)
+            .unionByName(new_documents, allowMissingColumns=True)
             .groupBy(*ENTITY_KEY)
-            .agg(
-                F.min("first.sent_at").alias("first_seen"),
-                F.min_by("doc_id", "first").alias("first_doc_id"),
-                F.count_distinct("doc_id").alias("n_documents"),
-            ),
+            .agg(earliest.alias("earliest"), F.sum("n_documents").alias("n_documents"))
+            .select("*", "earliest.*"),
             label,
         )
-        self.topic.publish(self.alerted.add_to_set(unknown, label), label)
+        self.topic.publish(self.alerted.add_to_set(sighted, label), label)
+
+    def sightings(self) -> DataFrame:
+        """Each new entity, when and where it was first seen, and in how many documents since."""
+        return self.first_sightings.read().drop("first_record_id")
 
 
 class TrendingStream(StreamJob):
@@ -108,7 +114,8 @@ class BurstStream(StreamJob):
     """Keeps the stretches in which an entity is mentioned, across documents, with no gap above ``gap_minutes``.
 
     Time is cut into slots as long as the gap. Mentions in one slot always belong to one stretch, so they are
-    summed up first, and only slots are put in order, however often an entity is mentioned.
+    summed up first, and only slots are put in order, however often an entity is mentioned. A batch stitches again
+    only those stretches of its entities that come within a gap of its own span of time.
     """
 
     name = "bursts"
@@ -118,13 +125,15 @@ class BurstStream(StreamJob):
     def __init__(self, warehouse: Warehouse, gap_minutes: int = 60, min_documents: int = 2):
         super().__init__(warehouse)
         self.gap, self.min_documents = gap_minutes * MICROS_PER_MINUTE, min_documents
-        self.slots = warehouse.table("mention_slots", f"{_NODE}, doc_id string, slot bigint, {self._SPAN}")
-        self.stretches = warehouse.keyed_table("entity_bursts", f"{_NODE}, {self._SPAN}, n_documents bigint", self._KEY)
+        columns = f"{_NODE}, doc_id string, slot bigint, {self._SPAN}"
+        self.slots = warehouse.table("mention_slots", columns, sorted_by=["entity", "slot"])
+        columns = f"{_NODE}, {self._SPAN}, n_documents bigint, last_slot bigint"
+        self.stretches = warehouse.keyed_table("entity_bursts", columns, self._KEY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return complete_messages(source, MENTION).select(
             *EDGE_KEY,
-            F.floor(epoch_micros("sent_at") / self.gap).alias("slot"),
+            self._slot("sent_at").alias("slot"),
             F.col("sent_at").alias("started_at"),
             F.col("sent_at").alias("ended_at"),
             F.lit(1).alias("n_mentions"),
@@ -132,15 +141,30 @@ class BurstStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         touched = self.slots.append(_spans(batch, *EDGE_KEY, "slot"), label)
-        before = narrowed_to(self.bursts(), touched, ENTITY_KEY)
-        after = self._stitch(narrowed_to(self.slots.read(), touched, ENTITY_KEY))
-        # A burst that a late mention merged into an earlier one is overwritten by a row with only its key.
-        compared = after.join(before.select(*self._KEY, F.col("n_mentions").alias("n_before")), self._KEY, "full")
+        # Scans can skip by slot numbers, but not by times without a zone.
+        of_these_entities, (first, last) = may_match(touched, "entity"), self._slot_range(touched, margin=1)
+        nearby = self.stretches.read(of_these_entities & (F.col("last_slot") >= first))
+        nearby = nearby.where(F.isnotnull("n_mentions") & (self._slot("started_at") <= last))
+        before = narrowed_to(nearby, touched, ENTITY_KEY)
+        affected = touched.unionByName(before, allowMissingColumns=True)
+        reach = _spans(affected, *ENTITY_KEY).selectExpr(*ENTITY_KEY, "started_at AS since", "ended_at AS until")
+        slots = self.slots.read(of_these_entities & F.col("slot").between(*self._slot_range(affected)))
+        after = self._stitch(join_lookup(slots, reach, ENTITY_KEY).where("started_at BETWEEN since AND until"))
+        # A stretch that a late mention merged into an earlier one is overwritten by a row with only its key and slot.
+        old = before.selectExpr(*self._KEY, "n_mentions AS n_before", "last_slot")
+        compared = after.join(old, self._KEY, "full")
+        compared = compared.withColumn("last_slot", F.coalesce(self._slot("ended_at"), "last_slot"))
         self.stretches.upsert(compared.where("n_mentions IS DISTINCT FROM n_before"), label)
 
     def bursts(self) -> DataFrame:
         """Every burst so far, those still open included."""
-        return self.stretches.read().where(F.isnotnull("n_mentions"))
+        return self.stretches.read().where(F.col("n_documents") >= self.min_documents).drop("last_slot")
+
+    def _slot(self, time: Column | str) -> Column:
+        return F.floor(epoch_micros(time) / self.gap)
+
+    def _slot_range(self, spans: DataFrame, margin: int = 0) -> tuple[int | None, int | None]:
+        return spans.agg(self._slot(F.min("started_at")) - margin, self._slot(F.max("ended_at")) + margin).first()
 
     def _stitch(self, slots: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(*ENTITY_KEY).orderBy("slot")
@@ -150,8 +174,7 @@ class BurstStream(StreamJob):
             .select(*ENTITY_KEY, "slot", F.count_if("after_gap").over(in_time).alias("stretch_no"))
         )
         per_document = _spans(slots.join(stretch_of_slot, [*ENTITY_KEY, "slot"]), *EDGE_KEY, "stretch_no")
-        stretches = _spans(per_document, *ENTITY_KEY, "stretch_no").withColumnRenamed("n_parts", "n_documents")
-        return stretches.where(F.col("n_documents") >= self.min_documents)
+        return _spans(per_document, *ENTITY_KEY, "stretch_no").withColumnRenamed("n_parts", "n_documents")
 
 
 def _spans(parts: DataFrame, *keys: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.times import epoch_micros
 from paperloom.operators.groups import narrowed_to
 from paperloom.operators.messages import SENTIMENT_REQUEST, SENTIMENT_RESULT, decode
 from paperloom.operators.sentiment import Scorer, clean_segments
@@ -68,7 +69,7 @@ class SentimentWriteback(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         usable = batch.where(F.isnull("reason")).withColumns({"article_id": "key_text", "scored_at": "sent_at"})
-        known = narrowed_to(self.index.articles.read().select("article_id"), usable, ["article_id"])
+        known = narrowed_to(self.index.articles.lookup(usable).select("article_id"), usable, ["article_id"])
         unknown = usable.join(known, "article_id", "left_anti").withColumn("reason", F.lit("unknown_id"))
         self.quarantine.append(batch.where(F.isnotnull("reason")).unionByName(unknown.select(batch.columns)), label)
         self.index.add_scores(usable.join(known, "article_id", "left_semi"), label)
@@ -82,6 +83,8 @@ class SentimentWindows(StreamJob):
 
     name = "sentiment_windows"
     _RESULT = ["key_text", "polarity", "subjectivity"]
+    # Scans can skip by the number, but not by the time, which has no zone.
+    _WINDOW = ["start_micros", "window_start"]
     _TOTALS = ["n_results", "n_negative", "polarity_sum", "subjectivity_sum"]
 
     def __init__(self, warehouse: Warehouse, length: str = "6 hours", slide: str = "2 hours"):
@@ -94,16 +97,16 @@ class SentimentWindows(StreamJob):
         )
         self.totals = warehouse.keyed_table(
             "sentiment_windows",
-            "window_start timestamp_ntz, n_results bigint, n_negative bigint, "
+            "start_micros bigint, window_start timestamp_ntz, n_results bigint, n_negative bigint, "
             "polarity_sum double, subjectivity_sum double",
-            ["window_start"],
+            self._WINDOW,
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return _results(source).where(F.isnull("reason")).select(*self._RESULT, "sent_at")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        counted = self.results.read().select(*self._RESULT, F.col("sent_at").alias("moved_from"))
+        counted = self.results.lookup(batch).select(*self._RESULT, F.col("sent_at").alias("moved_from"))
         moved = self.results.upsert(
             batch.groupBy(*self._RESULT)
             .agg(F.min("sent_at").alias("sent_at"))
@@ -112,9 +115,10 @@ class SentimentWindows(StreamJob):
             label,
         )
         changes = self._contributions(moved, "sent_at", 1).unionByName(self._contributions(moved, "moved_from", -1))
-        touched = narrowed_to(self.totals.read(), changes, ["window_start"])
+        in_range = F.col("start_micros").between(*changes.agg(F.min("start_micros"), F.max("start_micros")).first())
+        touched = narrowed_to(self.totals.read(in_range), changes, self._WINDOW)
         sums = (F.sum(total).alias(total) for total in self._TOTALS)
-        self.totals.upsert(changes.unionByName(touched).groupBy("window_start").agg(*sums), label)
+        self.totals.upsert(changes.unionByName(touched).groupBy(*self._WINDOW).agg(*sums), label)
 
     def windows(self) -> DataFrame:
         """Each window that holds a result, with its counts and mean scores."""
@@ -126,7 +130,7 @@ class SentimentWindows(StreamJob):
         return results.select(
             F.window(time, self.length, self.slide).start.alias("window_start"),
             *((amount * sign).alias(total) for amount, total in zip(amounts, self._TOTALS)),
-        )
+        ).withColumn("start_micros", epoch_micros("window_start"))
 
 
 def _results(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -71,6 +72,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Work(NamedTuple):
+    n_jobs: int
+    n_rows_read: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What Spark does for an action, by the status that it keeps in memory."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    # Stages that were skipped, and so read nothing, may be forgotten already.
+    stages = filter(tracker.getStageInfo, {stage for job in map(tracker.getJobInfo, jobs) for stage in job.stageIds})
+    return Work(len(jobs), sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages))
+
+
 class Crash(Exception):
     pass
 

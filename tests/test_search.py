@@ -1,7 +1,8 @@
 import pytest
 
 from paperloom.operators.search import find_by_value, match_fuzzily, match_phrases
-from tests.support import frame, rows
+from paperloom.plans import search
+from tests.support import frame, physical_plan, rows
 
 SEARCHES = "lookup_id int, wanted string"
 BLOCKS = "block_id string, text string"
@@ -29,3 +30,14 @@ def test_a_search_that_finds_nothing_still_gives_a_row():
     searches = frame(SEARCHES, [(1, "x"), (2, "x"), (3, "X"), (4, None)])
     found = find_by_value(searches, frame(BLOCKS, [("a", "x"), ("b", None)]), "text")
     assert rows(found) == [(1, "a"), (2, "a"), (3, None), (4, None)]
+
+
+def test_short_lists_of_keys_reach_the_scan_and_long_ones_give_the_same_rows(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr("paperloom.operators.search.materialize", lambda hit: plans.append(physical_plan(hit)) or hit)
+    queries = search.blocks_by_document, search.entity_lookup, search.search_term_index
+    results = [query(spark, sample_dir) for query in queries]
+    for plan, column in zip([*plans, physical_plan(results[2])], ["doc_id", "entity", "term"], strict=True):
+        assert f"PushedFilters: [In({column}, [" in plan
+    monkeypatch.setattr("paperloom.operators.groups.MAX_PUSHED_KEYS", 1)
+    assert [rows(query(spark, sample_dir)) for query in queries] == list(map(rows, results))
