@@ -2,8 +2,15 @@
 
 import hashlib
 from collections.abc import Callable, Hashable
+from functools import partial
 
-from pyspark import cloudpickle
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, cloudpickle
+from pyspark.sql import DataFrame
+
+from paperloom.session import ship_package
+from paperloom.storage import materialize
 
 # Lives as long as the worker process, which Spark reuses from task to task.
 _loaded: dict[tuple, object] = {}
@@ -21,3 +28,16 @@ class PerWorker[Model]:
         if key not in _loaded:
             _loaded[key] = self._load(*arguments)
         return _loaded[key]
+
+
+def shipped_table(rows: DataFrame) -> Callable[[], pa.Table]:
+    """A function by which a worker reads ``rows``. They go from shared storage to each executor's disk, uncollected."""
+    spark, paths = rows.sparkSession, materialize(rows).inputFiles()
+    ship_package(spark)
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    return partial(_read_shipped, [path.rpartition("/")[2] for path in paths])
+
+
+def _read_shipped(names: list[str]) -> pa.Table:
+    return pq.read_table(list(map(SparkFiles.get, names))).combine_chunks()

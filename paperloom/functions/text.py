@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paperloom.functions.literals import sql_string
+
 TOKEN_CHAR = r"[\p{L}\p{N}]"
 GAP_CHAR = r"[^\p{L}\p{N}]"
 
@@ -26,6 +28,11 @@ def terms(text: Column | str) -> Column:
     return F.transform(tokens(text), lambda token: F.lower(token))
 
 
+def terms_sql(text: str) -> str:
+    """:func:`terms` as SQL."""
+    return f"transform(regexp_extract_all({text}, {sql_string(f'{TOKEN_CHAR}++')}, 0), token -> lower(token))"
+
+
 def normalize_entity(entity: Column | str) -> Column:
     """Keep a name that is broken across lines on one line: each newline becomes a comma."""
     return F.replace(entity, F.lit("\n"), F.lit(","))

@@ -6,16 +6,22 @@ that question only if training saw it inside an entity, which spares most of the
 and the model is a table of counts, so it is exact, repeatable, and may outgrow any one machine.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from paperloom.functions.loading import PerWorker, shipped_table
 from paperloom.functions.text import GAP_CHAR, TOKEN_CHAR, normalize_entity, token_stretches, tokens
-from paperloom.operators.entities import Tagger
+from paperloom.operators.entities import Tagger, register_finder
 from paperloom.storage import materialize
 
+MAX_BROADCAST_FEATURES = 300_000
 _OUTSIDE, _BEGINS, _CONTINUES = "O", "B", "I"
 _SMOOTHING = 0.05
 _SHAPES = {"lower": r"^\p{Ll}", "digits": r"^\p{N}+$", "capitals": r"^\p{Lu}{2,}$", "title": r"^\p{Lu}"}
@@ -68,22 +74,34 @@ def train_tagger(samples: DataFrame, path: str) -> None:
 
 
 class LearnedTagger(Tagger):
-    """Tags with a model that :func:`train_tagger` saved. A span's ``entity`` is exactly its stretch of the text."""
+    """Tags with a model that :func:`train_tagger` saved. A span's ``entity`` is exactly its stretch of the text.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The weights of the commonest features are broadcast. Those of any others, which are all rare, are joined once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_broadcast: int = MAX_BROADCAST_FEATURES):
         counts = spark.read.schema("feature bigint, label string, count bigint").parquet(f"{path}/counts")
         totals = dict(counts.groupBy("label").agg(F.sum("count")).collect()) or {_OUTSIDE: 1}
         n_entries = counts.count()
         self._gates = _read_gates(spark, path)
         self._labels = sorted(totals)
-        self._priors = [math.log(totals[label]) for label in self._labels]
+        # Priors and weights have single precision, so their sums in double precision are exact in any order.
+        self._priors = np.log([totals[label] for label in self._labels]).astype(np.float32).tolist()
 
         def log_likelihood(label: str) -> Column:
             seen = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
             return F.ln((seen + _SMOOTHING) / (totals[label] + _SMOOTHING * n_entries)).cast("float")
 
         weights = F.array(*map(log_likelihood, self._labels)).alias("weights")
-        self._weights = materialize(counts.groupBy("feature").agg(weights))
+        self._weights = materialize(counts.groupBy("feature").agg(weights, F.sum("count").alias("n")))
+        self._has_rare_features = n_entries > max_broadcast
+        commonest = self._weights.orderBy(F.desc("n"), "feature").limit(max_broadcast)
+        self._common = (materialize(commonest) if self._has_rare_features else self._weights).drop("n")
+
+    def register(self, spark: SparkSession, name: str = "extract_entities") -> None:
+        tables = shipped_table(self._weights), shipped_table(self._gates)
+        finder = PerWorker(partial(_SpanFinder, *tables, self._labels, self._priors))
+        register_finder(spark, name, lambda texts: map(finder(), texts))
 
     def spans(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         found = self._find(rows, key, "start_pos")
@@ -94,12 +112,18 @@ class LearnedTagger(Tagger):
         return self._find(rows, key).withColumn("entity", normalize_entity("entity"))
 
     def _label(self, candidates: DataFrame) -> DataFrame:
-        """Look up each feature's weights, one join per feature, and give each token its likeliest ``label``."""
-        looked_up = [f"weights_{i}" for i in range(len(_FEATURES))]
-        for feature, weights in zip(_FEATURE_COLUMNS, looked_up):
-            candidates = candidates.join(self._weights.toDF(feature, weights), feature, "left")
+        """Add up the weights of each token's features, and give it its likeliest ``label``."""
+        token = [column for column in candidates.columns if column not in _FEATURE_COLUMNS]
+        looked_up = {feature: f"weights_of_{feature}" for feature in _FEATURE_COLUMNS}
+        for feature, weights in looked_up.items():
+            candidates = candidates.join(F.broadcast(self._common.toDF(feature, weights)), feature, "left")
+        missed = F.array_compact(F.array(*(F.when(F.isnull(found), F.col(name)) for name, found in looked_up.items())))
+        found = F.array_compact(F.array(*looked_up.values()))
+        candidates = candidates.select(*token, found.alias("found"), missed.alias("missed"))
+        if self._has_rare_features:
+            candidates = self._with_rare_weights(candidates, token)
         scores = F.aggregate(
-            F.array_compact(F.array(*looked_up)),
+            "found",
             F.lit(self._priors),
             lambda totals, weights: F.zip_with(totals, weights, lambda total, weight: total + weight),
         )
@@ -108,6 +132,13 @@ class LearnedTagger(Tagger):
         scored = candidates.withColumn("scores", F.explode(F.array(scores)))
         return scored.withColumn("label", F.element_at(F.lit(self._labels), best))
 
+    def _with_rare_weights(self, candidates: DataFrame, token: list[str]) -> DataFrame:
+        # A token's first row carries what is found already. Its key is the token's own hash, so these rows spread.
+        keys = F.posexplode(F.array_prepend("missed", F.xxhash64(*token))).alias("place", "feature")
+        asking = candidates.select("*", keys).withColumn("found", F.when(F.col("place") == 0, F.col("found")))
+        found = F.concat(F.first("found", ignorenulls=True), F.collect_list("weights")).alias("found")
+        return asking.join(self._weights.drop("n"), "feature", "left").groupBy(*token).agg(found)
+
     def _find(self, rows: DataFrame, key: Sequence[str], *positions: str) -> DataFrame:
         """Join labelled tokens into mentions. All tokens are shuffled only if a position is asked for."""
         labelled = self._label(_candidates(rows, key, self._gates))
@@ -128,6 +159,47 @@ class LearnedTagger(Tagger):
         return rows.drop("text").join(found, list(key))
 
 
+class _SpanFinder:
+    """Tags one text with a model in memory, as :class:`LearnedTagger` tags a table. A SQL function can't join."""
+
+    _STRETCH = regex.compile(rf"\G({GAP_CHAR}*+)({TOKEN_CHAR}++)")
+    _SHAPE = regex.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in _SHAPES.items()) + "|")
+    _BEYOND_TEXT = dict.fromkeys(["gap", "word", "shape"], "")
+
+    def __init__(
+        self, read_weights: Callable[[], pa.Table], read_gates: Callable[[], pa.Table], labels: list[str], priors: list
+    ):
+        table = read_weights()
+        self._rows = {feature % 2**64: row for row, feature in enumerate(table["feature"].to_pylist())}
+        self._weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, len(labels))
+        self._gates, self._labels, self._priors = set(read_gates()["gate"].to_pylist()), labels, priors
+
+    def __call__(self, text: str) -> Iterator[tuple[str, str]]:
+        facts = {
+            at: {"gap": gap, "word": word, "shape": self._SHAPE.match(word).lastgroup or "", "ending": word[-3:]}
+            for at, (gap, word) in enumerate(self._STRETCH.findall(text))
+        }
+        mentions, last = [], None
+        for at, token in facts.items():
+            passes = (token["word"] if token["shape"] == "lower" else "") in self._gates
+            if passes and (label := self._likeliest(facts, at)) != _OUTSIDE:
+                if last == at - 1 and label.startswith(_CONTINUES):
+                    mentions[-1][0].append(token["gap"] + token["word"])
+                else:
+                    mentions.append(([token["word"]], label[1:]))
+                last = at
+        return (("".join(pieces), category) for pieces, category in mentions)
+
+    def _likeliest(self, facts: dict[int, dict], at: int) -> str:
+        rows = []
+        for name, feature in zip(_FEATURE_COLUMNS, _FEATURES):
+            values = (facts.get(at + offset, self._BEYOND_TEXT)[fact] for fact, offset in feature)
+            # Spark's ``xxhash64`` starts from 42, and seeds the hash of each value with that of the one before.
+            hashed = reduce(lambda seed, value: xxh64_intdigest(value.encode(), seed), [name, *values], 42)
+            rows += [self._rows[hashed]] if hashed in self._rows else []
+        return self._labels[(self._weights[rows].sum(0, np.float64) + self._priors).argmax()]
+
+
 def _gate(word: Column) -> Column:
     """What a word must have in common with a labelled one to be considered: itself if lower-case, else nothing."""
     return F.when(word.rlike(_SHAPES["lower"]), word).otherwise("")

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.functions.text import terms
+from paperloom.functions.text import terms_sql
 from paperloom.learning.training import training_set
+from paperloom.operators.models import SCORES
 from paperloom.operators.sentiment import Scorer
 
 RANGES = {"polarity": (-1.0, 1.0), "subjectivity": (0.0, 1.0)}
@@ -17,6 +20,11 @@ NEGATORS = ("not", "no", "never", "hardly")
 _N_FEATURES = 2**17
 # A word's weight is shrunk as if it had also been seen in this many texts of average rating.
 _PRIOR_TEXTS = 15
+# Hashes of the words, negated words and word endings of ``text``. The array of one has the terms computed once.
+_HASHES_SQL = f"""transform(array({terms_sql("text")}), terms -> concat(
+    transform(terms, (term, i) -> xxhash64(
+        if(get(terms, i - 1) IN {NEGATORS} OR get(terms, i - 2) IN {NEGATORS}, '!' || term, term))),
+    transform(terms, term -> xxhash64('-' || right(term, 2)))))[0]"""
 
 
 def train_scorer(samples: DataFrame, path: str) -> None:
@@ -52,6 +60,22 @@ class LearnedScorer(Scorer):
             scored = self._models[measure].transform(scored).withColumn(measure, in_range).drop("_prediction")
         return scored.drop("_features")
 
+    def register(self, spark: SparkSession, name: str = "sentiment") -> None:
+        models = spark.sparkContext.broadcast([(m.coefficients.toArray(), m.intercept) for m in self._models.values()])
+
+        @F.arrow_udf(SCORES)
+        def weigh(features: pa.Array) -> pa.Array:
+            texts, numbers = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
+            sums = (np.bincount(texts, weights[numbers], len(features)) + base for weights, base in models.value)
+            is_null = features.is_null().to_numpy(zero_copy_only=False)
+            scores = [pa.array(total.clip(*limits), mask=is_null) for total, limits in zip(sums, RANGES.values())]
+            return pa.StructArray.from_arrays(scores, list(RANGES))
+
+        spark.udf.register(f"{name}_of_features", weigh)
+        # This numbers the features as ``HashingTF`` does.
+        features = f"array_distinct(transform({_HASHES_SQL}, hashed -> pmod(hash(hashed), {_N_FEATURES})))"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING) RETURN `{name}_of_features`({features})")
+
 
 def held_out_errors(predictions: DataFrame, test: DataFrame, train: DataFrame) -> DataFrame:
     """Each measure's ``rms_error`` on the test ratings, beside that of always predicting the training mean."""
@@ -76,13 +100,5 @@ def held_out_errors(predictions: DataFrame, test: DataFrame, train: DataFrame) -
 
 def _with_features(rows: DataFrame) -> DataFrame:
     """Add which words, negated words and word endings the text holds."""
-
-    def marked(term, i):
-        is_negated = F.get("_terms", i - 1).isin(*NEGATORS) | F.get("_terms", i - 2).isin(*NEGATORS)
-        return F.when(is_negated, F.concat(F.lit("!"), term)).otherwise(term)
-
-    endings = F.transform("_terms", lambda term: F.concat(F.lit("-"), F.right(term, F.lit(2))))
-    words = rows.withColumn("_terms", terms(F.coalesce("text", F.lit(""))))
-    bags = words.withColumn("_terms", F.concat(F.transform("_terms", marked), endings))
-    hashing = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_N_FEATURES, binary=True)
-    return hashing.transform(bags).drop("_terms")
+    hashing = HashingTF(inputCol="_hashes", outputCol="_features", numFeatures=_N_FEATURES, binary=True)
+    return hashing.transform(rows.withColumn("_hashes", F.coalesce(F.expr(_HASHES_SQL), F.array()))).drop("_hashes")

@@ -5,14 +5,19 @@ between the tokens. Case matters. Where no phrase starts, a token of ASCII digit
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions.literals import longest_of, sql_lookup, sql_string
+from paperloom.functions.loading import PerWorker, shipped_table
 from paperloom.functions.text import GAP_CHAR, TOKEN_CHAR, normalize_entity, token_stretches, tokens
 from paperloom.operators.groups import join_lookup
+from paperloom.session import ship_package
 
 CARDINAL = "CARDINAL"
 MAX_INLINE_PHRASES = 50_000
@@ -34,9 +39,24 @@ class Tagger(ABC):
         number = F.row_number().over(Window.partitionBy(*key).orderBy("start_pos")) - 1
         return self.spans(rows, key).withColumn("mention_no", number).drop("start_pos", "end_pos")
 
+    @abstractmethod
     def register(self, spark: SparkSession, name: str = "extract_entities") -> None:
         """Make ``name(text)`` callable from SQL. It returns the mentions as an array, empty for null text."""
-        raise TypeError(f"{type(self).__name__} works on whole tables, and can't be called as a SQL function")
+
+
+def register_finder(spark: SparkSession, name: str, find: Callable[[list[str]], Iterable[Iterable[tuple]]]) -> None:
+    """Register for SQL a function that gives the (entity, category) pairs of each of some texts, none of them null."""
+    mention = pa.struct([("entity", pa.string()), ("category", pa.string())])
+
+    @F.arrow_udf("array<struct<entity: string, category: string>>")
+    def mentions(texts: pa.Array) -> pa.Array:
+        found = iter(find(texts.drop_null().to_pylist()))
+        lists = (next(found) if has_text else () for has_text in texts.is_valid().to_pylist())
+        on_one_line = [[(entity.replace("\n", ","), category) for entity, category in pairs] for pairs in lists]
+        return pa.array(on_one_line, pa.list_(mention))
+
+    ship_package(spark)
+    spark.udf.register(name, mentions)
 
 
 def gazetteer_tagger(gazetteer: DataFrame, max_inline_phrases: int = MAX_INLINE_PHRASES) -> Tagger:
@@ -46,11 +66,12 @@ def gazetteer_tagger(gazetteer: DataFrame, max_inline_phrases: int = MAX_INLINE_
     is joined to the text's tokens. Both give the same mentions.
     """
     phrases = gazetteer.select(F.array_join(tokens("phrase"), " ").alias("phrase"), "category").where("phrase != ''")
+    phrases = phrases.groupBy("phrase").agg(F.min("category").alias("category"))
     if_short = F.when(F.length("phrase") <= MAX_INLINE_PHRASE_LENGTH, F.col("phrase"))
     entries = phrases.select(if_short, "category").take(max_inline_phrases + 1)
     if len(entries) > max_inline_phrases or any(phrase is None for phrase, _ in entries):
         return JoinTagger(phrases)
-    return InlineTagger(dict(sorted(entries, reverse=True)))
+    return InlineTagger(dict(sorted(entries)))
 
 
 class InlineTagger(Tagger):
@@ -97,11 +118,19 @@ class InlineTagger(Tagger):
 
 
 class JoinTagger(Tagger):
-    """Matches a gazetteer of any size, given as space-joined tokens, by joining it to runs of tokens."""
+    """Matches a gazetteer of any size, given as distinct space-joined tokens, by joining it to runs of tokens.
+
+    A SQL function can't join, so there each worker loads the gazetteer once.
+    """
 
     def __init__(self, phrases: DataFrame):
-        self._phrases = phrases.groupBy("phrase").agg(F.min("category").alias("category"))
-        self._longest = phrases.agg(F.max(F.size(F.split("phrase", " ")))).first()[0] or 1
+        self._phrases = phrases
+        lengths = phrases.select(F.size(F.split("phrase", " "))).distinct().collect()
+        self._lengths = sorted({1, *(length for (length,) in lengths)})
+
+    def register(self, spark: SparkSession, name: str = "extract_entities") -> None:
+        finder = PerWorker(partial(_PhraseFinder, shipped_table(self._phrases)))
+        register_finder(spark, name, lambda texts: map(finder(), texts))
 
     def spans(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         found = _leftmost_longest(self._candidates(rows, key), key)
@@ -112,9 +141,10 @@ class JoinTagger(Tagger):
         starts = rows.select(*key, F.posexplode(token_stretches("text")).alias("token_no", "stretch")).select(
             *key,
             (F.sum(F.length("stretch")).over(in_text) - F.length("stretch")).alias("offset"),
-            F.collect_list("stretch").over(in_text.rowsBetween(0, self._longest - 1)).alias("ahead"),
+            F.collect_list("stretch").over(in_text.rowsBetween(0, self._lengths[-1] - 1)).alias("ahead"),
         )
-        runs = F.transform("ahead", lambda _, last: F.array_join(F.slice("ahead", 1, last + 1), ""))
+        lengths = F.filter(F.lit(self._lengths), lambda length: length <= F.size("ahead"))
+        runs = F.transform(lengths, lambda length: F.array_join(F.slice("ahead", 1, length), ""))
         phrases = starts.select(*key, "offset", F.explode(runs).alias("run")).select(
             *key,
             (F.col("offset") + F.length("run")).cast("int").alias("end_pos"),
@@ -134,6 +164,29 @@ class JoinTagger(Tagger):
         )
 
 
+class _PhraseFinder:
+    """Scans one text against a gazetteer in memory."""
+
+    _TOKEN = regex.compile(f"({TOKEN_CHAR}+)")
+
+    def __init__(self, read_phrases: Callable[[], pa.Table]):
+        self._categories = dict(zip(*read_phrases().to_pydict().values()))
+        self._lengths: dict[str, set[int]] = {}
+        for phrase in self._categories:
+            self._lengths.setdefault(phrase.partition(" ")[0], set()).add(phrase.count(" ") + 1)
+
+    def __call__(self, text: str) -> Iterator[tuple[str, str]]:
+        parts = self._TOKEN.split(text)
+        words, at = parts[1::2], 0
+        while at < len(words):
+            runs = (words[at : at + length] for length in self._lengths.get(words[at], ()))
+            if run := max((run for run in runs if " ".join(run) in self._categories), key=len, default=None):
+                yield "".join(parts[2 * at + 1 : 2 * (at + len(run))]), self._categories[" ".join(run)]
+            elif words[at].isascii() and words[at].isdigit():
+                yield words[at], CARDINAL
+            at += len(run) if run else 1
+
+
 def _leftmost_longest(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the spans that a left-to-right scan takes. Only a chain of overlapping spans is scanned in order."""
     in_text = Window.partitionBy(*key).orderBy("start_pos", F.desc("end_pos"))

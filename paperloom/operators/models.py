@@ -9,14 +9,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from paperloom.functions.loading import PerWorker
 from paperloom.functions.text import TOKEN_CHAR, normalize_entity
-from paperloom.operators.entities import Tagger
+from paperloom.operators.entities import Tagger, register_finder
 from paperloom.operators.sentiment import Scorer
 from paperloom.session import ship_package
 
@@ -30,10 +30,16 @@ type ModelLoader = Callable[[str], TextModel]
 
 def apply_model(rows: DataFrame, load: ModelLoader, result_type: str, model_name: Column) -> DataFrame:
     """Add the ``result`` of applying the model that each row names to its ``text``. Null text gives null."""
+    ship_package(rows.sparkSession)
+    result = F.arrow_udf(_batch_function(load, result_type), result_type)(model_name, "text")
+    # Filters can't be pushed through a generator, where each of them would run the model again.
+    return rows.withColumn("result", F.explode(F.array(result)))
+
+
+def _batch_function(load: ModelLoader, result_type: str) -> Callable[[pa.Array, pa.Array], pa.Array]:
     model = PerWorker(load)
-    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    @F.arrow_udf(spark_type)
     def run(names: pa.Array, texts: pa.Array) -> pa.Array:
         by_model: dict[str, dict[int, str]] = {}
         for row, (name, text) in enumerate(zip(names.to_pylist(), texts.to_pylist())):
@@ -42,11 +48,9 @@ def apply_model(rows: DataFrame, load: ModelLoader, result_type: str, model_name
         results = {}
         for name, batch in by_model.items():
             results.update(zip(batch, model(name)(list(batch.values())), strict=True))
-        return pa.array([results.get(row) for row in range(len(texts))], to_arrow_type(spark_type))
+        return pa.array([results.get(row) for row in range(len(texts))], arrow_type)
 
-    ship_package(rows.sparkSession)
-    # Filters can't be pushed through a generator, where each of them would run the model again.
-    return rows.withColumn("result", F.explode(F.array(run(model_name, "text"))))
+    return run
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,15 @@ class ModelTagger(Tagger):
     def mentions(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return self._found(rows).drop("start_pos", "end_pos")
 
+    def register(self, spark: SparkSession, name: str = "extract_entities") -> None:
+        run = _batch_function(self.load, SPANS)
+
+        def find(texts: list[str]) -> list[list[tuple]]:
+            found = run(pa.repeat(self.model_name, len(texts)), pa.array(texts)).to_pylist()
+            return [[(span["entity"], span["category"]) for span in spans or ()] for spans in found]
+
+        register_finder(spark, name, find)
+
     def _found(self, rows: DataFrame) -> DataFrame:
         kept = [column for column in rows.columns if column != "text"]
         return (
@@ -82,6 +95,17 @@ class ModelScorer(Scorer):
     def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return apply_model(rows, self.load, SCORES, F.lit(self.model_name)).select(*rows.columns, "result.*")
 
+    def register(self, spark: SparkSession, name: str = "sentiment") -> None:
+        run = _batch_function(self.load, SCORES)
+
+        @F.arrow_udf(SCORES)
+        def scores(texts: pa.Array) -> pa.Array:
+            results = run(pa.repeat(self.model_name, len(texts)), texts)
+            return pa.StructArray.from_arrays(results.flatten(), fields=results.type)
+
+        ship_package(spark)
+        spark.udf.register(name, scores)
+
 
 def load_capitalised_words(name: str) -> TextModel:
     """A baseline for any language that needs no weights: its entities are the tokens that start with a capital."""

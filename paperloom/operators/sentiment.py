@@ -8,11 +8,14 @@ to their ranges and averaged. Text without hits scores 0 and 0, and null text sc
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.functions.literals import sql_lookup, sql_string
-from paperloom.functions.text import TOKEN_CHAR, split_segments, strip_noise, terms
+from paperloom.functions.literals import sql_lookup
+from paperloom.functions.loading import PerWorker, shipped_table
+from paperloom.functions.text import split_segments, strip_noise, terms, terms_sql
 
 NEGATION = -0.5
 # A polarity this close to 0 is rounding noise, and is neither positive nor negative.
@@ -30,9 +33,9 @@ class Scorer(ABC):
     def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows with ``polarity`` from -1 to 1 and ``subjectivity`` from 0 to 1, both null for null text."""
 
+    @abstractmethod
     def register(self, spark: SparkSession, name: str = "sentiment") -> None:
         """Make ``name(text)`` callable from SQL. It returns both scores as one struct."""
-        raise TypeError(f"{type(self).__name__} works on whole tables, and can't be called as a SQL function")
 
 
 def lexicon_scorer(lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> Scorer:
@@ -41,7 +44,7 @@ def lexicon_scorer(lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS)
     A lexicon that passes the size check is looked up where the text is read, without a shuffle. A larger one
     is joined to the text's tokens. Both give the same scores.
     """
-    entries = lexicon.select("word", F.struct(*_ENTRY_FIELDS).alias("entry"))
+    entries = lexicon.select("word", F.struct(*_ENTRY_FIELDS).alias("entry")).distinct()
     first_entries = entries.take(max_inline_words + 1)
     if len(first_entries) > max_inline_words:
         return JoinScorer(entries)
@@ -52,22 +55,21 @@ class InlineScorer(Scorer):
     """Looks words up in a small lexicon that is part of the expression."""
 
     def __init__(self, entries: Mapping[str, Mapping]):
-        words = f"transform(regexp_extract_all(text, {sql_string(f'{TOKEN_CHAR}++')}, 0), token -> lower(token))"
-        self._totals_sql = _totals_sql(f"transform({words}, word -> {sql_lookup(entries, _ENTRY_TYPE, 'word')})")
+        looked_up = f"transform({terms_sql('text')}, word -> {sql_lookup(entries, _ENTRY_TYPE, 'word')})"
+        self._totals_sql = _totals_sql(looked_up)
 
     def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return rows.select("*", F.inline(F.expr(self._totals_sql)))
 
     def register(self, spark: SparkSession, name: str = "sentiment") -> None:
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING)
-            RETURNS STRUCT<polarity: DOUBLE, subjectivity: DOUBLE>
-            RETURN transform({self._totals_sql}, totals -> struct(totals.polarity, totals.subjectivity))[0]
-        """)
+        _register_totals(spark, name, self._totals_sql)
 
 
 class JoinScorer(Scorer):
-    """Looks words up in a lexicon of any size by joining it to the tokens."""
+    """Looks words up in a lexicon of any size by joining it to the tokens.
+
+    A SQL function can't join, so there each worker loads the lexicon once and looks the tokens up.
+    """
 
     def __init__(self, entries: DataFrame):
         self._entries = entries
@@ -83,6 +85,25 @@ class JoinScorer(Scorer):
         )
         return rows.join(totals, list(key))
 
+    def register(self, spark: SparkSession, name: str = "sentiment") -> None:
+        lexicon = PerWorker(shipped_table(self._entries))
+
+        @F.arrow_udf(f"array<{_ENTRY_TYPE}>")
+        def entries(words: pa.Array) -> pa.Array:
+            found = lexicon()["entry"].take(pc.index_in(words.values, lexicon()["word"])).combine_chunks()
+            return pa.ListArray.from_arrays(words.offsets, found, mask=words.is_null())
+
+        spark.udf.register(f"{name}_entries", entries)
+        _register_totals(spark, name, _totals_sql(f"`{name}_entries`({terms_sql('text')})"))
+
+
+def _register_totals(spark: SparkSession, name: str, totals_sql: str) -> None:
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING)
+        RETURNS STRUCT<polarity: DOUBLE, subjectivity: DOUBLE>
+        RETURN transform({totals_sql}, totals -> struct(totals.polarity, totals.subjectivity))[0]
+    """)
+
 
 def _totals_sql(looked_up: str) -> str:
     """SQL that folds the lexicon entries of a text's tokens, null for unknown words, into an array of one struct.

@@ -72,15 +72,22 @@ def suggest_entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_links(number_graph(edges.join(hidden, EDGE_KEY, "left_anti")), hidden)
 
 
-def pretrained_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities and sentiment of every block and article, by statistical models in place of the word lists.
+def sql_caller_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entities and scores of every labelled sample, by calling the two learned models from SQL."""
+    tagger, scorer = _learned_models(spark, data_dir)
+    tagger.register(spark, "learned_entities")
+    scorer.register(spark, "learned_sentiment")
+    return spark.sql(
+        """
+        SELECT sample_id, size(found) AS n_entities, to_json(found) AS entities, tone.polarity, tone.subjectivity
+        FROM (SELECT sample_id, learned_entities(text) AS found, learned_sentiment(text) AS tone FROM {samples})
+        """,
+        samples=read_spread(spark, data_dir, "annotations"),
+    )
 
-    No weights ship with this library, so the two models are first trained on the labelled samples.
-    """
-    train, _ = _folds(spark, data_dir)
-    models = Warehouse.scratch(spark).path("models")
-    train_tagger(train, f"{models}/tagger")
-    train_scorer(train, f"{models}/scorer")
+
+def learned_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entities and sentiment of every block and article, by models learned from the labelled samples."""
 
     def texts(name: str, id_column: str) -> DataFrame:
         return read_spread(spark, data_dir, name).select(
@@ -88,8 +95,15 @@ def pretrained_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
         )
 
     everything = texts("text_blocks", "block_id").union(texts("articles", "article_id"))
-    tagger, scorer = LearnedTagger(spark, f"{models}/tagger"), LearnedScorer(f"{models}/scorer")
-    return enrich(everything, ["index_name", "id"], tagger, scorer)
+    return enrich(everything, ["index_name", "id"], *_learned_models(spark, data_dir))
+
+
+def _learned_models(spark: SparkSession, data_dir: str) -> tuple[LearnedTagger, LearnedScorer]:
+    train, _ = _folds(spark, data_dir)
+    models = Warehouse.scratch(spark).path("models")
+    train_tagger(train, f"{models}/tagger")
+    train_scorer(train, f"{models}/scorer")
+    return LearnedTagger(spark, f"{models}/tagger"), LearnedScorer(f"{models}/scorer")
 
 
 def _folds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -52,8 +52,20 @@ def test_both_ways_of_matching_agree(spark, awkward_dir):
     assert rows(inline) == rows(joined) != []
 
 
-def test_sql_callers_get_the_same_mentions(spark, gazetteer, texts):
-    gazetteer_tagger(gazetteer).register(spark, "names_in")
+@pytest.mark.parametrize(
+    ("more", "kind"),
+    [
+        ([], InlineTagger),
+        (["Times"] * 60_000, InlineTagger),
+        ([f"Name{number}" for number in range(60_000)], JoinTagger),
+        (["New " * 500], JoinTagger),
+    ],
+    ids=["small", "many repeats", "many phrases", "long phrase"],
+)
+def test_sql_callers_get_the_same_mentions(spark, texts, more, kind):
+    tagger = gazetteer_tagger(frame("phrase string, category string", PHRASES + [(phrase, "ORG") for phrase in more]))
+    assert isinstance(tagger, kind)
+    tagger.register(spark, "names_in")
     found = spark.sql("SELECT names_in(text) FROM {texts} ORDER BY id", texts=texts).collect()
     assert [[tuple(mention) for mention in row[0]] for row in found] == list(MENTIONS.values())
 

@@ -16,7 +16,7 @@ from paperloom.learning.topic_model import assign_topics, describe_topics, train
 from paperloom.plans import learning
 from paperloom.plans.shared_sql import terms
 from paperloom.sources.inputs import read_table
-from tests.support import frame, rows, run_sql
+from tests.support import frame, physical_plan, rows, run_sql
 
 
 def test_the_tagger_finds_held_out_spans(spark, large_dir):
@@ -41,6 +41,27 @@ def test_the_tagger_ignores_broken_spans_and_reads_a_long_text_to_its_end(spark,
     assert rows(found) == [(1, 300_000, 300_012, "Bank of York", "ORG")]
 
 
+def test_a_model_too_large_to_broadcast_is_joined_once_and_tags_alike(spark, sample_dir, tmp_path, as_on_a_cluster):
+    samples = read_table(spark, sample_dir, "annotations")
+    train_tagger(samples.where("fold = 'train'"), f"{tmp_path}/model")
+    small, large = (
+        LearnedTagger(spark, f"{tmp_path}/model", limit).spans(samples.select("sample_id", "text"), ["sample_id"])
+        for limit in (10**6, 100)
+    )
+    assert physical_plan(large).count("SortMergeJoin [feature") == 1
+    assert rows(small) == rows(large) != []
+
+
+def test_sql_callers_get_what_the_models_give_for_tables(spark, sample_dir):
+    in_sql = {row[0]: row[2:] for row in rows(learning.sql_caller_models(spark, sample_dir))}
+    mentions = defaultdict(list)
+    for sample_id, _, _, entity, category in rows(learning.train_entity_tagger(spark, sample_dir)):
+        mentions[sample_id].append({"entity": entity.replace("\n", ","), "category": category})
+    for sample_id, *scores in rows(learning.train_sentiment_model(spark, sample_dir)):
+        entities, *sql_scores = in_sql[sample_id]
+        assert json.loads(entities) == mentions[sample_id] and sql_scores == pytest.approx(scores, abs=1e-6)
+
+
 def test_the_scorer_beats_the_training_mean(spark, large_dir):
     predictions = learning.train_sentiment_model(spark, large_dir)
     samples = read_table(spark, large_dir, "annotations")
@@ -48,10 +69,10 @@ def test_the_scorer_beats_the_training_mean(spark, large_dir):
     predicted = {row[0]: row[1:] for row in rows(predictions)}
     for sample_id, text in rows(test.select("sample_id", "text")):
         polarity, subjectivity = predicted[sample_id]
-        assert (
-            polarity,
-            subjectivity,
-        ) == (None, None) if text is None else abs(polarity) <= 1 and 0 <= subjectivity <= 1
+        if text is None:
+            assert polarity is None and subjectivity is None
+        else:
+            assert abs(polarity) <= 1 and 0 <= subjectivity <= 1
 
     report = rows(held_out_errors(predictions, test, train))
     assert [row[0] for row in report] == ["polarity", "subjectivity"]
@@ -134,7 +155,7 @@ def test_suggestions_recover_more_hidden_links_than_popularity(spark, large_dir)
 
 
 def test_learned_models_enrich_every_block_and_article(spark, awkward_dir):
-    enriched = rows(learning.pretrained_model_enrichment(spark, awkward_dir).drop("index_name"))
+    enriched = rows(learning.learned_model_enrichment(spark, awkward_dir).drop("index_name"))
     texts = rows(
         run_sql(awkward_dir, "SELECT block_id, text FROM text_blocks UNION ALL SELECT article_id, text FROM articles")
     )

@@ -33,3 +33,10 @@ def test_a_callers_models_serve_as_tagger_and_scorer(spark):
         (2, 0, "[]", 0.0, 1.0),
         (3, 0, "[]", None, None),
     ]
+    tagger.register(spark, "my_entities")
+    scorer.register(spark, "my_tone")
+    assert rows(texts.selectExpr("id", "to_json(my_entities(text))", "my_tone(text).polarity")) == [
+        (1, '[{"entity":"New,York","category":"GPE"}]', 0.8),
+        (2, "[]", 0.0),
+        (3, "[]", None),
+    ]

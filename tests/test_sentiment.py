@@ -41,8 +41,10 @@ def test_hits_are_modified_clamped_and_averaged(texts, limit, kind):
     assert [row[1:] for row in scored] == [pytest.approx(scores) for scores in SCORES.values()]
 
 
-def test_sql_callers_get_the_same_scores(spark, texts):
-    lexicon_scorer(frame(LEXICON, WORDS)).register(spark, "tone_of")
+@pytest.mark.parametrize("n_more", [0, 60_000])
+def test_sql_callers_get_the_same_scores(spark, texts, n_more):
+    more = [(f"word{number}", "opinion", 0.1, 0.1, 1.0) for number in range(n_more)]
+    lexicon_scorer(frame(LEXICON, WORDS + more)).register(spark, "tone_of")
     scored = spark.sql("SELECT tone_of(text) FROM {texts} ORDER BY id", texts=texts).collect()
     assert [tuple(row[0]) for row in scored] == [pytest.approx(scores) for scores in SCORES.values()]
 
