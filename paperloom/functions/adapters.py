@@ -4,11 +4,11 @@ None of them is a dependency. Each is imported on first use, and must then be in
 """
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from paperloom.functions.pages import Detection
+from paperloom.functions.pages import Detection, LazyPages
 
 
 def load_spacy(name: str) -> Callable[[list[str]], list[list[tuple]]]:
@@ -29,16 +29,17 @@ def load_textblob(name: str) -> Callable[[list[str]], list[tuple]]:
     return lambda texts: [tuple(TextBlob(text).sentiment) for text in texts]
 
 
-def render_any(route: str, content: bytes) -> Iterator[np.ndarray]:
+def render_any(route: str, content: bytes) -> Sequence[np.ndarray]:
     """The RGB pixels of any image, by Pillow, or of any PDF one page at a time, by pdf2image."""
     import pdf2image
     from PIL import Image
 
-    if route == "image":
-        yield np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
-        return
-    for number in range(1, pdf2image.pdfinfo_from_bytes(content)["Pages"] + 1):
-        yield from map(np.asarray, pdf2image.convert_from_bytes(content, first_page=number, last_page=number))
+    def draw(page_no: int) -> np.ndarray:
+        if route == "image":
+            return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+        return np.asarray(pdf2image.convert_from_bytes(content, first_page=page_no + 1, last_page=page_no + 1)[0])
+
+    return LazyPages(1 if route == "image" else pdf2image.pdfinfo_from_bytes(content)["Pages"], draw)
 
 
 def load_layoutparser(config: str) -> Callable[[np.ndarray], list[Detection]]:

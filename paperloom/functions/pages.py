@@ -1,4 +1,4 @@
-"""The built-in readers of uploaded files: page sizes of simple PDFs and images, and pixels of 1-bit scans.
+"""The built-in readers of uploaded files: page sizes, and the pixels of 1-bit scans and of PDFs of plain bars.
 
 They need no native library. The operators in :mod:`paperloom.operators.pixels` take others in their place.
 Each raises an exception for a file it cannot read.
@@ -7,7 +7,9 @@ Each raises an exception for a file it cannot read.
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +33,24 @@ class Detection(NamedTuple):
     class_id: int | None = None
 
 
+@dataclass(frozen=True)
+class LazyPages(Sequence):
+    """Pages that are drawn only when asked for. A renderer that returns these lets tasks share a long file."""
+
+    n_pages: int
+    draw: Callable[[int], np.ndarray]
+
+    def __len__(self) -> int:
+        return self.n_pages
+
+    def __getitem__(self, page_no: int) -> np.ndarray:
+        return self.draw(range(self.n_pages)[page_no])
+
+
 def page_sizes(route: str, content: bytes) -> Iterator[tuple[float, float]]:
     """The width and height of each page: in points for the 'pdf' route, in pixels for the 'image' route."""
     if route == "pdf":
-        yield from _pdf_page_sizes(content)
+        yield from ((right - left, top - bottom) for (left, bottom, right, top), _ in _pdf_pages(content))
     elif content.startswith(SIGNATURES["jpeg"]) and content.endswith(JPEG_END):
         yield _jpeg_size(content)
     else:
@@ -51,6 +67,15 @@ def render_scan(route: str, content: bytes) -> Iterator[np.ndarray]:
     yield np.unpackbits(_unfilter(lines[:, 0], lines[:, 1:]), axis=1, count=width) * np.uint8(255)
 
 
+def render_plain(route: str, content: bytes) -> Iterable[np.ndarray]:
+    """Like :func:`render_scan`, and also PDF pages that draw only filled rectangles, at one pixel per point."""
+    if route != "pdf":
+        return render_scan(route, content)
+    if not (pages := list(_pdf_pages(content))):
+        raise ValueError("the PDF file has no pages")
+    return LazyPages(len(pages), lambda page_no: _fill_rectangles(*pages[page_no]))
+
+
 def detect_ink(page: np.ndarray, min_gap: int = 12) -> Iterator[Detection]:
     """One box for each band of rows with dark pixels, scored by the share of the box that is dark."""
     ink = (page if page.ndim == 2 else page.mean(axis=2)) < 128
@@ -62,10 +87,13 @@ def detect_ink(page: np.ndarray, min_gap: int = 12) -> Iterator[Detection]:
         yield Detection(left, top, right, bottom, np.count_nonzero(ink[top:bottom]) / ((right - left) * (bottom - top)))
 
 
-def _pdf_page_sizes(content: bytes) -> Iterator[tuple[float, float]]:
+def _pdf_pages(content: bytes) -> Iterator[tuple[tuple[float, ...], bytes]]:
+    """Each page's left, bottom, right and top, and its drawing instructions."""
     if not (content.startswith(SIGNATURES["pdf"]) and content.rstrip().endswith(b"%%EOF")):
         raise ValueError("not a whole PDF file")
-    objects = dict(re.findall(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\b.*?endstream\s*)?endobj", content, re.DOTALL))
+    found = re.findall(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\b(.*?)endstream\s*)?endobj", content, re.DOTALL)
+    objects = {number: entries for number, entries, _ in found}
+    streams = {number: stream or entries for number, entries, stream in found}
     catalog = objects[re.findall(rb"/Root\s+(\d+)\s+\d+\s+R", content)[-1]]
     waiting = [(re.search(rb"/Pages\s+(\d+)\s+\d+\s+R", catalog)[1], None)]
     while waiting:
@@ -76,8 +104,24 @@ def _pdf_page_sizes(content: bytes) -> Iterator[tuple[float, float]]:
             del objects[number]
             waiting += [(kid, box) for kid in reversed(re.findall(rb"(\d+)\s+\d+\s+R", kids[1]))]
         else:
-            left, bottom, right, top = map(float, box[1].split())
-            yield abs(right - left), abs(top - bottom)
+            corners = np.sort(np.array(box[1].split(), float).reshape(2, 2), axis=0)
+            contents = b"".join(re.findall(rb"/Contents\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", objects[number]))
+            parts = (streams.get(part, b"") for part in re.findall(rb"(\d+)\s+\d+\s+R", contents))
+            yield tuple(corners.ravel().tolist()), b" ".join(parts)
+
+
+def _fill_rectangles(box: tuple[float, ...], drawing: bytes) -> np.ndarray:
+    """A pixel is black if its centre lies in a rectangle."""
+    left, bottom, right, top = box
+    page = np.full((round(top - bottom), round(right - left)), 255, np.uint8)
+    for instruction in batched(drawing.split(), 6):
+        if instruction[4:] != (b"re", b"f"):
+            raise ValueError("only filled rectangles are rendered")
+        x, y, across, up = map(float, instruction[:4])
+        edges = np.sort([[top - y, top - y - up], [x - left, x + across - left]])
+        rows, columns = np.ceil(edges - 0.5).clip(0).astype(int)
+        page[slice(*rows), slice(*columns)] = 0
+    return page
 
 
 def _jpeg_size(content: bytes) -> tuple[int, int]:
@@ -108,15 +152,26 @@ def _unfilter(filters: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """Undo PNG's line filters, which store each byte as its difference from a guess based on its neighbours."""
     if (filters == 2).all():
         return np.cumsum(lines, axis=0, dtype=np.uint8)
-    restored = [[0] * (lines.shape[1] + 1)]
-    for kind, line in zip(filters.tolist(), lines.tolist()):
-        row = [0]
-        for difference, corner, above in zip(line, restored[-1], restored[-1][1:]):
-            left = row[-1]
-            if kind == 4:
-                guess = min((left, above, corner), key=lambda near: abs(left + above - corner - near))
-            else:
-                guess = (0, left, above, (left + above) // 2)[kind]
-            row.append((difference + guess) % 256)
-        restored.append(row)
-    return np.array(restored, np.uint8)[1:, 1:]
+    restored = lines.copy()
+    restored[filters == 1] = np.cumsum(lines[filters == 1], axis=1, dtype=np.uint8)
+    for y in np.flatnonzero(filters > 1).tolist():
+        above = restored[y - 1] if y else np.zeros_like(lines[0])
+        restored[y] = lines[y] + above if filters[y] == 2 else _unfilter_in_turn(filters[y], lines[y], above)
+    return restored
+
+
+def _unfilter_in_turn(kind: int, line: np.ndarray, previous: np.ndarray) -> list[int]:
+    """The average and Paeth filters guess from the byte just restored, so a line can't be restored at once."""
+    if kind > 4:
+        raise ValueError("unknown PNG line filter")
+    row, upper = [0], [0, *previous.tolist()]
+    for difference, corner, above in zip(line.tolist(), upper, upper[1:]):
+        left = row[-1]
+        if kind == 3:
+            guess = (left + above) // 2
+        elif above == corner:
+            guess = left
+        else:
+            guess = min((left, above, corner), key=lambda near: abs(left + above - corner - near))
+        row.append((difference + guess) % 256)
+    return row[1:]

@@ -1,4 +1,4 @@
-"""Loading the block index, and rebuilding it through an export."""
+"""Loading the block index, from ready boxes and words or straight from pixels."""
 
 import logging
 from collections.abc import Callable
@@ -6,13 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.ids import block_id
+from paperloom.operators.groups import may_match
 from paperloom.operators.layout import SCORE_THRESHOLD, assemble_blocks, block_records
 from paperloom.operators.messages import PROCESSED_DOCUMENT
 from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import BLOCK_KEY
-from paperloom.sources.bulk_json import BLOCK_RECORDS, read_block_lines
 from paperloom.sources.stores import BlockIndex
-from paperloom.sources.tables import Table
 from paperloom.sources.warehouse import Warehouse
 from paperloom.storage import materialize
 
@@ -49,14 +49,18 @@ def ingest_layout(
 
     Once its blocks are visible, each document is announced as processed, only once and even if it has none.
     """
-    blocks = BlockIndex(warehouse).blocks
-    ids, stored = documents.select("doc_id"), blocks.read()
-    # A short list drops other documents' rows at the scan. With a long one, they just find nothing to join.
+    index = BlockIndex(warehouse)
+    documents = index.erased.drop_from(documents)
+    ids, is_wanted = documents.select("doc_id"), may_match(documents, "doc_id")
+    detections, words, stored = (table.where(is_wanted) for table in (detections, words, index.blocks.read()))
+    # Up to this many ids, other documents' rows are dropped before any shuffle. Beyond, they find nothing to join.
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
         words, stored = words.join(ids, "doc_id", "left_semi"), stored.join(ids, "doc_id", "left_semi")
-    unread = detections.join(ids, "doc_id", "left_semi").join(stored, BLOCK_KEY, "left_anti")
-    blocks.append(assemble_blocks(unread, words, threshold), label)
+    # A block that was restored from an export has lost its place, but its id still stands for it.
+    taken = stored.select(F.when(F.isnull("page_no"), F.col("block_id")).otherwise(block_id()).alias("taken"))
+    unread = detections.join(ids, "doc_id", "left_semi").join(taken, block_id() == F.col("taken"), "left_anti")
+    index.blocks.append(assemble_blocks(unread, words, threshold), label)
     _announce_finished(warehouse, documents, label)
 
 
@@ -68,40 +72,30 @@ def store_detections(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     return table.read()
 
 
-def ingest_scans(warehouse: Warehouse, files: DataFrame, read: Callable[[DataFrame], DataFrame]) -> None:
+def ingest_scans(warehouse: Warehouse, files: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add to the index the blocks of the files that aren't finished yet, straight from their pixels.
 
-    ``read`` is :func:`paperloom.operators.pixels.read_blocks` with the caller's models filled in. A file that
-    can't be decoded stays unfinished, so a later run with a better renderer takes it up again.
+    ``read`` is :func:`paperloom.operators.pixels.read_blocks` with the caller's models filled in. Returns the files
+    that can't be decoded. They stay unfinished, so a later run with a better renderer takes them up again.
     """
-    new_files = files.join(_finished_documents(warehouse).read(), "doc_id", "left_anti")
+    index = BlockIndex(warehouse)
+    new_files = index.erased.drop_from(files).join(index.finished_documents.lookup(files), "doc_id", "left_anti")
     boxes, unreadable = _set_unreadable_aside(warehouse, read(new_files))
-    BlockIndex(warehouse).add(block_records(boxes))
+    index.blocks.insert_absent(block_records(boxes), ["block_id"])
     _announce_finished(warehouse, new_files.join(unreadable, "doc_id", "left_anti"))
-
-
-def load_block_lines(warehouse: Warehouse, folder: str, reset: bool = False) -> Table:
-    """Load exported JSON lines into the table of search records. Its rows are kept unless ``reset`` is asked for."""
-    table = warehouse.table("search_records", BLOCK_RECORDS).create()
-    if reset:
-        table.reset()
-    table.insert_absent(read_block_lines(warehouse.spark, folder), ["block_id"])
-    return table
-
-
-def _finished_documents(warehouse: Warehouse) -> Table:
-    return warehouse.table("finished_documents", "doc_id string")
+    return unreadable
 
 
 def _announce_finished(warehouse: Warehouse, documents: DataFrame, label: str | None = None) -> None:
-    finished = _finished_documents(warehouse)
+    finished = BlockIndex(warehouse).finished_documents
     finished.add_to_set(documents, label)
     warehouse.topic(PROCESSED_DOCUMENT).announce(finished)
 
 
 def _set_unreadable_aside(warehouse: Warehouse, results: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Run the models once. Returns their boxes, and the files that are now recorded in ``unreadable_files``."""
+    """Run the models once. Returns the boxes of whole files, and the files now recorded in ``unreadable_files``."""
     results = materialize(results)
-    unreadable = results.where(F.isnotnull("error"))
-    warehouse.table("unreadable_files", "doc_id string, detail string").insert_absent(unreadable, ["doc_id"])
-    return results.where(F.isnull("error")).drop("route", "error", "detail"), unreadable
+    unreadable = results.where(F.isnotnull("error")).groupBy("doc_id").agg(F.min("detail").alias("detail"))
+    rejects = warehouse.table("unreadable_files", "doc_id string, detail string", sorted_by=["doc_id"])
+    rejects.insert_absent(unreadable, ["doc_id"])
+    return results.drop("route", "error", "detail").join(unreadable, "doc_id", "left_anti"), unreadable

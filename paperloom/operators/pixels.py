@@ -3,10 +3,14 @@
 Decoding, detection and OCR are fused in one stage and work page by page, so pixels are never shuffled and
 never leave the worker. A file that can't be decoded gives one row with an ``error`` and the job goes on. A
 missing library or a failure of the caller's model is not the file's fault, and fails the task.
+
+If a renderer returns its pages as a sequence, a long PDF is shared out in page ranges. Each range that fails then
+gives an error row, and the jobs drop the rows of the file's other ranges.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from itertools import batched
 
 import numpy as np
@@ -18,11 +22,16 @@ from pyspark.sql.types import StructType
 
 from paperloom.functions.boxes import OCR_PADDING, Padding
 from paperloom.functions.loading import PerWorker
-from paperloom.functions.pages import Detection, detect_ink, page_sizes, render_scan
+from paperloom.functions.pages import Detection, detect_ink, page_sizes, render_plain
+from paperloom.operators.groups import broadcast_if_small
 from paperloom.operators.layout import SCORE_THRESHOLD
 from paperloom.session import ship_package
+from paperloom.storage import materialize
 
 UNREADABLE = "unreadable"
+PAGES_PER_TASK = 32
+# Each range gets a copy of its file, so the ranges of a very long one grow longer and not more.
+_MAX_RANGES = 256
 _ROWS_PER_BATCH = 10_000
 _DETECTION_COLUMNS = "block_no int, x1 double, y1 double, x2 double, y2 double, score double, class_id int"
 
@@ -38,14 +47,14 @@ def load_ink_detector() -> Detector:
 
 def explode_pages(files: DataFrame, decode: Decoder[tuple[float, float]] = page_sizes) -> DataFrame:
     """One row per page of ``files`` (``doc_id``, ``route``, ``content``), with its width and height."""
-    pages = _map_pages(files, decode, lambda size: [size], "width double, height double")
+    pages = _map_pages(_whole(files), decode, lambda size: [size], "width double, height double")
     return pages.select("doc_id", "page_no", F.col("route").alias("file_format"), "width", "height", "error")
 
 
 def detect_layout(
     files: DataFrame,
     load_detector: Callable[[], Detector] = load_ink_detector,
-    render: Decoder[np.ndarray] = render_scan,
+    render: Decoder[np.ndarray] = render_plain,
 ) -> DataFrame:
     """One row per box that the detector proposes on a page. The detector is loaded once per worker."""
     detector = PerWorker(load_detector)
@@ -53,14 +62,14 @@ def detect_layout(
     def boxes(page: np.ndarray) -> list[tuple]:
         return [(block_no, *Detection(*box)) for block_no, box in enumerate(detector()(page))]
 
-    return _map_pages(files, render, boxes, _DETECTION_COLUMNS)
+    return _map_pages(_in_page_ranges(files, render), render, boxes, _DETECTION_COLUMNS)
 
 
 def read_blocks(
     files: DataFrame,
     load_ocr: Callable[[], OcrEngine],
     load_detector: Callable[[], Detector] = load_ink_detector,
-    render: Decoder[np.ndarray] = render_scan,
+    render: Decoder[np.ndarray] = render_plain,
     threshold: float = SCORE_THRESHOLD,
     padding: Padding = OCR_PADDING,
 ) -> DataFrame:
@@ -71,7 +80,7 @@ def read_blocks(
         boxes = enumerate(Detection(*box) for box in detector()(page))
         return [(block_no, *box, ocr()(_crop(page, box, padding))) for block_no, box in boxes if box.score > threshold]
 
-    return _map_pages(files, render, blocks, f"{_DETECTION_COLUMNS}, text string")
+    return _map_pages(_in_page_ranges(files, render), render, blocks, f"{_DETECTION_COLUMNS}, text string")
 
 
 def _crop(page: np.ndarray, box: Detection, padding: Padding) -> np.ndarray:
@@ -84,25 +93,64 @@ class _UnreadableFile(Exception):
     """Sets a decoder's failures apart from those of the code that consumes its pages."""
 
 
-def _pages_of[Page](decode: Decoder[Page], route: str, content: bytes) -> Iterator[Page]:
+@contextmanager
+def _decoding() -> Iterator[None]:
     try:
-        yield from decode(route, content)
+        yield
     except (ImportError, MemoryError):
         raise
     except Exception as error:
         raise _UnreadableFile(f"{type(error).__name__}: {error}") from error
 
 
+def _pages_of[Page](
+    decode: Decoder[Page], route: str, content: bytes, range_no: int, n_ranges: int
+) -> Iterator[tuple[int, Page]]:
+    with _decoding():
+        pages = decode(route, content)
+        if n_ranges == 1:
+            yield from enumerate(pages)
+        else:
+            for page_no in range(len(pages) * range_no // n_ranges, len(pages) * (range_no + 1) // n_ranges):
+                yield page_no, pages[page_no]
+
+
+def _whole(files: DataFrame) -> DataFrame:
+    return files.selectExpr("doc_id", "route", "content", "0 AS range_no", "1 AS n_ranges")
+
+
+def _in_page_ranges(files: DataFrame, render: Decoder[np.ndarray]) -> DataFrame:
+    """Short files where they are read, and long PDFs once for each range of their pages, dealt out to all cores."""
+
+    def count_ranges(content: bytes) -> int:
+        with suppress(_UnreadableFile), _decoding():
+            if isinstance(pages := render("pdf", content), Sequence):
+                return min(math.ceil(len(pages) / PAGES_PER_TASK), _MAX_RANGES)
+        return 1
+
+    @F.arrow_udf("int")
+    def n_ranges(contents: pa.Array) -> pa.Array:
+        return pa.array([count_ranges(content.as_py()) for content in contents], pa.int32())
+
+    spark = files.sparkSession
+    ship_package(spark)
+    counted = materialize(files.where("route = 'pdf'").select("doc_id", n_ranges("content").alias("n_ranges")))
+    long = broadcast_if_small(counted.where("n_ranges > 1"))
+    short = _whole(files.join(long, "doc_id", "left_anti"))
+    ranges = files.join(long, "doc_id").withColumn("range_no", F.explode(F.sequence(F.lit(0), F.col("n_ranges") - 1)))
+    return short.union(ranges.repartition(spark.sparkContext.defaultParallelism, "doc_id", "range_no")[short.columns])
+
+
 def _map_pages[Page](
     files: DataFrame, decode: Decoder[Page], describe: Callable[[Page], Iterable[tuple]], columns: str
 ) -> DataFrame:
-    """Give, for each page of each file, the rows of ``columns`` that ``describe`` makes of it."""
+    """Give, for each page in each range of a file, the rows of ``columns`` that ``describe`` makes of it."""
     schema = StructType.fromDDL(f"doc_id string, route string, error string, detail string, page_no int, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def file_rows(doc_id: str, route: str, content: bytes) -> list[tuple]:
+    def file_rows(doc_id: str, route: str, content: bytes, range_no: int, n_ranges: int) -> list[tuple]:
         try:
-            pages = enumerate(_pages_of(decode, route, content))
+            pages = _pages_of(decode, route, content, range_no, n_ranges)
             return [(doc_id, route, None, None, page_no, *row) for page_no, page in pages for row in describe(page)]
         except _UnreadableFile as error:
             return [(doc_id, route, UNREADABLE, str(error))]
@@ -114,4 +162,4 @@ def _map_pages[Page](
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     ship_package(files.sparkSession)
-    return files.select("doc_id", "route", "content").mapInArrow(run, schema)
+    return files.mapInArrow(run, schema)

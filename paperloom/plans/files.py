@@ -1,5 +1,8 @@
 """Queries about uploaded files."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from paperloom.plans.defaults import boxes_and_words, default_tagger, read_sprea
 from paperloom.schemas import BLOCK_KEY, CORNERS
 from paperloom.sources.inputs import read_table, stream_table
 from paperloom.sources.warehouse import Warehouse
-from paperloom.streaming.files import LatencyStream
+from paperloom.streaming.files import LatencyStream, PixelStream
 
 
 def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,22 @@ def detect_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.select(*BLOCK_KEY, *(F.col(corner).cast("int") for corner in CORNERS), "score")
 
 
+def pixel_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each announced file into blocks with the built-in renderer and detector, and give each file's blocks.
+
+    No OCR engine ships with the library, so a block's text is its crop's width, height and number of black pixels.
+    JPEGs need a renderer of the caller's, and are unreadable here.
+    """
+
+    def load_ink_meter() -> pixels.OcrEngine:
+        return lambda crop: f"{crop.shape[1]} {crop.shape[0]} {np.count_nonzero(crop == 0)}"
+
+    read = partial(pixels.read_blocks, load_ocr=load_ink_meter)
+    stream = PixelStream(Warehouse.scratch(spark), read_spread(spark, data_dir, "uploads"), read)
+    stream.run(stream_table(spark, data_dir, "topic_records"))
+    return stream.report().select("doc_id", "status", "page_no", "block_no", "box.*", "score", "text")
+
+
 def uploads_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the file flow from uploads to the entity graph, and give its edges."""
     tables = read_table(spark, data_dir, "uploads"), *boxes_and_words(spark, data_dir)

@@ -1,16 +1,20 @@
 """Streams around files: taking them in from a folder, reading their layout, and tracking how long that takes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.files import file_route, sniff_format
 from paperloom.functions.ids import stable_id
 from paperloom.functions.times import MICROS_PER_MINUTE, micros_between, utc_now
-from paperloom.jobs.blocks import ingest_layout
+from paperloom.jobs.blocks import ingest_layout, ingest_scans
 from paperloom.jobs.intake import UploadIntake
-from paperloom.operators.groups import narrowed_to
+from paperloom.operators.groups import may_match, narrowed_to
 from paperloom.operators.layout import SCORE_THRESHOLD
 from paperloom.operators.messages import NEW_DOCUMENT, PROCESSED_DOCUMENT, decode
+from paperloom.operators.pixels import UNREADABLE
+from paperloom.operators.uploads import accepted_uploads
 from paperloom.settings import with_defaults
 from paperloom.sources.inputs import ANY_AGE
 from paperloom.sources.stores import BlockIndex
@@ -37,7 +41,7 @@ class LandingStream(StreamJob):
             "doc_id string, file_name string, size_bytes bigint, sha256 string, route string, actual_format string",
         )
 
-    def run(self, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> None:
+    def run(self, source: DataFrame, *arguments, **options) -> None:
         spark = source.sparkSession
         # Left to itself, Spark starts a task to look up the size of each file, and reads only 32 files per task.
         many_small_files = {
@@ -45,7 +49,7 @@ class LandingStream(StreamJob):
             "spark.sql.files.openCostInBytes": "128k",
         }
         with with_defaults(spark, many_small_files):
-            super().run(source, checkpoint, every)
+            super().run(source, *arguments, **options)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         name = F.substring_index("path", "/", -1)
@@ -68,6 +72,9 @@ class LayoutStream(StreamJob):
 
     Bad messages, files that can't be found and files of the wrong type are quarantined. The three inputs may be
     functions, which are called for each batch so that a long-running stream sees new files.
+
+    A file's boxes and words must be in their tables before it is announced; one without boxes is taken to have none.
+    A batch's ids are pushed into the scans, so it reads little if those tables are sorted or partitioned by ``doc_id``.
     """
 
     name = "layout"
@@ -92,9 +99,7 @@ class LayoutStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         requests = self.requests.upsert(self._resolve(batch.where(F.isnull("reason"))), label)
-        failed = requests.where("status != 'done'")
-        refused = batch.join(failed, self._REQUEST, "left").withColumn("reason", F.coalesce("reason", "status"))
-        self.quarantine.append(refused.where(F.isnotnull("reason")), label)
+        self.quarantine.append(_refused(batch, requests, self._REQUEST), label)
 
         detections, words = current_rows(self.detections), current_rows(self.words)
         ingest_layout(self.warehouse, requests.where("status = 'done'"), detections, words, self.threshold, label)
@@ -107,7 +112,7 @@ class LayoutStream(StreamJob):
         return self.requests.read().join(sizes, "doc_id", "left").withColumns(if_done)
 
     def _resolve(self, messages: DataFrame) -> DataFrame:
-        files = current_rows(self.uploads).where(F.isnotnull("content"))
+        files = _stored_files(self.uploads, messages)
         stored = files.select("doc_id", F.lit(True).alias("is_stored"))
         status = (
             F.when(F.isnull("is_stored"), "missing_file").when(F.isnull("file_format"), "wrong_type").otherwise("done")
@@ -122,6 +127,54 @@ class LayoutStream(StreamJob):
         )
 
 
+class PixelStream(StreamJob):
+    """Reads each announced file from its pixels, stores its blocks, then announces it, even if it has none.
+
+    ``read`` is :func:`paperloom.operators.pixels.read_blocks` with the caller's models filled in. Bad messages and
+    missing or unreadable files are quarantined, and are never announced.
+    """
+
+    name = "pixels"
+
+    def __init__(self, warehouse: Warehouse, uploads: TableSource, read: Callable[[DataFrame], DataFrame]):
+        super().__init__(warehouse)
+        self.uploads, self.read = uploads, read
+        self.statuses = warehouse.keyed_table("pixel_requests", "doc_id string, status string", ["doc_id"])
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return decode(source, NEW_DOCUMENT)
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        wanted = batch.where(F.isnull("reason")).select("doc_id").distinct()
+        files = narrowed_to(_stored_files(self.uploads, wanted), wanted, ["doc_id"])
+        undecodable = ingest_scans(self.warehouse, accepted_uploads(files), self.read)
+        status = (
+            F.when(F.isnull("is_accepted"), "missing_file")
+            .when(~F.col("is_accepted") | F.isnotnull("detail"), UNREADABLE)
+            .otherwise("done")
+        )
+        found = files.select("doc_id", file_route("filename").isNotNull().alias("is_accepted"))
+        outcomes = wanted.join(found, "doc_id", "left").join(undecodable, "doc_id", "left")
+        statuses = self.statuses.upsert(outcomes.withColumn("status", status), label)
+        self.quarantine.append(_refused(batch, statuses, ["doc_id"]), label)
+
+    def report(self) -> DataFrame:
+        """Each announced document with its ``status``: once for each of its stored blocks, or once if it has none."""
+        statuses, blocks = self.statuses.read(), BlockIndex(self.warehouse).blocks.read()
+        without_blocks = statuses.join(blocks.select("doc_id").distinct(), "doc_id", "left_anti")
+        return statuses.join(blocks, "doc_id").unionByName(without_blocks, allowMissingColumns=True)
+
+
+def _stored_files(uploads: TableSource, messages: DataFrame) -> DataFrame:
+    return current_rows(uploads).where(may_match(messages, "doc_id") & F.isnotnull("content"))
+
+
+def _refused(batch: DataFrame, statuses: DataFrame, key: list[str]) -> DataFrame:
+    """The bad messages, and those whose request isn't done, with its status as their reason."""
+    marked = batch.join(statuses.where("status != 'done'"), key, "left")
+    return marked.withColumn("reason", F.coalesce("reason", "status")).where(F.isnotnull("reason"))
+
+
 class LatencyStream(StreamJob):
     """Pairs each document's announcement with its completion, in whichever order they come, in ``statuses``."""
 

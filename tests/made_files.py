@@ -12,6 +12,11 @@ def pdf(*sizes: tuple[int, int]) -> bytes:
     return pdf_of("/Type /Catalog /Pages 2 0 R", f"/Type /Pages /Count {len(sizes)} /Kids [{kids}]", *pages)
 
 
+def drawn_pdf(width: int, height: int, drawing: str) -> bytes:
+    one_page = pdf_of("/Pages 2 0 R", "/Kids [3 0 R]", f"/MediaBox [0 0 {width} {height}] /Contents 4 0 R")
+    return one_page.replace(b"trailer", f"4 0 obj\n<< >>\nstream\n{drawing}\nendstream\nendobj\ntrailer".encode())
+
+
 def pdf_of(*dictionaries: str) -> bytes:
     objects = "".join(f"{number} 0 obj\n<< {entries} >>\nendobj\n" for number, entries in enumerate(dictionaries, 1))
     return f"%PDF-1.4\n{objects}trailer\n<< /Root 1 0 R >>\n%%EOF\n".encode()

@@ -10,17 +10,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from paperloom.functions.files import safe_filename
-from paperloom.functions.pages import detect_ink, page_sizes, render_scan
+from paperloom.functions.pages import LazyPages, detect_ink, page_sizes, render_plain, render_scan
 from paperloom.jobs.blocks import ingest_scans, store_detections
 from paperloom.operators import pixels
 from paperloom.operators.messages import PROCESSED_DOCUMENT
 from paperloom.operators.uploads import NO_FILE, WRONG_TYPE, upload_error
 from paperloom.plans.files import detect_layout
 from paperloom.sources.stores import BlockIndex
-from tests.made_files import ink, jpeg, pdf, pdf_of, png
+from tests.made_files import drawn_pdf, ink, jpeg, pdf_of, png
 from tests.support import frame, published, rows, run_sql
 
 FILES = "doc_id string, route string, content binary"
@@ -129,9 +130,32 @@ def test_a_failing_model_or_a_missing_library_is_not_blamed_on_the_file(spark):
 
 def test_ocr_reads_the_padded_crop_of_each_confident_box_once(warehouse):
     page = ink(200, 200, (50, 10, 80, 20), (0, 60, 2, 62), (98, 60, 100, 62), (5, 190, 195, 195))
-    files = frame(FILES, [("a", "image", png(page)), ("b", "pdf", pdf((9, 9)))])
+    files = frame(FILES, [("a", "image", png(page)), ("b", "image", jpeg(9, 9))])
     for _ in range(2):
         ingest_scans(warehouse, files, partial(pixels.read_blocks, load_ocr=lambda: lambda crop: str(crop.shape)))
     blocks = BlockIndex(warehouse).read().select("block_no", "box.x1", "box.y2", "text", "processed")
     assert rows(blocks) == [(0, 50, 20, "(25, 70)", False), (2, 5, 195, "(10, 200)", False)]
     assert published(warehouse, PROCESSED_DOCUMENT) == [("a",)]
+
+
+def test_rectangles_blacken_the_pixels_whose_centres_they_hold():
+    (page,) = render_plain("pdf", drawn_pdf(8, 6, "1 1 2 1 re f 7.4 5.6 -1.8 -2 re f -5 -5 6 6 re f"))
+    assert np.array_equal(page == 0, ink(8, 6, (1, 4, 3, 5), (6, 0, 7, 2), (0, 5, 1, 6)))
+    with pytest.raises(ValueError, match="only filled rectangles"):
+        list(render_plain("pdf", drawn_pdf(8, 6, "BT (words) Tj ET")))
+
+
+def test_a_long_file_is_read_by_several_tasks_and_stored_only_if_all_succeed(warehouse):
+    def render(route, content):
+        return LazyPages(300, lambda page_no: np.zeros((1, -1 if content == b"torn" and page_no == 250 else 1)))
+
+    def load_ocr():
+        return lambda crop: str(TaskContext.get().partitionId())
+
+    files = frame(FILES, [("long", "pdf", b"whole"), ("damaged", "pdf", b"torn")]).coalesce(1)
+    unreadable = ingest_scans(warehouse, files, partial(pixels.read_blocks, load_ocr=load_ocr, render=render))
+    blocks = BlockIndex(warehouse).read()
+    assert rows(blocks.select("doc_id", "page_no")) == [("long", page_no) for page_no in range(300)]
+    assert blocks.select("text").distinct().count() > 1
+    assert rows(unreadable.select("doc_id")) == [("damaged",)]
+    assert published(warehouse, PROCESSED_DOCUMENT) == [("long",)]
