@@ -9,6 +9,8 @@ from paperloom.operators.groups import with_group_stats
 from paperloom.schemas import ENTITY_KEY
 from paperloom.storage import materialize
 
+_HALVES = ["high", "low"]
+
 
 def entity_aliases(edges: DataFrame, min_fuzzy_length: int = 8) -> DataFrame:
     """Each node's ``preferred`` name, and how many nodes and documents its group of aliases has.
@@ -41,18 +43,29 @@ def _alias_links(nodes: DataFrame, min_fuzzy_length: int) -> DataFrame:
     spellings = with_group_stats(nodes, ["category", "form"], {"first": F.min("node")}, ["node"])
     forms = spellings.where((F.col("node") == F.col("first")) & (F.length("form") >= min_fuzzy_length))
     # The forms that fit one pattern differ in a single character, so the alphabet bounds their number.
-    near = (
-        forms.withColumn("place", F.explode(F.sequence(F.lit(2), 2 * F.length("form") + 2)))
-        .select("node", _one_edit_pattern().alias("pattern"))
-        .select("node", F.min("node").over(Window.partitionBy("pattern.high", "pattern.low")).alias("first"))
-    )
+    near = _one_edit_patterns(forms).select("node", F.min("node").over(Window.partitionBy(*_HALVES)).alias("first"))
     return spellings.select("node", "first").unionByName(near).where("node != first").distinct()
 
 
-def _one_edit_pattern() -> Column:
-    """A 128-bit digest of the form with a wildcard in a gap (even ``place``) or for a character (odd ``place``).
+def _one_edit_patterns(forms: DataFrame) -> DataFrame:
+    """128-bit digests of each form with a wildcard in any one gap, or for any one character.
 
-    Two forms of a category have a pattern in common exactly when they are at most one edit apart.
+    Two forms of a category have a pattern in common exactly when they are at most one edit apart. A digest is the XOR
+    of hashes of the characters, numbered from the start before the wildcard and from the end after it. Two running
+    XORs thus give all of a form's patterns, in time linear in its length.
     """
-    pattern = F.overlay("form", F.lit("*"), F.shiftright("place", 1), F.col("place") % 2)
-    return F.struct(F.xxhash64(pattern, "category").alias("high"), F.xxhash64("category", pattern).alias("low"))
+    # The closing mark, which no form holds, puts a character after the last gap too.
+    letters = F.posexplode(F.regexp_extract_all(F.concat("form", F.lit("$")), F.lit("(?s)."), 0)).alias("pos", "letter")
+    characters = forms.select("node", "category", F.length("form").alias("length"), "form").select("*", letters)
+    in_form = Window.partitionBy("node").orderBy("pos")
+
+    def digests(half: str) -> list[Column]:
+        as_before = F.xxhash64(F.lit(half), "category", "letter", "pos")
+        as_after = F.xxhash64(F.lit(half), "category", "letter", F.col("pos") - F.col("length") - 1)
+        all_after = F.bit_xor(as_after).over(in_form.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        moved = F.bit_xor(as_before.bitwiseXOR(as_after)).over(in_form)
+        replaced = all_after.bitwiseXOR(moved).bitwiseXOR(as_before)
+        return [replaced, replaced.bitwiseXOR(as_after)]
+
+    both = characters.select("node", *(F.array(*digests(half)).alias(half) for half in _HALVES))
+    return both.select("node", F.inline(F.arrays_zip(*_HALVES)))

@@ -5,26 +5,34 @@ fixed, each node of the other can pick its best community independently, so a tu
 Communities spread only along links, so none spans two components.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.graph.numbering import NumberedGraph
 from paperloom.operators.groups import first_per_group, with_group_stats
-from paperloom.storage import materialize
+from paperloom.storage import Intermediates
+
 
+def find_communities(graph: NumberedGraph, min_gain: float = 1e-3, seed_degree: int = 30) -> DataFrame:
+    """Each node's ``community``, once a pass raises the modularity by less than ``min_gain``.
 
-def find_communities(graph: NumberedGraph, passes: int = 2, seed_degree: int = 30) -> DataFrame:
-    """Each node's ``community``. Entities in about ``seed_degree`` documents are preferred as seeds."""
-    if passes < 1:
-        raise ValueError("at least one pass is needed to place the entities")
+    No turn lowers the modularity, so this always ends. Entities in about ``seed_degree`` documents are the seeds.
+    """
+    if min_gain <= 0:
+        raise ValueError("the gain that is worth another pass must be positive")
     n_links = graph.links.count()
     documents = graph.anchors(1, seed_degree).select("doc_node", "doc_degree", F.col("entity_node").alias("community"))
-    for _ in range(passes):
-        entities = _best_communities(graph.links, n_links, documents, fixed="doc", moving="entity")
-        documents = _best_communities(graph.links, n_links, entities, fixed="entity", moving="doc")
+    turns, before, modularity = Intermediates(graph.links.sparkSession), -math.inf, -1.0
+    while modularity - before >= min_gain:
+        entities = turns.materialize(_best_communities(graph.links, n_links, documents, fixed="doc", moving="entity"))
+        documents = turns.materialize(_best_communities(graph.links, n_links, entities, fixed="entity", moving="doc"))
+        turns.release(keep_newest=2)
+        before, modularity = modularity, (documents.agg(F.sum("gain")).first()[0] or 0) / max(n_links, 1)
     # Node numbers depend on the partitioning, so a community is named after its seed's name instead.
     names = graph.entities.selectExpr("entity_node AS seed", "xxhash64(entity, category) AS community")
-    members = documents.union(entities).toDF("node", "degree", "seed").join(names, "seed")
+    members = documents.union(entities).toDF("node", "degree", "seed", "gain").join(names, "seed")
     return graph.nodes.join(members, "node").select("node_kind", "node_name", "category", "community")
 
 
@@ -34,4 +42,5 @@ def _best_communities(links: DataFrame, n_links: int, placed: DataFrame, fixed:
     mover = [f"{moving}_node", f"{moving}_degree"]
     ties = links.join(weighed, f"{fixed}_node").groupBy(*mover, "community", "volume").count()
     gain = F.col("count") - F.col("volume") / n_links * F.col(f"{moving}_degree")
-    return materialize(first_per_group(ties, mover, [gain.desc(), "community"]).select(*mover, "community"))
+    best = first_per_group(ties.withColumn("gain", gain), mover, [F.desc("gain"), "community"])
+    return best.select(*mover, "community", "gain")

@@ -16,7 +16,7 @@ from paperloom.operators.graph.components import connected_components
 from paperloom.operators.graph.numbering import LINKS_PER_CHUNK, NumberedGraph, map_link_chunks
 from paperloom.operators.groups import with_group_stats
 from paperloom.schemas import ENTITY_KEY
-from paperloom.storage import materialize
+from paperloom.storage import Intermediates, materialize
 
 # Above any real distance, yet small enough to share 63 bits with the rank of a source within a chunk.
 _UNREACHED = 2**36
@@ -31,20 +31,22 @@ def nearest_sources(links: DataFrame, sources: DataFrame, chunk_size: int = LINK
     unreached = F.struct(F.lit(_UNREACHED).alias("distance"), F.lit(0).cast("bigint").alias("source"))
     open_links = links.toDF("a", "b").withColumns({"a_label": unreached, "b_label": unreached})
     improvements = [_best_offers(sources.withColumn("distance", F.lit(0).cast("bigint")))]
-    frontier = 0
+    frontier, passes = 0, Intermediates(links.sparkSession)
     while frontier is not None:
         for end in "ab":
             offered = open_links.join(improvements[-1].toDF(end, "offer"), end, "left")
             open_links = offered.withColumn(f"{end}_label", F.coalesce("offer", f"{end}_label")).drop("offer")
-        open_links = materialize(open_links.where(F.least("a_label.distance", "b_label.distance") >= frontier))
+        open_links = passes.materialize(open_links.where(F.least("a_label.distance", "b_label.distance") >= frontier))
         if len(improvements) % _PASSES_PER_GATHERING == 0:
-            open_links = _gather_components(open_links, chunk_size)
+            open_links = _gather_components(open_links, chunk_size, passes)
+        passes.release(keep_newest=1)
         labelled = open_links.select("a", "b", "a_label.*", "b_label.*").toDF(
             "a", "b", "a_distance", "a_source", "b_distance", "b_source"
         )
         offers = map_link_chunks(labelled, _relax, ["node", "distance", "source"], chunk_size)
         improvements.append(materialize(_best_offers(offers)))
         frontier = improvements[-1].agg(F.min("label.distance")).first()[0]
+    passes.release()
     every_offer = reduce(DataFrame.unionByName, improvements).select("node", "label.*")
     return _best_offers(every_offer).select("node", "label.*")
 
@@ -59,12 +61,12 @@ def entity_hops(graph: NumberedGraph, watch_list: DataFrame) -> DataFrame:
     )
 
 
-def _gather_components(links: DataFrame, chunk_size: int) -> DataFrame:
+def _gather_components(links: DataFrame, chunk_size: int, steps: Intermediates) -> DataFrame:
     """Store the links of each connected part side by side. A part larger than a chunk is split among tasks."""
-    parts = materialize(links.join(connected_components(links.select("a", "b")).toDF("a", "part"), "a"))
+    parts = steps.materialize(links.join(connected_components(links.select("a", "b")).toDF("a", "part"), "a"))
     sized = with_group_stats(parts, ["part"], {"n_chunks": F.ceil(F.count("*") / chunk_size)}, ["a", "b"])
     gathered = sized.repartition("part", F.pmod(F.xxhash64("a", "b"), "n_chunks")).sortWithinPartitions("part")
-    return materialize(gathered.select(links.columns))
+    return steps.materialize(gathered.select(links.columns))
 
 
 def _best_offers(offers: DataFrame) -> DataFrame:
