@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.html import Selectors
 from paperloom.operators.audits import sentiment_deliveries
-from paperloom.operators.fetch import FETCH_LOG, REQUEST_KEY, Fetcher, fetch_pages, http_get
+from paperloom.operators.fetch import FETCH_LOG, REQUEST_KEY, Fetcher, Retries, fetch_pages, http_get
 from paperloom.operators.groups import first_per_group
 from paperloom.operators.messages import SENTIMENT_REQUEST
 from paperloom.operators.news import newest_per_link, stable_id_map, story_changes
@@ -21,11 +21,20 @@ def sentiment_requests(articles: DataFrame) -> DataFrame:
     return articles.select(F.col("article_id").alias("id"), F.col("text").alias("content"))
 
 
-def crawl(warehouse: Warehouse, requests: DataFrame, fetch: Fetcher = http_get, retry_pause: float = 1.0) -> DataFrame:
+def store_articles(warehouse: Warehouse, articles: DataFrame, label: str | None = None) -> None:
+    """Add the articles that the news index lacks, unprocessed, and then request their sentiment."""
+    index = NewsIndex(warehouse)
+    index.add(articles.withColumn("processed", F.lit(False)), label)
+    warehouse.topic(SENTIMENT_REQUEST).announce(index.articles, sentiment_requests)
+
+
+def crawl(
+    warehouse: Warehouse, requests: DataFrame, fetch: Fetcher = http_get, retries: Retries = Retries()
+) -> DataFrame:
     """Fetch the requests that the fetch log has no attempt for, and return the whole log."""
     fetch_log = warehouse.table("page_fetches", FETCH_LOG)
     waiting = requests.dropDuplicates(REQUEST_KEY).join(fetch_log.read(), REQUEST_KEY, "left_anti")
-    fetch_log.append(fetch_pages(waiting, fetch, retry_pause=retry_pause))
+    fetch_log.append(fetch_pages(waiting, fetch, retries))
     return fetch_log.read()
 
 
@@ -47,10 +56,7 @@ def scrape(warehouse: Warehouse, fetches: DataFrame, selectors: Selectors = Sele
     followed = materialize(follow_links(fetches, selectors))
     stories = followed.where(F.isnotnull("article_id"))
     articles = first_per_group(stories, ["article_id"], ["fetched_at", "fetch_id"])
-
-    index = NewsIndex(warehouse)
-    index.add(articles.withColumns({"processed": F.lit(False), "scraped_at": "fetched_at"}))
-    warehouse.topic(SENTIMENT_REQUEST).announce(index.articles, sentiment_requests)
+    store_articles(warehouse, articles.withColumnRenamed("fetched_at", "scraped_at"))
     dead_links = warehouse.table("dead_links", "crawl_id bigint, link string")
     dead_links.insert_absent(followed.where(F.isnull("article_id")), CRAWL_LINK)
     return stories.select(*CRAWL_LINK, "article_id", "title", "text")
@@ -91,9 +97,11 @@ def migrate_ids(warehouse: Warehouse, articles: DataFrame) -> DataFrame:
 
 
 def audit_deliveries(warehouse: Warehouse, articles: DataFrame, records: DataFrame) -> DataFrame:
-    """Request the sentiment of each article that no message mentions. Returns the audit as it was before."""
+    """Request once the sentiment of each article that no message mentions. Returns the audit as it was before."""
     audit = warehouse.table("sentiment_deliveries", "id string, n_requests bigint, n_results bigint, status string")
     report = audit.replace(sentiment_deliveries(articles, records))
     lost = sentiment_requests(articles).join(report.where("status = 'lost'"), "id", "left_semi")
-    warehouse.topic(SENTIMENT_REQUEST).publish(lost)
+    requested = warehouse.table("repeated_requests", "id string, content string", sorted_by=["id"])
+    requested.insert_absent(lost, ["id"])
+    warehouse.topic(SENTIMENT_REQUEST).announce(requested)
     return report

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
 from itertools import batched
@@ -39,18 +40,28 @@ def http_get(request: Mapping, timeout: float = 30.0) -> tuple[int, str]:
         return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
 
 
+def may_succeed_later(attempt: Mapping) -> bool:
+    """No answer, status 429 and server errors are worth another attempt."""
+    status = attempt["http_status"]
+    return status is None or status == 429 or status >= 500
+
+
+@dataclass(frozen=True)
+class Retries:
+    """An attempt that meets the ``rule`` is repeated, after a ``pause`` in seconds that doubles each time."""
+
+    max_attempts: int = 3
+    pause: float = 1.0
+    rule: Callable[[Mapping], bool] = may_succeed_later
+
+
 def fetch_pages(
-    requests: DataFrame,
-    fetch: Fetcher = http_get,
-    max_attempts: int = 3,
-    retry_pause: float = 1.0,
-    connections_per_host: int = 16,
+    requests: DataFrame, fetch: Fetcher = http_get, retries: Retries = Retries(), connections_per_host: int = 16
 ) -> DataFrame:
     """One row per attempt to fetch each request (``crawl_id``, ``page_kind``, ``url``).
 
     ``fetch`` gets the request's columns and the ``attempt_no`` from 1, and returns the status and the HTML.
-    No answer, status 429 and server errors are tried again, after a pause that doubles. A host's URLs are dealt
-    to ``connections_per_host`` tasks, so that a large site is neither one slow task nor flooded.
+    A host's URLs are dealt to ``connections_per_host`` tasks, so a large site is neither one slow task nor flooded.
 
     Each evaluation of the result fetches again, so write it once and read it back.
     """
@@ -58,13 +69,14 @@ def fetch_pages(
     arrow_schema = to_arrow_schema(schema)
 
     def attempts(request: dict) -> Iterator[dict]:
-        for attempt_no in range(1, max_attempts + 1):
+        pause = retries.pause
+        for attempt_no in range(1, retries.max_attempts + 1):
             attempt = _attempt(fetch, {**request, "attempt_no": attempt_no})
             yield attempt
-            status = attempt.get("http_status")
-            if attempt_no == max_attempts or (status is not None and status != 429 and status < 500):
+            if attempt_no == retries.max_attempts or not retries.rule(attempt):
                 return
-            time.sleep(retry_pause * 2 ** (attempt_no - 1))
+            time.sleep(pause)
+            pause *= 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log = (attempt for batch in batches for request in batch.to_pylist() for attempt in attempts(request))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.html import Selectors
 from paperloom.functions.ids import article_id
-from paperloom.jobs.news import sentiment_requests
+from paperloom.jobs.news import store_articles
 from paperloom.operators.groups import narrowed_to
-from paperloom.operators.messages import SENTIMENT_REQUEST
 from paperloom.operators.web import CRAWL_LINK, listed_links, read_stories
 from paperloom.sources.inputs import spread
 from paperloom.sources.tables import Table
@@ -18,7 +17,7 @@ _STORY = "article_id string, link string, text string, title string"
 
 
 class ArticleStream(StreamJob):
-    """Stores each version of a listed story once, counts its fetches, and requests its sentiment when it is new.
+    """Adds each version of a listed story to the news index once, requests its sentiment, and counts its fetches.
 
     A story counts once a front page of the same crawl lists it. Either may come first, so both are kept in
     tables, and a batch adds the stories that it brings or that its links are the first to list.
@@ -39,7 +38,6 @@ class ArticleStream(StreamJob):
             "first_fetch_id bigint, is_new boolean",
             ["article_id"],
         )
-        self.topic = warehouse.topic(SENTIMENT_REQUEST)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.where(F.isnotnull("html"))
@@ -60,7 +58,7 @@ class ArticleStream(StreamJob):
         waiting = stored(self.stories).join(new_links, CRAWL_LINK).join(new_stories, "fetch_id", "left_anti")
         counted = new_stories.join(stored(self.links), CRAWL_LINK).unionByName(waiting)
         changed = self.articles.upsert(self._add_to_stored(counted), label)
-        self.topic.publish(sentiment_requests(changed.where("is_new")), label)
+        store_articles(self.warehouse, changed.where("is_new").withColumnRenamed("first_seen", "scraped_at"), label)
 
     def _add_to_stored(self, fetches: DataFrame) -> DataFrame:
         additions = fetches.withColumns(
@@ -72,7 +70,7 @@ class ArticleStream(StreamJob):
                 "is_new": F.lit(True),
             }
         )
-        stored = narrowed_to(self.articles.read(), fetches, ["article_id"]).withColumn("is_new", F.lit(False))
+        stored = narrowed_to(self.articles.lookup(fetches), fetches, ["article_id"]).withColumn("is_new", F.lit(False))
         earliest = F.min(F.struct("first_seen", "first_fetch_id", "title", "link", "text"))
         return (
             stored.unionByName(additions.select(stored.columns))

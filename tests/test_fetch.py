@@ -6,6 +6,7 @@ from urllib.error import HTTPError
 import pytest
 
 from paperloom.jobs.news import crawl, crawl_sites, scrape
+from paperloom.operators.fetch import Retries
 from paperloom.operators import fetch
 from tests.support import frame, rows
 
@@ -21,8 +22,8 @@ def test_every_attempt_is_logged_and_no_url_is_fetched_by_two_runs(warehouse):
         return status, f"<p>{status}"
 
     requests = frame("crawl_id bigint, page_kind string, url string", [(1, "story", url) for url in [*answers, "ok"]])
-    crawl(warehouse, requests.where("url != 'gone'"), fetcher, retry_pause=0)
-    log = crawl(warehouse, requests, fetcher, retry_pause=0)
+    crawl(warehouse, requests.where("url != 'gone'"), fetcher, Retries(pause=0))
+    log = crawl(warehouse, requests, fetcher, Retries(pause=0))
     assert rows(log.select("url", "attempt_no", "http_status", "html", "error")) == [
         (url, n, status, status and f"<p>{status}", None if status else "TimeoutError: slow")
         for url in sorted(answers)
