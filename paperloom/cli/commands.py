@@ -1,17 +1,18 @@
 """One function for each command. Its docstring is the command's help."""
 
 import importlib
+import inspect
 from collections.abc import Callable
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.functions.html import Selectors
-from paperloom.functions.pages import render_scan
-from paperloom.jobs import flows, news
-from paperloom.jobs.blocks import ingest_scans, ingest_uploads, load_block_lines
+from paperloom.functions.pages import render_plain
+from paperloom.jobs import flows, news, transfers
+from paperloom.jobs.blocks import ingest_scans, ingest_uploads
 from paperloom.jobs.change_feed import ChangeFeed
-from paperloom.jobs.entities import EntityJob
+from paperloom.jobs.entities import EntityJob, tag_external_index
 from paperloom.jobs.intake import UploadIntake
 from paperloom.jobs.term_index import TermIndex
 from paperloom.learning import block_classifier, entity_tagger, sentiment_model, topic_model
@@ -21,17 +22,19 @@ from paperloom.operators.pixels import load_ink_detector, read_blocks
 from paperloom.operators.sentiment import Scorer
 from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import GRAPH_EDGES
-from paperloom.sources.bulk_json import write_block_lines
-from paperloom.sources.stores import BlockIndex, GraphStore, NewsIndex, read_stored
+from paperloom.sources.bulk_json import BLOCK_LINES
+from paperloom.sources.endpoints import Endpoint
+from paperloom.sources.stores import BlockIndex, GraphStore, NewsIndex, open_stored
 from paperloom.sources.warehouse import Warehouse
 from paperloom.streaming.articles import ArticleStream
 from paperloom.streaming.base import StreamJob
-from paperloom.streaming.files import LandingStream, LatencyStream, LayoutStream, landing_files
+from paperloom.streaming.files import LandingStream, LatencyStream, LayoutStream, PixelStream, landing_files
 from paperloom.streaming.mentions import BurstStream, GraphStream, NewEntityStream, TrendingStream
-from paperloom.streaming.relay import DeadLetterStream, relay_topic
+from paperloom.streaming.relay import RUN_SECONDS, DeadLetterStream, relay_topic
 from paperloom.streaming.sentiment import SegmentSentimentStream, SentimentStream, SentimentWindows, SentimentWriteback
 
 type Rows = Callable[[], DataFrame]
+type Stream = tuple[StreamJob, DataFrame]
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -42,6 +45,18 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
     return function
 
 
+def stream_command(build: Callable[..., Stream]) -> Callable[..., None]:
+    """Offer a function that gives a job and its source as a command, with the options that all streams share."""
+
+    def run(checkpoint: str | None = None, every: str | None = None, time_limit: float | None = None, **own) -> None:
+        job, source = build(**own)
+        job.run(source, checkpoint, every, time_limit)
+
+    *shared, _ = inspect.signature(run).parameters.values()
+    run.__signature__ = inspect.Signature([*inspect.signature(build).parameters.values(), *shared])
+    return command(wraps(build)(run))
+
+
 @command
 def file_flow(
     warehouse: Warehouse,
@@ -77,7 +92,7 @@ def layout(
 
 @command
 def read_scans(
-    warehouse: Warehouse, ocr: Callable, detector: Callable = load_ink_detector, render: Callable = render_scan
+    warehouse: Warehouse, ocr: Callable, detector: Callable = load_ink_detector, render: Callable = render_plain
 ) -> None:
     """Add the text blocks of the stored files to the block index, by running models on their pixels."""
     read = partial(read_blocks, load_ocr=ocr, load_detector=detector, render=render)
@@ -90,6 +105,12 @@ def entities(warehouse: Warehouse, tagger: Tagger) -> None:
     EntityJob(warehouse, tagger).run()
 
 
+@command
+def tag_index(index: Endpoint, message_sink: Endpoint, update_sink: Endpoint, tagger: Tagger) -> None:
+    """Publish the mentions in the unprocessed records of your own index, then send flag updates for those records."""
+    tag_external_index(SparkSession.active(), index, message_sink, update_sink, tagger)
+
+
 @command
 def mark_processed(warehouse: Warehouse, updates: Rows) -> None:
     """Flag blocks as processed by their ids."""
@@ -140,13 +161,13 @@ def poll_edges(warehouse: Warehouse, edges: Rows, since: str = "0001-01-01 00:00
     ChangeFeed(warehouse, "graph-changes", GRAPH_EDGES, "created_at", since).poll(edges())
 
 
-@command
-def landing_stream(warehouse: Warehouse, folder: str, checkpoint: str | None = None, every: str | None = None) -> None:
+@stream_command
+def landing_stream(warehouse: Warehouse, folder: str) -> Stream:
     """Take in the files that arrive in a folder."""
-    LandingStream(warehouse).run(landing_files(warehouse.spark, folder), checkpoint, every)
+    return LandingStream(warehouse), landing_files(warehouse.spark, folder)
 
 
-@command
+@stream_command
 def layout_stream(
     warehouse: Warehouse,
     source: DataFrame,
@@ -154,68 +175,67 @@ def layout_stream(
     words: Rows,
     uploads: Rows | None = None,
     threshold: float = SCORE_THRESHOLD,
-    checkpoint: str | None = None,
-    every: str | None = None,
-) -> None:
+) -> Stream:
     """Store the blocks of each announced file. Files are looked up in the warehouse unless --uploads is given."""
-    files = uploads or UploadIntake(warehouse).files.read
-    LayoutStream(warehouse, files, detections, words, threshold).run(source, checkpoint, every)
+    return LayoutStream(warehouse, uploads or UploadIntake(warehouse).files.read, detections, words, threshold), source
 
 
-@command
-def article_stream(
+@stream_command
+def pixel_stream(
     warehouse: Warehouse,
-    pages: DataFrame,
-    selectors: Selectors = Selectors(),
-    checkpoint: str | None = None,
-    every: str | None = None,
-) -> None:
+    source: DataFrame,
+    ocr: Callable,
+    detector: Callable = load_ink_detector,
+    render: Callable = render_plain,
+    uploads: Rows | None = None,
+    threshold: float = SCORE_THRESHOLD,
+) -> Stream:
+    """Store the blocks of each announced file by running models on its pixels."""
+    read = partial(read_blocks, load_ocr=ocr, load_detector=detector, render=render, threshold=threshold)
+    return PixelStream(warehouse, uploads or UploadIntake(warehouse).files.read, read), source
+
+
+@stream_command
+def article_stream(warehouse: Warehouse, pages: DataFrame, selectors: Selectors = Selectors()) -> Stream:
     """Store and announce each version of a story as its pages arrive."""
-    ArticleStream(warehouse, selectors).run(pages, checkpoint, every)
+    return ArticleStream(warehouse, selectors), pages
 
 
-@command
-def sentiment_stream(
-    warehouse: Warehouse,
-    source: DataFrame,
-    scorer: Scorer,
-    clean: bool = False,
-    checkpoint: str | None = None,
-    every: str | None = None,
-) -> None:
+@stream_command
+def sentiment_stream(warehouse: Warehouse, source: DataFrame, scorer: Scorer, clean: bool = False) -> Stream:
     """Score each request and publish the result."""
-    (SegmentSentimentStream if clean else SentimentStream)(warehouse, scorer).run(source, checkpoint, every)
+    return (SegmentSentimentStream if clean else SentimentStream)(warehouse, scorer), source
 
 
-@command
-def new_entities_stream(
-    warehouse: Warehouse, source: DataFrame, edges: Rows, checkpoint: str | None = None, every: str | None = None
-) -> None:
+@stream_command
+def new_entities_stream(warehouse: Warehouse, source: DataFrame, edges: Rows) -> Stream:
     """Alert once on each mentioned entity that the given edges lack."""
-    NewEntityStream(warehouse, edges).run(source, checkpoint, every)
+    return NewEntityStream(warehouse, edges), source
 
 
-def _stream_command(name: str, job: type[StreamJob], summary: str) -> None:
-    def run(warehouse: Warehouse, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> None:
-        job(warehouse).run(source, checkpoint, every)
+def _plain_stream(name: str, job: type[StreamJob], summary: str) -> None:
+    def build(warehouse: Warehouse, source: DataFrame) -> Stream:
+        return job(warehouse), source
 
-    run.__doc__ = summary
-    COMMANDS[name] = run
+    build.__name__, build.__doc__ = name, summary
+    stream_command(build)
 
 
-_stream_command("graph-stream", GraphStream, "Merge mention messages into the graph.")
-_stream_command("writeback-stream", SentimentWriteback, "Merge sentiment results into the news index.")
-_stream_command("dead-letter-stream", DeadLetterStream, "Sort records into usable and refused ones.")
-_stream_command("latency-stream", LatencyStream, "Track how long each file waits for its layout.")
-_stream_command("trending-stream", TrendingStream, "Count the documents that mention each entity each day.")
-_stream_command("burst-stream", BurstStream, "Detect bursts of attention to an entity.")
-_stream_command("mood-stream", SentimentWindows, "Track sentiment results in sliding windows.")
+_plain_stream("graph_stream", GraphStream, "Merge mention messages into the graph.")
+_plain_stream("writeback_stream", SentimentWriteback, "Merge sentiment results into the news index.")
+_plain_stream("dead_letter_stream", DeadLetterStream, "Sort records into usable and refused ones.")
+_plain_stream("latency_stream", LatencyStream, "Track how long each file waits for its layout.")
+_plain_stream("trending_stream", TrendingStream, "Count the documents that mention each entity each day.")
+_plain_stream("burst_stream", BurstStream, "Detect bursts of attention to an entity.")
+_plain_stream("mood_stream", SentimentWindows, "Track sentiment results in sliding windows.")
 
 
 @command
-def relay(source: DataFrame, servers: str, checkpoint: str) -> None:
-    """Forward topic records to Kafka."""
-    relay_topic(source, checkpoint, {"kafka.bootstrap.servers": servers})
+def relay(
+    source: DataFrame, sink: Endpoint, checkpoint: str, topics: list[str] | None = None, time_limit: float = RUN_SECONDS
+) -> None:
+    """Deliver topic records to a sink as they arrive, for 240 seconds or --time-limit, which may be inf."""
+    relay_topic(source, sink, checkpoint, topics, time_limit)
 
 
 @command
@@ -258,25 +278,43 @@ def load(
 @command
 def export_blocks(warehouse: Warehouse, output: str) -> None:
     """Write the block index as JSON lines for a search engine."""
-    write_block_lines(BlockIndex(warehouse).read(), output)
+    BLOCK_LINES.write(BlockIndex(warehouse).read(), output)
 
 
 @command
 def import_blocks(warehouse: Warehouse, folder: str, reset: bool = False) -> None:
-    """Load exported JSON lines into the table search_records."""
-    load_block_lines(warehouse, folder, reset)
+    """Load exported JSON lines into the block index."""
+    transfers.restore_blocks(warehouse, folder, reset)
+
+
+@command
+def export_articles(warehouse: Warehouse, folder: str, index_name: str | None = None) -> None:
+    """Add to a backup folder, as JSON lines, the articles that haven't been exported yet."""
+    transfers.back_up_articles(warehouse, folder, index_name)
+
+
+@command
+def import_articles(warehouse: Warehouse, folder: str, reset: bool = False) -> None:
+    """Load exported JSON lines into the news index."""
+    transfers.restore_articles(warehouse, folder, reset)
+
+
+@command
+def erase(warehouse: Warehouse, successor: Warehouse, requests: Rows) -> None:
+    """Carry the block index and the graph over to a new warehouse, without the documents that users name."""
+    transfers.erase_documents(warehouse, successor, requests())
 
 
 @command
 def show(warehouse: Warehouse, table: str) -> None:
     """Print the first rows of a table."""
-    read_stored(warehouse, table).show()
+    open_stored(warehouse, table).read().show()
 
 
 @command
-def export(warehouse: Warehouse, table: str, sink: str, options: dict[str, str]) -> None:
-    """Append a table to any Spark data source, such as a search engine's or a graph database's connector."""
-    read_stored(warehouse, table).write.format(sink).options(**options).mode("append").save()
+def export(warehouse: Warehouse, table: str, sink: Endpoint) -> None:
+    """Append what is new in a table to a sink, such as a search engine's or a graph database's connector."""
+    transfers.export_table(warehouse, table, sink)
 
 
 @command
@@ -287,8 +325,8 @@ def compact(warehouse: Warehouse, table: str) -> None:
 
 @command
 def reset_table(warehouse: Warehouse, table: str) -> None:
-    """Leave a table with its schema and no rows."""
-    warehouse.open(table).reset()
+    """Leave a table with its schema and no rows. An index also loses its flags or scores."""
+    open_stored(warehouse, table).reset()
 
 
 @command

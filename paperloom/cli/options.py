@@ -17,6 +17,7 @@ from paperloom.learning.sentiment_model import LearnedScorer
 from paperloom.operators.entities import Tagger, gazetteer_tagger
 from paperloom.operators.models import ModelScorer, ModelTagger
 from paperloom.operators.sentiment import Scorer, lexicon_scorer
+from paperloom.sources.endpoints import Endpoint
 from paperloom.sources.inputs import stream_parquet
 from paperloom.sources.topics import kafka_records
 from paperloom.sources.warehouse import Warehouse
@@ -36,6 +37,11 @@ def _function(purpose: str) -> Option:
     return Option(f"MODULE:FUNCTION that {purpose}", lambda spark, name: resolve_name(name))
 
 
+def _endpoint(purpose: str) -> Option:
+    form = '{"format": NAME, "path": LOCATION, "options": {...}}'
+    return Option(f"{purpose}: any Spark data source, as {form}", lambda spark, text: Endpoint(**json.loads(text)))
+
+
 def _records(spark: SparkSession, location: str) -> DataFrame:
     address = urlsplit(location)
     if address.scheme == "kafka":
@@ -67,6 +73,8 @@ def _selectors(spark: SparkSession, text: str) -> Selectors:
 
 OPTIONS = {
     "warehouse": Option("folder that holds the tables and topics", Warehouse),
+    "successor": Option("new folder for the warehouse", Warehouse),
+    "requests": _parquet("a lookup_id and, as wanted, a doc_id for each request", "lookup_id bigint, wanted string"),
     "uploads": _parquet("uploaded files", schemas.UPLOADS),
     "detections": _parquet("a layout model's boxes", schemas.DETECTIONS),
     "words": _parquet("an OCR engine's words", schemas.OCR_WORDS),
@@ -82,22 +90,26 @@ OPTIONS = {
     "pages": Option("Parquet folder of fetched pages to stream", partial(stream_parquet, schema=schemas.PAGE_FETCHES)),
     "checkpoint": Option("where the stream keeps its position (default: in the warehouse)"),
     "every": Option("keep running at this interval, such as '1 minute' (default: end once caught up)"),
+    "time_limit": Option("end after so many seconds, once the current batch is done", lambda spark, text: float(text)),
+    "topics": Option("the topics to deliver, as TOPIC,TOPIC (default: all)", lambda spark, text: text.split(",")),
     "tagger": Option("a gazetteer's Parquet path, learned:FOLDER or spacy:PIPELINE", _tagger),
     "scorer": Option("a lexicon's Parquet path, learned:FOLDER or textblob", _scorer),
-    "render": _function("gives a file's pages as pixels (default: reads only 1-bit PNGs)"),
+    "render": _function("gives a file's pages as pixels (default: only 1-bit PNGs, and PDFs of filled rectangles)"),
     "detector": _function("loads a layout detector (default: finds bands of ink)"),
     "ocr": _function("loads an OCR engine, such as paperloom.functions.adapters:load_tesseract"),
     "selectors": Option('link_items, title and body as JSON, such as {"title": {"tag": "h1"}}', _selectors),
     "threshold": Option("keep detections scored above this (default: 0.5)", lambda spark, text: float(text)),
     "clean": Option("clean each text as a social post, and score it segment by segment"),
     "reset": Option("empty the table first"),
-    "folder": Option("folder to read"),
+    "folder": Option("folder of the files"),
     "output": Option("folder to write, which must not exist yet"),
     "since": Option("the cursor before the first poll, such as '2024-01-31 00:00:00'"),
-    "servers": Option("Kafka brokers, as HOST:PORT,HOST:PORT"),
     "table": Option("a table's path within the warehouse, such as blocks or graph/FOUND_IN"),
-    "sink": Option("a Spark data source to append to, such as json or a connector's name"),
-    "options": Option("the sink's options as JSON", lambda spark, text: json.loads(text)),
+    "sink": _endpoint("where the rows go"),
+    "index": _endpoint("your index of _id, Doc_id, Text and Processed"),
+    "message_sink": _endpoint("where the mention messages go"),
+    "update_sink": _endpoint("where the updates of id and Processed go"),
+    "index_name": Option("what each line gives as its _index"),
     "name": Option("a function in paperloom.plans, such as graph.entity_pagerank"),
     "data": Option("folder of the input tables, each as NAME.parquet"),
 }

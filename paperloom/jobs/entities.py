@@ -1,22 +1,27 @@
 """The scheduled entity job: publish the mentions in unprocessed blocks, then flag those blocks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperloom.operators.entities import Tagger
-from paperloom.operators.messages import MENTION
+from paperloom.operators.messages import MENTION, encode
+from paperloom.sources.endpoints import Endpoint
+from paperloom.sources.inputs import spread
 from paperloom.sources.stores import BlockIndex
-from paperloom.sources.tables import Commit
+from paperloom.sources.tables import live
 from paperloom.sources.warehouse import Warehouse
+from paperloom.storage import Intermediates
 
 MENTIONS = "block_id string, mention_no int, doc_id string, page_no int, entity string, category string"
+INDEX_RECORDS = "_id string, Doc_id string, Text string, Processed string"
 
 
 class EntityJob:
     """Publishes each mention exactly once, wherever a run is stopped.
 
-    The unit of work is a commit of the block index, which never changes. A run reads only the commits that have
-    no flags yet, however large the index is, and writes under their labels. The next run thus finishes a
-    stopped one by skipping the writes that were made. Blocks that arrive meanwhile wait for a later run.
+    A run takes all the commits of the block index that have no flags yet, in one plan, and its label says up to
+    which commit. Commits never change, so the next run finishes a stopped one by skipping the writes that were made.
+    Blocks that arrive meanwhile wait for a later run.
     """
 
     def __init__(self, warehouse: Warehouse, tagger: Tagger):
@@ -27,10 +32,10 @@ class EntityJob:
 
     def run(self) -> None:
         """Process the blocks that are pending now. With no new commit, nothing is read or written."""
-        for commit in self._unfinished_commits():
-            blocks = self.index.pending([commit])
-            self.publish(blocks, commit.label)
-            self.flag(blocks, commit.label)
+        for backlog in self.index.blocks.backlogs(self.index.flags, begun_in=self.mentions):
+            blocks = self.index.pending(live(backlog.commits))
+            self.publish(blocks, backlog.label)
+            self.flag(blocks, backlog.label)
 
     def publish(self, blocks: DataFrame, label: str) -> None:
         """Store the blocks' mentions, and publish a message for each."""
@@ -41,8 +46,21 @@ class EntityJob:
         """Mark the blocks as processed, those without mentions too."""
         self.index.flags.append(blocks, label)
 
-    def _unfinished_commits(self) -> list[Commit]:
-        # A commit that was begun is finished first, even if compaction has since moved its blocks to another.
-        due = {commit.label for commit in self.index.blocks.live_commits() + self.mentions.commits()}
-        due -= {commit.label for commit in self.index.flags.commits()}
-        return [commit for commit in self.index.blocks.commits() if commit.label in due]
+
+def tag_external_index(
+    spark: SparkSession, index: Endpoint, messages: Endpoint, updates: Endpoint, tagger: Tagger
+) -> None:
+    """Run the entity job on an index that the caller keeps, with the fields of ``INDEX_RECORDS``.
+
+    The records whose flag is false are read once. Their mentions go to ``messages`` as ``topic``, ``key`` and
+    ``value``, and then their ``id`` and ``Processed`` go to ``updates``. Only those flags say what is pending, so a run
+    that stops between the two writes publishes its mentions again. A sink that keeps the further columns ``source_id``
+    and ``mention_no`` can tell such repeats.
+    """
+    unprocessed = index.read(spark, INDEX_RECORDS).where(F.col("Processed") == "false")
+    with Intermediates(spark) as steps:
+        taken = steps.materialize(unprocessed.selectExpr("_id AS id", "string(Doc_id) AS doc_id", "Text AS text"))
+        mentions = tagger.mentions(spread(taken), ["id"]).withColumn("topic", F.lit(MENTION.topic))
+        encoded = encode(mentions, MENTION, "topic", "id", "mention_no")
+        messages.append(encoded.withColumnsRenamed({"msg_key": "key", "msg_value": "value", "id": "source_id"}))
+        updates.append(taken.select("id", F.lit(True).alias("Processed")))

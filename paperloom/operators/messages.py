@@ -27,15 +27,16 @@ SENTIMENT_RESULT = MessageType(
 MESSAGE_TYPES = (NEW_DOCUMENT, PROCESSED_DOCUMENT, MENTION, SENTIMENT_REQUEST, SENTIMENT_RESULT)
 
 _WHOLE_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def encode(rows: DataFrame, kind: MessageType) -> DataFrame:
-    """One ``msg_key`` and ``msg_value`` per row. A null column is written as a JSON null."""
+def encode(rows: DataFrame, kind: MessageType, *kept: str) -> DataFrame:
+    """One ``msg_key`` and ``msg_value`` per row, and its ``kept`` columns. A null column is written as a JSON null."""
     fields = F.struct(*(F.col(column).alias(field) for field, column in kind.fields.items()))
     return rows.select(
         (F.col(kind.key) if kind.key else F.lit(None)).cast("binary").alias("msg_key"),
         F.to_json(fields, _WHOLE_JSON).cast("binary").alias("msg_value"),
+        *kept,
     )
 
 
@@ -69,8 +70,8 @@ def decode_log(records: DataFrame, kinds: Sequence[MessageType] = MESSAGE_TYPES)
         .when(F.col("field_name").isNotNull(), "missing_field")
     )
     # Filters can't be pushed through a generator, where each of them would parse the value again.
-    parsed = records.select("*", F.inline(F.array(_envelope(F.col("msg_value")))))
-    is_single_value = F.col("broken").isNull() & F.col("closed") & (F.size("bodies") == 1)
+    parsed = records.select("*", F.explode(F.array(_envelope(F.col("msg_value")))).alias("bodies"))
+    is_single_value = (F.size("bodies") == 2) & (F.get("bodies", 1)["seal"] == F.sha1("msg_value"))
     return (
         parsed.select(*records.columns, F.when(is_single_value, F.get("bodies", 0)).alias("_body"))
         .select(
@@ -85,6 +86,10 @@ def decode_log(records: DataFrame, kinds: Sequence[MessageType] = MESSAGE_TYPES)
 
 
 def _envelope(value: Column) -> Column:
-    """Parse a value inside a wrapper, because on its own the parser ignores whatever follows an object."""
-    wrapped = F.concat(F.lit('{"bodies":['), F.try_validate_utf8(value.cast("string")), F.lit('],"closed":true}'))
-    return F.from_json(wrapped, "bodies array<map<string, string>>, closed boolean, broken string", _STRICT_JSON)
+    """Parse a value as the first item of an array, because on its own the parser ignores whatever follows an object.
+
+    The last item is a seal with the value's digest. A value can't hold that, so it can't end the array unnoticed.
+    """
+    text = F.try_validate_utf8(value.cast("string"))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), F.sha1(value), F.lit('"}]'))
+    return F.from_json(wrapped, "array<map<string, string>>", _STRICT_JSON)

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.jobs.blocks import load_block_lines
+from paperloom.jobs import transfers
 from paperloom.operators import audits, documents
+from paperloom.plans.defaults import saved_searches
 from paperloom.schemas import BLOCK_KEY, ENTITY_KEY
-from paperloom.sources.bulk_json import write_block_lines
-from paperloom.sources.inputs import read_table
+from paperloom.sources.bulk_json import BLOCK_LINES
+from paperloom.sources.inputs import read_table, stream_table
+from paperloom.sources.stores import BlockIndex, GraphStore
 from paperloom.sources.warehouse import Warehouse
+from paperloom.streaming.mentions import GraphStream
 
 
 def index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the index as JSON lines and load them, then reset the table and load them again."""
+    """Export the index as JSON lines and load them, then reset the index and load them again."""
     warehouse = Warehouse.scratch(spark)
     export = warehouse.path("export")
-    write_block_lines(read_table(spark, data_dir, "text_blocks"), export)
-    load_block_lines(warehouse, export)
-    rebuilt = load_block_lines(warehouse, export, reset=True)
+    BLOCK_LINES.write(read_table(spark, data_dir, "text_blocks"), export)
+    transfers.restore_blocks(warehouse, export)
+    rebuilt = transfers.restore_blocks(warehouse, export, reset=True)
     return rebuilt.read().select("block_id", "doc_id", "box.*", "text", "block_type", "score", "processed")
 
 
@@ -26,6 +29,25 @@ def block_ids_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_receipts(read_table(spark, data_dir, "text_blocks"))
 
 
+def page_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's load receipt: its block ids in order. Unlike a document's, it is short however long the file is."""
+    return documents.page_receipts(read_table(spark, data_dir, "text_blocks"))
+
+
+def erase_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the documents that users name, replay the mention topic, and give every block, edge and node left."""
+    old, new = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    BlockIndex(old).add(read_table(spark, data_dir, "text_blocks"))
+    GraphStore(old).merge(read_table(spark, data_dir, "graph_edges"))
+    transfers.erase_documents(old, new, saved_searches(spark, data_dir, "document"))
+    GraphStream(new).run(stream_table(spark, data_dir, "topic_records"))
+
+    graph, elements = GraphStore(new), BlockIndex(new).read().selectExpr("'block' AS element", "block_id", "doc_id")
+    for name, table in {"edge": graph.edges, "document": graph.targets, "entity": graph.sources}.items():
+        elements = elements.unionByName(table.read().withColumn("element", F.lit(name)), allowMissingColumns=True)
+    return elements
+
+
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's text in reading order."""
     return documents.page_text(read_table(spark, data_dir, "text_blocks"))

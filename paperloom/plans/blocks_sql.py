@@ -1,5 +1,7 @@
 """DuckDB statements of the results of :mod:`paperloom.plans.blocks`."""
 
+from paperloom.plans.shared_sql import DISTINCT_EDGES, MENTION_RECORDS
+
 # A block's column is the number of left edges, up to its own, that no other block of the page reaches across.
 _IN_COLUMNS = """(
     WITH
@@ -26,6 +28,25 @@ SELECT doc_id, string_agg(block_id, ',' ORDER BY page_no NULLS LAST, block_no NU
 FROM text_blocks WHERE doc_id IS NOT NULL GROUP BY doc_id
 """
 
+PAGE_RECEIPTS = """
+SELECT doc_id, page_no, string_agg(block_id, ',' ORDER BY block_no NULLS LAST, block_id) AS block_ids,
+    count(*) AS n_blocks
+FROM text_blocks WHERE doc_id IS NOT NULL GROUP BY ALL
+"""
+
+ERASE_DOCUMENTS = f"""
+WITH
+erased AS (SELECT wanted AS doc_id FROM lookups WHERE kind = 'document'),
+edges AS (
+    FROM (FROM {DISTINCT_EDGES} UNION SELECT entity, category, doc_id FROM {MENTION_RECORDS})
+    ANTI JOIN erased USING (doc_id)
+)
+SELECT 'block' AS element, block_id, doc_id FROM text_blocks ANTI JOIN erased USING (doc_id)
+UNION ALL BY NAME SELECT 'edge' AS element, * FROM edges
+UNION ALL BY NAME SELECT DISTINCT 'document' AS element, doc_id FROM edges
+UNION ALL BY NAME SELECT DISTINCT 'entity' AS element, entity, category FROM edges
+"""
+
 PAGE_TEXT = rf"""
 SELECT doc_id, page_no, max(column_no)::INT AS n_columns, count(*) AS n_blocks,
     coalesce(string_agg(nullif(trim(text, E' \t\n\r\f'), ''), E'\n\n' ORDER BY column_no, y1, x1, block_id), '') AS text

@@ -1,39 +1,64 @@
-"""The block index as JSON lines, in the form in which a search engine loads and dumps its records."""
+"""The indexes as JSON lines, in the form in which a search engine loads and dumps its records."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paperloom.schemas import BOX
-
-INDEX_NAME = "document-index"
-# The fields of a record's "_source", and the columns they hold.
-SOURCE_FIELDS = {
-    "Doc_id": "doc_id",
-    "Co-ordinates": "box",
-    "Text": "text",
-    "Type": "block_type",
-    "Score": "score",
-    "Processed": "processed",
-}
-BLOCK_RECORDS = (
-    f"block_id string, doc_id string, box {BOX}, text string, block_type string, score float, processed boolean"
-)
-_SOURCE = f"Doc_id: string, `Co-ordinates`: {BOX}, Text: string, Type: string, Score: float, Processed: string"
+from paperloom.schemas import ARTICLES, TEXT_BLOCKS
+
+
+@dataclass(frozen=True)
+class RecordFormat:
+    """An index's name and columns, of which the first is the id, and the column in each field of ``_source``."""
 
+    index_name: str
+    columns: str
+    fields: Mapping[str, str]
 
-def write_block_lines(blocks: DataFrame, folder: str, index_name: str = INDEX_NAME) -> None:
-    """Write one line per block to a new folder. By convention, a flag is the string "false" or the boolean true."""
-    flag = F.expr("CASE processed WHEN true THEN true::variant WHEN false THEN 'false'::variant END")
-    source = F.struct(*(F.col(column).alias(field) for field, column in SOURCE_FIELDS.items()))
-    lines = blocks.withColumn("processed", flag).select(
-        F.lit(index_name).alias("_index"), F.col("block_id").alias("_id"), source.alias("_source")
-    )
-    lines.write.json(folder, ignoreNullFields=False)
+    def write(self, rows: DataFrame, folder: str, index_name: str | None = None) -> None:
+        """Write one line per row to a new folder. By convention, a flag is the string "false" or the boolean true."""
+        flag = F.expr("CASE processed WHEN true THEN true::variant WHEN false THEN 'false'::variant END")
+        lines = rows.withColumn("processed", flag).select(
+            F.lit(index_name or self.index_name).alias("_index"),
+            F.col(StructType.fromDDL(self.columns).names[0]).alias("_id"),
+            F.struct(*(F.col(column).alias(field) for field, column in self.fields.items())).alias("_source"),
+        )
+        lines.write.json(folder, ignoreNullFields=False)
 
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Each ``line`` below a folder, whether it ``is_usable``, and its columns. Those that lines lack are null."""
+        columns, source = StructType.fromDDL(self.columns), StructType()
+        for field, column in self.fields.items():
+            source.add(field, "string" if column == "processed" else columns[column].dataType)
+        record = StructType().add("_id", "string").add("_source", source).add("damaged", "string")
+        parsed = F.from_json("value", record, {"columnNameOfCorruptRecord": "damaged"})
+        lines = spark.read.text(folder, recursiveFileLookup=True).select("value", F.inline(F.array(parsed)))
 
-def read_block_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read such lines as block records with a boolean flag. A damaged line fails the read."""
-    lines = spark.read.schema(f"_id string, _source struct<{_SOURCE}>").json(folder, mode="FAILFAST")
-    fields = (F.col("_source")[field].alias(column) for field, column in SOURCE_FIELDS.items())
-    records = lines.select(F.col("_id").alias("block_id"), *fields)
-    return records.withColumn("processed", F.col("processed").cast("boolean"))
+        values = {column: F.col("_source")[field] for field, column in self.fields.items()}
+        values[columns.names[0]] = F.col("_id")
+        has_flag = F.coalesce(values["processed"].isin("true", "false"), F.lit(True))
+        return lines.select(
+            F.col("value").alias("line"),
+            (F.isnull("damaged") & F.isnotnull("_id") & F.isnotnull("_source") & has_flag).alias("is_usable"),
+            *(values.get(column.name, F.lit(None)).try_cast(column.dataType).alias(column.name) for column in columns),
+        )
+
+
+BLOCK_LINES = RecordFormat(
+    "document-index",
+    TEXT_BLOCKS,
+    {
+        "Doc_id": "doc_id",
+        "Co-ordinates": "box",
+        "Text": "text",
+        "Type": "block_type",
+        "Score": "score",
+        "Processed": "processed",
+    },
+)
+ARTICLE_LINES = RecordFormat(
+    "news-index", ARTICLES, {"Link": "link", "Title": "title", "Text": "text", "Processed": "processed"}
+)

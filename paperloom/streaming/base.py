@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: a checkpoint, bounded runs, and writes that are safe to replay."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -19,6 +20,7 @@ _STREAM_SETTINGS = {
     # A batch is cached only for its two or three writes. Compressing it costs as much as decoding it again.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+_POLL_SECONDS = 0.05
 
 type TableSource = DataFrame | Callable[[], DataFrame]
 
@@ -28,6 +30,26 @@ def current_rows(table: TableSource) -> DataFrame:
     return table if isinstance(table, DataFrame) else table()
 
 
+def await_end(query: StreamingQuery, time_limit: float | None = None) -> None:
+    """Wait for a query to end, or stop it after ``time_limit`` seconds. Its failure is raised here.
+
+    The batch that is under way at the limit is finished, so that runs make progress however long a batch takes.
+    """
+    try:
+        if time_limit is None:
+            query.awaitTermination()
+            return
+        deadline, reported = time.monotonic() + time_limit, None
+        while not query.awaitTermination(_POLL_SECONDS):
+            latest = (progress := query.lastProgress) and progress.timestamp
+            if time.monotonic() < deadline:
+                reported = latest
+            elif latest != reported or query.status["message"].startswith("Waiting"):
+                return
+    finally:
+        query.stop()
+
+
 class StreamJob(ABC):
     """A streaming query whose micro-batches are written to the tables of a warehouse.
 
@@ -66,9 +88,15 @@ class StreamJob(ABC):
         with with_defaults(source.sparkSession, _STREAM_SETTINGS):
             return writer.start()
 
-    def run(self, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> None:
-        """Like :meth:`start`, but wait for the query to end. Its failure is raised here."""
-        self.start(source, checkpoint, every).awaitTermination()
+    def run(
+        self,
+        source: DataFrame,
+        checkpoint: str | None = None,
+        every: str | None = None,
+        time_limit: float | None = None,
+    ) -> None:
+        """Like :meth:`start`, but :func:`await_end`. The next run continues where this one ended."""
+        await_end(self.start(source, checkpoint, every), time_limit)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.is_stateful:

@@ -1,14 +1,22 @@
 """Moving records between topics: sorting out the unusable ones, and forwarding a topic to another system."""
 
-from collections.abc import Mapping
+import logging
+import time
+from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.messages import decode_log
 from paperloom.schemas import TOPIC_RECORDS
+from paperloom.sources.endpoints import Endpoint
 from paperloom.sources.warehouse import Warehouse
-from paperloom.streaming.base import StreamJob
+from paperloom.streaming.base import StreamJob, await_end
+
+RUN_SECONDS = 240.0
+
+log = logging.getLogger(__name__)
 
 
 class DeadLetterStream(StreamJob):
@@ -28,8 +36,28 @@ class DeadLetterStream(StreamJob):
         self.quarantine.append(batch.where(F.isnotnull("reason")), label)
 
 
-def relay_topic(records: DataFrame, checkpoint: str, options: Mapping[str, str], sink: str = "kafka") -> None:
-    """Forward the records not yet forwarded as ``topic``, ``key`` and ``value``. Kafka gets each at least once."""
-    messages = records.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-    writer = messages.writeStream.format(sink).options(checkpointLocation=checkpoint, **options)
-    writer.trigger(availableNow=True).start().awaitTermination()
+def relay_topic(
+    records: DataFrame,
+    sink: Endpoint,
+    checkpoint: str,
+    topics: Sequence[str] | None = None,
+    time_limit: float = RUN_SECONDS,
+    retry_pause: float = 5.0,
+) -> None:
+    """Deliver the records of ``topics``, or of all, as they arrive, for ``time_limit`` seconds, which may be infinite.
+
+    The sink gets the records' columns, with the message as ``key`` and ``value``. A folder gets each record exactly
+    once, and Kafka at least once. A refused delivery is tried again while there is time, and then by the next run.
+    """
+    chosen = records if topics is None else records.where(F.col("topic").isin(list(topics)))
+    writer = sink.stream_writer(chosen.withColumnsRenamed({"msg_key": "key", "msg_value": "value"}))
+    deadline = time.monotonic() + time_limit
+    while True:
+        try:
+            await_end(writer.start(checkpointLocation=checkpoint), deadline - time.monotonic())
+            return
+        except StreamingQueryException as refusal:
+            if time.monotonic() + retry_pause >= deadline:
+                raise
+            log.warning("a delivery failed and will be tried again: %s", refusal)
+            time.sleep(retry_pause)

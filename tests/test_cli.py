@@ -45,11 +45,32 @@ def test_scraped_articles_get_their_scores_written_back(warehouse, run):
 def test_blocks_are_loaded_flagged_and_exported(spark, awkward_dir, run, tmp_path):
     run("load", blocks="$data/text_blocks.parquet")
     run("mark-processed", updates="$data/text_blocks.parquet")
-    run("export", table="blocks", sink="orc", options=json.dumps({"path": f"{tmp_path}/orc"}))
+    for _ in range(2):
+        run("export", table="blocks", sink=json.dumps({"format": "orc", "path": f"{tmp_path}/orc"}))
     exported = spark.read.orc(f"{tmp_path}/orc").select("block_id", "processed")
     assert_matches_sql(exported, awkward_dir, "SELECT block_id, true AS processed FROM text_blocks")
 
 
+def test_streamed_stories_all_get_their_scores(warehouse, run):
+    run("article-stream", pages="$data/page_fetches.parquet", every="1 second", **{"time-limit": "0"})
+    run("sentiment-stream", source="$topics/sentiment-ready", scorer="$data/lexicon.parquet")
+    run("writeback-stream", source="$topics/sentiment-finished")
+    scored = NewsIndex(warehouse).read().where("processed AND polarity IS NOT NULL")
+    assert rows(scored.select("article_id")) == rows(warehouse.open("story_versions").read().select("article_id")) != []
+    assert warehouse.open("quarantine/sentiment_writeback").read().isEmpty()
+
+
+def test_blocks_restored_after_a_reset_are_tagged_again(warehouse, run, tmp_path):
+    run("load", blocks="$data/text_blocks.parquet")
+    run("export-blocks", output=f"{tmp_path}/lines")
+    run("entities", tagger="$data/gazetteer.parquet")
+    n_mentions = warehouse.open("topics/ner-finished").read().count()
+    run("reset-table", table="blocks")
+    run("import-blocks", folder=f"{tmp_path}/lines")
+    run("entities", tagger="$data/gazetteer.parquet")
+    assert warehouse.open("topics/ner-finished").read().count() == 2 * n_mentions > 0
+
+
 def test_stored_scans_are_read_with_the_named_engine(warehouse, run, monkeypatch):
     monkeypatch.setattr("paperloom.functions.adapters.load_tesseract", lambda: lambda crop: "words")
     run("intake", uploads="$data/uploads.parquet")

@@ -20,10 +20,20 @@ from paperloom.operators.search import postings, term_dictionary
 from paperloom.plans import files_sql, layout_sql, news_sql
 from paperloom.plans.defaults import default_scorer, default_tagger
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY, TEXT_BLOCKS
-from paperloom.sources.bulk_json import write_block_lines
+from paperloom.sources.bulk_json import BLOCK_LINES
 from paperloom.sources.inputs import read_table
 from paperloom.sources.stores import BlockIndex, GraphShape, GraphStore, NewsIndex, NodeKind
-from tests.support import Crash, assert_matches_sql, crash_before, frame, published, rows, run_through_crashes
+from paperloom.sources.warehouse import Warehouse
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    crash_before,
+    frame,
+    published,
+    rows,
+    run_through_crashes,
+    work_of,
+)
 
 
 def blocks(*contents: tuple[str, str | None, bool | None]):
@@ -100,6 +110,19 @@ def test_the_entity_job_finishes_a_stopped_run_and_then_writes_nothing(warehouse
     assert set(Path(warehouse.root).rglob("*")) == files
 
 
+def test_the_entity_job_takes_no_more_spark_jobs_for_many_commits_than_for_one(spark):
+    def n_jobs(n_commits: int) -> int:
+        job = EntityJob(Warehouse.scratch(spark), InlineTagger({}))
+        for number in range(n_commits):
+            job.index.blocks.append(blocks((str(number), "1", False)))
+        work = work_of(spark, job.run)
+        assert job.topic.read().count() == n_commits
+        return work.n_jobs
+
+    # One small commit takes a little more, as it is first dealt out to all cores.
+    assert n_jobs(50) <= n_jobs(1)
+
+
 def test_a_partial_update_sets_only_the_flag_and_reports_unknown_ids(warehouse):
     index = BlockIndex(warehouse)
     index.add(blocks(("a", "x", None), ("b", "y", False)))
@@ -110,7 +133,7 @@ def test_a_partial_update_sets_only_the_flag_and_reports_unknown_ids(warehouse):
 
 
 def test_exported_lines_have_the_search_engines_form(spark, tmp_path):
-    write_block_lines(blocks(("a", "x", False), ("b", None, True)), f"{tmp_path}/lines")
+    BLOCK_LINES.write(blocks(("a", "x", False), ("b", None, True)), f"{tmp_path}/lines")
     line = (
         '{"_index":"document-index","_id":"%s","_source":{"Doc_id":"d",'
         '"Co-ordinates":{"x1":1.0,"y1":2.0,"x2":3.0,"y2":4.0},"Text":%s,"Type":"Text","Score":1.0,"Processed":%s}}'
@@ -150,9 +173,10 @@ def test_kept_articles_are_stored_under_their_stable_ids(spark, warehouse, awkwa
     assert rows(kept.select("link", "text")) == rows(articles.select("link", "text").distinct())
 
 
-def test_lost_articles_are_requested_again(spark, warehouse, awkward_dir):
+def test_lost_articles_are_requested_again_once(spark, warehouse, awkward_dir):
     articles = read_table(spark, awkward_dir, "articles")
-    audit = audit_deliveries(warehouse, articles, read_table(spark, awkward_dir, "topic_records"))
+    for _ in range(2):
+        audit = audit_deliveries(warehouse, articles, read_table(spark, awkward_dir, "topic_records"))
     lost = audit.where("status = 'lost'").join(articles, F.col("id") == F.col("article_id"))
     assert published(warehouse, SENTIMENT_REQUEST) == rows(lost.select("id", "text")) != []
 

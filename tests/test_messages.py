@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paperloom.operators.messages import MENTION, MESSAGE_TYPES, complete_messages, decode, encode
+from paperloom.sources.endpoints import Endpoint
 from paperloom.sources.inputs import read_table
 from paperloom.sources.topics import from_kafka_columns
 from paperloom.streaming.relay import relay_topic
@@ -21,6 +22,8 @@ REFUSALS = {
     b'{"docID": "d", "entity": "e", "category": "c': ("malformed", None),
     b'{"docID": "d", "entity": "e", "category": "c"} and more': ("malformed", None),
     b'{"docID": "d"}, {"docID": "e"}': ("malformed", None),
+    b'{"docID": "d", "entity": "e", "category": "c"}],"x":[1': ("malformed", None),
+    b'{"docID": "d", "entity": "e", "category": "c"},{"seal":""}]': ("malformed", None),
     b'{"docID": "\xff"}': ("malformed", None),
     b'{"docId": "d", "entity": "e", "category": "c"}': ("missing_field", "docID"),
     b'{"docID": "d", "entity": null}': ("missing_field", "entity"),
@@ -59,5 +62,5 @@ def test_kafka_columns_come_in_and_go_out_unchanged(spark, warehouse, tmp_path):
     topic.append(from_kafka_columns(frame(columns, [(b"k", b"{}", "t", 2, 7, datetime(2024, 3, 4, 5, tzinfo=UTC))])))
     assert rows(topic.read().drop("record_id")) == [("t", 2, 7, datetime(2024, 3, 4, 5), b"k", b"{}")]
     for _ in range(2):
-        relay_topic(topic.stream(), f"{tmp_path}/checkpoint", {"path": f"{tmp_path}/out"}, sink="parquet")
-    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [("t", b"k", b"{}")]
+        relay_topic(topic.stream(), Endpoint("parquet", f"{tmp_path}/out"), f"{tmp_path}/checkpoint", time_limit=0)
+    assert rows(spark.read.parquet(f"{tmp_path}/out").select("topic", "key", "value")) == [("t", b"k", b"{}")]

@@ -1,7 +1,10 @@
 """Streams give the batch answer when records come out of order, over several runs, with crashes between writes."""
 
 import os
+import time
 from collections import Counter
+from functools import partial
+from threading import Thread
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,16 +18,19 @@ from paperloom.operators.messages import (
     decode,
 )
 from paperloom.operators.models import ModelScorer
+from paperloom.operators.pixels import read_blocks
 from paperloom.plans import files_sql, layout_sql, news_sql, sentiment_sql, topics_sql
 from paperloom.plans.defaults import default_scorer
 from paperloom.schemas import ENTITY_KEY, INPUT_TABLES
+from paperloom.sources.endpoints import Endpoint
 from paperloom.sources.inputs import read_table, stream_parquet
+from paperloom.sources.stores import NewsIndex
 from paperloom.streaming.articles import ArticleStream
-from paperloom.streaming.files import LandingStream, LatencyStream, LayoutStream, landing_files
+from paperloom.streaming.files import LandingStream, LatencyStream, LayoutStream, PixelStream, landing_files
 from paperloom.streaming.mentions import NEW_ENTITY, BurstStream, GraphStream, NewEntityStream, TrendingStream
-from paperloom.streaming.relay import DeadLetterStream
+from paperloom.streaming.relay import DeadLetterStream, relay_topic
 from paperloom.streaming.sentiment import SegmentSentimentStream, SentimentStream, SentimentWindows, SentimentWriteback
-from tests.made_files import jpeg, pdf
+from tests.made_files import drawn_pdf, ink, jpeg, pdf, png
 from tests.support import assert_matches_sql, frame, published, rows, run_through_crashes
 
 
@@ -91,6 +97,7 @@ def test_each_version_of_a_story_is_announced_once(warehouse, awkward_dir, feed)
     columns = "link", "text", "article_id", "title", "n_fetches", "first_seen", "last_seen"
     assert_matches_sql(articles.select(*columns), awkward_dir, news_sql.ARTICLE_STREAM)
     assert published(warehouse, SENTIMENT_REQUEST) == rows(articles.select("article_id", "text"))
+    assert rows(NewsIndex(warehouse).read().select("article_id", "text")) == rows(articles.select("article_id", "text"))
 
 
 @pytest.mark.parametrize(
@@ -155,7 +162,7 @@ def test_late_mentions_count_in_their_own_day(warehouse, awkward_dir, feed):
 
 
 def test_each_new_entity_raises_one_alert(warehouse, awkward_dir, table, feed):
-    sightings = feed(NewEntityStream(warehouse, table("graph_edges"))).first_sightings.read()
+    sightings = feed(NewEntityStream(warehouse, table("graph_edges"))).sightings()
     assert_matches_sql(sightings, awkward_dir, topics_sql.NEW_ENTITIES_STREAM)
     assert published(warehouse, NEW_ENTITY) == rows(sightings.select(ENTITY_KEY))
 
@@ -180,3 +187,60 @@ def test_each_landed_file_is_taken_in_once_however_old_it_is(spark, warehouse, t
     assert rows(stream.arrivals.read().select("file_name", "route", "actual_format")) == arrivals
     assert rows(stream.intake.files.read().select("content")) == [(pdf((9, 9)),)] * 2
     assert Counter(name for name, _ in published(warehouse, NEW_DOCUMENT)) == {"my_scan.PDF": 1, "copy.png": 1}
+
+
+def test_announced_files_are_read_from_their_pixels_once(warehouse):
+    files = [
+        ("drawn", "a.pdf", drawn_pdf(100, 100, "30 70 40 10 re f")),
+        ("blank", "b.png", png(ink(9, 9))),
+        ("cut", "c.png", png(ink(9, 9))[:-5]),
+        ("refused", "d.txt", b"words"),
+        ("lost", "e.pdf", None),
+    ]
+    uploads, topic = frame("doc_id string, filename string, content binary", files), warehouse.topic(NEW_DOCUMENT)
+    stream = PixelStream(warehouse, uploads, partial(read_blocks, load_ocr=lambda: lambda crop: str(crop.shape)))
+    topic.publish(uploads)
+    run_through_crashes(lambda: stream.run(topic.stream()))
+    topic.publish(uploads)
+    stream.run(topic.stream())
+    assert rows(stream.report().select("doc_id", "status", "box.y1", "text", "processed")) == [
+        ("blank", "done", None, None, None),
+        ("cut", "unreadable", None, None, None),
+        ("drawn", "done", 20, "(25, 80)", False),
+        ("lost", "missing_file", None, None, None),
+        ("refused", "unreadable", None, None, None),
+    ]
+    assert published(warehouse, PROCESSED_DOCUMENT) == [("blank",), ("drawn",)]
+    assert stream.quarantine.read().count() == 6
+
+
+def test_a_run_ends_at_its_time_limit_and_the_next_takes_the_rest(spark, warehouse, table, tmp_path):
+    records, stream = table("topic_records"), DeadLetterStream(warehouse)
+    records.repartition(4).write.parquet(f"{tmp_path}/source")
+    n_handled = []
+    for time_limit in (0, None):
+        stream.run(stream_parquet(spark, f"{tmp_path}/source", records.schema, 1), time_limit=time_limit)
+        n_handled.append(stream.usable.read().count() + stream.quarantine.read().count())
+    assert 0 < n_handled[0] < n_handled[1] == records.count()
+
+
+def test_the_relay_tries_a_refused_delivery_again_and_takes_what_arrives_meanwhile(spark, warehouse, tmp_path):
+    topic, ids = warehouse.topic(PROCESSED_DOCUMENT), frame("doc_id string", [("a",)])
+    sink, refused = Endpoint("parquet", f"{tmp_path}/out"), tmp_path / "refused"
+
+    @F.udf("boolean")
+    def refuse_once():
+        if not refused.exists():
+            refused.touch()
+            raise OSError("the sink is down")
+        return True
+
+    def publish_after_the_refusal():
+        while not refused.exists():
+            time.sleep(0.1)
+        topic.publish(ids)
+
+    topic.publish(ids)
+    Thread(target=publish_after_the_refusal, daemon=True).start()
+    relay_topic(topic.stream().where(refuse_once()), sink, f"{tmp_path}/checkpoint", time_limit=15, retry_pause=0)
+    assert rows(spark.read.parquet(sink.path).select("partition_no")) == [(0,), (1,)]
