@@ -42,14 +42,16 @@ def upload_progress(uploads: DataFrame, records: DataFrame, blocks: DataFrame, e
     traces = (
         messages.agg(F.some(F.col("topic") == PROCESSED_DOCUMENT.topic).alias("is_laid_out")),
         blocks.groupBy("doc_id").agg(
-            F.count("*").alias("n_blocks"), F.count_if(~F.col("processed")).alias("n_pending")
+            F.count("*").alias("n_blocks"),
+            F.count_if(~F.col("processed")).alias("n_pending"),
+            F.count_if("processed").alias("n_processed"),
         ),
         edges.groupBy("doc_id").agg(F.count_distinct(*ENTITY_KEY).alias("n_entities")),
     )
     stage = (
         F.when(F.isnotnull("error"), "refused")
         .when(F.isnotnull("n_entities"), "in_graph")
-        .when(F.col("n_pending") == 0, "tagged")
+        .when(F.col("n_processed") == F.col("n_blocks"), "tagged")
         .when(F.isnotnull("n_blocks") | F.col("is_laid_out"), "laid_out")
         .when(F.isnotnull("is_laid_out"), "announced")
         .otherwise("stored")

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.operators.entities import Tagger
 from paperloom.operators.groups import top_per_group
 from paperloom.operators.sentiment import Scorer
-from paperloom.schemas import EDGE_KEY, ENTITY_KEY
+from paperloom.schemas import EDGE_KEY, ENTITY_KEY, PAGE_KEY
+
+_STRETCH_CHARS = 64
 
 
 def enrich(rows: DataFrame, key: Sequence[str], tagger: Tagger, scorer: Scorer) -> DataFrame:
@@ -34,6 +36,44 @@ def document_mentions(blocks: DataFrame, tagger: Tagger) -> DataFrame:
     return tagger.mentions(blocks.where(F.isnotnull("doc_id")).select("block_id", "doc_id", "text"), ["block_id"])
 
 
+def locate_mentions(words: DataFrame, tagger: Tagger) -> DataFrame:
+    """Where each mention stands on its page: for each of its lines, the box around the words that it touches.
+
+    Mentions meet words in an equi-join on short stretches of the page's text, so the work is linear in a page's length.
+    """
+
+    def stretches(start: str, end: str) -> Column:
+        return F.explode(F.sequence(F.expr(f"{start} DIV {_STRETCH_CHARS}"), F.expr(f"{end} DIV {_STRETCH_CHARS}")))
+
+    in_page = Window.partitionBy(*PAGE_KEY).orderBy("word_no")
+    separator = F.when(F.lag("line_no").over(in_page) == F.col("line_no"), " ").otherwise("\n")
+    placed = (
+        words.where("word != ''")
+        .drop("confidence")
+        .repartition(*PAGE_KEY)
+        .distinct()
+        .withColumn("piece", F.concat(separator, "word"))
+        .withColumn("word_end", F.sum(F.length("word") + 1).over(in_page))
+        .withColumn("word_start", F.col("word_end") - F.length("word"))
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("word_no", "piece"))).piece, "").alias("text")
+    number = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy("start_pos")) - 1
+    spans = tagger.spans(placed.groupBy(*PAGE_KEY).agg(text), PAGE_KEY).withColumn("mention_no", number)
+    # A word and a mention that share several stretches are paired in the first of them.
+    is_first_shared = F.expr(f"stretch = greatest(word_start, start_pos) DIV {_STRETCH_CHARS}")
+    return (
+        spans.withColumn("stretch", stretches("start_pos", "end_pos"))
+        .join(placed.withColumn("stretch", stretches("word_start", "word_end")), [*PAGE_KEY, "stretch"])
+        .where(F.expr("word_start < end_pos AND start_pos < word_end") & is_first_shared)
+        .groupBy(*PAGE_KEY, "mention_no", "line_no", *ENTITY_KEY)
+        .agg(
+            F.count("*").cast("int").alias("n_words"),
+            *(F.min(corner).alias(corner) for corner in ("x1", "y1")),
+            *(F.max(corner).alias(corner) for corner in ("x2", "y2")),
+        )
+    )
+
+
 def top_entities(mentions: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` entities of each category that appear in the most documents."""
     reach = mentions.groupBy(*ENTITY_KEY).agg(

@@ -33,6 +33,11 @@ def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_tagger(spark, data_dir).spans(fields, key).select(*key, "start_pos", "end_pos", "entity", "category")
 
 
+def locate_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every entity stands on the scanned pages, as one box per line, for highlighting or blacking out."""
+    return mentions.locate_mentions(read_table(spark, data_dir, "ocr_words"), default_tagger(spark, data_dir))
+
+
 def sql_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's entities as one JSON value, by calling entity extraction from SQL."""
     default_tagger(spark, data_dir).register(spark, "extract_entities")

@@ -97,3 +97,17 @@ FROM labelled
 FULL JOIN {mentions("(SELECT sample_id, text FROM samples)")} USING (sample_id, start_pos, end_pos, category)
 GROUP BY category
 """
+
+_PAGE_TEXTS = "(SELECT doc_id, page_no, string_agg(piece, '' ORDER BY word_no) AS text FROM placed GROUP BY ALL)"
+LOCATE_MENTIONS = f"""
+WITH placed AS (
+    SELECT *, if(lead(line_no) OVER page = line_no, word || ' ', word || chr(10)) AS piece,
+        sum(length(word) + 1) OVER page - 1 AS word_end
+    FROM (SELECT DISTINCT * FROM ocr_words WHERE word <> '')
+    WINDOW page AS (PARTITION BY doc_id, page_no ORDER BY word_no)
+)
+SELECT doc_id, page_no, mention_no, line_no, entity, category, count(*)::INT AS n_words,
+    min(x1) AS x1, min(y1) AS y1, max(x2) AS x2, max(y2) AS y2
+FROM {mentions(_PAGE_TEXTS)} JOIN placed USING (doc_id, page_no)
+WHERE word_end - length(word) < end_pos AND start_pos < word_end GROUP BY ALL
+"""

@@ -77,7 +77,7 @@ WITH messages AS (SELECT topic, body ->> 'docId' AS subject FROM {RECORDS})
 SELECT doc_id, CASE
         WHEN doc_id NOT IN (SELECT doc_id FROM {ACCEPTED_UPLOADS}) THEN 'refused'
         WHEN n_entities > 0 THEN 'in_graph'
-        WHEN n_blocks > 0 AND n_pending = 0 THEN 'tagged'
+        WHEN n_blocks > 0 AND n_processed = n_blocks THEN 'tagged'
         WHEN n_blocks > 0 OR doc_id IN (SELECT subject FROM messages WHERE topic = 'processed-document') THEN 'laid_out'
         WHEN doc_id IN (SELECT subject FROM messages WHERE topic = 'new-document') THEN 'announced'
         ELSE 'stored' END AS stage,
@@ -86,6 +86,7 @@ FROM (
     SELECT doc_id,
         (SELECT count(*) FROM text_blocks WHERE doc_id = u.doc_id) AS n_blocks,
         (SELECT count(*) FROM text_blocks WHERE doc_id = u.doc_id AND NOT processed) AS n_pending,
+        (SELECT count(*) FROM text_blocks WHERE doc_id = u.doc_id AND processed) AS n_processed,
         (SELECT count(*) FROM {DISTINCT_EDGES} WHERE doc_id = u.doc_id) AS n_entities
     FROM uploads u
 )

@@ -86,3 +86,14 @@ def test_markup_that_the_end_cuts_off_is_dropped(ending):
 
 def test_deep_nesting_and_stray_end_tags_take_linear_time():
     assert read_page("<h1>" + "<b>" * 50_000 + "</i>" * 50_000 + "deep", PLAIN)["title"] == "deep"
+
+
+def test_an_oversized_character_reference_is_replaced():
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    content = read_page(f'<h1>{huge}{padded}</h1><li><a href="{huge}">', PLAIN)
+    assert content["title"] == "�A" and content["hrefs"] == ["�"]
+
+
+def test_a_parameter_named_like_a_character_stays_in_its_link():
+    content = read_page('<li><a href="?id=1&region=uk&copy=2&amp;x=&eacute;&reg">', PLAIN)
+    assert content["hrefs"] == ["?id=1&region=uk&copy=2&x=é®"]
