@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import terms_sql
 from paperloom.learning.training import training_set
-from paperloom.operators.models import SCORES
 from paperloom.operators.sentiment import Scorer
 
 RANGES = {"polarity": (-1.0, 1.0), "subjectivity": (0.0, 1.0)}
@@ -61,20 +58,21 @@ class LearnedScorer(Scorer):
         return scored.drop("_features")
 
     def register(self, spark: SparkSession, name: str = "sentiment") -> None:
-        models = spark.sparkContext.broadcast([(m.coefficients.toArray(), m.intercept) for m in self._models.values()])
+        def rating(measure: str, low: float, high: float) -> str:
+            # A model has a fixed number of weights, so they can always be part of the expression.
+            model = self._models[measure]
+            listed = ",".join(f"{weight:.12g}" for weight in model.coefficients.toArray())
+            weights = f"from_json('[{listed}]', 'array<double>')"
+            total = f"aggregate(features, {model.intercept}d, (total, feature) -> total + {weights}[feature])"
+            return f"if(features IS NULL, NULL, greatest({low}d, least({high}d, {total}))) AS {measure}"
 
-        @F.arrow_udf(SCORES)
-        def weigh(features: pa.Array) -> pa.Array:
-            texts, numbers = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
-            sums = (np.bincount(texts, weights[numbers], len(features)) + base for weights, base in models.value)
-            is_null = features.is_null().to_numpy(zero_copy_only=False)
-            scores = [pa.array(total.clip(*limits), mask=is_null) for total, limits in zip(sums, RANGES.values())]
-            return pa.StructArray.from_arrays(scores, list(RANGES))
-
-        spark.udf.register(f"{name}_of_features", weigh)
         # This numbers the features as ``HashingTF`` does.
         features = f"array_distinct(transform({_HASHES_SQL}, hashed -> pmod(hash(hashed), {_N_FEATURES})))"
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING) RETURN `{name}_of_features`({features})")
+        ratings = ", ".join(rating(measure, *limits) for measure, limits in RANGES.items())
+        spark.sql(f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING)
+            RETURN transform(array({features}), features -> struct({ratings}))[0]
+        """)
 
 
 def held_out_errors(predictions: DataFrame, test: DataFrame, train: DataFrame) -> DataFrame:

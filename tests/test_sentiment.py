@@ -45,7 +45,7 @@ def test_hits_are_modified_clamped_and_averaged(texts, limit, kind):
 def test_sql_callers_get_the_same_scores(spark, texts, n_more):
     more = [(f"word{number}", "opinion", 0.1, 0.1, 1.0) for number in range(n_more)]
     lexicon_scorer(frame(LEXICON, WORDS + more)).register(spark, "tone_of")
-    scored = spark.sql("SELECT tone_of(text) FROM {texts} ORDER BY id", texts=texts).collect()
+    scored = spark.sql("SELECT tone_of(text), tone_of(upper(text)).polarity FROM {t} ORDER BY id", t=texts).collect()
     assert [tuple(row[0]) for row in scored] == [pytest.approx(scores) for scores in SCORES.values()]
 
 
