@@ -36,6 +36,8 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
             .where("leader != other")
             .select(F.least("leader", "other").alias("low"), F.greatest("leader", "other").alias("high"))
             .distinct()
+            # A task that is run again must cut the same chunks, or its stars would not fit those already read.
+            .sortWithinPartitions("low", "high")
         )
 
     components = levels.pop().toDF("node", "component")
