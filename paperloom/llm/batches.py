@@ -13,7 +13,8 @@ from pyspark.sql.types import DataType
 from paperloom.llm.kernels.arrays import bounded_slices
 from paperloom.session import ship_package
 
-PIECE_BYTES = 1 << 20
+# Small enough for the arrays made from a piece to stay in the processor's cache.
+PIECE_BYTES = 1 << 18
 
 
 def pieces_of(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:

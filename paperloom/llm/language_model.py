@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.llm.batches import map_batches, map_groups, pieces_of, sum_vectors, text_function
+from paperloom.llm.batches import map_batches, map_groups, pieces_of, sum_vectors
 from paperloom.llm.kernels import gru
 from paperloom.llm.kernels.arrays import list_array, offsets_of, row_sums
 from paperloom.llm.kernels.words import binary_array
@@ -88,9 +88,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     weights = gru.Weights.initial(training.shape, vocabulary.frequencies, training.seed)
 
     n_shards = training.rounds * max(1, math.ceil(vocabulary.n_tokens / training.rounds / training.tokens_per_shard))
-    encode = text_function(spark, partial(_units, spark.sparkContext.broadcast(vocabulary)), "binary", WORD_PIECE_BYTES)
-    draw = F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw")
-    encoded = texts.select(draw, encode("text").alias("units"))
+    drawn = texts.select(F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw"), "text")
+    encoded = map_batches(drawn, partial(_units, spark.sparkContext.broadcast(vocabulary)), "draw bigint, units binary")
     with Intermediates(spark) as steps:
         sharded = steps.materialize(encoded).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
         for round_no in range(training.rounds):
@@ -102,9 +101,10 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     return LanguageModel(counts, vocabulary, weights)
 
 
-def _units(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
-    encoded = vocabulary.value.encode(texts)
-    return binary_array(encoded.units, encoded.units.itemsize * offsets_of(encoded.words.per_text + 1))
+def _units(vocabulary: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:
+    for piece in pieces_of(batch["text"], WORD_PIECE_BYTES):
+        encoded = vocabulary.value.encode(batch["text"][piece])
+        yield [batch["draw"][piece], binary_array(encoded.units, encoded.units.itemsize * encoded.unit_offsets)]
 
 
 def _train_shard(shard: pa.Table, start: np.ndarray, training: Training, rate: float) -> list:
@@ -121,12 +121,11 @@ def _score_batch(shared: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:
     pieces = []
     for piece in pieces_of(batch["text"], WORD_PIECE_BYTES):
         encoded = vocabulary.encode(batch["text"][piece])
-        words, is_rare = encoded.words, encoded.common_rows < 0
-        n_tokens, n_rare = words.per_text + 1, row_sums(is_rare, words.first)
-        n_known = words.per_text - n_rare + (vocabulary.n_texts > 0)
-        log_counts = row_sums(log_common_counts[encoded.common_rows], words.first, np.float64)
-        log_mass = row_sums(np.log10(vocabulary.mass)[encoded.units], offsets_of(n_tokens), np.float64)
-        rare_words = list_array(words.to_arrow().filter(is_rare).cast(pa.binary()), offsets_of(n_rare))
+        n_tokens, n_rare = np.diff(encoded.unit_offsets), row_sums(encoded.common_rows < 0, encoded.word_offsets)
+        n_known = n_tokens - n_rare - (vocabulary.n_texts == 0)
+        log_counts = row_sums(log_common_counts[encoded.common_rows], encoded.word_offsets, np.float64)
+        log_mass = row_sums(np.log10(vocabulary.mass)[encoded.units], encoded.unit_offsets, np.float64)
+        rare_words = list_array(encoded.rare_words.cast(pa.binary()), offsets_of(n_rare))
         pieces.append((encoded.units, n_tokens, n_known, log_counts, log_mass, rare_words))
     if pieces:
         *numbers, rare_words = zip(*pieces)

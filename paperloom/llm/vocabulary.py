@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.batches import map_batches, pieces_of
+from paperloom.llm.kernels.arrays import offsets_of
 from paperloom.llm.kernels.gru import END
-from paperloom.llm.kernels.words import Words
+from paperloom.llm.kernels.words import SPACE, Words, utf8
 from paperloom.storage import materialize
 
-WORD_PIECE_BYTES = 4 << 20
+WORD_PIECE_BYTES = 8 << 20
 _MAX_COMMON_WORD_BYTES = 64
 _N_ENDINGS = 1 << 16
 
@@ -33,11 +34,16 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Encoded:
-    """The ``units`` of some texts, end tokens included, and for their ``words`` a row of the common words or -1."""
+    """Some texts' ``units`` with their end tokens, and for each word its row of the common words, or -1 if rare."""
 
-    words: Words
-    common_rows: np.ndarray
     units: np.ndarray
+    word_offsets: np.ndarray
+    common_rows: np.ndarray
+    rare_words: pa.Array
+
+    @property
+    def unit_offsets(self) -> np.ndarray:
+        return self.word_offsets + np.arange(len(self.word_offsets))
 
 
 @dataclass(frozen=True)
@@ -91,26 +97,33 @@ class Vocabulary:
         return cls(n_tokens, n_distinct, n_texts, *tables)
 
     def encode(self, texts: pa.Array) -> Encoded:
-        words = Words.of(pc.ascii_lower(texts))
-        rows = pc.index_in(words.to_arrow(), self.common).fill_null(-1).to_numpy()
-        units = self.ending_units[_endings(words)]
-        units[rows >= 0] = self.common_units[rows[rows >= 0]]
-        return Encoded(words, rows, np.insert(units, words.first[1:], END))
+        words, offsets = _split(texts)
+        rows = pc.index_in(words, self.common).fill_null(-1).to_numpy()
+        rare_words = words.filter(rows < 0).combine_chunks()
+        units = np.append(self.common_units, np.uint16(END))[rows]
+        units[rows < 0] = self.ending_units[_endings(rare_words)]
+        return Encoded(np.insert(units, offsets[1:], END), offsets, rows, rare_words)
+
+
+def _split(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """All words of the texts, and the offsets that cut them into texts."""
+    pieces = (Words.of(pc.ascii_lower(texts[piece])) for piece in pieces_of(texts))
+    words, counts = zip(*((piece.to_arrow(), piece.per_text) for piece in pieces))
+    return pa.chunked_array(words), offsets_of(np.concatenate(counts))
 
 
-def _endings(words: Words) -> np.ndarray:
+def _endings(words: pa.Array) -> np.ndarray:
     """The last two bytes of each word as a number. A space stands before a word of one byte."""
-    return words.data[words.starts[1:] - 3].astype(np.int32) << 8 | words.data[words.starts[1:] - 2]
+    data, offsets = utf8(words)
+    before_last = np.where(np.diff(offsets) > 1, data[offsets[1:] - 2], SPACE)
+    return before_last.astype(np.int32) << 8 | data[offsets[1:] - 1]
 
 
 def _count_batch(batch: pa.RecordBatch) -> Iterator[list]:
     yield [[b""], [0], [batch.num_rows]]
-    for piece in pieces_of(batch["text"], WORD_PIECE_BYTES):
-        words = Words.of(pc.ascii_lower(batch["text"][piece]))
-        encoded = words.to_arrow().dictionary_encode()
-        numbers, endings = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int32)
-        endings[numbers] = _endings(words)
-        yield [encoded.dictionary, endings, np.bincount(numbers)]
+    for piece in pieces_of(batch["text"], 2 * WORD_PIECE_BYTES):
+        words, counts = pc.value_counts(_split(batch["text"][piece])[0]).flatten()
+        yield [words, _endings(words), counts]
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
