@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.llm.batches import map_pieces
@@ -24,13 +24,13 @@ from paperloom.operators.groups import broadcast_if_small
 from paperloom.sources.inputs import spread
 from paperloom.storage import Intermediates, materialize
 
-MAX_RUNS_PER_ANCHOR = 10_000
+MAX_ANCHOR_BYTES = 1 << 19
 _RUNS = "anchor bigint, run string, address bigint, text_hash bigint, start int"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string, removed array<struct<start: int, end: int>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, max_runs_per_anchor: int = MAX_RUNS_PER_ANCHOR, **sketch_options
+    docs: DataFrame, window: int = 35, max_anchor_bytes: int = MAX_ANCHOR_BYTES, **sketch_options
 ) -> DataFrame:
     """Remove each word in a ``window`` of words that also starts anywhere else, in the same document or another.
 
@@ -39,7 +39,7 @@ def remove_repeated_passages(
     compared unchanged. A null text has no words. Repeated rows repeat each other, so they lose all their windows. Null
     ids are allowed, other columns are ignored, and no rows give no rows.
 
-    ``max_runs_per_anchor`` and the options of :func:`suspect_windows` affect only the cost.
+    ``max_anchor_bytes`` and the options of :func:`suspect_windows` affect only the cost.
     """
     address = F.coalesce("doc_id", F.xxhash64("text")).alias("address")
     texts = docs.select("doc_id", address, text_hash(), "text")
@@ -48,7 +48,7 @@ def remove_repeated_passages(
     with Intermediates(docs.sparkSession) as steps:
         runs = map_pieces(marked.where(F.isnotnull("suspects")), partial(_suspect_runs, window=window), _RUNS)
         runs = steps.materialize(runs.groupBy("anchor", "run").agg(F.count("*").alias("n"), *_only_place()))
-        cleared = materialize(_lone_windows(runs, window, max_runs_per_anchor))
+        cleared = materialize(_lone_windows(runs, window, max_anchor_bytes))
     cleared = cleared.groupBy("address").agg(F.collect_list(F.struct("text_hash", "start")).alias("cleared"))
     return map_pieces(marked.join(cleared, "address", "left"), partial(_cut, window=window), _RESULT)
 
@@ -58,7 +58,7 @@ def _only_place() -> list:
     return [F.min(name).alias(name) for name in ("address", "text_hash", "start")]
 
 
-def _lone_windows(runs: DataFrame, window: int, max_runs_per_anchor: int) -> DataFrame:
+def _lone_windows(runs: DataFrame, window: int, max_anchor_bytes: int) -> DataFrame:
     """The places of the windows whose words occur once in all runs, each of which occurs ``n`` times."""
 
     def lone(runs: DataFrame) -> DataFrame:
@@ -69,13 +69,19 @@ def _lone_windows(runs: DataFrame, window: int, max_runs_per_anchor: int) -> Dat
         groups = windows.groupBy("anchor", "words").agg(F.sum("n").alias("n"), *_only_place())
         return groups.where("n = 1").select("address", "text_hash", "start")
 
-    crowded = materialize(runs.groupBy("anchor").count().where(F.col("count") > max_runs_per_anchor))
+    def lone_at_anchors(runs: DataFrame) -> DataFrame:
+        # An anchor whose runs all occur twice has no lone window, which settles most copied documents at once.
+        gathered = runs.withColumn("fewest", F.min("n").over(Window.partitionBy("anchor")))
+        return lone(gathered.where("fewest = 1"))
+
+    sizes = runs.groupBy("anchor").agg(F.sum(F.octet_length("run")).alias("n_bytes"))
+    crowded = materialize(sizes.where(F.col("n_bytes") > max_anchor_bytes))
     if crowded.isEmpty():
-        return lone(runs.repartition("anchor"))
-    # The runs of a crowded anchor are not brought together. Their windows are shuffled one by one instead.
+        return lone_at_anchors(runs)
+    # The runs of a crowded anchor are not brought together. Their windows are counted in place, and then shuffled.
     crowded = broadcast_if_small(crowded)
-    together = runs.join(crowded, "anchor", "left_anti").repartition("anchor")
-    return lone(together).union(lone(runs.join(crowded, "anchor", "left_semi")))
+    ordinary, scattered = (runs.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
+    return lone_at_anchors(ordinary).union(lone(scattered))
 
 
 def _suspect_starts(batch: pa.RecordBatch, words: Words, window: int) -> np.ndarray:

@@ -37,7 +37,7 @@ def test_odd_rows_and_passages_at_the_window_length(spark, as_on_a_cluster):
 
 @pytest.mark.parametrize(
     ("window", "options"),
-    [(9, {"cells_per_window": 0.01}), (8, {"shard_bytes": 300, "max_runs_per_anchor": 20}), (1, {})],
+    [(9, {"cells_per_window": 0.01}), (8, {"shard_bytes": 300, "max_anchor_bytes": 400}), (1, {})],
     ids=["saturated sketch", "many shards and crowded anchors", "single words"],
 )
 def test_the_result_does_not_depend_on_the_prefilter(spark, window, options):
