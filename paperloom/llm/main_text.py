@@ -29,6 +29,7 @@ from paperloom.sources.inputs import spread
 from paperloom.storage import materialize
 
 HTML_BYTES_PER_SHARD = 6 << 20
+PAGES_PER_SHARD = 500
 _SHARD = ["host", "shard"]
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 _PARSED = f"page_id bigint, url string, page_hash bigint, host string, n_shards bigint, shard bigint, blocks {BLOCKS}"
@@ -80,7 +81,7 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     page_hash = F.xxhash64("page_id", "url", "html")
     host = F.coalesce(F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")), page_hash.cast("string"))
     hosted = pages.select("page_id", "url", page_hash.alias("page_hash"), host.alias("host"), "html")
-    weight = F.zeroifnull(F.octet_length("html")) + 200
+    weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes / PAGES_PER_SHARD))
     sizes = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / shard_bytes).alias("n"))
     large_hosts = broadcast_if_small(materialize(sizes.where("n > 1")))
     sharded = spread(hosted).join(large_hosts, "host", "left").withColumn("n_shards", F.coalesce("n", F.lit(1)))
