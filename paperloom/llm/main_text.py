@@ -30,6 +30,7 @@ from paperloom.storage import materialize
 
 HTML_BYTES_PER_SHARD = 6 << 20
 PAGES_PER_SHARD = 500
+_COPIED_SHARE = 0.8
 _SHARD = ["host", "shard"]
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 _PARSED = f"page_id bigint, url string, page_hash bigint, host string, n_shards bigint, shard bigint, blocks {BLOCKS}"
@@ -100,7 +101,7 @@ class _Streams:
     def __init__(self, pages: pa.Table, length: int):
         blocks, self.blocks_per_page = arrays.flattened(pages["blocks"])
         self.texts, *numbers = blocks.flatten()
-        self.slots, self.roles, self.kinships = (column.to_numpy() for column in numbers)
+        self.slots, self.containers, self.roles, self.kinships = (column.to_numpy() for column in numbers)
         pieces = [Words.of(self.texts[piece]) for piece in [slice(0), *pieces_of(self.texts)]]
         self.sizes = np.concatenate([words.per_text for words in pieces]) + 1
         hashes = np.concatenate([words.hashes() for words in pieces])
@@ -127,6 +128,14 @@ class _Streams:
         """For each block, how many tokens the chosen blocks of its page hold."""
         return arrays.row_sums(self.sizes * chosen, self.first_blocks).repeat(self.blocks_per_page)
 
+    def heaviest(self, groups: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each page's heaviest group of blocks, and whether each block is in such a group."""
+        pages, most = arrays.owners(self.blocks_per_page), np.zeros(len(self.blocks_per_page))
+        numbers = np.unique(pages << 32 | groups, return_inverse=True)[1]
+        totals = np.bincount(numbers, weights)[numbers]
+        np.maximum.at(most, pages, totals)
+        return most, totals == most[pages]
+
 
 def _distinct(pages: pa.Table) -> pa.Table:
     return pages.take(np.unique(pages["page_hash"].to_numpy(), return_index=True)[1])
@@ -165,25 +174,27 @@ def _template_blocks(streams: _Streams, is_common: np.ndarray, is_site_wide: np.
     """Which covered blocks are boilerplate, rather than quotations or parts of a copied article."""
     is_article, is_open = streams.roles == Role.ARTICLE, streams.roles != Role.FURNITURE
     # The article's paragraphs stand in the slot that holds the most text which isn't on nearly every page.
-    page_slots = np.unique(arrays.owners(streams.blocks_per_page) << 32 | streams.slots, return_inverse=True)[1]
     weights = streams.sizes * is_open * np.where(is_site_wide, 1e-6, np.where(is_common, 0.25, 1))
-    slot_weights, heaviest = np.bincount(page_slots, weights)[page_slots], np.zeros(len(streams.blocks_per_page))
-    np.maximum.at(heaviest, arrays.owners(streams.blocks_per_page), slot_weights)
-    is_body = is_article | is_open & (slot_weights == heaviest.repeat(streams.blocks_per_page))
+    is_body = is_article | is_open & streams.heaviest(streams.slots, weights)[1]
 
     n_body = streams.on_page(is_body)
-    is_copy = streams.on_page(is_body & is_common) > 0.8 * n_body
-    is_host_wide_copy = streams.on_page(is_body & is_site_wide) > 0.8 * n_body
-    return is_site_wide & ~(is_host_wide_copy & is_open) | is_common & ~is_body & ~(is_copy & is_open)
+    is_copy = streams.on_page(is_body & is_common) > _COPIED_SHARE * n_body
+    # A page without text of its own is empty, unless most pages are like it: then they are copies of one article.
+    has_no_own_text = streams.on_page(is_body & is_site_wide) > _COPIED_SHARE * n_body
+    is_usual = (arrays.row_sums(has_no_own_text, streams.first_blocks) > 0).mean() > 0.5
+    return is_site_wide & ~(has_no_own_text & is_usual & is_open) | is_common & ~is_body & ~(is_copy & is_open)
 
 
 def _near_headline(streams: _Streams, is_kept: np.ndarray) -> np.ndarray:
-    """Where no article is declared, narrow to the headline's closest ancestor that holds a third of the kept text."""
+    """Where no article is declared, narrow to the headline's closest ancestor that holds a fair amount of kept text.
+
+    That is half of what the fullest container holds. Comments each have their own, so their number doesn't matter.
+    """
     is_text = is_kept & (streams.kinships != HEADLINE)
     order = np.lexsort([-streams.kinships, arrays.owners(streams.blocks_per_page)])
     reached = arrays.offsets_of((streams.sizes * is_text)[order])
-    before, after = reached[streams.first_blocks[:-1]], reached[streams.first_blocks[1:]]
-    pivots = np.maximum(np.searchsorted(reached, before + (after - before) / 3) - 1, streams.first_blocks[:-1])
+    first, enough = streams.first_blocks[:-1], streams.heaviest(streams.containers, streams.sizes * is_text)[0] / 2
+    pivots = np.maximum(np.searchsorted(reached, reached[first] + enough) - 1, first)
     least = streams.kinships[order][pivots.repeat(streams.blocks_per_page)]
     has_headline = streams.on_page(is_kept & ~is_text) > 0
-    return is_kept & ((streams.roles == Role.ARTICLE) | ~has_headline | (streams.kinships >= least))
+    return is_kept & ((streams.roles >= Role.INSET) | ~has_headline | (streams.kinships >= least))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from paperloom.functions.html import attribute_value, decode_text, is_empty_element, split_markup
 
-BLOCKS = "array<struct<text: string, slot: int, role: tinyint, kinship: int>>"
+BLOCKS = "array<struct<text: string, slot: int, container: int, role: tinyint, kinship: int>>"
 HEADLINE = 2**31 - 1
 
 # HTML elements that start a new block, that never show prose, and that hold what surrounds an article.
@@ -35,26 +35,28 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["td", "th"], {"td", "th"}),
     "tr": {"td", "th", "tr"},
 }
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A word of a name such as "user-comments2" or "userComments". Letters inside a generated name like "c3ad9f" are none.
+_NAME_WORD = re.compile(r"(?:(?<![^\W_])(?:[A-Z]?[a-z]++|[A-Z]++)|[A-Z][a-z]{2,}+)(?![0-9]+[A-Za-z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _TELLING = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Role(IntEnum):
-    """What a page's own markup declares a block to be."""
+    """What a page's own markup declares a block to be. An inset is a small box of its own within the article."""
 
-    FURNITURE, UNDECLARED, ARTICLE = range(3)
+    FURNITURE, UNDECLARED, INSET, ARTICLE = range(4)
 
 
 class Block(NamedTuple):
-    """A block's ``slot`` hashes its path of tags and classes.
+    """A block's ``slot`` hashes its path of tags and classes, and ``container`` numbers the element around it.
 
     Its ``kinship`` is the number of ancestors that it shares with the headline, or ``HEADLINE`` for the headline.
     """
 
     text: str
     slot: int
+    container: int
     role: Role
     kinship: int
 
@@ -67,26 +69,30 @@ class _Mark(IntEnum):
 class _Box:
     """A block-level element. The counts cover everything inside it once it is closed."""
 
+    number: int
     parent: "_Box | None"
     tag: str
     mark: _Mark
     slot: int
+    is_styled: bool = False
     n_prose: int = 0
     has_h1: bool = False
+    has_main: bool = False
     is_furniture: bool = False
+    is_inset: bool = False
     main: "_Box | None" = None
     article: "_Box | None" = None
     kinship: int = 0
 
 
 class _Outline:
-    """The ``boxes`` of a page in opening order, and its ``texts``, each with its box and whether it is all link."""
+    """A page's ``title``, its ``boxes`` in opening order, and its ``texts`` with their boxes and if they are links."""
 
     def __init__(self, html: str):
-        self.boxes = [_Box(None, "", _Mark.NONE, 0)]
+        self.title, self.boxes = "", [_Box(0, None, "", _Mark.NONE, 0)]
         self.texts: list[tuple[str, _Box, bool]] = []
         self._box, self._open, self._depth = self.boxes[0], [], Counter()
-        self._pending, self._n_linked, self._n_mute = [], 0, 0
+        self._pending, self._n_linked, self._n_mute, self._n_links = [], 0, 0, 0
         pieces, tags = split_markup(html)
         self._add(pieces[0])
         for (is_end, name, attributes), piece in zip(tags, pieces[1:]):
@@ -96,13 +102,15 @@ class _Outline:
                 self._start(name.lower(), attributes)
             if piece and not self._n_mute:
                 self._add(piece)
+            elif self._depth["title"] and not self.title:
+                self.title = " ".join(decode_text(piece).split())
         self._flush()
         while self._open:
             self._pop()
 
     def _add(self, piece: str) -> None:
         self._pending.append(decode_text(piece))
-        if self._depth["a"]:
+        if self._n_links:
             self._n_linked += len(self._pending[-1].strip())
 
     def _flush(self) -> None:
@@ -120,13 +128,18 @@ class _Outline:
         elif tag == "br":
             self._pending.append(" ")
         if not is_empty_element(tag, attributes):
-            mark, signature = _describe(tag, attributes if _TELLING.search(attributes) else "")
-            is_mute = mark == _Mark.MUTE or (mark == _Mark.SUSPECT and not is_block)
-            self._open.append((tag, is_mute))
+            mark, classes = _describe(tag, attributes if _TELLING.search(attributes) else "")
+            # Highlighted code has spans named "comment" that are part of the text.
+            is_mute = mark == _Mark.MUTE or (mark == _Mark.SUSPECT and not (is_block or self._depth["pre"]))
+            is_link = tag == "a" and "href" in attributes.lower()
+            self._open.append((tag, is_mute, is_link))
             self._depth[tag] += 1
             self._n_mute += is_mute
+            self._n_links += is_link
             if is_block:
-                self._box = _Box(self._box, tag, mark, zlib.crc32(signature, self._box.slot) >> 1, has_h1=tag == "h1")
+                slot = zlib.crc32(f"{tag} {classes}".encode(), self._box.slot) >> 1
+                self._box = _Box(len(self.boxes), self._box, tag, mark, slot, is_styled=tag == "div" or bool(classes))
+                self._box.has_h1, self._box.has_main = tag == "h1", mark == _Mark.MAIN
                 self.boxes.append(self._box)
 
     def _end(self, tag: str) -> None:
@@ -137,14 +150,16 @@ class _Outline:
             self._flush()
 
     def _pop(self) -> str:
-        tag, is_mute = self._open.pop()
+        tag, is_mute, is_link = self._open.pop()
         self._depth[tag] -= 1
         self._n_mute -= is_mute
+        self._n_links -= is_link
         if tag in _BLOCK_TAGS:
             self._flush()
             closed, self._box = self._box, self._box.parent
             self._box.n_prose += closed.n_prose
             self._box.has_h1 |= closed.has_h1
+            self._box.has_main |= closed.has_main
         return tag
 
 
@@ -154,23 +169,38 @@ def page_blocks(html: str | None) -> list[Block]:
     _inherit_marks(outline.boxes)
     candidates = [box for _, box, is_link in outline.texts if not box.is_furniture and not is_link]
     articles = {box.article for box in candidates if box.article}
-    declared = {box for box in articles if box.has_h1} or articles or {box.main for box in candidates if box.main}
-    headings = [box for box in outline.boxes if box.tag == "h1" and not box.is_furniture]
-    headline = next((box for box in headings if declared & {box.article, box.main}), headings[-1] if headings else None)
+    headline = _find_headline(outline, within=articles)
+    titled = {box for box in articles if box.has_h1 or (headline and box is headline.article)}
+    declared = titled or articles or {box.main for box in candidates if box.main}
     _measure_kinship(outline.boxes, headline)
 
     def role(box: _Box, is_link: bool) -> Role:
         if box.article in declared and not box.is_furniture:
-            return Role.ARTICLE
+            return Role.INSET if box.is_inset else Role.ARTICLE
         is_aside = box.is_furniture or is_link or (declared and box.main not in declared)
         return Role.FURNITURE if is_aside and box is not headline else Role.UNDECLARED
 
-    return [Block(text, box.slot, role(box, is_link), box.kinship) for text, box, is_link in outline.texts]
+    return [
+        Block(text, box.slot, (box.parent or box).number, role(box, is_link), box.kinship)
+        for text, box, is_link in outline.texts
+    ]
+
+
+def _find_headline(outline: _Outline, within: set[_Box]) -> _Box | None:
+    """The heading that the page's title repeats, or else an ``h1``. One ``within`` an article comes first."""
+
+    def likeness(text: str) -> int:
+        return len(text) if text in outline.title and 3 * len(text) > len(outline.title) else 0
+
+    headings = ((text, box) for text, box, _ in outline.texts if box.tag in ("h1", "h2", "h3") and not box.is_furniture)
+    eligible = ((text, box) for text, box in headings if box.tag == "h1" or likeness(text))
+    ranks = {box: (box.article in within, likeness(text)) for text, box in eligible}
+    return max(ranks, key=ranks.get, default=None)
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[_Mark, bytes]:
-    """What a start tag says about its element, and its name and classes without their numbers."""
+def _describe(tag: str, attributes: str) -> tuple[_Mark, str]:
+    """What a start tag says about its element, and its classes without their numbers."""
     classes, name, role, style = (attribute_value(attributes, key) or "" for key in ("class", "id", "role", "style"))
     words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", f"{classes} {name} {role}"))}
     if tag in ("html", "body"):
@@ -187,7 +217,7 @@ def _describe(tag: str, attributes: str) -> tuple[_Mark, bytes]:
         mark = _Mark.HEADER
     else:
         mark = _Mark.ARTICLE if "article" in (tag, role) else _Mark.NONE
-    return mark, " ".join([tag, *_NAME_WORD.findall(classes)]).encode()
+    return mark, " ".join(re.findall("[A-Za-z]+", classes))
 
 
 def _inherit_marks(boxes: list[_Box]) -> None:
@@ -196,13 +226,17 @@ def _inherit_marks(boxes: list[_Box]) -> None:
         box.main = parent.main or (box if box.mark == _Mark.MAIN else None)
         box.article = parent.article or (box if box.mark == _Mark.ARTICLE else None)
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        wraps_page = box.has_h1 and 2 * box.n_prose > boxes[0].n_prose
+        wraps_page = box.has_main or (box.has_h1 and 4 * box.n_prose > boxes[0].n_prose)
         box.is_furniture = (
             parent.is_furniture
             or box.mark == _Mark.FURNITURE
             or (box.mark == _Mark.SUSPECT and not wraps_page)
             or (box.mark == _Mark.HEADER and not (box.article or box.main))
+            # An article within an article is how HTML marks a reader's comment.
+            or (box.mark == _Mark.ARTICLE and box.article is not box and box.article.has_h1 and not box.has_h1)
         )
+        is_minor = box.article is not None and not box.has_h1 and 2 * box.n_prose < box.article.n_prose
+        box.is_inset = parent.is_inset or (box.is_styled and is_minor)
 
 
 def _measure_kinship(boxes: list[_Box], headline: _Box | None) -> None:

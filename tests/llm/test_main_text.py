@@ -26,6 +26,9 @@ BY_MARKUP = {
     "<form><div class='page has-sidebar'><h1>Title</h1>text<div class=sidebar>x</div></div></form>": "Title text",
     "<div><div><h1>Title</h1><p>a long text of words</div><div><p>a remark</div></div>": "Title a long text of words",
     "<p hidden>no<p style='display: none'>no<p>yes<table><tr><td>a<td>b<tr><td>c</table><p cut=": "yes a b c",
+    "<title>Story - Site</title><h1>Site</h1><div><h2>Story</h2><p>text</div><div><p>me</div><div><p>too": "Story text",
+    "<article><h1>Title</h1><p>text<article>me too</article></article>": "Title text",
+    "<a name=top><div class=c3ad9f><pre>x <span class=comment># y</span></pre></div>": "x # y",
     "<nav>only a menu</nav>": "",
     "no markup, 1 < 2": "no markup, 1 < 2",
 }
@@ -76,6 +79,12 @@ def test_repetition_alone_reveals_a_template_and_spares_quotations(spark, as_on_
     assert texts_of(site(pages), shard_bytes=shard_bytes) == list(map(" ".join, articles))
 
 
+def test_an_inset_that_recurs_goes_and_a_page_of_template_alone_is_empty(spark):
+    top, advert, own = prose(20, 30), prose(21, 10), [prose(i, 40) for i in range(9)]
+    pages = [f"<p>{top}<article><p>{text}</p><div>{advert * (i < 2)}</div></article>" for i, text in enumerate(own)]
+    assert texts_of(site([*pages, f"<p>{top}"])) == [*own, ""]
+
+
 def test_repeats_count_only_within_a_host_and_across_distinct_pages(spark):
     notice, own = prose(1, 10), [prose(2 + i, 30) for i in range(4)]
     urls = ["https://www.A.example:8080/1", "//a.example?2", "https://b.example/3", None]
