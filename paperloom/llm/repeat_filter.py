@@ -35,7 +35,9 @@ def suspect_windows(
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     n_shards = math.ceil((n_bytes or 1) / shard_bytes)
     sketch = partial(_partition_sketches, window=window, n_shards=n_shards)
-    messages = map_batches(texts.select("address", "text"), sketch, _MESSAGE)
+    # A task that is run again must cut the same partitions, or some shards would hold messages that others contradict.
+    in_order = texts.select("address", "text").sortWithinPartitions("address", "text")
+    messages = map_batches(in_order, sketch, _MESSAGE)
     merge = partial(_merge_and_estimate, cells_per_window=cells_per_window)
     replies = map_groups(messages, ["shard"], merge, "origin bigint, places binary")
     ranges = map_groups(replies, ["origin"], _as_ranges, "address bigint, suspects array<struct<start: int, n: int>>")
