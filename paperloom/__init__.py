@@ -1,3 +1,3 @@
 """Paperloom turns scanned files and news pages into text blocks, entities, sentiment and a graph, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

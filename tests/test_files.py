@@ -1,5 +1,6 @@
 import math
 import os
+import re
 import uuid
 from collections import Counter
 from functools import partial
@@ -19,7 +20,8 @@ from paperloom.jobs.blocks import ingest_scans, store_detections
 from paperloom.operators import pixels
 from paperloom.operators.messages import PROCESSED_DOCUMENT
 from paperloom.operators.uploads import NO_FILE, WRONG_TYPE, upload_error
-from paperloom.plans.files import detect_layout
+from paperloom.plans.files import detect_layout, pixel_ingest_stream
+from paperloom.plans.shared_sql import RECORDS
 from paperloom.sources.stores import BlockIndex
 from tests.made_files import drawn_pdf, ink, jpeg, pdf_of, png
 from tests.support import frame, published, rows, run_sql
@@ -92,6 +94,26 @@ def test_detected_boxes_equal_a_row_by_row_scan(spark, sample_dir):
     assert rows(detect_layout(spark, sample_dir)) == expected != []
 
 
+def test_the_blocks_of_announced_pdfs_equal_bands_of_their_rectangles(spark, sample_dir):
+    announced = f"""
+        SELECT doc_id, content FROM uploads
+        WHERE filename ILIKE '%.pdf' AND regexp_matches(content::VARCHAR, '^%PDF-.*%%EOF') AND doc_id IN (
+            SELECT body ->> 'docId' FROM {RECORDS} WHERE topic = 'new-document' AND (body ->> 'filename') IS NOT NULL)
+    """
+    files, expected = dict(rows(run_sql(sample_dir, announced))), []
+    for doc_id, content in files.items():
+        pages = re.findall(rb"/MediaBox \[0 0 (\d+) (\d+)\].*?stream(.*?)endstream", content, re.DOTALL)
+        for page_no, (width, height, drawing) in enumerate(pages):
+            bars = (map(int, bar.split()) for bar in drawing.split(b"re f")[:-1])
+            black = ink(int(width), int(height), *((x, y, x + across, y + up) for x, y, across, up in bars))[::-1]
+            for block_no, (x1, y1, x2, y2, score, _) in enumerate(detect_ink(np.where(black, 0, 255))):
+                crop = black[y1 : y2 + 15, max(x1 - 20, 0) : x2 + 20]
+                text = f"{crop.shape[1]} {crop.shape[0]} {crop.sum()}"
+                expected += [(doc_id, "done", page_no, block_no, x1, y1, x2, y2, text)] if score > 0.5 else []
+    blocks = rows(pixel_ingest_stream(spark, sample_dir).where("text IS NOT NULL").drop("score"))
+    assert [block for block in blocks if block[0] in files] == expected != []
+
+
 def test_a_decoder_that_fails_midway_gives_one_error_row(spark):
     def decode(route, content):
         yield 1.0, 2.0
