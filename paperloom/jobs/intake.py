@@ -7,6 +7,7 @@ from paperloom.functions.files import safe_filename
 from paperloom.operators.messages import NEW_DOCUMENT
 from paperloom.operators.uploads import ACCEPTED, REFUSED, accepted_uploads, refused_uploads
 from paperloom.schemas import UPLOADS
+from paperloom.session import side_by_side
 from paperloom.sources.warehouse import Warehouse
 
 
@@ -22,8 +23,11 @@ class UploadIntake:
     def run(self, uploads: DataFrame, label: str | None = None) -> None:
         """Take in the uploads that haven't been seen before."""
         named = accepted_uploads(uploads).withColumn("stored_name", safe_filename("filename"))
-        self.files.insert_absent(named, ["doc_id"], label)
-        self.refused.insert_absent(refused_uploads(uploads), ["doc_id"], label)
+        side_by_side(
+            uploads.sparkSession,
+            lambda: self.files.insert_absent(named, ["doc_id"], label),
+            lambda: self.refused.insert_absent(refused_uploads(uploads), ["doc_id"], label),
+        )
         self.topic.announce(self.files, lambda files: files.select("doc_id", F.col("stored_name").alias("filename")))
 
     def receipts(self) -> DataFrame:

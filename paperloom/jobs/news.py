@@ -11,6 +11,7 @@ from paperloom.operators.messages import SENTIMENT_REQUEST
 from paperloom.operators.news import newest_per_link, stable_id_map, story_changes
 from paperloom.operators.web import CRAWL_LINK, follow_links, latest_fetch, listed_links, read_stories
 from paperloom.schemas import ARTICLES
+from paperloom.session import side_by_side
 from paperloom.sources.stores import NewsIndex
 from paperloom.sources.warehouse import Warehouse
 from paperloom.storage import materialize
@@ -56,9 +57,12 @@ def scrape(warehouse: Warehouse, fetches: DataFrame, selectors: Selectors = Sele
     followed = materialize(follow_links(fetches, selectors))
     stories = followed.where(F.isnotnull("article_id"))
     articles = first_per_group(stories, ["article_id"], ["fetched_at", "fetch_id"])
-    store_articles(warehouse, articles.withColumnRenamed("fetched_at", "scraped_at"))
     dead_links = warehouse.table("dead_links", "crawl_id bigint, link string")
-    dead_links.insert_absent(followed.where(F.isnull("article_id")), CRAWL_LINK)
+    side_by_side(
+        warehouse.spark,
+        lambda: store_articles(warehouse, articles.withColumnRenamed("fetched_at", "scraped_at")),
+        lambda: dead_links.insert_absent(followed.where(F.isnull("article_id")), CRAWL_LINK),
+    )
     return stories.select(*CRAWL_LINK, "article_id", "title", "text")
 
 

@@ -56,16 +56,16 @@ def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
 def may_match(rows: DataFrame, column: str) -> Column:
     """A filter for a large table that lets through all its rows whose ``column`` has a value from ``rows``.
 
-    A few strings become a list that the scan uses to skip files and pages. Anything else gives a filter that passes
-    everything. So it only saves reading, and the caller still joins.
+    The strings of a few rows become a list that the scan uses to skip files and pages. Anything else gives a filter
+    that passes everything. So it only saves reading, and the caller still joins.
     """
     if rows.schema[column].dataType != StringType():
         return F.lit(True)
     if_short = F.when(F.length(column) <= _MAX_PUSHED_KEY_LENGTH, F.col(column))
-    values = [value for (value,) in rows.dropna(subset=column).select(if_short).distinct().take(MAX_PUSHED_KEYS + 1)]
+    values = [value for (value,) in rows.dropna(subset=column).select(if_short).take(MAX_PUSHED_KEYS + 1)]
     if len(values) > MAX_PUSHED_KEYS or None in values:
         return F.lit(True)
-    return F.expr(f"`{column}` IN ({', '.join(map(sql_string, values))})") if values else F.lit(False)
+    return F.expr(f"`{column}` IN ({', '.join(map(sql_string, set(values)))})") if values else F.lit(False)
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

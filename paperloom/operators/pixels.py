@@ -135,7 +135,9 @@ def _in_page_ranges(files: DataFrame, render: Decoder[np.ndarray]) -> DataFrame:
     spark = files.sparkSession
     ship_package(spark)
     counted = materialize(files.where("route = 'pdf'").select("doc_id", n_ranges("content").alias("n_ranges")))
-    long = broadcast_if_small(counted.where("n_ranges > 1"))
+    if (long := counted.where("n_ranges > 1")).isEmpty():
+        return _whole(files)
+    long = broadcast_if_small(long)
     short = _whole(files.join(long, "doc_id", "left_anti"))
     ranges = files.join(long, "doc_id").withColumn("range_no", F.explode(F.sequence(F.lit(0), F.col("n_ranges") - 1)))
     return short.union(ranges.repartition(spark.sparkContext.defaultParallelism, "doc_id", "range_no")[short.columns])

@@ -1,11 +1,13 @@
-"""Starting a Spark session, and making this package importable in its Python workers."""
+"""Starting a Spark session, running writes side by side, and making this package importable in Python workers."""
 
 import io
 import threading
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from paperloom import storage
@@ -19,6 +21,8 @@ SETTINGS = {
     # Micro-batches and iterations repeat their plans. These two let them reuse the code generated for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregation of a task first clears a whole page of memory, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +37,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that write to different tables at the same time. All have ended when this returns or raises."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it needn't be installed there."""
     context, package = spark.sparkContext, Path(__file__).parent

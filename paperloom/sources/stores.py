@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from paperloom.operators.groups import first_per_group
 from paperloom.schemas import ARTICLES, TEXT_BLOCKS
+from paperloom.session import side_by_side
 from paperloom.sources.inputs import spread
 from paperloom.sources.tables import Commit, Table
 from paperloom.sources.warehouse import Warehouse
@@ -172,6 +173,9 @@ class GraphStore:
 
     def complete_nodes(self) -> None:
         """Insert the nodes of every commit of edges that the node tables haven't followed yet."""
-        for nodes in (self.sources, self.targets):
+
+        def follow(nodes: Table) -> None:
             for backlog in self.edges.backlogs(nodes):
                 nodes.add_to_set(backlog.new_rows(), backlog.label)
+
+        side_by_side(self.edges.spark, lambda: follow(self.sources), lambda: follow(self.targets))

@@ -13,6 +13,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ _COMPACTED = "compacted-"
 _UP_TO = "-upto-"
 # Left to itself, Spark starts a task for each folder to list once there are more than 32.
 _LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+_parse_schema = cache(StructType.fromDDL)
 
 
 class Commit(NamedTuple):
@@ -91,7 +93,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _parse_schema(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self.sorted_by = list(sorted_by)
 
@@ -147,7 +149,7 @@ class Table:
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given commits wrote."""
-        return self._scan(commits).select(self.schema.names)
+        return self._own_columns(self._scan(commits))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows``, unless ``label`` is already committed. Returns the rows stored under the label."""
@@ -182,6 +184,9 @@ class Table:
         """Rewrite the table as a single commit of evenly sized files."""
         self.replace(self.read().hint("rebalance", *self.sorted_by[:1]), _COMPACTED + new_label())
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+
     def _staging_path(self) -> str:
         return f"{self.path}/_staged-{new_label()}"
 
@@ -201,15 +206,15 @@ class Table:
             if not _COMMIT_FOLDER.fullmatch(commit.folder):
                 raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
             staged = self._staging_path()
-            self._write(rows.select(self.schema.names).to(self.schema), staged)
+            self._write(self._own_columns(rows).to(self.schema), staged)
             storage.rename(self.spark, staged, f"{self.path}/{commit.folder}")
         return self.read_commits([commit])
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        options = {}
+        options = dict(storage.WRITE_OPTIONS)
         if self.sorted_by:
             rows, key = rows.sortWithinPartitions(*self.sorted_by), self.sorted_by[0]
-            options = {
+            options |= {
                 "parquet.page.row.count.limit": 1_000,
                 "parquet.bloom.filter.adaptive.enabled": True,
                 f"parquet.bloom.filter.enabled#{key}": True,

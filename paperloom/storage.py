@@ -15,6 +15,8 @@ _WRITE_SETTINGS = {
     # Joins on a hub are split even in a session that lacks this package's settings.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Nothing here waits for a _SUCCESS file, and making one takes a good part of a small write.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -134,5 +136,5 @@ class Intermediates:
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
     with with_defaults(spark, _WRITE_SETTINGS):
-        rows.write.parquet(path)
+        rows.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

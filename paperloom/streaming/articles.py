@@ -8,6 +8,7 @@ from paperloom.functions.ids import article_id
 from paperloom.jobs.news import store_articles
 from paperloom.operators.groups import narrowed_to
 from paperloom.operators.web import CRAWL_LINK, listed_links, read_stories
+from paperloom.session import side_by_side
 from paperloom.sources.inputs import spread
 from paperloom.sources.tables import Table
 from paperloom.sources.warehouse import Warehouse
@@ -52,8 +53,11 @@ class ArticleStream(StreamJob):
         pages = spread(batch)
         links = listed_links(pages, self.selectors)
         stories = read_stories(pages, self.selectors).distinct().withColumn("article_id", article_id())
-        new_links = self.links.append(links.join(stored(self.links), CRAWL_LINK, "left_anti"), label)
-        new_stories = self.stories.append(stories.join(stored(self.stories), "fetch_id", "left_anti"), label)
+        new_links, new_stories = side_by_side(
+            batch.sparkSession,
+            lambda: self.links.append(links.join(stored(self.links), CRAWL_LINK, "left_anti"), label),
+            lambda: self.stories.append(stories.join(stored(self.stories), "fetch_id", "left_anti"), label),
+        )
 
         waiting = stored(self.stories).join(new_links, CRAWL_LINK).join(new_stories, "fetch_id", "left_anti")
         counted = new_stories.join(stored(self.links), CRAWL_LINK).unionByName(waiting)

@@ -15,6 +15,7 @@ from paperloom.operators.layout import SCORE_THRESHOLD
 from paperloom.operators.messages import NEW_DOCUMENT, PROCESSED_DOCUMENT, decode
 from paperloom.operators.pixels import UNREADABLE
 from paperloom.operators.uploads import accepted_uploads
+from paperloom.session import side_by_side
 from paperloom.settings import with_defaults
 from paperloom.sources.inputs import ANY_AGE
 from paperloom.sources.stores import BlockIndex
@@ -99,10 +100,12 @@ class LayoutStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         requests = self.requests.upsert(self._resolve(batch.where(F.isnull("reason"))), label)
-        self.quarantine.append(_refused(batch, requests, self._REQUEST), label)
-
-        detections, words = current_rows(self.detections), current_rows(self.words)
-        ingest_layout(self.warehouse, requests.where("status = 'done'"), detections, words, self.threshold, label)
+        done, detections, words = requests.where("status = 'done'"), *map(current_rows, (self.detections, self.words))
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.quarantine.append(_refused(batch, requests, self._REQUEST), label),
+            lambda: ingest_layout(self.warehouse, done, detections, words, self.threshold, label),
+        )
 
     def report(self) -> DataFrame:
         """Each distinct request with its status and, if it is done, the blocks and characters stored for it."""

@@ -10,6 +10,7 @@ from paperloom.functions.times import MICROS_PER_MINUTE, epoch_micros, micros_be
 from paperloom.operators.groups import join_lookup, may_match, narrowed_to, top_per_group
 from paperloom.operators.messages import MENTION, MessageType, complete_messages, decode
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
+from paperloom.session import side_by_side
 from paperloom.sources.stores import GraphStore
 from paperloom.sources.warehouse import Warehouse
 from paperloom.streaming.base import StreamJob, TableSource, current_rows
@@ -31,8 +32,11 @@ class GraphStream(StreamJob):
         return decode(source, MENTION)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append(batch.where(F.isnotnull("reason")), label)
-        self.graph.merge(batch.where(F.isnull("reason")), label)
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.quarantine.append(batch.where(F.isnotnull("reason")), label),
+            lambda: self.graph.merge(batch.where(F.isnull("reason")), label),
+        )
 
 
 class NewEntityStream(StreamJob):

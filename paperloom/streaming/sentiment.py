@@ -7,6 +7,7 @@ from paperloom.functions.times import epoch_micros
 from paperloom.operators.groups import narrowed_to
 from paperloom.operators.messages import SENTIMENT_REQUEST, SENTIMENT_RESULT, decode
 from paperloom.operators.sentiment import Scorer, clean_segments
+from paperloom.session import side_by_side
 from paperloom.sources.inputs import spread
 from paperloom.sources.stores import NewsIndex
 from paperloom.sources.warehouse import Warehouse
@@ -38,9 +39,12 @@ class SentimentStream(StreamJob):
         return self.scorer.score(requests.withColumnRenamed("content", "text"), _RECORD)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append(batch.where(~F.col("is_object")), label)
         requests = spread(batch).where("is_object").select(*_RECORD, "id", "content")
-        self.topic.publish(self.scores.append(self.score(requests), label), label)
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.quarantine.append(batch.where(~F.col("is_object")), label),
+            lambda: self.topic.publish(self.scores.append(self.score(requests), label), label),
+        )
 
 
 class SegmentSentimentStream(SentimentStream):
