@@ -44,7 +44,7 @@ def train_quality_classifier(
 
     The trees are fitted on at most ``max_rows`` labelled documents, those whose ids hash lowest. Only their
     statistics are collected, about 100 bytes each. Labels that are null, hold another value or match no document
-    are left out, and repeated rows count once. With nothing to learn from, every text scores one half.
+    are left out, and rows with one id count once. With nothing to learn from, every text scores one half.
     """
     spark = docs.sparkSession
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
@@ -56,7 +56,8 @@ def train_quality_classifier(
         sample = steps.materialize(drawn.orderBy("draw", "quality").limit(max_rows))
         labelled = spread(docs.select("doc_id", "text")).join(broadcast_if_small(sample), "doc_id")
         features = text_function(spark, _feature_lists, "array<float>")("text").alias("features")
-        table = labelled.select("doc_id", "quality", features).distinct().toArrow()
+        described = labelled.select("doc_id", "quality", features)
+        table = described.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).toArrow()
     n_features = feature_matrix(pa.array([""])).shape[1]
     rows, targets = flattened(table["features"])[0].to_numpy().reshape(-1, n_features), table["quality"].to_numpy()
     order = np.lexsort([targets, table["doc_id"].to_numpy()])

@@ -1,4 +1,4 @@
-"""Naming the rows of a corpus, so that verdicts reached on narrow tables can be applied to the texts.
+"""Naming the rows of a corpus, so that decisions reached on narrow tables can be applied to the texts.
 
 A row is named by its ``doc_id`` and a hash of its text. Where ids are unique the hash changes nothing; where they are
 null or repeated it keeps different texts apart.
@@ -22,9 +22,9 @@ def without_rows(docs: DataFrame, names: DataFrame) -> DataFrame:
     return _join_names(docs, materialize(names.select(*ROW_NAME).distinct()), "left_anti")
 
 
-def one_per_group(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that ``verdicts``, which has a row for each, marks as ``kept``. A repeated row stays once."""
-    tallies = verdicts.groupBy(*ROW_NAME).agg(F.count_if("kept").alias("n_kept"))
+def one_per_group(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that ``decisions``, which has a row for each, marks as ``kept``. A repeated row stays once."""
+    tallies = decisions.groupBy(*ROW_NAME).agg(F.count_if("kept").alias("n_kept"))
     exceptions = materialize(tallies.where("n_kept != 1"))
     survivors = _join_names(docs, exceptions, "left_anti")
     repeated = exceptions.where("n_kept > 1")

@@ -30,7 +30,8 @@ def by_counting_all_windows(values: list[tuple], window: int) -> list[tuple]:
 def test_odd_rows_and_passages_at_the_window_length(spark, as_on_a_cluster):
     exact, short, inner = prose(1, 35), prose(2, 34), prose(3, 40)
     texts = [f"a {exact} b", f"c {exact}".replace(" ", "\t\n"), exact.title(), f"d {short} e", f"f {short} g"]
-    values = [*enumerate([*texts, f"{inner} h {inner}", "la " * 35, "lo " * 36]), (1006, exact), *odd_rows()]
+    texts += [f"{inner} h {inner}", "la " * 35, "lo " * 36, "ha " * 150_000]
+    values = [*enumerate(texts), (1006, exact), *odd_rows()]
     result = remove_repeated_passages(with_clashing_columns(documents(values)))
     assert rows(result.drop("removed")) == by_counting_all_windows(values, 35)
 
