@@ -35,15 +35,16 @@ class Shape:
 
 
 class Weights:
-    """Named views of one flat ``vector``, which is what gets optimised, averaged and sent around."""
+    """Named views of one flat ``vector``, which is what gets optimised, averaged and sent around.
+
+    ``gates`` turns a column of the state, the input's embedding and a one into four blocks: the reset gates, the update
+    gates, and the input's and the state's shares of the proposed state. One product thus does all of a step's sums.
+    """
 
     def __init__(self, shape: Shape, vector: np.ndarray | None = None):
-        gates = 3 * shape.hidden
         layout = [
             (shape.n_units, shape.embedding),
-            (gates, shape.embedding),
-            (gates, shape.hidden),
-            (gates, 1),
+            (4 * shape.hidden, shape.hidden + shape.embedding + 1),
             (shape.n_classes, shape.hidden),
             (shape.n_classes, 1),
             (shape.n_classes, shape.class_size, shape.hidden),
@@ -53,17 +54,22 @@ class Weights:
         self.shape = shape
         self.vector = np.zeros(cuts[-1], np.float32) if vector is None else vector
         parts = map(np.reshape, np.split(self.vector, cuts[:-1]), layout)
-        self.embedding, self.from_input, self.from_state, self.gate_bias, *output = parts
-        self.to_class, self.class_bias, self.to_member, self.member_bias = output
+        self.embedding, self.gates, self.to_class, self.class_bias, self.to_member, self.member_bias = parts
+
+    def separate_shares(self) -> None:
+        """Clear the weights from the state to the input's share of the proposal, and from the input to the state's."""
+        size = self.shape.hidden
+        self.gates[2 * size : 3 * size, :size] = self.gates[3 * size :, size:] = 0
 
     @classmethod
     def initial(cls, shape: Shape, frequencies: np.ndarray, seed: int) -> Self:
         """Weights that predict each unit in proportion to its frequency, whatever came before."""
         weights, random = cls(shape), np.random.default_rng(seed)
-        for part in (weights.embedding, weights.from_input, weights.from_state):
-            part[:] = random.normal(0, part.shape[1] ** -0.5, part.shape)
+        weights.embedding[:] = random.normal(0, shape.embedding**-0.5, weights.embedding.shape)
+        weights.gates[:, :-1] = random.normal(0, shape.hidden**-0.5, weights.gates[:, :-1].shape)
+        weights.separate_shares()
         # Update gates start with memories of different lengths, from one step to about twenty.
-        weights.gate_bias[shape.hidden : 2 * shape.hidden, 0] = np.linspace(-1, 3, shape.hidden)
+        weights.gates[shape.hidden : 2 * shape.hidden, -1] = np.linspace(-1, 3, shape.hidden)
         by_class = frequencies.reshape(shape.n_classes, -1) + 1e-9
         weights.class_bias[:, 0] = np.log(by_class.sum(1) / by_class.sum())
         weights.member_bias[:, :, 0] = np.log(by_class / by_class.sum(1, keepdims=True))
@@ -74,43 +80,49 @@ class _Recurrence:
     """The forward pass over a window of inputs, with what its backward pass needs."""
 
     def __init__(self, weights: Weights, inputs: np.ndarray, state: np.ndarray):
-        self.weights, self.inputs, size = weights, inputs, len(state)
-        self.continues = (inputs != END).astype(state.dtype)
-        self.embedded = weights.embedding[inputs]
-        # Each step's reset gates, update gates and proposal, first as the input's share of them.
-        self.gates = weights.from_input @ self.embedded.transpose(0, 2, 1)
-        self.gates += weights.gate_bias
-        self.recalled = np.empty_like(self.gates)
-        self.before, self.after = np.empty((2, len(inputs), *state.shape), state.dtype)
-        steps = zip(self.gates, self.recalled, self.before, self.after, self.continues)
-        for gates, recalled, before, after, continues in steps:
+        (n_steps, n_lanes), size = inputs.shape, len(state)
+        self.weights, self.inputs, self.continues = weights, inputs, (inputs != END).astype(state.dtype)
+        self.columns = np.ones((n_steps, weights.gates.shape[1], n_lanes), state.dtype)
+        self.columns[:, size:-1] = weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
+        self.gates = np.empty((n_steps, 4 * size, n_lanes), state.dtype)
+        self.after = np.empty((n_steps, size, n_lanes), state.dtype)
+        # The logistic function of x is (1 + tanh(x / 2)) / 2. The inner half is taken of the weights, once.
+        halved = weights.gates.copy()
+        halved[: 2 * size] /= 2
+        one, half = np.array([1, 0.5], state.dtype)
+        steps = self.columns, self.columns[:, :size], self.gates, self.gates[:, : 2 * size], self.after, self.continues
+        for column, before, gates, switches, after, continues, *blocks in zip(*steps, *np.hsplit(self.gates, 4)):
+            reset, update, proposal, recalled = blocks
             np.multiply(state, continues, out=before)
-            np.matmul(weights.from_state, before, out=recalled)
-            switches, proposal = gates[: 2 * size], gates[2 * size :]
-            switches += recalled[: 2 * size]
-            _sigmoid(switches)
-            proposal += switches[:size] * recalled[2 * size :]
+            np.dot(halved, column, out=gates)
+            np.tanh(switches, out=switches)
+            switches += one
+            switches *= half
+            proposal += np.multiply(reset, recalled, out=after)
             np.tanh(proposal, out=proposal)
-            state = np.add(proposal, switches[size:] * (before - proposal), out=after)
+            state = np.subtract(before, proposal, out=after)
+            state *= update
+            state += proposal
 
     def backward(self, d_after: np.ndarray, gradient: Weights) -> None:
-        weights, size = self.weights, self.weights.shape.hidden
-        d_gates, d_recalled, carried = np.empty_like(self.gates), np.empty_like(self.gates), 0
+        size, transposed = self.weights.shape.hidden, self.weights.gates[:, :-1].T.copy()
+        d_embedded = np.empty((self.weights.shape.embedding, *self.inputs.shape))
+        d_gates, carried = np.empty_like(self.gates[0]), 0
+        d_reset, d_update, d_proposal, d_recalled = np.split(d_gates, 4)
         for step in reversed(range(len(self.inputs))):
-            reset, update, proposal = self.gates[step].reshape(3, size, -1)
-            d_reset, d_update, d_proposal = d_gates[step].reshape(3, size, -1)
+            reset, update, proposal, recalled = self.gates[step].reshape(4, size, -1)
             d_state = d_after[step] + carried
             d_kept = d_state * update
-            np.multiply(d_state - d_kept, 1 - proposal * proposal, out=d_proposal)
-            np.multiply(d_kept * (1 - update), self.before[step] - proposal, out=d_update)
-            d_gated = np.multiply(d_proposal, reset, out=d_recalled[step, 2 * size :])
-            np.multiply(d_gated * (1 - reset), self.recalled[step, 2 * size :], out=d_reset)
-            d_recalled[step, : 2 * size] = d_gates[step, : 2 * size]
-            carried = (d_kept + weights.from_state.T @ d_recalled[step]) * self.continues[step]
-        gradient.from_state[:] = (d_recalled @ self.before.transpose(0, 2, 1)).sum(0)
-        gradient.from_input[:] = (d_gates @ self.embedded).sum(0)
-        gradient.gate_bias[:, 0] = d_gates.sum(0).sum(1)
-        d_embedded = (weights.from_input.T @ d_gates).transpose(1, 0, 2)
+            d_state -= d_kept
+            np.multiply(d_state, 1 - proposal * proposal, out=d_proposal)
+            np.multiply(d_state, self.after[step] - proposal, out=d_update)
+            np.multiply(d_proposal, reset, out=d_recalled)
+            np.multiply(d_proposal - d_recalled, reset * recalled, out=d_reset)
+            gradient.gates += d_gates @ self.columns[step].T
+            d_column = transposed @ d_gates
+            d_embedded[:, step] = d_column[size:]
+            carried = (d_kept + d_column[:size]) * self.continues[step]
+        gradient.separate_shares()
         units = self.inputs.ravel().astype(np.intp)
         for column, values in zip(gradient.embedding.T, d_embedded):
             column[:] = np.bincount(units, values.ravel(), len(column))
@@ -125,7 +137,7 @@ class _FactoredSoftmax:
         classes, members = np.divmod(targets.ravel(), shape.class_size)
         self.order = np.argsort(classes, kind="stable")
         self.classes, self.members = classes[self.order], members[self.order]
-        self.states = states.transpose(0, 2, 1).reshape(-1, shape.hidden)[self.order]
+        self.states = states.transpose(0, 2, 1).reshape(-1, shape.hidden).take(self.order, axis=0)
         cuts = offsets_of(np.bincount(classes, minlength=shape.n_classes)).tolist()
         self.cells_by_class = [(no, slice(a, b)) for no, (a, b) in enumerate(pairwise(cuts)) if a < b]
         self.class_odds = weights.to_class @ self.states.T
@@ -203,13 +215,6 @@ def log_likelihoods(weights: Weights, units: np.ndarray, offsets: np.ndarray) ->
     return totals
 
 
-def _sigmoid(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values += 1
-    values *= 0.5
-
-
 def _softmax(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Turn each column of log odds into probabilities, in place, and return the logarithms of the chosen ones."""
     odds -= odds.max(0)

@@ -4,7 +4,7 @@ The network predicts a token's unit from everything before it in the document. W
 probability follows its exact count in the corpus plus one. Only the common words' counts are broadcast; the others,
 whose number grows with the corpus, stay in a table and are joined.
 
-Training makes one pass over all texts, in rounds. In a round, each shard of texts improves the same weights by
+Training makes one pass over all texts, in phases. In a phase, each shard of texts improves the same weights by
 truncated backpropagation, and the results are averaged (McDonald, Hall and Mann, NAACL 2010). Shards are chosen by
 hash, so the model does not depend on how the input is partitioned.
 """
@@ -17,20 +17,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.llm.batches import map_batches, map_groups, pieces_of, sum_vectors
+from paperloom.llm.batches import map_batches, map_groups, pieces_of, sum_vectors, text_function
 from paperloom.llm.kernels import gru
 from paperloom.llm.kernels.arrays import list_array, offsets_of, row_sums
-from paperloom.llm.kernels.words import binary_array
+from paperloom.llm.kernels.words import binary_array, utf8
 from paperloom.llm.vocabulary import WORD_PIECE_BYTES, Vocabulary, count_words
 from paperloom.sources.inputs import spread
-from paperloom.storage import Intermediates, materialize
+from paperloom.storage import materialize
 
-_PARTIAL_SCORES = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, rare_words array<binary>, log_units double"
+_ENCODED = (
+    "doc_id bigint, draw bigint, is_training boolean, units binary, "
+    "n_tokens bigint, n_known bigint, log_counts double, log_mass double, rare_words array<binary>"
 )
+# The network is the faster the more texts it reads side by side.
+_SCORING_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -39,11 +42,11 @@ class Training:
 
     shape: gru.Shape = gru.Shape()
     window: int = 16
-    rounds: int = 4
+    phases: int = 4
     tokens_per_shard: int = 1_000_000
     steps_per_shard: int = 200
     learning_rate: float = 0.02
-    max_common_words: int = 1 << 17
+    max_common_words: int = 1 << 19
     seed: int = 0
 
 
@@ -59,52 +62,67 @@ class LanguageModel:
         Also returns ``doc_id``, ``n_tokens`` and ``n_known``, the tokens seen in training. A null or empty text is its
         end token alone. Every row is scored, whatever its id. Other columns are ignored, and no rows give no rows.
         """
-        vocabulary = self.vocabulary
-        shared = docs.sparkSession.sparkContext.broadcast((vocabulary, self.weights.shape, self.weights.vector))
-        scored = map_batches(spread(docs.select("doc_id", "text")), partial(_score_batch, shared), _PARTIAL_SCORES)
-        scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
-        rare = (
-            scored.select("row_no", F.explode("rare_words").alias("word"))
-            .join(self.counts, "word")
-            .groupBy("row_no")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare_counts"))
-        )
-        log_counts = F.col("log_counts") + F.zeroifnull("log_rare_counts")
-        log_total = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
-        return scored.join(rare, "row_no", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_units")).alias("score"),
-        )
+        return _score_encoded(self, _encode(_texts(docs, F.lit(False), seed=0), self.vocabulary))
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from every whole text. Null texts are empty, repeated rows each count, and no rows give a flat model."""
-    spark, texts = docs.sparkSession, spread(docs.select("doc_id", "text"))
-    counts = count_words(texts)
+    return train_and_score(docs, F.lit(True), training)[0]
+
+
+def train_and_score(
+    docs: DataFrame, learn_from: Column, training: Training = Training()
+) -> tuple[LanguageModel, DataFrame]:
+    """A model of the rows that meet a condition, and its scores of all rows. This reads the texts only twice."""
+    texts = _texts(docs, learn_from, training.seed)
+    counts = count_words(texts.where("is_training"))
     vocabulary = Vocabulary.of(counts, training.shape.n_units, training.max_common_words)
-    weights = gru.Weights.initial(training.shape, vocabulary.frequencies, training.seed)
+    encoded = _encode(texts, vocabulary)
+    model = LanguageModel(counts, vocabulary, _train(encoded.where("is_training"), vocabulary, training))
+    return model, _score_encoded(model, encoded)
+
+
+def _texts(docs: DataFrame, is_training: Column, seed: int) -> DataFrame:
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return spread(docs.select("doc_id", draw.alias("draw"), is_training.alias("is_training"), "text"))
 
-    n_shards = training.rounds * max(1, math.ceil(vocabulary.n_tokens / training.rounds / training.tokens_per_shard))
-    drawn = texts.select(F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw"), "text")
-    encoded = map_batches(drawn, partial(_units, spark.sparkContext.broadcast(vocabulary)), "draw bigint, units binary")
-    with Intermediates(spark) as steps:
-        sharded = steps.materialize(encoded).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-        for round_no in range(training.rounds):
-            shards = sharded.where(F.col("shard") % training.rounds == round_no)
-            rate = training.learning_rate * (1 - round_no / training.rounds)
-            improve = partial(_train_shard, start=weights.vector, training=training, rate=rate)
-            total = sum_vectors(map_groups(shards, ["shard"], improve, "change array<double>"), len(weights.vector) + 1)
-            weights = gru.Weights(training.shape, (weights.vector + total[1:] / max(total[0], 1)).astype(np.float32))
-    return LanguageModel(counts, vocabulary, weights)
-
-
-def _units(vocabulary: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:
+
+def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each text's units, its rare words, and the parts of its score that need neither those nor the network."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    encoded = map_batches(texts, partial(_encode_batch, shared), _ENCODED)
+    return materialize(encoded.withColumn("row_no", F.monotonically_increasing_id()))
+
+
+def _encode_batch(shared: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:
+    vocabulary = shared.value
+    log_common_counts = np.append(np.log10(vocabulary.common_counts + 1), 0)
     for piece in pieces_of(batch["text"], WORD_PIECE_BYTES):
-        encoded = vocabulary.value.encode(batch["text"][piece])
-        yield [batch["draw"][piece], binary_array(encoded.units, encoded.units.itemsize * encoded.unit_offsets)]
+        encoded = vocabulary.encode(batch["text"][piece])
+        n_tokens, n_rare = np.diff(encoded.unit_offsets), row_sums(encoded.common_rows < 0, encoded.word_offsets)
+        log_counts = row_sums(log_common_counts[encoded.common_rows], encoded.word_offsets, np.float64)
+        yield [
+            *batch[piece].columns[:-1],
+            binary_array(encoded.units, encoded.units.itemsize * encoded.unit_offsets),
+            n_tokens,
+            n_tokens - n_rare - (vocabulary.n_texts == 0),
+            log_counts + math.log10(vocabulary.n_texts + 1),
+            row_sums(np.log10(vocabulary.mass)[encoded.units], encoded.unit_offsets, np.float64),
+            list_array(encoded.rare_words.cast(pa.binary()), offsets_of(n_rare)),
+        ]
+
+
+def _train(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> gru.Weights:
+    weights = gru.Weights.initial(training.shape, vocabulary.frequencies, training.seed)
+    n_shards = training.phases * max(1, math.ceil(vocabulary.n_tokens / training.phases / training.tokens_per_shard))
+    sharded = encoded.select("draw", "units", F.pmod("draw", F.lit(n_shards)).alias("shard"))
+    for phase in range(training.phases):
+        shards = sharded.where(F.col("shard") % training.phases == phase)
+        rate = training.learning_rate * (1 - phase / training.phases)
+        improve = partial(_train_shard, start=weights.vector, training=training, rate=rate)
+        total = sum_vectors(map_groups(shards, ["shard"], improve, "change array<double>"), len(weights.vector) + 1)
+        weights = gru.Weights(training.shape, (weights.vector + total[1:] / max(total[0], 1)).astype(np.float32))
+    return weights
 
 
 def _train_shard(shard: pa.Table, start: np.ndarray, training: Training, rate: float) -> list:
@@ -114,23 +132,27 @@ def _train_shard(shard: pa.Table, start: np.ndarray, training: Training, rate: f
     return [[len(units) * np.append(1.0, trained.vector - start)]]
 
 
-def _score_batch(shared: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:
-    """All of each text's score but the counts of its rare words."""
-    vocabulary, shape, vector = shared.value
-    log_common_counts = np.append(np.log10(vocabulary.common_counts + 1), 0)
-    pieces = []
-    for piece in pieces_of(batch["text"], WORD_PIECE_BYTES):
-        encoded = vocabulary.encode(batch["text"][piece])
-        n_tokens, n_rare = np.diff(encoded.unit_offsets), row_sums(encoded.common_rows < 0, encoded.word_offsets)
-        n_known = n_tokens - n_rare - (vocabulary.n_texts == 0)
-        log_counts = row_sums(log_common_counts[encoded.common_rows], encoded.word_offsets, np.float64)
-        log_mass = row_sums(np.log10(vocabulary.mass)[encoded.units], encoded.unit_offsets, np.float64)
-        rare_words = list_array(encoded.rare_words.cast(pa.binary()), offsets_of(n_rare))
-        pieces.append((encoded.units, n_tokens, n_known, log_counts, log_mass, rare_words))
-    if pieces:
-        *numbers, rare_words = zip(*pieces)
-        units, n_tokens, n_known, log_counts, log_mass = map(np.concatenate, numbers)
-        # The network gets the whole batch at once, since it is the faster the more texts it reads side by side.
-        log_units = gru.log_likelihoods(gru.Weights(shape, vector), units, offsets_of(n_tokens)) / math.log(10)
-        log_counts += math.log10(vocabulary.n_texts + 1)
-        yield [batch["doc_id"], n_tokens, n_known, log_counts, pa.concat_arrays(rare_words), log_units - log_mass]
+def _score_encoded(model: LanguageModel, encoded: DataFrame) -> DataFrame:
+    predict = partial(_log_likelihoods, shape=model.weights.shape, vector=model.weights.vector)
+    log_units = text_function(encoded.sparkSession, predict, "double", _SCORING_BYTES)("units") - F.col("log_mass")
+    rare = (
+        encoded.select("row_no", F.explode("rare_words").alias("word"))
+        .join(model.counts, "word")
+        .groupBy("row_no")
+        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare_counts"))
+    )
+    log_counts = F.col("log_counts") + F.zeroifnull("log_rare_counts")
+    log_total = math.log10(model.vocabulary.n_tokens + model.vocabulary.n_distinct + 1)
+    scored = encoded.withColumn("log_units", log_units).join(rare, "row_no", "left")
+    return scored.select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
+        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        (log_counts + F.col("log_units")).alias("score"),
+    )
+
+
+def _log_likelihoods(texts: pa.Array, shape: gru.Shape, vector: np.ndarray) -> np.ndarray:
+    data, offsets = utf8(texts)
+    return gru.log_likelihoods(gru.Weights(shape, vector), data.view(np.uint16), offsets // 2) / math.log(10)

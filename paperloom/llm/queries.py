@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.decontamination import benchmark_overlaps
 from paperloom.llm.exact_dedup import exact_copies
-from paperloom.llm.language_model import train_language_model
+from paperloom.llm.language_model import train_and_score
 from paperloom.llm.licenses import scan_licenses
 from paperloom.llm.main_text import extract_main_text
 from paperloom.llm.mixing import mix_sources
@@ -23,9 +23,9 @@ CONTEXT_TOKENS = 512
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a recurrent model, and under word counts. One in seven is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
-    model = train_language_model(docs.where(~held_out))
+    model, scores = train_and_score(docs, learn_from=~held_out)
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

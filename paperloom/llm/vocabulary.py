@@ -21,7 +21,7 @@ from paperloom.llm.kernels.gru import END
 from paperloom.llm.kernels.words import SPACE, Words, utf8
 from paperloom.storage import materialize
 
-WORD_PIECE_BYTES = 8 << 20
+WORD_PIECE_BYTES = 16 << 20
 _MAX_COMMON_WORD_BYTES = 64
 _N_ENDINGS = 1 << 16
 
@@ -121,7 +121,7 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 def _count_batch(batch: pa.RecordBatch) -> Iterator[list]:
     yield [[b""], [0], [batch.num_rows]]
-    for piece in pieces_of(batch["text"], 2 * WORD_PIECE_BYTES):
+    for piece in pieces_of(batch["text"], WORD_PIECE_BYTES):
         words, counts = pc.value_counts(_split(batch["text"][piece])[0]).flatten()
         yield [words, _endings(words), counts]
 

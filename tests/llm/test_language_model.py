@@ -16,9 +16,15 @@ from tests.support import rows
 TINY = gru.Shape(n_classes=3, class_size=4, embedding=3, hidden=5)
 
 
+def valid_weights(vector: np.ndarray) -> gru.Weights:
+    weights = gru.Weights(TINY, vector)
+    weights.separate_shares()
+    return weights
+
+
 @pytest.fixture
 def weights() -> gru.Weights:
-    return gru.Weights(TINY, np.random.default_rng(1).normal(0, 0.7, len(gru.Weights(TINY).vector)))
+    return valid_weights(np.random.default_rng(1).normal(0, 0.7, len(gru.Weights(TINY).vector)))
 
 
 def step_by_step(weights: gru.Weights, units) -> float:
@@ -27,10 +33,9 @@ def step_by_step(weights: gru.Weights, units) -> float:
 
     state, total = np.zeros(weights.shape.hidden), 0.0
     for before, unit in zip([gru.END, *units], units):
-        driven = np.split(weights.from_input @ weights.embedding[before] + weights.gate_bias[:, 0], 3)
-        recalled = np.split(weights.from_state @ state, 3)
-        reset, update = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
-        state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+        sums = np.split(weights.gates @ np.concatenate([state, weights.embedding[before], [1]]), 4)
+        reset, update = (1 / (1 + np.exp(-gate)) for gate in sums[:2])
+        state = update * state + (1 - update) * np.tanh(sums[2] + reset * sums[3])
         group, member = divmod(int(unit), weights.shape.class_size)
         total += log_softmax(weights.to_class @ state + weights.class_bias[:, 0])[group]
         total += log_softmax(weights.to_member[group] @ state + weights.member_bias[group, :, 0])[member]
@@ -53,7 +58,7 @@ def test_the_gradient_equals_finite_differences(weights):
     window = (*draw.integers(0, TINY.n_units, (2, 7, 4)), draw.normal(size=(TINY.hidden, 4)))
 
     def loss(change: np.ndarray) -> float:
-        return gru.window_gradient(gru.Weights(TINY, weights.vector + change), *window)[0]
+        return gru.window_gradient(valid_weights(weights.vector + change), *window)[0]
 
     slopes = [(loss(change) - loss(-change)) / 2e-6 for change in np.eye(len(weights.vector)) * 1e-6]
     assert gru.window_gradient(weights, *window)[1] == pytest.approx(slopes, abs=1e-7)
@@ -69,7 +74,7 @@ def test_windows_carry_their_state_through_whole_texts(weights):
 def test_counts_are_exact_for_broadcast_and_joined_words_alike(spark, as_on_a_cluster):
     training = [*((i, "The the THE end É é " * 5 + prose(i % 7, 30)) for i in range(20)), *odd_rows()]
     scored = [*training, (50, "the unseen ÉND")]
-    model = train_language_model(with_clashing_columns(documents(training)), Training(max_common_words=4, rounds=1))
+    model = train_language_model(with_clashing_columns(documents(training)), Training(max_common_words=4, phases=1))
     scores = rows(model.score(with_clashing_columns(documents(scored))))
     assert [row[:4] for row in scores] == by_counting(training, scored)
     assert all(-math.inf < row[4] < 0 for row in scores)
@@ -77,7 +82,7 @@ def test_counts_are_exact_for_broadcast_and_joined_words_alike(spark, as_on_a_cl
 
 def test_a_score_is_the_product_of_probabilities_that_add_up_to_one(spark):
     text = "a a a a b b b c c " * 3 + prose(1, 30)
-    model = train_language_model(documents([(1, text)]), Training(shape=TINY, max_common_words=3, rounds=1))
+    model = train_language_model(documents([(1, text)]), Training(shape=TINY, max_common_words=3, phases=1))
     vocabulary, counts = model.vocabulary, Counter(words_of(text))
 
     def units(text: str) -> np.ndarray:
@@ -94,14 +99,14 @@ def test_a_score_is_the_product_of_probabilities_that_add_up_to_one(spark):
 def test_it_learns_word_order_and_does_not_depend_on_partitioning(spark):
     draw, cycle = random.Random(1), prose(2, 12).split()
     values = [(i, " ".join((cycle * 9)[draw.randrange(12) :])) for i in range(200)]
-    model, again = (train_language_model(documents(values, n), Training(rounds=2)) for n in (2, 11))
+    model, again = (train_language_model(documents(values, n), Training(phases=2)) for n in (2, 11))
     ordered, shuffled = rows(model.score(documents([(1, " ".join(cycle * 3)), (2, " ".join(cycle[::-1] * 3))])))
     assert ordered[3] == pytest.approx(shuffled[3]) and shuffled[4] < ordered[3] < 4 * ordered[4]
     assert np.array_equal(model.weights.vector, again.weights.vector)
 
 
 def test_empty_tables(spark):
-    model = train_language_model(documents([]), Training(rounds=1))
+    model = train_language_model(documents([]), Training(phases=1))
     assert model.score(documents([])).isEmpty()
     assert rows(model.score(documents([(1, "a b")]))) == [(1, 3, 0, 0.0, pytest.approx(3 * math.log10(0.5), abs=1e-4))]
 
