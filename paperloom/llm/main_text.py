@@ -10,6 +10,7 @@ that share of some shard's pages, so the shards nominate substrings, which are t
 (Savasere, Omiecinski and Navathe, VLDB 1995). The blocks are shuffled once, and all three steps read that shuffle.
 """
 
+import zlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,7 @@ from paperloom.llm.batches import map_cogroups, map_groups, map_pieces, pieces_o
 from paperloom.llm.kernels import arrays
 from paperloom.llm.kernels.suffix_array import shared_substrings
 from paperloom.llm.kernels.words import Words
-from paperloom.llm.page_blocks import BLOCKS, HEADLINE, Role, page_blocks
+from paperloom.llm.page_blocks import HEADLINE, Role, page_blocks
 from paperloom.operators.groups import broadcast_if_small
 from paperloom.sources.inputs import spread
 from paperloom.storage import materialize
@@ -33,7 +34,10 @@ PAGES_PER_SHARD = 500
 _COPIED_SHARE = 0.8
 _SHARD = ["host", "shard"]
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
-_PARSED = f"page_id bigint, url string, page_hash bigint, host string, n_shards bigint, shard bigint, blocks {BLOCKS}"
+_PARSED = (
+    "page_id bigint, url string, page_hash bigint, host string, n_shards bigint, shard bigint, "
+    "packed_texts binary, blocks array<struct<slot: int, container: int, role: tinyint, kinship: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,10 @@ def extract_main_text(
 
 def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     def parse(batch: pa.RecordBatch) -> list:
-        return [*batch.columns[:-1], list(map(page_blocks, batch["text"].to_pylist()))]
+        parsed = list(map(page_blocks, batch["text"].to_pylist()))
+        # Prose deflates to about two thirds of what the shuffle's own fast codec leaves. No block holds a newline.
+        packed = [zlib.compress("".join(f"{block.text}\n" for block in blocks).encode(), 3) for blocks in parsed]
+        return [*batch.columns[:-1], packed, [[block[1:] for block in blocks] for blocks in parsed]]
 
     page_hash = F.xxhash64("page_id", "url", "html")
     host = F.coalesce(F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")), page_hash.cast("string"))
@@ -100,8 +107,9 @@ class _Streams:
 
     def __init__(self, pages: pa.Table, length: int):
         blocks, self.blocks_per_page = arrays.flattened(pages["blocks"])
-        self.texts, *numbers = blocks.flatten()
-        self.slots, self.containers, self.roles, self.kinships = (column.to_numpy() for column in numbers)
+        unpacked = map(zlib.decompress, pages["packed_texts"].to_pylist())
+        self.texts = pa.array([text for page in unpacked for text in page.splitlines()], pa.string())
+        self.slots, self.containers, self.roles, self.kinships = (column.to_numpy() for column in blocks.flatten())
         pieces = [Words.of(self.texts[piece]) for piece in [slice(0), *pieces_of(self.texts)]]
         self.sizes = np.concatenate([words.per_text for words in pieces]) + 1
         hashes = np.concatenate([words.hashes() for words in pieces])

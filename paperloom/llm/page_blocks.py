@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 from paperloom.functions.html import attribute_value, decode_text, is_empty_element, split_markup
 
-BLOCKS = "array<struct<text: string, slot: int, container: int, role: tinyint, kinship: int>>"
 HEADLINE = 2**31 - 1
 
 # HTML elements that start a new block, that never show prose, and that hold what surrounds an article.
