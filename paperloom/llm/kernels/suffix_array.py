@@ -20,8 +20,13 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return suffixes, run_offsets(sorted_ranks)
 
 
-def shared_substrings(symbols: np.ndarray, offsets: np.ndarray, length: int, min_texts: float) -> np.ndarray:
-    """One start of each substring of ``length`` that lies within at least ``min_texts`` of the concatenated texts."""
+def shared_substrings(
+    symbols: np.ndarray, offsets: np.ndarray, length: int, min_texts: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each substring of ``length`` that lies within at least ``min_texts`` of the concatenated texts.
+
+    Also returns the number of texts that hold each.
+    """
     texts = owners(np.diff(offsets))
     suffixes, intervals = suffix_array(symbols, length)
     fits = suffixes + length <= offsets[1:][texts[suffixes]]
@@ -29,4 +34,6 @@ def shared_substrings(symbols: np.ndarray, offsets: np.ndarray, length: int, min
     # Within an interval the suffixes of one text are neighbours, so runs count the texts.
     runs = run_offsets(interval, texts[suffixes])[:-1]
     by_interval = run_offsets(interval[runs])
-    return suffixes[runs[by_interval[:-1][np.diff(by_interval) >= min_texts]]]
+    n_texts = np.diff(by_interval)
+    is_shared = n_texts >= min_texts
+    return suffixes[runs[by_interval[:-1][is_shared]]], n_texts[is_shared]

@@ -8,6 +8,9 @@ of a host's only page, is recognised by its markup.
 A large host is cut into shards, each with its own suffix array. A substring on some share of a host's pages is on
 that share of some shard's pages, so the shards nominate substrings, which are then counted over the whole host
 (Savasere, Omiecinski and Navathe, VLDB 1995). The blocks are shuffled once, and all three steps read that shuffle.
+
+Where pages are so long that a shard holds few, a common substring may be on just one page of each shard. Such shards
+report all their substrings, and those whose pages add up to the host's quorum are nominated.
 """
 
 import zlib
@@ -33,9 +36,10 @@ HTML_BYTES_PER_SHARD = 6 << 20
 PAGES_PER_SHARD = 500
 _COPIED_SHARE = 0.8
 _SHARD = ["host", "shard"]
+_NOMINEE = "host string, n_shards bigint, substring bigint"
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 _PARSED = (
-    "page_id bigint, url string, page_hash bigint, host string, n_shards bigint, shard bigint, "
+    "page_id bigint, url string, page_hash bigint, host string, n_shards bigint, quorum bigint, shard bigint, "
     "packed_texts binary, blocks array<struct<slot: int, container: int, role: tinyint, kinship: int>>"
 )
 
@@ -64,13 +68,14 @@ def extract_main_text(
     text. Pages without a host in their ``url`` are judged by their markup alone. Repeated rows count as one page and
     get equal results. Null ids are allowed, other columns are ignored, and no rows give no rows.
 
-    The result does not depend on ``shard_bytes`` as long as a shard holds more than ``1 / common_share`` pages.
+    Which substrings are common does not depend on ``shard_bytes``, or on the length of the pages.
     """
-    shards = _parsed_shards(pages, shard_bytes)
-    nominate = partial(_nominate, repetition=repetition)
-    nominees = map_groups(shards, _SHARD, nominate, "host string, n_shards bigint, substring bigint").distinct()
-    tally, tallied = partial(_tally, repetition=repetition), "host string, n_shards bigint, substring bigint"
-    counts = map_cogroups(shards, _for_each_shard(nominees), _SHARD, tally, f"{tallied}, n bigint, n_pages bigint")
+    shards = _parsed_shards(pages, shard_bytes, repetition.common_share)
+    nominate, tally = partial(_nominate, repetition=repetition), partial(_tally, repetition=repetition)
+    votes = map_groups(shards, _SHARD, nominate, f"{_NOMINEE}, quorum bigint, n bigint")
+    votes = votes.groupBy(*votes.columns[:-1]).agg(F.sum("n").alias("n"))
+    nominees = votes.where("n >= quorum").drop("quorum", "n")
+    counts = map_cogroups(shards, _for_each_shard(nominees), _SHARD, tally, f"{_NOMINEE}, n bigint, n_pages bigint")
     counts = counts.groupBy(*nominees.columns).agg(F.sum("n").alias("n"), F.expr("sum(n) / sum(n_pages) AS share"))
     is_site_wide = (F.col("share") >= repetition.site_wide_share) & (F.col("n") >= repetition.site_wide_pages)
     common = counts.where(F.col("share") >= repetition.common_share)
@@ -79,7 +84,9 @@ def extract_main_text(
     return map_cogroups(shards, _for_each_shard(template), _SHARD, partial(_clean, repetition=repetition), result)
 
 
-def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+def _parsed_shards(pages: DataFrame, shard_bytes: int, common_share: float) -> DataFrame:
+    """The blocks of each page, by shard. ``quorum`` is 0 where shards hold enough pages to nominate by themselves."""
+
     def parse(batch: pa.RecordBatch) -> list:
         parsed = list(map(page_blocks, batch["text"].to_pylist()))
         # Prose deflates to about two thirds of what the shuffle's own fast codec leaves. No block holds a newline.
@@ -90,11 +97,14 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     host = F.coalesce(F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")), page_hash.cast("string"))
     hosted = pages.select("page_id", "url", page_hash.alias("page_hash"), host.alias("host"), "html")
     weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes / PAGES_PER_SHARD))
-    sizes = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / shard_bytes).alias("n"))
-    large_hosts = broadcast_if_small(materialize(sizes.where("n > 1")))
-    sharded = spread(hosted).join(large_hosts, "host", "left").withColumn("n_shards", F.coalesce("n", F.lit(1)))
+    distinct = hosted.select("host", "page_hash", weight.alias("weight")).distinct()
+    n_shards, n_needed = F.ceil(F.sum("weight") / shard_bytes), F.ceil(F.round(F.count("*") * common_share, 9))
+    quorum = F.when(n_needed < 2 * n_shards, F.greatest(n_needed, F.lit(2)))
+    sizes = distinct.groupBy("host").agg(n_shards.alias("n_shards"), quorum.alias("quorum"))
+    large_hosts = broadcast_if_small(materialize(sizes.where("n_shards > 1")))
+    sharded = spread(hosted).join(large_hosts, "host", "left").fillna({"n_shards": 1, "quorum": 0})
     shard, text = F.pmod("page_hash", "n_shards").alias("shard"), F.make_valid_utf8("html").alias("text")
-    sharded = sharded.select("page_id", "url", "page_hash", "host", "n_shards", shard, text)
+    sharded = sharded.select("page_id", "url", "page_hash", "host", "n_shards", "quorum", shard, text)
     return map_pieces(sharded, parse, _PARSED).repartition(*_SHARD)
 
 
@@ -152,9 +162,12 @@ def _distinct(pages: pa.Table) -> pa.Table:
 def _nominate(pages: pa.Table, repetition: Repetition) -> list:
     pages = _distinct(pages)
     streams = _Streams(pages, repetition.length)
-    min_pages = max(2, round(repetition.common_share * len(pages), 9))
-    starts = shared_substrings(streams.tokens, streams.page_offsets, repetition.length, min_pages)
-    return [*(pa.repeat(pages[name][0], len(starts)) for name in ("host", "n_shards")), streams.substrings(starts)]
+    host, n_shards, quorum = (pages[name][0].as_py() for name in ("host", "n_shards", "quorum"))
+    fewest = 2 if n_shards == 1 else 1
+    min_pages = 1 if quorum else max(fewest, round(repetition.common_share * len(pages), 9))
+    starts, counts = shared_substrings(streams.tokens, streams.page_offsets, repetition.length, min_pages)
+    hosts, shard_counts, quorums = (pa.repeat(value, len(starts)) for value in (host, n_shards, quorum))
+    return [hosts, shard_counts, streams.substrings(starts), quorums, counts]
 
 
 def _tally(pages: pa.Table, nominees: pa.Table, repetition: Repetition) -> list:

@@ -57,9 +57,9 @@ def test_suffixes_are_in_order(symbols, depth):
 def test_shared_substrings_are_those_in_enough_distinct_texts(texts, length, min_texts):
     within = ({tuple(text[at : at + length]) for at in range(len(text) - length + 1)} for text in texts)
     counts, symbols = Counter(substring for found in within for substring in found), sum(texts, [])
-    starts = shared_substrings(np.array(symbols, np.uint64), np.cumsum([0, *map(len, texts)]), length, min_texts)
-    expected = sorted(substring for substring, count in counts.items() if count >= min_texts)
-    assert sorted(tuple(symbols[at : at + length]) for at in starts) == expected
+    found = shared_substrings(np.array(symbols, np.uint64), np.cumsum([0, *map(len, texts)]), length, min_texts)
+    expected = sorted((substring, count) for substring, count in counts.items() if count >= min_texts)
+    assert sorted((tuple(symbols[at : at + length]), count) for at, count in zip(*found)) == expected
 
 
 def test_pages_without_siblings_are_read_by_their_markup(spark):
@@ -79,6 +79,13 @@ def test_repetition_alone_reveals_a_template_and_spares_quotations(spark, as_on_
     assert texts_of(site(pages), shard_bytes=shard_bytes) == list(map(" ".join, articles))
 
 
+@pytest.mark.parametrize("shard_bytes", [10**9, 1000, 10])
+def test_a_notice_on_two_pages_is_found_even_if_no_shard_holds_both(spark, shard_bytes):
+    own = [prose(i, 40) for i in range(20)]
+    pages = [f"<div>{prose(100 + i // 2, 10)}</div><p>{text}" for i, text in enumerate(own)]
+    assert texts_of(site(pages), shard_bytes=shard_bytes) == own
+
+
 def test_an_inset_that_recurs_goes_and_a_page_of_template_alone_is_empty(spark):
     top, advert, own = prose(20, 30), prose(21, 10), [prose(i, 40) for i in range(9)]
     pages = [f"<p>{top}<article><p>{text}</p><div>{advert * (i < 2)}</div></article>" for i, text in enumerate(own)]
