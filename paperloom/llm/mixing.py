@@ -11,8 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperloom.operators.groups import broadcast_if_small
-from paperloom.storage import materialize
+from paperloom.operators.groups import broadcast_if_small, with_position
+from paperloom.storage import Intermediates, materialize
 
 # The copies of one document that a task makes at a time.
 COPIES_PER_BLOCK = 256
@@ -54,12 +54,11 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0)
 
     ``rates`` come from :func:`source_rates`, whose defaults apply without them. Returns the documents' columns with
     ``copy_no``, from 0, and ``shuffle_key``, which rises within and across partitions. These two replace columns of
-    the same names. Null ids and texts are mixed like any other, repeated rows get equal draws, and no rows give none.
+    the same names. Every row has a draw of its own, even a repeated one or one of nulls. No rows give no rows.
     """
     rates = source_rates(docs) if rates is None else rates
     tables = materialize(_poisson_tables(rates.where("rate > 0")))
-    draw = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text")))
-    rows = docs.drop("copy_no", "shuffle_key").select(F.struct("*").alias("doc"), draw.alias("draw"))
+    rows = _with_draws(docs.drop("copy_no", "shuffle_key"), seed)
     n_copies = F.col("fewest") + F.size(F.filter("cumulative", lambda p: p <= _uniform(F.col("draw"))))
     counted = rows.join(broadcast_if_small(tables), F.col("doc.source").eqNullSafe(F.col("source")))
 
@@ -78,6 +77,25 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0)
     return copies.repartitionById(n_partitions, partition).sortWithinPartitions("shuffle_key")
 
 
+def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """Each row as ``doc``, with a hash of its id as ``draw``.
+
+    Rows that share an id, or have none, are numbered in the order of their contents, and hash that number too. With one
+    draw they would all stay or all go, which would upset the shares, and would all land in one task.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+    shared = materialize(rows.groupBy("draw").count().where("count > 1").select("draw"))
+    if shared.isEmpty():
+        return rows
+    shared = broadcast_if_small(shared)
+    order = {"content": F.xxhash64("doc.source", "doc.text"), "row_no": F.monotonically_increasing_id()}
+    with Intermediates(docs.sparkSession) as steps:
+        alike = steps.materialize(rows.join(shared, "draw", "left_semi").withColumns(order))
+        numbered = with_position(alike, ["draw"], list(order), "occurrence")
+    redrawn = numbered.select("doc", F.xxhash64("draw", "occurrence").alias("draw"))
+    return rows.join(shared, "draw", "left_anti").unionByName(redrawn)
+
+
 def _uniform(hashed: Column) -> Column:
     """A signed 64-bit hash as a number in [0, 1), in the same order."""
     return F.shiftright(hashed, 12) / 2.0**52 + 0.5

@@ -51,6 +51,17 @@ def test_the_order_is_random_across_partitions_and_the_same_on_every_run(spark):
     assert 70 < Counter(row.source for row in mixed[:200])["a"] < 130
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_row_repeated_many_times_reaches_its_weight_and_is_shared_out(spark, as_on_a_cluster, doc_id):
+    docs = corpus({"web": 4000})
+    docs = docs.union(frame("doc_id bigint, text string, source string", [(doc_id, "same", "copied")] * 2000))
+    rates = source_rates(docs, {"web": 1, "copied": 1})
+    mixed = mix_sources(docs, rates).withColumn("task", F.spark_partition_id()).collect()
+    by_task = Counter(row.task for row in mixed if row.source == "copied")
+    assert by_task.total() == pytest.approx(3000, rel=0.05) and max(by_task.values()) < 3000 / 6
+    assert [row[:-1] for row in mixed] == mix_sources(docs.repartition(5), rates).collect()
+
+
 def test_odd_rows_keep_their_columns(spark):
     docs = with_clashing_columns(documents(odd_rows())).withColumn("source", F.lit(None).cast("string"))
     mixed = mix_sources(docs.withColumn("copy_no", F.lit("old")), source_rates(docs, epochs=12))
