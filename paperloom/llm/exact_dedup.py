@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from paperloom.llm.batches import map_pieces
 from paperloom.llm.kernels.words import utf8
-from paperloom.llm.rows import one_per_group, text_hash
+from paperloom.llm.rows import numbered, one_per_group, text_hash
 from paperloom.operators.groups import with_group_stats
 from paperloom.sources.inputs import spread
 from paperloom.storage import materialize
@@ -45,10 +45,10 @@ def exact_copies(docs: DataFrame, id_bytes: int = 16) -> DataFrame:
     naming = (partial(_identifier, seed=seed, size=id_bytes) for seed in count())
     identify = next(identify for identify in naming if _tells_chunks_apart(texts, identify))
     schema = "doc_id bigint, text_hash bigint, text_sha256 string, recipe binary"
-    recipes = materialize(map_pieces(texts, partial(_recipes, identify=identify), schema))
+    recipes = numbered(map_pieces(texts, partial(_recipes, identify=identify), schema))
     stats = {"keep_id": F.max("doc_id"), "group_size": F.count("*")}
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    groups = with_group_stats(recipes, ["recipe"], stats, ["doc_id"])
+    groups = with_group_stats(recipes, ["recipe"], stats, ["row_no"])
     return groups.select("doc_id", "keep_id", "group_size", kept, "text_sha256", "text_hash")
 
 

@@ -24,9 +24,9 @@ from paperloom.llm.batches import map_batches, map_groups, pieces_of, sum_vector
 from paperloom.llm.kernels import gru
 from paperloom.llm.kernels.arrays import list_array, offsets_of, row_sums
 from paperloom.llm.kernels.words import binary_array, utf8
+from paperloom.llm.rows import numbered
 from paperloom.llm.vocabulary import WORD_PIECE_BYTES, Vocabulary, count_words
 from paperloom.sources.inputs import spread
-from paperloom.storage import materialize
 
 _ENCODED = (
     "doc_id bigint, draw bigint, is_training boolean, units binary, "
@@ -90,8 +90,7 @@ def _texts(docs: DataFrame, is_training: Column, seed: int) -> DataFrame:
 def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each text's units, its rare words, and the parts of its score that need neither those nor the network."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    encoded = map_batches(texts, partial(_encode_batch, shared), _ENCODED)
-    return materialize(encoded.withColumn("row_no", F.monotonically_increasing_id()))
+    return numbered(map_batches(texts, partial(_encode_batch, shared), _ENCODED))
 
 
 def _encode_batch(shared: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:

@@ -17,6 +17,11 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows, stored with a ``row_no`` that tells even repeated ones apart."""
+    return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
 def without_rows(docs: DataFrame, names: DataFrame) -> DataFrame:
     """The documents that ``names`` doesn't list, with all their columns."""
     return _join_names(docs, materialize(names.select(*ROW_NAME).distinct()), "left_anti")

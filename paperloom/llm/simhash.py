@@ -14,7 +14,7 @@ from paperloom.llm.batches import map_pieces
 from paperloom.llm.hamming_join import hamming_links
 from paperloom.llm.kernels import arrays
 from paperloom.llm.kernels.words import Words
-from paperloom.llm.rows import ROW_NAME, one_per_group, text_hash
+from paperloom.llm.rows import ROW_NAME, numbered, one_per_group, text_hash
 from paperloom.operators.graph.components import connected_components
 from paperloom.operators.groups import salt, with_group_stats
 from paperloom.sources.inputs import spread
@@ -37,9 +37,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
     """
     texts = spread(docs.select("doc_id", text_hash(), "text"))
     sign = partial(_sign, shingle_words=shingle_words)
-    signed = materialize(map_pieces(texts, sign, "doc_id bigint, text_hash bigint, fingerprint bigint"))
+    signed = numbered(map_pieces(texts, sign, "doc_id bigint, text_hash bigint, fingerprint bigint"))
     rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), *ROW_NAME)
-    signed = signed.withColumns({"salt": salt(signed, *ROW_NAME), "rank": rank})
+    signed = signed.withColumns({"salt": salt(signed, "row_no"), "rank": rank})
 
     # Equal fingerprints are searched for once, and are joined back in as many tasks as they have salts.
     distinct = signed.groupBy("fingerprint").agg(F.min("rank").alias("first"), F.collect_set("salt").alias("salts"))

@@ -52,6 +52,12 @@ def test_dropping_leaves_one_row_of_each_text_with_its_columns(spark):
     assert rows(kept.select("doc_id", "text")) == [(None, "c"), (2, "A"), (2, "b"), (4, "")]
 
 
+def test_one_row_repeated_many_times_is_shared_out(spark, as_on_a_cluster):
+    tasks = exact_copies(documents([(7, "same")] * 400)).selectExpr("spark_partition_id()", "group_size")
+    found = rows(tasks)
+    assert [size for _, size in found] == [400] * 400 and len(set(found)) >= 4
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_exact_copies(documents([])).isEmpty()
 

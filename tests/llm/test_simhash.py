@@ -101,3 +101,8 @@ def test_dropping_leaves_one_row_of_each_group(spark):
     assert kept.columns == docs.columns
     assert rows(kept.select("doc_id", "text")) == [(1, "A b"), (1, "c"), (5, None)]
     assert drop_near_copies(documents([])).isEmpty()
+
+
+def test_one_row_repeated_many_times_is_shared_out(spark, as_on_a_cluster):
+    found = rows(near_copies(documents([(7, "same")] * 400)).selectExpr("spark_partition_id()", "component_id"))
+    assert [component for _, component in found] == [7] * 400 and len(set(found)) >= 4
