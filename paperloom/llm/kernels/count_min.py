@@ -11,7 +11,10 @@ _REPEATED = 2
 
 @dataclass(frozen=True)
 class SparseSketch:
-    """The sketch of one partition, which touches few cells: the 32-bit keys that it saw ``once`` and more ``often``."""
+    """The sketch of one partition, which touches few cells: the 32-bit keys that it saw ``once`` and more ``often``.
+
+    The sketches of many partitions can be concatenated, and then merged in one go.
+    """
 
     once: np.ndarray
     often: np.ndarray
@@ -26,8 +29,9 @@ class CountMin:
 
     def merge(self, sketch: SparseSketch) -> None:
         for row, multiplier in zip(self._rows, _ROW_MULTIPLIERS):
-            cells = self._cells(sketch.once, multiplier)
+            cells = np.sort(self._cells(sketch.once, multiplier))
             row[cells] = np.minimum(row[cells] + 1, _REPEATED)
+            row[cells[1:][cells[1:] == cells[:-1]]] = _REPEATED
             row[self._cells(sketch.often, multiplier)] = _REPEATED
 
     def may_repeat(self, keys: np.ndarray) -> np.ndarray:
@@ -35,4 +39,4 @@ class CountMin:
         return np.minimum.reduce(counts) == _REPEATED
 
     def _cells(self, keys: np.ndarray, multiplier: int) -> np.ndarray:
-        return ((keys * np.uint32(multiplier)) >> self._shift).astype(np.intp)
+        return (keys * np.uint32(multiplier)) >> self._shift

@@ -1,28 +1,35 @@
 """A count-min prefilter that names every window of words that may occur twice in a corpus.
 
 The sketch must be about as wide as the corpus has windows, so no machine ever holds all of it. It is cut into shards
-by hash. Each partition of the corpus sends its part of each shard in sparse form, about five bytes for each window.
-A shard's task merges those parts and tells each partition which of its windows have an estimate above one.
+by hash. Each partition of the corpus numbers its windows, and sends its part of each shard in sparse form: five to
+seven bytes for each window. A shard's task merges those parts and tells each partition the numbers of its windows that
+have an estimate above one. The partition's directory turns these back into places in texts.
+
+The larger the corpus, the more shards there are and the fewer windows a message holds. So messages are made and read
+as whole arrays, and no Python code runs for a single one.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from paperloom.llm.batches import map_batches, map_groups, pieces_of
-from paperloom.llm.kernels.arrays import SpanHasher, list_array, run_offsets
+from paperloom.llm.kernels.arrays import SpanHasher, list_array, offsets_of, owners, run_offsets
 from paperloom.llm.kernels.count_min import CountMin, SparseSketch
-from paperloom.llm.kernels.words import Words
+from paperloom.llm.kernels.packing import pack_rising, unpack_rising
+from paperloom.llm.kernels.words import Words, binary_array, utf8
 
 TEXT_BYTES_PER_SHARD = 12 << 20
 _PARTITION_BYTES = 4 << 20
-_MESSAGE = "shard bigint, origin bigint, once binary, often binary, places binary"
+_REPLY = "origin bigint, windows binary, directory binary"
+_MESSAGE = f"shard bigint, once binary, often binary, {_REPLY}"
+_DIRECTORY_ENTRY = np.dtype([("address", "<i8"), ("n_windows", "<i4")])
 
 
 def suspect_windows(
@@ -38,87 +45,79 @@ def suspect_windows(
     # A task that is run again must cut the same partitions, or some shards would hold messages that others contradict.
     in_order = texts.select("address", "text").sortWithinPartitions("address", "text")
     messages = map_batches(in_order, sketch, _MESSAGE)
-    merge = partial(_merge_and_estimate, cells_per_window=cells_per_window)
-    replies = map_groups(messages, ["shard"], merge, "origin bigint, places binary")
+    replies = map_groups(messages, ["shard"], partial(_merge_and_estimate, cells_per_window=cells_per_window), _REPLY)
     ranges = map_groups(replies, ["origin"], _as_ranges, "address bigint, suspects array<struct<start: int, n: int>>")
     return ranges.groupBy("address").agg(F.flatten(F.collect_set("suspects")).alias("suspects"))
 
 
 def _partition_sketches(batch: pa.RecordBatch, window: int, n_shards: int) -> Iterator[list]:
     for partition in pieces_of(batch["text"], _PARTITION_BYTES):
-        if messages := list(_messages(batch[partition], window, n_shards)):
-            yield list(map(list, zip(*messages)))
+        yield from _messages(batch[partition], window, n_shards)
 
 
-def _messages(batch: pa.RecordBatch, window: int, n_shards: int) -> Iterator[tuple]:
-    """A partition's sketch, shard by shard, with the places of the windows that it saw once.
+def _messages(batch: pa.RecordBatch, window: int, n_shards: int) -> Iterator[list]:
+    """A partition's directory, and its sketch, shard by shard, with the numbers of the windows that it saw once.
 
-    Windows that repeat within the partition are suspects already, and their places travel without keys. So however
-    common a window is, its shard gets one key from each partition.
+    Windows that repeat within the partition are suspects already, and travel with the directory, without keys. So
+    however common a window is, its shard gets one key from each partition.
     """
-    pieces = [_hashed_windows(batch[piece], window) for piece in pieces_of(batch["text"])]
-    hashes, places = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
+    pieces = [_hashed_windows(batch["text"][piece], window) for piece in pieces_of(batch["text"])]
+    hashes, n_windows = map(np.concatenate, zip(*pieces))
     cells = ((hashes >> 32) % n_shards) << 32 | hashes & 0xFFFFFFFF
-    distinct, inverse, counts = np.unique(cells, return_inverse=True, return_counts=True)
+    distinct, inverse, counts = np.unique(cells.view(np.int64), return_inverse=True, return_counts=True)
     is_single = (counts == 1)[inverse]
-    origin = int(np.bitwise_xor.reduce(batch["address"].to_numpy() * 0x2545F4914F6CDD1D))
-    if not is_single.all():
-        yield origin % n_shards, origin, None, None, _pack(places[:, ~is_single])
+
+    directory = np.rec.fromarrays([batch["address"].to_numpy(), n_windows], _DIRECTORY_ENTRY).tobytes()
+    origin, repeated = int.from_bytes(xxh3_64_digest(directory), signed=True), np.flatnonzero(~is_single)
+    settled = pack_rising(repeated, np.array([0, len(repeated)]))
+    yield [[origin % n_shards], [None], [None], [origin], settled, [directory]]
 
     singles = np.flatnonzero(is_single)
-    singles = np.sort(cells[singles] >> 32 << 32 | singles.view(np.uint64)) & 0xFFFFFFFF
-    once, often, places = cells[singles], distinct[counts > 1], places[:, singles]
-    shards = np.append(np.unique(distinct >> 32), np.uint64(n_shards))
-    once_cuts, often_cuts = (pairwise(np.searchsorted(part >> 32, shards)) for part in (once, often))
-    for shard, (a, b), (c, d) in zip(shards.tolist(), once_cuts, often_cuts):
-        keys = (part.astype(np.uint32).tobytes() for part in (once[a:b], often[c:d]))
-        yield shard, origin, *keys, _pack(places[:, a:b])
-
-
-def _hashed_windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each window, and its place: a column of its text's address and its position there."""
-    words = Words.of(batch["text"])
+    singles = np.sort(cells[singles].view(np.int64) >> 32 << 32 | singles) & 0xFFFFFFFF
+    once, often = cells[singles].view(np.int64), distinct[counts > 1]
+    shards = distinct[run_offsets(distinct >> 32)[:-1]] >> 32
+    once_cuts, often_cuts = (np.searchsorted(part >> 32, np.append(shards, n_shards)) for part in (once, often))
+    keys = binary_array(once.astype(np.uint32), 4 * once_cuts), binary_array(often.astype(np.uint32), 4 * often_cuts)
+    yield [shards, *keys, np.full(len(shards), origin), pack_rising(singles, once_cuts), pa.nulls(len(shards))]
+
+
+def _hashed_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each window, and how many windows each text has."""
+    words = Words.of(texts)
     starts, counts = words.windows(window)
-    places = np.stack([np.repeat(batch["address"].to_numpy(), counts), starts - np.repeat(words.first[:-1], counts)])
-    return SpanHasher(words.hashes())(starts, starts + window), places
+    return SpanHasher(words.hashes())(starts, starts + window), counts
 
 
 def _merge_and_estimate(messages: pa.Table, cells_per_window: float) -> list:
-    is_sketch = messages["once"].is_valid()
-    settled, asking = messages.filter(messages["once"].is_null()), messages.filter(is_sketch)
-    keys = ([np.frombuffer(value.as_buffer(), np.uint32) for value in asking[name]] for name in ("once", "often"))
-    sketches = list(map(SparseSketch, *keys))
-    n_cells = cells_per_window * sum(len(sketch.once) + len(sketch.often) for sketch in sketches)
+    """A reply to each partition that has suspects in this shard. Directories are passed on as they are."""
+    asking = messages.filter(messages["directory"].is_null())
+    sketch = SparseSketch(*(utf8(asking[name].combine_chunks())[0].view(np.uint32) for name in ("once", "often")))
+    n_cells = cells_per_window * (len(sketch.once) + len(sketch.often))
     merged = CountMin(min(32, math.ceil(math.log2(n_cells + 2))))
-    for sketch in sketches:
-        merged.merge(sketch)
+    merged.merge(sketch)
 
-    origins, replies = settled["origin"].to_pylist(), settled["places"].to_pylist()
-    for sketch, origin, places in zip(sketches, asking["origin"].to_pylist(), asking["places"]):
-        if (suspects := merged.may_repeat(sketch.once)).any():
-            origins.append(origin)
-            replies.append(_pack(_unpack(places.as_py())[:, suspects]))
-    return [origins, replies]
+    is_suspect, (windows, offsets) = merged.may_repeat(sketch.once), unpack_rising(asking["windows"].combine_chunks())
+    offsets = offsets_of(is_suspect)[offsets]
+    directories = messages.select(["origin", "windows", "directory"]).filter(messages["directory"].is_valid())
+    answers = [asking["origin"], pack_rising(windows[is_suspect], offsets), pa.nulls(len(asking))]
+    replies = pa.table(answers, schema=directories.schema).filter(np.diff(offsets) > 0)
+    return pa.concat_tables([directories, replies]).columns
 
 
 def _as_ranges(replies: pa.Table) -> list:
-    places = np.concatenate([_unpack(packed) for packed in replies["places"].to_pylist()], axis=1)
-    addresses, positions = places[:, np.lexsort(places[::-1])]
-    runs = run_offsets(addresses, positions - np.arange(len(positions)))
-    addresses, starts = addresses[runs[:-1]], positions[runs[:-1]]
+    """Should two partitions have one origin, each takes the other's suspects too, which loses none."""
+    windows = np.flatnonzero(np.bincount(unpack_rising(replies["windows"].combine_chunks())[0]))
+    directories = replies["directory"].drop_null().unique().to_pylist()
+    return pa.concat_tables(_look_up(windows, np.frombuffer(found, _DIRECTORY_ENTRY)) for found in directories).columns
+
+
+def _look_up(windows: np.ndarray, directory: np.ndarray) -> pa.Table:
+    """Each address with the ranges of its windows that are among these sorted numbers."""
+    first = offsets_of(directory["n_windows"])
+    windows = windows[windows < first[-1]]
+    texts = owners(directory["n_windows"])[windows]
+    runs = run_offsets(texts, windows - np.arange(len(windows)))
+    texts = texts[runs[:-1]]
+    starts, by_text = windows[runs[:-1]] - first[texts], run_offsets(texts)
     ranges = pa.StructArray.from_arrays([starts.astype(np.int32), np.diff(runs).astype(np.int32)], ["start", "n"])
-    by_address = run_offsets(addresses)
-    return [addresses[by_address[:-1]], list_array(ranges, by_address)]
-
-
-def _pack(places: np.ndarray) -> bytes:
-    """Places in reading order differ little, so their differences are compressed, low bytes apart from high."""
-    steps = np.ascontiguousarray(np.diff(places, prepend=0))
-    planes = ((steps << 1) ^ (steps >> 63)).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(5) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed[5:], int.from_bytes(packed[:5]), "zstd"), np.uint8)
-    folded = planes.reshape(8, -1).T.copy().view(np.uint64).reshape(2, -1)
-    return np.cumsum(((folded >> 1) ^ -(folded & 1)).view(np.int64), axis=1)
+    return pa.table({"address": directory["address"][texts[by_text[:-1]]], "suspects": list_array(ranges, by_text)})

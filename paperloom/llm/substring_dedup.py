@@ -19,7 +19,7 @@ from paperloom.llm.batches import map_pieces
 from paperloom.llm.kernels import arrays
 from paperloom.llm.kernels.words import Words, binary_array
 from paperloom.llm.repeat_filter import suspect_windows
-from paperloom.llm.rows import text_hash
+from paperloom.llm.rows import ROW_NAME, text_hash
 from paperloom.operators.groups import broadcast_if_small
 from paperloom.sources.inputs import spread
 from paperloom.storage import Intermediates, materialize
@@ -41,8 +41,7 @@ def remove_repeated_passages(
 
     ``max_anchor_bytes`` and the options of :func:`suspect_windows` affect only the cost.
     """
-    address = F.coalesce("doc_id", F.xxhash64("text")).alias("address")
-    texts = docs.select("doc_id", address, text_hash(), "text")
+    texts = docs.select("doc_id", text_hash(), "text").withColumn("address", F.xxhash64(*ROW_NAME))
     suspects = materialize(suspect_windows(spread(texts), window, **sketch_options))
     marked = texts.join(suspects, "address", "left")
     with Intermediates(docs.sparkSession) as steps:

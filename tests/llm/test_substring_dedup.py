@@ -1,13 +1,16 @@
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from paperloom.llm import queries, queries_sql
+from paperloom.llm import queries, queries_sql, repeat_filter
 from paperloom.llm.kernels.count_min import CountMin, SparseSketch
+from paperloom.llm.kernels.packing import pack_rising, unpack_rising
 from paperloom.llm.repeat_filter import suspect_windows
 from paperloom.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns, words_of
@@ -72,6 +75,27 @@ def test_the_merged_sketch_never_misses_a_repeat(partitions, width_bits):
     assert sketch.may_repeat(np.array(repeated, np.uint32)).all()
 
 
+@given(st.lists(st.lists(st.integers(0, 2**40)).map(sorted)))
+def test_packed_numbers_come_back(lists):
+    numbers, offsets = np.array(sum(lists, []), np.int64), np.cumsum([0, *map(len, lists)])
+    stored = pa.array(pack_rising(numbers, offsets).to_pylist(), pa.binary())
+    assert [part.tolist() for part in unpack_rising(stored)] == [numbers.tolist(), offsets.tolist()]
+
+
+def test_messages_are_packed_together_however_many_shards_there_are():
+    batch = pa.record_batch({"address": [1], "text": [prose(1, 5000)]})
+    with mock.patch.object(repeat_filter, "pack_rising", wraps=pack_rising) as pack:
+        n_messages = sum(len(shards) for shards, *_ in repeat_filter._messages(batch, 35, n_shards=10**7))
+    assert n_messages > 4900 and pack.call_count == 2
+
+
+def test_many_texts_under_one_id_with_a_shard_for_nearly_every_window(spark):
+    draw = random.Random(1)
+    values = [(7, " ".join(draw.choices("abcd", k=draw.randrange(20)))) for _ in range(40)]
+    result = remove_repeated_passages(documents(values), 5, shard_bytes=1)
+    assert rows(result.drop("removed")) == by_counting_all_windows(values, 5)
+
+
 @pytest.mark.parametrize("values", [[], [(1, None)]])
 def test_tables_without_words(spark, values):
     assert rows(remove_repeated_passages(documents(values)).drop("removed")) == by_counting_all_windows(values, 35)
