@@ -11,19 +11,21 @@ hash, so the model does not depend on how the input is partitioned.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.llm.batches import map_batches, map_groups, pieces_of, sum_vectors, text_function
 from paperloom.llm.kernels import gru
 from paperloom.llm.kernels.arrays import list_array, offsets_of, row_sums
 from paperloom.llm.kernels.words import binary_array, utf8
+from paperloom.llm.model_files import read_arrays, write_arrays
 from paperloom.llm.rows import numbered
 from paperloom.llm.vocabulary import WORD_PIECE_BYTES, Vocabulary, count_words
 from paperloom.sources.inputs import spread
@@ -56,6 +58,19 @@ class LanguageModel:
     vocabulary: Vocabulary
     weights: gru.Weights
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that :meth:`save` wrote. Its word counts stay in the folder, and are read when it scores."""
+        saved, counts = read_arrays(spark, folder), spark.read.parquet(f"{folder}/counts")
+        weights = gru.Weights(gru.Shape(*saved["shape"].tolist()), saved["vector"])
+        return cls(counts, Vocabulary.of(counts, weights.shape.n_units, int(saved["n_common"])), weights)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. The weights come last, so a save that was cut short can't be loaded."""
+        self.counts.write.parquet(f"{folder}/counts")
+        sizes = {"shape": astuple(self.weights.shape), "n_common": len(self.vocabulary.common)}
+        write_arrays(spark, folder, {**sizes, "vector": self.weights.vector})
+
     def score(self, docs: DataFrame) -> DataFrame:
         """The log10 probability of each whole text, as ``score``, and under add-one word counts, as ``base_score``.
 

@@ -1,6 +1,7 @@
 """Telling good documents from junk, with gradient-boosted trees over statistics of their texts."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from paperloom.llm.batches import text_function
 from paperloom.llm.kernels.arrays import flattened, list_array
 from paperloom.llm.kernels.boosting import Boosting, Forest, fit_forest
-from paperloom.llm.kernels.text_statistics import feature_matrix
+from paperloom.llm.kernels.text_statistics import feature_matrix, text_statistics
+from paperloom.llm.model_files import read_arrays, write_arrays
 from paperloom.operators.groups import broadcast_if_small
 from paperloom.sources.inputs import spread
 from paperloom.storage import Intermediates
@@ -25,6 +27,18 @@ class QualityClassifier:
 
     forest: Forest
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Raises ``ValueError`` for trees that were fitted on other statistics, whose scores would be wrong."""
+        saved = read_arrays(spark, folder)
+        if saved["statistics"].tolist() != _statistic_names():
+            raise ValueError(f"the classifier in {folder} was fitted on other text statistics")
+        return cls(Forest(saved["features"], saved["thresholds"], saved["leaves"], float(saved["prior"])))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees to a new folder, so that later batches of a corpus are judged alike."""
+        write_arrays(spark, folder, {**vars(self.forest), "statistics": _statistic_names()})
+
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with ``score``, the probability of being good, which replaces a column of that name."""
         return spread(docs).withColumn("score", self._probability(docs.sparkSession))
@@ -58,12 +72,16 @@ def train_quality_classifier(
         features = text_function(spark, _feature_lists, "array<float>")("text").alias("features")
         described = labelled.select("doc_id", "quality", features)
         table = described.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).toArrow()
-    n_features = feature_matrix(pa.array([""])).shape[1]
+    n_features = len(_statistic_names())
     rows, targets = flattened(table["features"])[0].to_numpy().reshape(-1, n_features), table["quality"].to_numpy()
     order = np.lexsort([targets, table["doc_id"].to_numpy()])
     return QualityClassifier(fit_forest(rows[order], targets[order], boosting))
 
 
+def _statistic_names() -> list[str]:
+    return list(text_statistics(pa.array([""])))
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     rows = feature_matrix(texts)
     return list_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
