@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import terms
 from paperloom.operators.graph.components import connected_components
-from paperloom.operators.groups import with_group_stats
+from paperloom.operators.groups import hot_keys, join_split, with_group_stats
 from paperloom.schemas import ENTITY_KEY
 from paperloom.storage import materialize
 
@@ -28,7 +28,8 @@ def entity_aliases(edges: DataFrame, min_fuzzy_length: int = 8) -> DataFrame:
     components = connected_components(_alias_links(nodes.where("form != ''"), min_fuzzy_length))
     group = F.coalesce("component", "node").alias("group")
     grouped = materialize(nodes.join(components, "node", "left").select(*ENTITY_KEY, "reach", group))
-    documents = edges.join(grouped, ENTITY_KEY).groupBy("group").agg(F.count_distinct("doc_id").alias("group_reach"))
+    mentions = join_split(edges, grouped, ENTITY_KEY, hot_keys(nodes, ENTITY_KEY, "reach"), ["doc_id"])
+    documents = mentions.groupBy("group").agg(F.count_distinct("doc_id").alias("group_reach"))
     stats = {
         "preferred": F.min(F.when(F.isnotnull("entity"), F.struct(-F.col("reach"), "entity"))).entity,
         "n_aliases": F.count("entity"),

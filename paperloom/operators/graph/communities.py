@@ -6,12 +6,13 @@ Communities spread only along links, so none spans two components.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.graph.numbering import NumberedGraph
-from paperloom.operators.groups import first_per_group, with_group_stats
+from paperloom.operators.groups import first_per_group, hot_keys, join_split, with_group_stats
 from paperloom.storage import Intermediates
 
 
@@ -23,24 +24,29 @@ def find_communities(graph: NumberedGraph, min_gain: float = 1e-3, seed_degree:
     if min_gain <= 0:
         raise ValueError("the gain that is worth another pass must be positive")
     n_links = graph.links.count()
+    take_turn = partial(_best_communities, graph.links, n_links, hot_keys(graph.nodes, ["node"], "degree"))
     documents = graph.anchors(1, seed_degree).select("doc_node", "doc_degree", F.col("entity_node").alias("community"))
     turns, before, modularity = Intermediates(graph.links.sparkSession), -math.inf, -1.0
     while modularity - before >= min_gain:
-        entities = turns.materialize(_best_communities(graph.links, n_links, documents, fixed="doc", moving="entity"))
-        documents = turns.materialize(_best_communities(graph.links, n_links, entities, fixed="entity", moving="doc"))
+        entities = turns.materialize(take_turn(documents, fixed="doc", moving="entity"))
+        documents = turns.materialize(take_turn(entities, fixed="entity", moving="doc"))
         turns.release(keep_newest=2)
         before, modularity = modularity, (documents.agg(F.sum("gain")).first()[0] or 0) / max(n_links, 1)
     # Node numbers depend on the partitioning, so a community is named after its seed's name instead.
     names = graph.entities.selectExpr("entity_node AS seed", "xxhash64(entity, category) AS community")
-    members = documents.union(entities).toDF("node", "degree", "seed", "gain").join(names, "seed")
+    members = documents.union(entities).toDF("node", "degree", "seed", "gain")
+    members = join_split(members, names, ["seed"], hot_keys(members.groupBy("seed").count(), ["seed"]), ["node"])
     return graph.nodes.join(members, "node").select("node_kind", "node_name", "category", "community")
 
 
-def _best_communities(links: DataFrame, n_links: int, placed: DataFrame, fixed: str, moving: str) -> DataFrame:
+def _best_communities(
+    links: DataFrame, n_links: int, hubs: list[int], placed: DataFrame, fixed: str, moving: str
+) -> DataFrame:
     """Put each moving node where its links most exceed what chance would give."""
     weighed = with_group_stats(placed, ["community"], {"volume": F.sum(f"{fixed}_degree")}, [f"{fixed}_node"])
     mover = [f"{moving}_node", f"{moving}_degree"]
-    ties = links.join(weighed, f"{fixed}_node").groupBy(*mover, "community", "volume").count()
+    neighbours = join_split(links, weighed, [f"{fixed}_node"], hubs, mover)
+    ties = neighbours.groupBy(*mover, "community", "volume").count()
     gain = F.col("count") - F.col("volume") / n_links * F.col(f"{moving}_degree")
     best = first_per_group(ties.withColumn("gain", gain), mover, [F.desc("gain"), "community"])
     return best.select(*mover, "community", "gain")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.graph.numbering import LINKS_PER_CHUNK, NumberedGraph, map_link_chunks
-from paperloom.operators.groups import with_group_stats
+from paperloom.operators.groups import hot_keys, join_split, with_group_stats
 from paperloom.storage import materialize
 
 
@@ -42,7 +42,8 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
 
     components = levels.pop().toDF("node", "component")
     for level in reversed(levels):
-        merged = level.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        giants = hot_keys(level.groupBy("leader").count(), ["leader"])
+        merged = join_split(level, components.withColumnRenamed("node", "leader"), ["leader"], giants, ["node"], "left")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paperloom.operators.graph.components import connected_components
 from paperloom.operators.graph.numbering import LINKS_PER_CHUNK, NumberedGraph, map_link_chunks
-from paperloom.operators.groups import with_group_stats
+from paperloom.operators.groups import hot_keys, join_split, with_group_stats
 from paperloom.schemas import ENTITY_KEY
 from paperloom.storage import Intermediates, materialize
 
@@ -30,15 +30,16 @@ def nearest_sources(links: DataFrame, sources: DataFrame, chunk_size: int = LINK
     """
     unreached = F.struct(F.lit(_UNREACHED).alias("distance"), F.lit(0).cast("bigint").alias("source"))
     open_links = links.toDF("a", "b").withColumns({"a_label": unreached, "b_label": unreached})
+    hubs = hot_keys(open_links.selectExpr("explode(array(a, b)) AS node").groupBy("node").count(), ["node"])
     improvements = [_best_offers(sources.withColumn("distance", F.lit(0).cast("bigint")))]
     frontier, passes = 0, Intermediates(links.sparkSession)
     while frontier is not None:
         for end in "ab":
-            offered = open_links.join(improvements[-1].toDF(end, "offer"), end, "left")
+            offered = join_split(open_links, improvements[-1].toDF(end, "offer"), [end], hubs, ["a", "b"], "left")
             open_links = offered.withColumn(f"{end}_label", F.coalesce("offer", f"{end}_label")).drop("offer")
         open_links = passes.materialize(open_links.where(F.least("a_label.distance", "b_label.distance") >= frontier))
         if len(improvements) % _PASSES_PER_GATHERING == 0:
-            open_links = _gather_components(open_links, chunk_size, passes)
+            open_links = _gather_components(open_links, hubs, chunk_size, passes)
         passes.release(keep_newest=1)
         labelled = open_links.select("a", "b", "a_label.*", "b_label.*").toDF(
             "a", "b", "a_distance", "a_source", "b_distance", "b_source"
@@ -61,9 +62,10 @@ def entity_hops(graph: NumberedGraph, watch_list: DataFrame) -> DataFrame:
     )
 
 
-def _gather_components(links: DataFrame, chunk_size: int, steps: Intermediates) -> DataFrame:
+def _gather_components(links: DataFrame, hubs: list[int], chunk_size: int, steps: Intermediates) -> DataFrame:
     """Store the links of each connected part side by side. A part larger than a chunk is split among tasks."""
-    parts = steps.materialize(links.join(connected_components(links.select("a", "b")).toDF("a", "part"), "a"))
+    components = connected_components(links.select("a", "b")).toDF("a", "part")
+    parts = steps.materialize(join_split(links, components, ["a"], hubs, ["b"]))
     sized = with_group_stats(parts, ["part"], {"n_chunks": F.ceil(F.count("*") / chunk_size)}, ["a", "b"])
     gathered = sized.repartition("part", F.pmod(F.xxhash64("a", "b"), "n_chunks")).sortWithinPartitions("part")
     return steps.materialize(gathered.select(links.columns))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.operators.groups import top_per_group
+from paperloom.operators.groups import hot_keys, join_split, top_per_group
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY
 from paperloom.session import ship_package
 from paperloom.storage import materialize
@@ -46,8 +46,10 @@ def number_graph(edges: DataFrame) -> NumberedGraph:
     name = ["node_kind", "node_name", "category"]
     degrees = distinct.select(ends.alias(*name)).groupBy(*name).agg(F.count("*").alias("degree"))
     nodes = materialize(degrees.orderBy(*name).withColumn("node", F.monotonically_increasing_id()))
-    links = distinct.join(_entities(nodes), ENTITY_KEY).join(_documents(nodes), "doc_id").drop(*EDGE_KEY)
-    return NumberedGraph(nodes, materialize(links))
+    entities, documents = _entities(nodes), _documents(nodes)
+    links = join_split(distinct, entities, ENTITY_KEY, hot_keys(entities, ENTITY_KEY, "entity_degree"), ["doc_id"])
+    links = join_split(links, documents, ["doc_id"], hot_keys(documents, ["doc_id"], "doc_degree"), ["entity_node"])
+    return NumberedGraph(nodes, materialize(links.drop(*EDGE_KEY)))
 
 
 def map_link_chunks(

@@ -16,6 +16,8 @@ from paperloom.storage import materialize
 SLICE = "slice_no"
 MAX_BROADCAST_ROWS = 200_000
 MAX_PUSHED_KEYS = 1_000
+HOT_KEY_ROWS = 100_000
+_MAX_HOT_KEYS = 1_000
 _MAX_PUSHED_KEY_LENGTH = 1_000
 _MAX_SALTS = 1024
 
@@ -49,8 +51,41 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS, size: C
 
 def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
     """A number that deals the rows of a large group out over the shuffle partitions."""
-    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    return F.pmod(F.xxhash64(*spread_by), F.lit(n_salts))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(_n_salts(rows)))
+
+
+def _n_salts(rows: DataFrame) -> int:
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+
+
+def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str = "count") -> list[int]:
+    """The hashes of the largest groups' keys, for :func:`join_split`, from a row with the ``size`` of each group.
+
+    A group that is not named is small, or holds less than a thousandth of all rows.
+    """
+    largest = sizes.where(F.col(size) > HOT_KEY_ROWS).orderBy(F.desc(size)).select(F.xxhash64(*keys))
+    return [hashed for (hashed,) in largest.take(_MAX_HOT_KEYS)]
+
+
+def join_split(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence[int],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join in which the rows of each of the :func:`hot_keys` are shared among many tasks.
+
+    They are salted by the ``spread_by`` columns, and only their rows of the lookup are copied, once for each salt.
+    Which keys are named affects only the cost.
+    """
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows, *spread_by)).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, _n_salts(rows) - 1).otherwise(0))
+    return salted.join(lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt")
 
 
 def may_match(rows: DataFrame, column: str) -> Column:

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from paperloom.functions.literals import sql_lookup
 from paperloom.functions.loading import PerWorker, shipped_table
 from paperloom.functions.text import split_segments, strip_noise, terms, terms_sql
+from paperloom.operators.groups import hot_keys, join_split
 
 NEGATION = -0.5
 # A polarity this close to 0 is rounding noise, and is neither positive nor negative.
 NEUTRAL = 1e-12
 MAX_INLINE_WORDS = 50_000
 
+# One text in so many is read beforehand, to estimate which words are too common for one task.
+_TEXTS_PER_PROBE = 100
 _ENTRY_FIELDS = ["kind", "polarity", "subjectivity", "factor"]
 _ENTRY_TYPE = "struct<kind: string, polarity: double, subjectivity: double, factor: double>"
 
@@ -77,8 +80,10 @@ class JoinScorer(Scorer):
     def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         words = rows.select(*key, F.isnotnull("text").alias("has_text"), F.posexplode_outer(terms("text")))
         in_order = F.sort_array(F.collect_list(F.struct("pos", "entry"))).entry
+        probed = rows.sample(1 / _TEXTS_PER_PROBE, seed=0).select(F.explode_outer(terms("text")))
+        common = hot_keys(probed.groupBy("col").agg((F.count("*") * _TEXTS_PER_PROBE).alias("count")), ["col"])
         totals = (
-            words.join(self._entries, F.col("col") == F.col("word"), "left")
+            join_split(words, self._entries.withColumnRenamed("word", "col"), ["col"], common, [*key, "pos"], "left")
             .groupBy(*key, "has_text")
             .agg(F.when(F.col("has_text"), in_order).alias("looked_up"))
             .select(*key, F.inline(F.expr(_totals_sql("looked_up"))))

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from paperloom.operators import groups
 from paperloom.session import build_session
 from paperloom.sources.warehouse import Warehouse
 from tests.awkward_tables import write_tables
@@ -57,3 +58,9 @@ def as_on_a_cluster(spark):
     yield
     for name in AS_ON_A_CLUSTER:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def small_hubs(monkeypatch):
+    """Joins are split on keys of a few rows, as they are on the hubs of large data."""
+    monkeypatch.setattr(groups, "HOT_KEY_ROWS", 20)

@@ -18,6 +18,8 @@ from paperloom.plans import graph_sql
 from paperloom.sources.inputs import read_table
 from tests.support import assert_matches_sql, frame, rows
 
+pytestmark = pytest.mark.usefixtures("small_hubs")
+
 
 def tangled_links(chain_length: int) -> list[tuple[int, int]]:
     """A hub, a chain with shuffled numbers that hangs from it, and sparse islands."""

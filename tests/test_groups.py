@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paperloom.operators.groups import SLICE, look_back, slice_groups, top_per_group, with_group_stats
+from paperloom.operators.groups import (
+    SLICE,
+    hot_keys,
+    join_split,
+    look_back,
+    slice_groups,
+    top_per_group,
+    with_group_stats,
+)
 from tests.support import physical_plan, rows
 
 N_ROWS = 3000
@@ -38,3 +46,12 @@ def test_top_rows_are_chosen_before_the_shuffle(skewed):
     top = top_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert "Partial" in physical_plan(top).rpartition("Exchange")[2]
     assert rows(top.where("key = 50").select("rank_no", "id")) == [(1, 2999), (2, 2998)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_split_join_equals_a_plain_one_and_shares_out_the_hot_key(spark, skewed, small_hubs, how):
+    lookup = spark.range(120).selectExpr("id % 60 AS key", "id AS found")
+    hot = hot_keys(skewed.groupBy("key").count(), ["key"])
+    result = join_split(skewed, lookup, ["key"], hot, ["id"], how)
+    assert len(hot) == 1 and rows(result) == rows(skewed.join(lookup, "key", how))
+    assert len({task for key, task in rows(result.select("key", F.spark_partition_id())) if key == 50}) >= 4
