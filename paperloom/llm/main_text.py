@@ -28,6 +28,7 @@ from paperloom.llm.kernels import arrays
 from paperloom.llm.kernels.suffix_array import shared_substrings
 from paperloom.llm.kernels.words import Words
 from paperloom.llm.page_blocks import HEADLINE, Role, page_blocks
+from paperloom.llm.repeated_rows import with_repeats_folded
 from paperloom.operators.groups import broadcast_if_small
 from paperloom.sources.inputs import spread
 from paperloom.storage import materialize
@@ -39,8 +40,8 @@ _SHARD = ["host", "shard"]
 _NOMINEE = "host string, n_shards bigint, substring bigint"
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 _PARSED = (
-    "page_id bigint, url string, page_hash bigint, host string, n_shards bigint, quorum bigint, shard bigint, "
-    "packed_texts binary, blocks array<struct<slot: int, container: int, role: tinyint, kinship: int>>"
+    "page_id bigint, url string, n_copies bigint, page_hash bigint, host string, n_shards bigint, quorum bigint, "
+    "shard bigint, packed_texts binary, blocks array<struct<slot: int, container: int, role: tinyint, kinship: int>>"
 )
 
 
@@ -70,6 +71,11 @@ def extract_main_text(
 
     Which substrings are common does not depend on ``shard_bytes``, or on the length of the pages.
     """
+    extract = partial(_main_texts, repetition=repetition, shard_bytes=shard_bytes)
+    return with_repeats_folded(pages.select("page_id", "url", "html"), extract)
+
+
+def _main_texts(pages: DataFrame, repetition: Repetition, shard_bytes: int) -> DataFrame:
     shards = _parsed_shards(pages, shard_bytes, repetition.common_share)
     nominate, tally = partial(_nominate, repetition=repetition), partial(_tally, repetition=repetition)
     votes = map_groups(shards, _SHARD, nominate, f"{_NOMINEE}, quorum bigint, n bigint")
@@ -80,7 +86,7 @@ def extract_main_text(
     is_site_wide = (F.col("share") >= repetition.site_wide_share) & (F.col("n") >= repetition.site_wide_pages)
     common = counts.where(F.col("share") >= repetition.common_share)
     template = common.select(*nominees.columns, is_site_wide.alias("is_site_wide"))
-    result = "page_id bigint, url string, text string, n_blocks bigint, n_repeated_blocks bigint"
+    result = "page_id bigint, url string, text string, n_blocks bigint, n_repeated_blocks bigint, n_copies bigint"
     return map_cogroups(shards, _for_each_shard(template), _SHARD, partial(_clean, repetition=repetition), result)
 
 
@@ -95,7 +101,7 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int, common_share: float) -> D
 
     page_hash = F.xxhash64("page_id", "url", "html")
     host = F.coalesce(F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")), page_hash.cast("string"))
-    hosted = pages.select("page_id", "url", page_hash.alias("page_hash"), host.alias("host"), "html")
+    hosted = pages.select("page_id", "url", "n_copies", page_hash.alias("page_hash"), host.alias("host"), "html")
     weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes / PAGES_PER_SHARD))
     distinct = hosted.select("host", "page_hash", weight.alias("weight")).distinct()
     n_shards, n_needed = F.ceil(F.sum("weight") / shard_bytes), F.ceil(F.round(F.count("*") * common_share, 9))
@@ -104,7 +110,7 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int, common_share: float) -> D
     large_hosts = broadcast_if_small(materialize(sizes.where("n_shards > 1")))
     sharded = spread(hosted).join(large_hosts, "host", "left").fillna({"n_shards": 1, "quorum": 0})
     shard, text = F.pmod("page_hash", "n_shards").alias("shard"), F.make_valid_utf8("html").alias("text")
-    sharded = sharded.select("page_id", "url", "page_hash", "host", "n_shards", "quorum", shard, text)
+    sharded = sharded.select("page_id", "url", "n_copies", "page_hash", "host", "n_shards", "quorum", shard, text)
     return map_pieces(sharded, parse, _PARSED).repartition(*_SHARD)
 
 
@@ -180,7 +186,7 @@ def _tally(pages: pa.Table, nominees: pa.Table, repetition: Repetition) -> list:
 
 
 def _clean(pages: pa.Table, template: pa.Table, repetition: Repetition) -> list:
-    streams, template = _Streams(pages, repetition.length), template.sort_by("substring")
+    streams, template = _Streams(_distinct(pages), repetition.length), template.sort_by("substring")
     starts, found = streams.find(template["substring"].to_numpy())
     is_common = streams.blocks_covered(starts, repetition.coverage)
     is_site_wide = streams.blocks_covered(starts[template["is_site_wide"].to_numpy()[found]], repetition.coverage)
@@ -188,7 +194,9 @@ def _clean(pages: pa.Table, template: pa.Table, repetition: Repetition) -> list:
     is_kept = _near_headline(streams, ~is_repeated & (streams.roles != Role.FURNITURE))
     kept = arrays.list_array(streams.texts.filter(is_kept), arrays.offsets_of(is_kept)[streams.first_blocks])
     counts = streams.blocks_per_page, arrays.row_sums(is_repeated, streams.first_blocks)
-    return [pages["page_id"], pages["url"], pc.binary_join(kept, " "), *counts]
+    page_of_row = np.unique(pages["page_hash"].to_numpy(), return_inverse=True)[1]
+    results = (column.take(page_of_row) for column in (pc.binary_join(kept, " "), *counts))
+    return [pages["page_id"], pages["url"], *results, pages["n_copies"]]
 
 
 def _template_blocks(streams: _Streams, is_common: np.ndarray, is_site_wide: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ from paperloom.llm.batches import map_pieces
 from paperloom.llm.kernels import arrays
 from paperloom.llm.kernels.words import Words, binary_array
 from paperloom.llm.repeat_filter import suspect_windows
+from paperloom.llm.repeated_rows import with_repeats_folded
 from paperloom.llm.rows import ROW_NAME, text_hash
 from paperloom.operators.groups import broadcast_if_small
 from paperloom.sources.inputs import spread
@@ -41,7 +42,12 @@ def remove_repeated_passages(
 
     ``max_anchor_bytes`` and the options of :func:`suspect_windows` affect only the cost.
     """
-    texts = docs.select("doc_id", text_hash(), "text").withColumn("address", F.xxhash64(*ROW_NAME))
+    remove = partial(_without_passages, window=window, max_anchor_bytes=max_anchor_bytes, **sketch_options)
+    return with_repeats_folded(docs.select("doc_id", "text"), remove)
+
+
+def _without_passages(docs: DataFrame, window: int, max_anchor_bytes: int, **sketch_options) -> DataFrame:
+    texts = docs.select("doc_id", text_hash(), "text", "n_copies").withColumn("address", F.xxhash64(*ROW_NAME))
     suspects = materialize(suspect_windows(spread(texts), window, **sketch_options))
     marked = texts.join(suspects, "address", "left")
     with Intermediates(docs.sparkSession) as steps:
@@ -49,7 +55,8 @@ def remove_repeated_passages(
         runs = steps.materialize(runs.groupBy("anchor", "run").agg(F.count("*").alias("n"), *_only_place()))
         cleared = materialize(_lone_windows(runs, window, max_anchor_bytes))
     cleared = cleared.groupBy("address").agg(F.collect_list(F.struct("text_hash", "start")).alias("cleared"))
-    return map_pieces(marked.join(cleared, "address", "left"), partial(_cut, window=window), _RESULT)
+    judged = marked.join(cleared, "address", "left")
+    return map_pieces(judged, partial(_cut, window=window), f"{_RESULT}, n_copies bigint")
 
 
 def _only_place() -> list:
@@ -129,8 +136,8 @@ def _cut(batch: pa.RecordBatch, window: int) -> list:
     sizes = np.diff(words.starts)
     kept_bytes = arrays.offsets_of(arrays.row_sums(sizes * ~is_removed, words.first))
     kept = binary_array(words.data[np.repeat(~is_removed, sizes)], kept_bytes).cast(pa.binary()).view(pa.string())
-    n_removed = arrays.row_sums(is_removed, words.first)
-    return [batch["doc_id"], words.per_text, n_removed, pc.ascii_rtrim(kept, " "), _ranges(is_removed, words)]
+    n_removed, removed = arrays.row_sums(is_removed, words.first), _ranges(is_removed, words)
+    return [batch["doc_id"], words.per_text, n_removed, pc.ascii_rtrim(kept, " "), removed, batch["n_copies"]]
 
 
 def _ranges(is_removed: np.ndarray, words: Words) -> pa.Array:

@@ -106,6 +106,13 @@ def test_copies_of_one_article_do_not_erase_each_other(spark, n_copies):
     assert texts_of(site([f"<nav>menu</nav><h1>{title}</h1><p>{text}"] * n_copies)) == [f"{title} {text}"] * n_copies
 
 
+def test_a_page_of_template_alone_stays_empty_however_often_its_row_is_repeated(spark):
+    top, own = prose(20, 30), [prose(i, 40) for i in range(9)]
+    pages = [(i, f"http://example.org/{i}", f"<p>{top}<article><p>{text}</article>") for i, text in enumerate(own)]
+    bare = [(9, "http://example.org/9", f"<p>{top}")] * 500
+    assert texts_of(frame(PAGES, pages + bare)) == own + [""] * 500
+
+
 def test_odd_rows(spark):
     long, url = prose(1, 200_000), "http://example.org"
     values = [(1, url, None, ""), (2, None, "", ""), (None, "", "a", "a"), (3, url, f"<p>{long}", long)]

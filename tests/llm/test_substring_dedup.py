@@ -96,6 +96,12 @@ def test_many_texts_under_one_id_with_a_shard_for_nearly_every_window(spark):
     assert rows(result.drop("removed")) == by_counting_all_windows(values, 5)
 
 
+def test_rows_repeated_many_times_lose_their_windows_and_take_them_from_others(spark):
+    values = [(1, "a b c d")] * 500 + [(2, "too short")] * 3 + [(3, "x b c d y"), (1, "e f g")]
+    result = remove_repeated_passages(documents(values), 3)
+    assert rows(result.drop("removed")) == by_counting_all_windows(values, 3)
+
+
 @pytest.mark.parametrize("values", [[], [(1, None)]])
 def test_tables_without_words(spark, values):
     assert rows(remove_repeated_passages(documents(values)).drop("removed")) == by_counting_all_windows(values, 35)
