@@ -5,12 +5,10 @@ are concatenated, and a suffix array finds the long substrings that distinct pag
 the host's template and go; the unique runs stay. What no repetition can reveal, such as reader comments or the menu
 of a host's only page, is recognised by its markup.
 
-A large host is cut into shards, each with its own suffix array. A substring on some share of a host's pages is on
-that share of some shard's pages, so the shards nominate substrings, which are then counted over the whole host
-(Savasere, Omiecinski and Navathe, VLDB 1995). The blocks are shuffled once, and all three steps read that shuffle.
-
-Where pages are so long that a shard holds few, a common substring may be on just one page of each shard. Such shards
-report all their substrings, and those whose pages add up to the host's quorum are nominated.
+A large host is cut into shards, each with its own suffix array. A repeated substring may be on just one page of a
+shard, so the shards report all of theirs. The counts are dealt into as many buckets as the host has shards and summed
+there, and each common substring goes back only to the shards that hold it. The blocks are shuffled once, and every
+step reads that shuffle.
 """
 
 import zlib
@@ -37,23 +35,25 @@ HTML_BYTES_PER_SHARD = 6 << 20
 PAGES_PER_SHARD = 500
 _COPIED_SHARE = 0.8
 _SHARD = ["host", "shard"]
-_NOMINEE = "host string, n_shards bigint, substring bigint"
+_COUNTS = "host string, shard bigint, n_pages bigint, bucket bigint, substrings array<bigint>, counts array<int>"
+_TEMPLATE = "host string, shard bigint, substrings array<bigint>, counts array<bigint>, is_site_wide array<boolean>"
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 _PARSED = (
-    "page_id bigint, url string, n_copies bigint, page_hash bigint, host string, n_shards bigint, quorum bigint, "
+    "page_id bigint, url string, n_copies bigint, page_hash bigint, host string, n_shards bigint, n_pages bigint, "
     "shard bigint, packed_texts binary, blocks array<struct<slot: int, container: int, role: tinyint, kinship: int>>"
 )
 
 
 @dataclass(frozen=True)
 class Repetition:
-    """A substring of ``length`` tokens is common, or site-wide, if it is on that share of a host's pages.
+    """A substring of ``length`` tokens is common if it is on ``common_pages`` of a host's pages, however many it has.
 
-    A block is covered if ``coverage`` of its tokens lie in such substrings. Site-wide ones need ``site_wide_pages``.
+    It is site-wide if it is also on ``site_wide_share`` of them, and on ``site_wide_pages`` at least. A block is
+    covered if ``coverage`` of its tokens lie in such substrings.
     """
 
     length: int = 6
-    common_share: float = 0.01
+    common_pages: int = 2
     site_wide_share: float = 0.75
     site_wide_pages: int = 5
     coverage: float = 0.7
@@ -76,22 +76,15 @@ def extract_main_text(
 
 
 def _main_texts(pages: DataFrame, repetition: Repetition, shard_bytes: int) -> DataFrame:
-    shards = _parsed_shards(pages, shard_bytes, repetition.common_share)
-    nominate, tally = partial(_nominate, repetition=repetition), partial(_tally, repetition=repetition)
-    votes = map_groups(shards, _SHARD, nominate, f"{_NOMINEE}, quorum bigint, n bigint")
-    votes = votes.groupBy(*votes.columns[:-1]).agg(F.sum("n").alias("n"))
-    nominees = votes.where("n >= quorum").drop("quorum", "n")
-    counts = map_cogroups(shards, _for_each_shard(nominees), _SHARD, tally, f"{_NOMINEE}, n bigint, n_pages bigint")
-    counts = counts.groupBy(*nominees.columns).agg(F.sum("n").alias("n"), F.expr("sum(n) / sum(n_pages) AS share"))
-    is_site_wide = (F.col("share") >= repetition.site_wide_share) & (F.col("n") >= repetition.site_wide_pages)
-    common = counts.where(F.col("share") >= repetition.common_share)
-    template = common.select(*nominees.columns, is_site_wide.alias("is_site_wide"))
+    shards = _parsed_shards(pages, shard_bytes)
+    counts = map_groups(shards, _SHARD, partial(_count_substrings, repetition=repetition), _COUNTS)
+    template = map_groups(counts, ["host", "bucket"], partial(_common_substrings, repetition=repetition), _TEMPLATE)
     result = "page_id bigint, url string, text string, n_blocks bigint, n_repeated_blocks bigint, n_copies bigint"
-    return map_cogroups(shards, _for_each_shard(template), _SHARD, partial(_clean, repetition=repetition), result)
+    return map_cogroups(shards, template, _SHARD, partial(_clean, repetition=repetition), result)
 
 
-def _parsed_shards(pages: DataFrame, shard_bytes: int, common_share: float) -> DataFrame:
-    """The blocks of each page, by shard. ``quorum`` is 0 where shards hold enough pages to nominate by themselves."""
+def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """The blocks of each page, by shard. The host's ``n_pages`` is null where one shard holds them all."""
 
     def parse(batch: pa.RecordBatch) -> list:
         parsed = list(map(page_blocks, batch["text"].to_pylist()))
@@ -104,20 +97,15 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int, common_share: float) -> D
     hosted = pages.select("page_id", "url", "n_copies", page_hash.alias("page_hash"), host.alias("host"), "html")
     weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes / PAGES_PER_SHARD))
     distinct = hosted.select("host", "page_hash", weight.alias("weight")).distinct()
-    n_shards, n_needed = F.ceil(F.sum("weight") / shard_bytes), F.ceil(F.round(F.count("*") * common_share, 9))
-    quorum = F.when(n_needed < 2 * n_shards, F.greatest(n_needed, F.lit(2)))
-    sizes = distinct.groupBy("host").agg(n_shards.alias("n_shards"), quorum.alias("quorum"))
+    n_shards = F.ceil(F.sum("weight") / shard_bytes)
+    sizes = distinct.groupBy("host").agg(n_shards.alias("n_shards"), F.count("*").alias("n_pages"))
     large_hosts = broadcast_if_small(materialize(sizes.where("n_shards > 1")))
-    sharded = spread(hosted).join(large_hosts, "host", "left").fillna({"n_shards": 1, "quorum": 0})
+    sharded = spread(hosted).join(large_hosts, "host", "left").fillna({"n_shards": 1})
     shard, text = F.pmod("page_hash", "n_shards").alias("shard"), F.make_valid_utf8("html").alias("text")
-    sharded = sharded.select("page_id", "url", "n_copies", "page_hash", "host", "n_shards", "quorum", shard, text)
+    sharded = sharded.select("page_id", "url", "n_copies", "page_hash", "host", "n_shards", "n_pages", shard, text)
     return map_pieces(sharded, parse, _PARSED).repartition(*_SHARD)
 
 
-def _for_each_shard(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-
-
 class _Streams:
     """The concatenated token streams of some pages, with the offsets of their blocks and pages."""
 
@@ -148,6 +136,13 @@ class _Streams:
         is_covered = arrays.covered(starts, self.length, len(self.tokens))
         return arrays.row_sums(is_covered, self.block_offsets) >= coverage * self.sizes
 
+    def block_counts(self, starts: np.ndarray, counts: np.ndarray, coverage: float) -> np.ndarray:
+        """For each block, the highest count at which the substrings that reach it still cover the block, or 0."""
+        highest = np.zeros(len(self.tokens), np.int64)
+        for offset in range(self.length):
+            highest[starts + offset] = np.maximum(highest[starts + offset], counts)
+        return _reached_by(coverage, highest, self.sizes)
+
     def on_page(self, chosen: np.ndarray) -> np.ndarray:
         """For each block, how many tokens the chosen blocks of its page hold."""
         return arrays.row_sums(self.sizes * chosen, self.first_blocks).repeat(self.blocks_per_page)
@@ -161,36 +156,61 @@ class _Streams:
         return most, totals == most[pages]
 
 
+def _reached_by(share: float, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each row, the highest number that this share of its values reach; 0 for an empty row."""
+    ordered = np.append(np.sort(arrays.owners(lengths) << 32 | values) & 0xFFFFFFFF, 0)
+    return ordered[np.cumsum(lengths) - np.ceil(share * lengths).astype(np.int64).clip(1)] * (lengths > 0)
+
+
 def _distinct(pages: pa.Table) -> pa.Table:
     return pages.take(np.unique(pages["page_hash"].to_numpy(), return_index=True)[1])
 
 
-def _nominate(pages: pa.Table, repetition: Repetition) -> list:
+def _lists_by(keys: np.ndarray, *columns: np.ndarray) -> list:
+    """The distinct keys, and for each column the list of its values under each key."""
+    order = np.argsort(keys)
+    offsets = arrays.run_offsets(keys[order])
+    return [keys[order[offsets[:-1]]], *(arrays.list_array(column[order], offsets) for column in columns)]
+
+
+def _values(lists: pa.ChunkedArray) -> np.ndarray:
+    return arrays.flattened(lists)[0].to_numpy(zero_copy_only=False)
+
+
+def _count_substrings(pages: pa.Table, repetition: Repetition) -> list:
+    """A shard's substrings and the number of its pages that hold each, in one row for each bucket."""
     pages = _distinct(pages)
     streams = _Streams(pages, repetition.length)
-    host, n_shards, quorum = (pages[name][0].as_py() for name in ("host", "n_shards", "quorum"))
-    fewest = 2 if n_shards == 1 else 1
-    min_pages = 1 if quorum else max(fewest, round(repetition.common_share * len(pages), 9))
+    host, shard, n_shards, n_pages = (pages[name][0].as_py() for name in (*_SHARD, "n_shards", "n_pages"))
+    min_pages = repetition.common_pages if n_shards == 1 else 1
     starts, counts = shared_substrings(streams.tokens, streams.page_offsets, repetition.length, min_pages)
-    hosts, shard_counts, quorums = (pa.repeat(value, len(starts)) for value in (host, n_shards, quorum))
-    return [hosts, shard_counts, streams.substrings(starts), quorums, counts]
+    substrings = streams.substrings(starts)
+    buckets, *lists = _lists_by(substrings % n_shards, substrings, counts.astype(np.int32))
+    return [*(pa.repeat(value, len(buckets)) for value in (host, shard, n_pages or len(pages))), buckets, *lists]
 
 
-def _tally(pages: pa.Table, nominees: pa.Table, repetition: Repetition) -> list:
-    pages, nominees = _distinct(pages), nominees.sort_by("substring")
-    streams = _Streams(pages, repetition.length)
-    starts, found = streams.find(nominees["substring"].to_numpy())
-    sightings = np.unique(found * len(pages) + np.searchsorted(streams.page_offsets, starts, "right") - 1)
-    counts = np.bincount(sightings // len(pages), minlength=len(nominees))
-    return [nominees["host"], nominees["n_shards"], nominees["substring"], counts, np.full(len(nominees), len(pages))]
+def _common_substrings(bucket: pa.Table, repetition: Repetition) -> list:
+    """The substrings of a bucket that are common over the whole host, in one row for each shard that holds some."""
+    numbers = np.unique(substrings := _values(bucket["substrings"]), return_inverse=True)[1]
+    totals = np.bincount(numbers, _values(bucket["counts"])).astype(np.int64)[numbers]
+    shares, is_common = totals / bucket["n_pages"][0].as_py(), totals >= repetition.common_pages
+    is_site_wide = (shares >= repetition.site_wide_share) & (totals >= repetition.site_wide_pages)
+    holders = bucket["shard"].to_numpy().repeat(pc.list_value_length(bucket["substrings"]).to_numpy())
+    shards, *lists = _lists_by(holders[is_common], substrings[is_common], totals[is_common], is_site_wide[is_common])
+    return [pa.repeat(bucket["host"][0], len(shards)), shards, *lists]
+
+
+def _covered_blocks(streams: _Streams, template: pa.Table, coverage: float) -> tuple[np.ndarray, np.ndarray]:
+    """On how many pages each block recurs, or 0 if it isn't common, and whether it is site-wide."""
+    order = np.argsort(substrings := _values(template["substrings"]))
+    starts, found = streams.find(substrings[order])
+    counts, is_site_wide = (_values(template[name])[order][found] for name in ("counts", "is_site_wide"))
+    return streams.block_counts(starts, counts, coverage), streams.blocks_covered(starts[is_site_wide], coverage)
 
 
 def _clean(pages: pa.Table, template: pa.Table, repetition: Repetition) -> list:
-    streams, template = _Streams(_distinct(pages), repetition.length), template.sort_by("substring")
-    starts, found = streams.find(template["substring"].to_numpy())
-    is_common = streams.blocks_covered(starts, repetition.coverage)
-    is_site_wide = streams.blocks_covered(starts[template["is_site_wide"].to_numpy()[found]], repetition.coverage)
-    is_repeated = _template_blocks(streams, is_common, is_site_wide)
+    streams = _Streams(_distinct(pages), repetition.length)
+    is_repeated = _template_blocks(streams, *_covered_blocks(streams, template, repetition.coverage))
     is_kept = _near_headline(streams, ~is_repeated & (streams.roles != Role.FURNITURE))
     kept = arrays.list_array(streams.texts.filter(is_kept), arrays.offsets_of(is_kept)[streams.first_blocks])
     counts = streams.blocks_per_page, arrays.row_sums(is_repeated, streams.first_blocks)
@@ -199,8 +219,16 @@ def _clean(pages: pa.Table, template: pa.Table, repetition: Repetition) -> list:
     return [pages["page_id"], pages["url"], *results, pages["n_copies"]]
 
 
-def _template_blocks(streams: _Streams, is_common: np.ndarray, is_site_wide: np.ndarray) -> np.ndarray:
+def _goes_with_body(streams: _Streams, is_body: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether copies of the page's body account for most pages that hold a block, as for a title but not an advert."""
+    sizes = streams.sizes * is_body
+    n_copies = _reached_by(0.5, counts.repeat(sizes), arrays.row_sums(sizes, streams.first_blocks))
+    return counts < 2 * n_copies.repeat(streams.blocks_per_page)
+
+
+def _template_blocks(streams: _Streams, counts: np.ndarray, is_site_wide: np.ndarray) -> np.ndarray:
     """Which covered blocks are boilerplate, rather than quotations or parts of a copied article."""
+    is_common = counts > 0
     is_article, is_open = streams.roles == Role.ARTICLE, streams.roles != Role.FURNITURE
     # The article's paragraphs stand in the slot that holds the most text which isn't on nearly every page.
     weights = streams.sizes * is_open * np.where(is_site_wide, 1e-6, np.where(is_common, 0.25, 1))
@@ -208,6 +236,7 @@ def _template_blocks(streams: _Streams, is_common: np.ndarray, is_site_wide: np.
 
     n_body = streams.on_page(is_body)
     is_copy = streams.on_page(is_body & is_common) > _COPIED_SHARE * n_body
+    is_copy &= _goes_with_body(streams, is_body, counts)
     # A page without text of its own is empty, unless most pages are like it: then they are copies of one article.
     has_no_own_text = streams.on_page(is_body & is_site_wide) > _COPIED_SHARE * n_body
     is_usual = (arrays.row_sums(has_no_own_text, streams.first_blocks) > 0).mean() > 0.5

@@ -86,6 +86,13 @@ def test_a_notice_on_two_pages_is_found_even_if_no_shard_holds_both(spark, shard
     assert texts_of(site(pages), shard_bytes=shard_bytes) == own
 
 
+@pytest.mark.parametrize("n_pages, n_notices", [(202, 2), (20_000, 50)])
+def test_a_notice_on_a_few_pages_is_found_however_large_the_host(spark, n_pages, n_notices):
+    notice, own = f"<div>{prose(n_pages, 10)}</div>", [prose(i, 20) for i in range(n_pages)]
+    found = texts_of(site(f"{notice * (i < n_notices)}<p>{text}" for i, text in enumerate(own)))
+    assert sum(text != expected for text, expected in zip(found, own, strict=True)) == 0
+
+
 def test_an_inset_that_recurs_goes_and_a_page_of_template_alone_is_empty(spark):
     top, advert, own = prose(20, 30), prose(21, 10), [prose(i, 40) for i in range(9)]
     pages = [f"<p>{top}<article><p>{text}</p><div>{advert * (i < 2)}</div></article>" for i, text in enumerate(own)]
@@ -106,6 +113,12 @@ def test_copies_of_one_article_do_not_erase_each_other(spark, n_copies):
     assert texts_of(site([f"<nav>menu</nav><h1>{title}</h1><p>{text}"] * n_copies)) == [f"{title} {text}"] * n_copies
 
 
+def test_copies_of_an_article_keep_their_title_but_not_an_advert_that_other_pages_have(spark):
+    advert, articles = prose(100, 10), [(prose(50 + i, 8), prose(i, 60)) for i in [0, *range(19)]]
+    pages = (f"<div>{advert * (i < 6)}</div><div>{title}</div><p>{text}" for i, (title, text) in enumerate(articles))
+    assert texts_of(site(pages), shard_bytes=2000) == list(map(" ".join, articles))
+
+
 def test_a_page_of_template_alone_stays_empty_however_often_its_row_is_repeated(spark):
     top, own = prose(20, 30), [prose(i, 40) for i in range(9)]
     pages = [(i, f"http://example.org/{i}", f"<p>{top}<article><p>{text}</article>") for i, text in enumerate(own)]
