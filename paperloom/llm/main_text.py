@@ -69,7 +69,7 @@ def extract_main_text(
     text. Pages without a host in their ``url`` are judged by their markup alone. Repeated rows count as one page and
     get equal results. Null ids are allowed, other columns are ignored, and no rows give no rows.
 
-    Which substrings are common does not depend on ``shard_bytes``, or on the length of the pages.
+    Every count is taken over the whole host, so the result does not depend on ``shard_bytes``.
     """
     extract = partial(_main_texts, repetition=repetition, shard_bytes=shard_bytes)
     return with_repeats_folded(pages.select("page_id", "url", "html"), extract)
@@ -79,6 +79,10 @@ def _main_texts(pages: DataFrame, repetition: Repetition, shard_bytes: int) -> D
     shards = _parsed_shards(pages, shard_bytes)
     counts = map_groups(shards, _SHARD, partial(_count_substrings, repetition=repetition), _COUNTS)
     template = map_groups(counts, ["host", "bucket"], partial(_common_substrings, repetition=repetition), _TEMPLATE)
+    count_bare = partial(_count_bare_pages, repetition=repetition)
+    votes = map_cogroups(shards, template, _SHARD, count_bare, "host string, n_shards bigint, n_bare bigint, n bigint")
+    hosts = votes.groupBy("host", "n_shards").agg(F.expr("2 * sum(n_bare) > sum(n) AS is_mostly_bare"))
+    template = template.join(_for_each_shard(hosts), _SHARD, "left")
     result = "page_id bigint, url string, text string, n_blocks bigint, n_repeated_blocks bigint, n_copies bigint"
     return map_cogroups(shards, template, _SHARD, partial(_clean, repetition=repetition), result)
 
@@ -106,6 +110,10 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     return map_pieces(sharded, parse, _PARSED).repartition(*_SHARD)
 
 
+def _for_each_shard(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+
+
 class _Streams:
     """The concatenated token streams of some pages, with the offsets of their blocks and pages."""
 
@@ -208,9 +216,21 @@ def _covered_blocks(streams: _Streams, template: pa.Table, coverage: float) -> t
     return streams.block_counts(starts, counts, coverage), streams.blocks_covered(starts[is_site_wide], coverage)
 
 
+def _count_bare_pages(pages: pa.Table, template: pa.Table, repetition: Repetition) -> list:
+    """How many of a shard's pages have no text of their own, and how many pages it has."""
+    pages = _distinct(pages)
+    streams = _Streams(pages, repetition.length)
+    counts, is_site_wide = _covered_blocks(streams, template, repetition.coverage)
+    is_bare = _fills_body(streams, _body_blocks(streams, counts > 0, is_site_wide), is_site_wide)
+    n_bare = np.count_nonzero(arrays.row_sums(is_bare, streams.first_blocks))
+    return [pages["host"][:1], pages["n_shards"][:1], [n_bare], [len(pages)]]
+
+
 def _clean(pages: pa.Table, template: pa.Table, repetition: Repetition) -> list:
     streams = _Streams(_distinct(pages), repetition.length)
-    is_repeated = _template_blocks(streams, *_covered_blocks(streams, template, repetition.coverage))
+    # A shard without common substrings gets no rows and so no flag, but then none of its pages is bare.
+    is_mostly_bare = any(template["is_mostly_bare"].to_pylist())
+    is_repeated = _template_blocks(streams, *_covered_blocks(streams, template, repetition.coverage), is_mostly_bare)
     is_kept = _near_headline(streams, ~is_repeated & (streams.roles != Role.FURNITURE))
     kept = arrays.list_array(streams.texts.filter(is_kept), arrays.offsets_of(is_kept)[streams.first_blocks])
     counts = streams.blocks_per_page, arrays.row_sums(is_repeated, streams.first_blocks)
@@ -219,6 +239,18 @@ def _clean(pages: pa.Table, template: pa.Table, repetition: Repetition) -> list:
     return [pages["page_id"], pages["url"], *results, pages["n_copies"]]
 
 
+def _body_blocks(streams: _Streams, is_common: np.ndarray, is_site_wide: np.ndarray) -> np.ndarray:
+    """The article's paragraphs stand in the slot that holds the most text which isn't on nearly every page."""
+    is_article, is_open = streams.roles == Role.ARTICLE, streams.roles != Role.FURNITURE
+    weights = streams.sizes * is_open * np.where(is_site_wide, 1e-6, np.where(is_common, 0.25, 1))
+    return is_article | is_open & streams.heaviest(streams.slots, weights)[1]
+
+
+def _fills_body(streams: _Streams, is_body: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each block, whether the chosen blocks make up nearly all of its page's body."""
+    return streams.on_page(is_body & chosen) > _COPIED_SHARE * streams.on_page(is_body)
+
+
 def _goes_with_body(streams: _Streams, is_body: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Whether copies of the page's body account for most pages that hold a block, as for a title but not an advert."""
     sizes = streams.sizes * is_body
@@ -226,21 +258,16 @@ def _goes_with_body(streams: _Streams, is_body: np.ndarray, counts: np.ndarray)
     return counts < 2 * n_copies.repeat(streams.blocks_per_page)
 
 
-def _template_blocks(streams: _Streams, counts: np.ndarray, is_site_wide: np.ndarray) -> np.ndarray:
+def _template_blocks(
+    streams: _Streams, counts: np.ndarray, is_site_wide: np.ndarray, is_mostly_bare: bool
+) -> np.ndarray:
     """Which covered blocks are boilerplate, rather than quotations or parts of a copied article."""
-    is_common = counts > 0
-    is_article, is_open = streams.roles == Role.ARTICLE, streams.roles != Role.FURNITURE
-    # The article's paragraphs stand in the slot that holds the most text which isn't on nearly every page.
-    weights = streams.sizes * is_open * np.where(is_site_wide, 1e-6, np.where(is_common, 0.25, 1))
-    is_body = is_article | is_open & streams.heaviest(streams.slots, weights)[1]
-
-    n_body = streams.on_page(is_body)
-    is_copy = streams.on_page(is_body & is_common) > _COPIED_SHARE * n_body
-    is_copy &= _goes_with_body(streams, is_body, counts)
-    # A page without text of its own is empty, unless most pages are like it: then they are copies of one article.
-    has_no_own_text = streams.on_page(is_body & is_site_wide) > _COPIED_SHARE * n_body
-    is_usual = (arrays.row_sums(has_no_own_text, streams.first_blocks) > 0).mean() > 0.5
-    return is_site_wide & ~(has_no_own_text & is_usual & is_open) | is_common & ~is_body & ~(is_copy & is_open)
+    is_common, is_open = counts > 0, streams.roles != Role.FURNITURE
+    is_body = _body_blocks(streams, is_common, is_site_wide)
+    is_copy = _fills_body(streams, is_body, is_common) & _goes_with_body(streams, is_body, counts)
+    is_bare = _fills_body(streams, is_body, is_site_wide)
+    # A page without text of its own is empty, unless most of its host's are like it: then they are copies of one text.
+    return is_site_wide & ~(is_bare & is_mostly_bare & is_open) | is_common & ~is_body & ~(is_copy & is_open)
 
 
 def _near_headline(streams: _Streams, is_kept: np.ndarray) -> np.ndarray:

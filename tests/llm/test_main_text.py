@@ -126,6 +126,14 @@ def test_a_page_of_template_alone_stays_empty_however_often_its_row_is_repeated(
     assert texts_of(frame(PAGES, pages + bare)) == own + [""] * 500
 
 
+@pytest.mark.parametrize("n_bare", [20, 21])
+def test_the_whole_host_decides_whether_pages_without_own_text_are_copies(spark, as_on_a_cluster, n_bare):
+    top, own = prose(100, 30), [prose(i, 40) for i in range(20)]
+    pages = [*(f"<p>{top}<article><p>{text}</article>" for text in own), *[f"<p>{top}"] * n_bare]
+    found, expected = texts_of(site(pages), shard_bytes=2000), own + [top if n_bare > len(own) else ""] * n_bare
+    assert sum(a != b for a, b in zip(found, expected, strict=True)) == 0
+
+
 def test_odd_rows(spark):
     long, url = prose(1, 200_000), "http://example.org"
     values = [(1, url, None, ""), (2, None, "", ""), (None, "", "a", "a"), (3, url, f"<p>{long}", long)]
