@@ -6,7 +6,7 @@ the wanted coverage. That bound loses no match. Nothing is shuffled.
 
 import math
 import re
-from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import attrgetter
@@ -25,8 +25,10 @@ from paperloom.llm.kernels.words import code_points
 from paperloom.llm.license_templates import COMMON_LICENSES, LicenseTemplate
 from paperloom.sources.inputs import spread
 
-# With the names and other words inserted into it, a notice may be so many times as long as its template.
-MAX_STRETCH = 1.5
+# A region is at first so many times as long as its template, and then grows for as long as the notice goes on.
+_FIRST_STRETCH = 1.5
+# A notice has ended once more words than this, and more than its template has, bring no further word of it.
+GAP_WORDS = 40
 _NOTICES = "array<struct<license: string, category: string, coverage: double, start: int, end: int>>"
 
 
@@ -36,9 +38,11 @@ def scan_licenses(
     """The documents with their ``notices`` in text order, which replace a column of that name.
 
     A notice has a ``license``, its ``category``, the share of the template's words that are aligned as ``coverage``,
-    and its ``start`` and ``end`` in code points. Case, punctuation and comment marks don't matter. Of notices that
-    overlap, the one with the most aligned words stays; on a tie the tighter one, then the earlier template. A null or
-    empty text has none. Every row is scanned, whatever its other columns hold.
+    and its ``start`` and ``end`` in code points. Case, punctuation and comment marks don't matter. Words may be
+    inserted anywhere outside the key phrases: in a row, ``GAP_WORDS`` or as many as the template has, with no limit on
+    their total. Of notices that overlap, the one with the most aligned words stays; on a tie the tighter one, then the
+    earlier template. One that is inserted whole into such a notice stays too. A null or empty text has none. Every row
+    is scanned, whatever its other columns hold.
     """
     scan = text_function(docs.sparkSession, LicenseScanner(templates, min_coverage).scan, _NOTICES)
     return spread(docs).withColumn("notices", scan(F.make_valid_utf8("text")))
@@ -56,7 +60,7 @@ class _Terms(NamedTuple):
 class _Match(NamedTuple):
     first: int
     last: int
-    n_aligned: int
+    places: list[int]
     pattern: "_Pattern"
 
 
@@ -79,23 +83,60 @@ class _Pattern:
         has_enough = np.minimum(word_counts[:, words], counts).sum(1) >= self.n_needed
         return has_enough & word_counts[:, self.key_words].all(1)
 
+    @property
+    def max_step(self) -> int:
+        """How far after one word of a notice the next may stand."""
+        return max(GAP_WORDS, len(self.words)) + 1
+
     def matches(self, text: np.ndarray) -> Iterator[_Match]:
-        """Align the template with each region that starts with one of its words and holds enough of them."""
-        length, wanted = math.ceil(MAX_STRETCH * len(self.words)), self.words.tolist()
+        """Align the template with each region that starts with one of its words and can reach enough of them."""
+        length = math.ceil(_FIRST_STRETCH * len(self.words))
         starts = np.flatnonzero(np.isin(text, self.words))
-        starts = starts[np.searchsorted(starts, starts + length) - np.arange(len(starts)) >= self.n_needed]
-        for places in (np.flatnonzero(text == word) for word in self.key_words):
-            starts = starts[np.searchsorted(places, starts + length) > np.searchsorted(places, starts)]
+        ends = starts + len(self.words) * self.max_step
+        starts = starts[np.searchsorted(starts, ends) - np.arange(len(starts)) >= self.n_needed]
+        for phrase in filter(None, self.phrases):
+            places, reach = _occurrences(text, self.words[phrase]), length + phrase.start * self.max_step
+            starts = starts[np.searchsorted(places, starts + reach) > np.searchsorted(places, starts)]
         settled = -1
         for start in starts.tolist():
             if start <= settled:
                 continue
-            found = {there: start + here for here, there in align(text[start : start + length].tolist(), wanted)}
-            if len(found) >= self.n_needed and all(_is_unbroken(phrase, found) for phrase in self.phrases):
-                first, last = min(found.values()), max(found.values())
-                yield _Match(first, last, len(found), self)
-                if len(found) == len(wanted) == last - first + 1:
-                    settled = last
+            for found in self._alignments(text, start, start + length):
+                if len(found) >= self.n_needed and all(_is_unbroken(phrase, found) for phrase in self.phrases):
+                    places = list(found.values())
+                    yield _Match(places[0], places[-1], places, self)
+                    if len(places) == len(self.words) == places[-1] - places[0] + 1:
+                        settled = places[-1]
+
+    def _alignments(self, text: np.ndarray, start: int, end: int) -> Iterator[dict[int, int]]:
+        """The place of each aligned template word, in a region that grows while a missing word follows within reach.
+
+        It grows in steps, because taking in a neighbouring notice at once would leave no word unique.
+        """
+        wanted, most, last = self.words.tolist(), 0, start
+        found = {there: start + here for here, there in align(text[start:end].tolist(), wanted)}
+        yield found
+        while missing := [word for at, word in enumerate(wanted) if at not in found]:
+            if len(found) > most:
+                most, last = len(found), max(found.values())
+            # A word that the template repeats may be aligned only once later anchors are in, but counts already.
+            last = max(last, start + _last_supplied(text[start:end].tolist(), wanted))
+            ahead = enumerate(text[end : last + self.max_step + 1].tolist(), end)
+            if (following := next((place for place, word in ahead if word in missing), None)) is None:
+                return
+            end = following + len(missing) - missing.index(text[following])
+            found = {there: start + here for here, there in align(text[start:end].tolist(), wanted)}
+            yield self._without_strays(found)
+
+    def _without_strays(self, found: dict[int, int]) -> dict[int, int]:
+        """A lone first or last word that the match can do without is taken to belong to the text around it."""
+        pairs = list(found.items())
+        for edge, inner in ((0, 1), (-1, -2)):
+            while len(pairs) > self.n_needed and abs(pairs[edge][1] - pairs[inner][1]) > 1:
+                if any(pairs[edge][0] in phrase for phrase in self.phrases):
+                    break
+                del pairs[edge]
+        return dict(pairs)
 
 
 class LicenseScanner:
@@ -126,7 +167,7 @@ class LicenseScanner:
                 matches[text] += pattern.matches(words[terms.first[text] : terms.first[text + 1]])
 
         def notice(match: _Match, offset: int) -> tuple:
-            template, coverage = match.pattern.template, match.n_aligned / len(match.pattern.words)
+            template, coverage = match.pattern.template, len(match.places) / len(match.pattern.words)
             span = terms.starts[offset + match.first], terms.ends[offset + match.last]
             return template.license, template.category, coverage, *span
 
@@ -144,15 +185,33 @@ def _terms(texts: pa.Array) -> _Terms:
     return _Terms(arrays.SpanHasher(characters)(starts, ends), starts - origins, ends - origins, first)
 
 
+def _occurrences(text: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    places = np.arange(len(text) - len(phrase) + 1)
+    for offset, word in enumerate(phrase):
+        places = places[text[places + offset] == word]
+    return places
+
+
+def _last_supplied(region: list[int], wanted: list[int]) -> int:
+    """The last place that adds one of the wanted words, each of which counts as often as it is wanted."""
+    lacking, last = Counter(wanted), 0
+    for place, word in enumerate(region):
+        if lacking.get(word):
+            lacking[word] -= 1
+            last = place
+    return last
+
+
 def _is_unbroken(phrase: range, found: dict[int, int]) -> bool:
     return all(at in found and found[at] - found[phrase.start] == at - phrase.start for at in phrase)
 
 
 def _best_apart(matches: list[_Match]) -> list[_Match]:
-    """The best matches that don't overlap, in text order."""
+    """The matches whose spans hold no aligned word of a better one, in text order."""
     kept: list[_Match] = []
-    for match in sorted(matches, key=lambda match: (-match.n_aligned, match.last - match.first)):
-        before = bisect(kept, match.last, key=attrgetter("first"))
-        if not before or kept[before - 1].last < match.first:
-            kept.insert(before, match)
-    return kept
+    taken: set[int] = set()
+    for match in sorted(matches, key=lambda match: (-len(match.places), match.last - match.first)):
+        if taken.isdisjoint(range(match.first, match.last + 1)):
+            kept.append(match)
+            taken.update(match.places)
+    return sorted(kept, key=attrgetter("first"))

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -67,6 +68,27 @@ def test_repeated_and_neighbouring_notices_are_each_found():
     assert [name for name, _, _ in notices(text)] == [reserved, reserved, "MIT", "CC-BY-NC-4.0"]
 
 
+@pytest.mark.parametrize("n_notices", [1, 3])
+def test_a_short_notice_may_hold_more_inserted_words_than_half_its_own(n_notices):
+    text = "Released under the terms and conditions of the MIT License"
+    assert notices(f"{text}. " * n_notices) == [("MIT", 1.0, text)] * n_notices
+
+
+@pytest.mark.parametrize("n_inserted", [3, 30])
+def test_a_notice_is_followed_for_as_long_as_its_words_go_on(n_inserted):
+    for template in COMMON_LICENSES:
+        # Made-up words stand between all words of the notice but those of a key phrase.
+        text = f" {'filler ' * n_inserted}".join(re.findall(r"\[.*?]|\w+", template.text))
+        assert [name for name, _, _ in notices(text)] == [template.license]
+
+
+def test_a_notice_takes_in_neither_distant_words_nor_another_notice():
+    assert notices(f"Released under {prose(1, 200)} MIT License") == []
+    assert notices(f"Released {prose(1, 20)} under the MIT License") == [("MIT", 0.8, "under the MIT License")]
+    text = "Released under these terms: all rights reserved, but for parts that have the MIT License"
+    assert [name for name, _, _ in notices(text)] == ["MIT", "LicenseRef-All-Rights-Reserved"]
+
+
 def test_odd_rows_with_a_callers_template(spark):
     own = [LicenseTemplate("Hausrecht", "restricted", "Nur für den [internen Gebrauch]")]
     late = (1, f"{prose(3, 100_000)} NUR FÜR DEN INTERNEN GEBRAUCH")
