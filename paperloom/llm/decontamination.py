@@ -5,8 +5,10 @@ the masks at every position and joined on the hashes. Each hit lays an item over
 compared word by word. Everything here is built-in Spark functions.
 """
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ from paperloom.storage import materialize
 
 MAX_BROADCAST_SEEDS = 1_000_000
 _WORD = r"[\p{L}\p{N}]+"
+# Wherever one of seven words is substituted, this mask fits into them without keeping that word.
+_SHORT_MASK, _SHORT_WINDOW = "11011", 7
 
 
 def _kept(mask: str) -> list[int]:
@@ -30,13 +34,19 @@ class SpacedSeeds:
 
     A mask keeps the words under its ones. Wherever the substitutions fall, some mask must fit into the window
     without keeping any of them. This is checked, so the seeds lose no overlap.
+
+    An item shorter than the window must be there whole. From seven words on, one of them may differ, unless
+    ``substitutions`` is 0. Below ``min_words`` it is taken for an everyday phrase, and is reported instead of searched.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: Sequence[str] = ("1101111", "110010111")
+    min_words: int = 4
 
     def __post_init__(self):
+        if self.min_words < 1:
+            raise ValueError("min_words must be at least 1")
         placements = [
             {shift + offset for offset in _kept(mask)}
             for mask in self.masks
@@ -46,26 +56,38 @@ class SpacedSeeds:
             if not any(kept.isdisjoint(changed) for kept in placements):
                 raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
 
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """The masks that lose no overlap with an item of this length; none if it is too short to be searched."""
+        if n_words >= self.window:
+            return tuple(self.masks)
+        if n_words < self.min_words:
+            return ()
+        return (_SHORT_MASK if n_words >= _SHORT_WINDOW else "1" * n_words,)
+
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row for each document and benchmark item that overlap, which describes their longest overlap.
 
     Returns ``doc_id``, ``item_id``, the overlap's ``first_word`` in the document (from 0), its ``n_words`` and
     ``n_substituted``, its ``item_share``, and ``text_hash``. Words are runs of letters and digits in any case, so
-    punctuation and spacing don't hide a passage. An item shorter than the window counts if it is there whole and
-    unchanged; one shorter than every mask is no evidence and never counts. Null texts overlap nothing, repeated rows
-    are reported once, null ids are ids like any other, other columns are ignored, and an empty table gives no rows.
+    punctuation and spacing don't hide a passage. An item shorter than the window counts if it is there whole, as
+    :class:`SpacedSeeds` says, and a warning tells of any :func:`unsearched_items`. Null texts overlap nothing, repeated
+    rows are reported once, null ids are ids like any other, other columns are ignored, and no rows give no rows.
     """
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), _words().alias("words"))
     items = materialize(items.distinct())
+    by_length = dict(items.groupBy(F.least(F.size("words"), F.lit(seeds.window))).count().collect())
+    if n_unsearched := sum(n for length, n in by_length.items() if not seeds.masks_for(length)):
+        warnings.warn(f"{n_unsearched} benchmark items are too short to search for; see unsearched_items", stacklevel=2)
     texts = docs.select("doc_id", text_hash(), "text")
-    aligned = _aligned(texts, _seed_hits(texts, items, seeds.masks))
+    aligned = _aligned(texts, _seed_hits(texts, items, seeds, by_length))
     compared = aligned.join(items, F.expr("item.item_id <=> item_id AND item.item_hash = item_hash"))
     agreeing = F.zip_with("passage", F.slice("words", F.col("skipped") + 1, F.size("passage")), lambda a, b: a == b)
     compared = compared.select(*ROW_NAME, "item_id", "item.n_words", "start", agreeing.alias("agrees"))
 
     stretches = compared.select("*", F.inline(_tolerant_stretches(F.col("agrees"), seeds.substitutions)))
-    is_whole_item = (F.col("length") == F.col("n_words")) & (F.col("n_substituted") == 0)
+    n_tolerated = F.when(F.col("n_words") >= _SHORT_WINDOW, 1).otherwise(0)
+    is_whole_item = (F.col("length") == F.col("n_words")) & (F.col("n_substituted") <= n_tolerated)
     overlap = F.struct(
         F.col("length").alias("n_words"),
         (-F.col("n_substituted")).alias("closeness"),
@@ -93,6 +115,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     return without_rows(docs, benchmark_overlaps(docs, benchmark, seeds))
 
 
+def unsearched_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The ``item_id``, ``text`` and ``n_words`` of each distinct item that is too short to be searched for."""
+    sized = benchmark.select("item_id", "text", F.size(_words()).alias("n_words"))
+    return sized.where(F.col("n_words") < min(seeds.min_words, seeds.window)).distinct()
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
 
@@ -110,10 +138,17 @@ def _with_seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
     return seeded.where(F.isnotnull("seed"))
 
 
-def _seed_hits(texts: DataFrame, items: DataFrame, masks: Sequence[str]) -> DataFrame:
+def _seed_hits(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds, lengths: Iterable[int]) -> DataFrame:
     """The distinct ways of laying an ``item`` over a document, at a ``shift``, so that a seed agrees."""
     item = F.struct("item_id", "item_hash", F.size("words").alias("n_words")).alias("item")
-    index = materialize(_with_seeds(items, masks).select("seed", item, F.col("position").alias("item_position")))
+    # Documents are hashed through the masks of short items only if there are such items.
+    lengths_by_masks = {seeds.masks_for(seeds.window): {seeds.window}}
+    for length in filter(seeds.masks_for, lengths):
+        lengths_by_masks.setdefault(seeds.masks_for(length), set()).add(length)
+    item_length = F.least(F.size("words"), F.lit(seeds.window))
+    parts = (_with_seeds(items.where(item_length.isin(served)), masks) for masks, served in lengths_by_masks.items())
+    index = materialize(reduce(DataFrame.union, parts).select("seed", item, F.col("position").alias("item_position")))
+    masks = sorted(set().union(*lengths_by_masks))
     seeded = _with_seeds(texts.select(*ROW_NAME, _words().alias("words")), masks).drop("words")
     hits = seeded.join(broadcast_if_small(index, MAX_BROADCAST_SEEDS), "seed")
     return hits.select(*ROW_NAME, "item", (F.col("position") - F.col("item_position")).alias("shift")).distinct()

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from paperloom.llm.decontamination import SpacedSeeds, benchmark_overlaps, decontaminate
+from paperloom.llm.decontamination import SpacedSeeds, benchmark_overlaps, decontaminate, unsearched_items
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame, rows
 
@@ -46,8 +46,26 @@ def test_case_punctuation_and_cut_off_items(spark):
 
 def test_a_short_item_must_be_whole_and_a_tiny_one_never_counts(spark):
     short = prose(3, 9)
-    docs = documents(enumerate([f"a {short} b", substituted(short, (8,)), "yes or no"]))
-    assert rows(benchmark_overlaps(docs, benchmark(short, "yes or no")).select("doc_id", "item_id")) == [(0, 0)]
+    texts = [f"a {short} b", substituted(short, (8,)), "yes or no", substituted(short, (7, 8)), short.rsplit(" ", 1)[0]]
+    with pytest.warns(UserWarning, match="1 benchmark items are too short"):
+        found = benchmark_overlaps(documents(enumerate(texts)), benchmark(short, "yes or no"))
+    assert rows(found.select("doc_id", "item_id", "n_substituted")) == [(0, 0, 0), (1, 0, 1)]
+
+
+def test_short_items_are_found_verbatim_and_from_seven_words_with_any_one_substitution(spark):
+    items = {n: prose(n, n) for n in range(4, 13)}
+    cases = list(enumerate((n, places) for n in items for k in range(3) for places in combinations(range(n), k)))
+    docs = documents((i, f"before {substituted(items[n], places)} after") for i, (n, places) in cases)
+    found = benchmark_overlaps(docs, frame("item_id bigint, text string", items.items())).drop("text_hash")
+    assert rows(found) == [(i, n, 1, n, len(places), 1.0) for i, (n, places) in cases if len(places) <= (n >= 7)]
+
+
+def test_items_too_short_to_search_for_are_listed_and_can_be_searched_on_request(spark):
+    items, every_word = benchmark("yes or no", None, prose(1, 4)), SpacedSeeds(min_words=1)
+    assert rows(unsearched_items(items)) == [(0, "yes or no", 3), (1, None, 0)]
+    assert rows(unsearched_items(items, every_word)) == [(1, None, 0)]
+    docs = documents([(1, "Say yes or no!"), (2, "yes and no")])
+    assert rows(decontaminate(docs, benchmark("yes or no"), every_word)) == [(2, "yes and no")]
 
 
 def test_only_contaminated_rows_go_and_the_others_keep_their_columns(spark):
