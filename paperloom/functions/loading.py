@@ -1,9 +1,12 @@
 """Loading a caller's models once per Python worker, not once per task or row."""
 
+import fcntl
 import hashlib
+import os
 from collections.abc import Callable, Hashable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import SparkFiles, cloudpickle
@@ -32,12 +35,48 @@ class PerWorker[Model]:
 
 def shipped_table(rows: DataFrame) -> Callable[[], pa.Table]:
     """A function by which a worker reads ``rows``. They go from shared storage to each executor's disk, uncollected."""
+    return partial(_read_shipped, _ship(rows))
+
+
+def mapped_columns(rows: DataFrame, order: str) -> Callable[[], dict[str, np.ndarray]]:
+    """Like :func:`shipped_table`, for more numbers than fit in memory: each column as an array, sorted by ``order``.
+
+    The arrays are mapped from files that the workers of an executor share, so only the pages in use are read, and the
+    system may drop them again. No value may be null.
+    """
+    return partial(_map_shipped, _ship(rows.orderBy(order)))
+
+
+def _ship(rows: DataFrame) -> list[str]:
+    """Send the rows to the executors as Parquet files. Returns their names, in the order of the rows."""
     spark, paths = rows.sparkSession, materialize(rows).inputFiles()
     ship_package(spark)
     for path in paths:
         spark.sparkContext.addFile(path)
-    return partial(_read_shipped, [path.rpartition("/")[2] for path in paths])
+    return sorted((path.rpartition("/")[2] for path in paths), key=lambda name: (len(name), name))
 
 
 def _read_shipped(names: list[str]) -> pa.Table:
     return pq.read_table(list(map(SparkFiles.get, names))).combine_chunks()
+
+
+def _map_shipped(names: list[str]) -> dict[str, np.ndarray]:
+    paths = list(map(SparkFiles.get, names))
+    return {field.name: _map_column(paths, field) for field in pq.read_schema(paths[0])}
+
+
+def _map_column(paths: list[str], field: pa.Field) -> np.ndarray:
+    """The first worker to ask unpacks the column beside the shipped files, while the others wait."""
+    dtype, n_rows = np.dtype(field.type.to_pandas_dtype()), sum(pq.read_metadata(path).num_rows for path in paths)
+    if not n_rows:
+        return np.empty(0, dtype)
+    flat = f"{paths[0]}.{field.name}"
+    with open(f"{flat}.lock", "a") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        # A worker that was stopped half way leaves a short file.
+        if not os.path.exists(flat) or os.path.getsize(flat) < n_rows * dtype.itemsize:
+            with open(flat, "wb") as values:
+                for path in paths:
+                    for batch in pq.ParquetFile(path).iter_batches(columns=[field.name], use_threads=False):
+                        values.write(batch[0].to_numpy())
+    return np.asarray(np.memmap(flat, dtype, "r"))

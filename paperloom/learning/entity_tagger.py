@@ -6,8 +6,9 @@ that question only if training saw it inside an entity, which spares most of the
 and the model is a table of counts, so it is exact, repeatable, and may outgrow any one machine.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from paperloom.functions.loading import PerWorker, shipped_table
+from paperloom.functions.loading import PerWorker, mapped_columns
 from paperloom.functions.text import GAP_CHAR, TOKEN_CHAR, normalize_entity, token_stretches, tokens
 from paperloom.operators.entities import Tagger, register_finder
 from paperloom.storage import materialize
@@ -24,6 +25,7 @@ from paperloom.storage import materialize
 MAX_BROADCAST_FEATURES = 300_000
 _OUTSIDE, _BEGINS, _CONTINUES = "O", "B", "I"
 _SMOOTHING = 0.05
+_TOKENS_AT_ONCE = 4096
 _SHAPES = {"lower": r"^\p{Ll}", "digits": r"^\p{N}+$", "capitals": r"^\p{Lu}{2,}$", "title": r"^\p{Lu}"}
 # Each feature joins some facts about nearby tokens. A number counts tokens ahead; a gap precedes its token.
 _FEATURES = (
@@ -73,6 +75,32 @@ def train_tagger(samples: DataFrame, path: str) -> None:
     counts.write.parquet(f"{path}/counts")
 
 
+@dataclass(frozen=True)
+class _Labels:
+    """The labels' ``names`` and ``priors``, and the weight for each of a known feature that is ``unseen`` with it.
+
+    Priors and weights have single precision, so their sums in double precision are exact in any order.
+    """
+
+    names: list[str]
+    priors: np.ndarray
+    unseen: np.ndarray
+
+    def likeliest(self, features: np.ndarray, weights: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The best label's number for each row of features. ``weights`` are sorted by feature; others add nothing."""
+        best = np.empty(len(features), np.int64)
+        for start in range(0, len(features), _TOKENS_AT_ONCE):
+            piece = slice(start, start + _TOKENS_AT_ONCE)
+            distinct, numbers = np.unique(features[piece], return_inverse=True)
+            firsts, sizes = _runs(weights["feature"], distinct)
+            owners = np.arange(len(distinct)).repeat(sizes)
+            entries = np.arange(len(owners)) + (firsts + sizes - sizes.cumsum())[owners]
+            table = (sizes > 0)[:, None] * self.unseen
+            table[owners, weights["label_no"][entries]] = weights["weight"][entries]
+            best[piece] = (table[numbers].sum(1, np.float64) + self.priors).argmax(1)
+        return best
+
+
 class LearnedTagger(Tagger):
     """Tags with a model that :func:`train_tagger` saved. A span's ``entity`` is exactly its stretch of the text.
 
@@ -94,13 +122,19 @@ class LearnedTagger(Tagger):
 
         weights = F.array(*map(log_likelihood, self._labels)).alias("weights")
         self._weights = materialize(counts.groupBy("feature").agg(weights, F.sum("count").alias("n")))
+        norms = [totals[label] + _SMOOTHING * n_entries for label in self._labels]
+        unseen = np.log(np.divide(_SMOOTHING, norms)).astype(np.float32)
+        self._choice = _Labels(self._labels, np.float32(self._priors), unseen)
+        label_no = (F.array_position(F.lit(self._labels), F.col("label")) - 1).cast("int")
+        weight = F.ln((F.col("count") + _SMOOTHING) / F.get(F.lit(norms), label_no)).cast("float")
+        self._entries = counts.select("feature", label_no.alias("label_no"), weight.alias("weight"))
         self._has_rare_features = n_entries > max_broadcast
         commonest = self._weights.orderBy(F.desc("n"), "feature").limit(max_broadcast)
         self._common = (materialize(commonest) if self._has_rare_features else self._weights).drop("n")
 
     def register(self, spark: SparkSession, name: str = "extract_entities") -> None:
-        tables = shipped_table(self._weights), shipped_table(self._gates)
-        finder = PerWorker(partial(_SpanFinder, *tables, self._labels, self._priors))
+        gates = mapped_columns(self._gates.select(F.xxhash64("gate").alias("gate")), "gate")
+        finder = PerWorker(partial(_SpanFinder, mapped_columns(self._entries, "feature"), gates, self._choice))
         register_finder(spark, name, lambda texts: map(finder(), texts))
 
     def spans(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -160,44 +194,57 @@ class LearnedTagger(Tagger):
 
 
 class _SpanFinder:
-    """Tags one text with a model in memory, as :class:`LearnedTagger` tags a table. A SQL function can't join."""
+    """Tags one text as :class:`LearnedTagger` tags a table.
+
+    A SQL function can't join, so it searches the sorted model where that lies, on the executor's disk.
+    """
 
     _STRETCH = regex.compile(rf"\G({GAP_CHAR}*+)({TOKEN_CHAR}++)")
     _SHAPE = regex.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in _SHAPES.items()) + "|")
     _BEYOND_TEXT = dict.fromkeys(["gap", "word", "shape"], "")
 
-    def __init__(
-        self, read_weights: Callable[[], pa.Table], read_gates: Callable[[], pa.Table], labels: list[str], priors: list
-    ):
-        table = read_weights()
-        self._rows = {feature % 2**64: row for row, feature in enumerate(table["feature"].to_pylist())}
-        self._weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, len(labels))
-        self._gates, self._labels, self._priors = set(read_gates()["gate"].to_pylist()), labels, priors
+    def __init__(self, map_weights: Callable[[], dict], map_gates: Callable[[], dict], labels: _Labels):
+        self._weights, self._gates, self._labels = map_weights(), map_gates()["gate"], labels
 
     def __call__(self, text: str) -> Iterator[tuple[str, str]]:
         facts = {
             at: {"gap": gap, "word": word, "shape": self._SHAPE.match(word).lastgroup or "", "ending": word[-3:]}
             for at, (gap, word) in enumerate(self._STRETCH.findall(text))
         }
+        gates = _hashes([token["word"] if token["shape"] == "lower" else ""] for token in facts.values())
+        passing = np.flatnonzero(_runs(self._gates, gates)[1]).tolist()
+        features = _hashes(
+            [name, *[facts.get(at + offset, self._BEYOND_TEXT)[fact] for fact, offset in feature]]
+            for at in passing
+            for name, feature in zip(_FEATURE_COLUMNS, _FEATURES)
+        )
         mentions, last = [], None
-        for at, token in facts.items():
-            passes = (token["word"] if token["shape"] == "lower" else "") in self._gates
-            if passes and (label := self._likeliest(facts, at)) != _OUTSIDE:
+        for at, label_no in zip(passing, self._labels.likeliest(features.reshape(-1, len(_FEATURES)), self._weights)):
+            if (label := self._labels.names[label_no]) != _OUTSIDE:
                 if last == at - 1 and label.startswith(_CONTINUES):
-                    mentions[-1][0].append(token["gap"] + token["word"])
+                    mentions[-1][0].append(facts[at]["gap"] + facts[at]["word"])
                 else:
-                    mentions.append(([token["word"]], label[1:]))
+                    mentions.append(([facts[at]["word"]], label[1:]))
                 last = at
         return (("".join(pieces), category) for pieces, category in mentions)
 
-    def _likeliest(self, facts: dict[int, dict], at: int) -> str:
-        rows = []
-        for name, feature in zip(_FEATURE_COLUMNS, _FEATURES):
-            values = (facts.get(at + offset, self._BEYOND_TEXT)[fact] for fact, offset in feature)
-            # Spark's ``xxhash64`` starts from 42, and seeds the hash of each value with that of the one before.
-            hashed = reduce(lambda seed, value: xxh64_intdigest(value.encode(), seed), [name, *values], 42)
-            rows += [self._rows[hashed]] if hashed in self._rows else []
-        return self._labels[(self._weights[rows].sum(0, np.float64) + self._priors).argmax()]
+
+def _hashes(rows: Iterator[list[str]]) -> np.ndarray:
+    """Spark's ``xxhash64`` of each row. It starts from 42, and seeds each value's hash with that of the one before."""
+
+    def chained(values: list[str]) -> int:
+        hashed = 42
+        for value in values:
+            hashed = xxh64_intdigest(value.encode(), hashed)
+        return hashed
+
+    return np.fromiter(map(chained, rows), np.uint64).view(np.int64)
+
+
+def _runs(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value first stands in a sorted array, and how often."""
+    firsts = ordered.searchsorted(values)
+    return firsts, ordered.searchsorted(values, "right") - firsts
 
 
 def _gate(word: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -9,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paperloom.functions.loading import mapped_columns
+from paperloom.learning import entity_tagger
 from paperloom.learning.block_classifier import classify_blocks, train_classifier
 from paperloom.learning.entity_tagger import LearnedTagger, train_tagger
 from paperloom.learning.sentiment_model import held_out_errors
@@ -52,6 +55,33 @@ def test_a_model_too_large_to_broadcast_is_joined_once_and_tags_alike(spark, sam
     assert rows(small) == rows(large) != []
 
 
+def test_a_worker_tags_for_sql_without_holding_the_model_in_memory(spark, tmp_path, monkeypatch):
+    columns = "sample_id int, text string, spans array<struct<start_pos: int, end_pos: int, category: string>>"
+    train_tagger(frame(columns, [(n, "at Bank of York Soon", [(3, 15, "ORG")]) for n in range(5)]), f"{tmp_path}/model")
+    # Features and words that are made up for the test, only to make the model large.
+    padding = spark.range(500_000).selectExpr("xxhash64(id) feature", "'O' label", "1L count", "'w' || id gate")
+    padding.drop("gate").write.parquet(f"{tmp_path}/model/counts", "append")
+    padding.select("gate").write.parquet(f"{tmp_path}/model/gates", "append")
+    finders = []
+    monkeypatch.setattr(entity_tagger, "register_finder", lambda _, name, find: finders.append(find))
+    LearnedTagger(spark, f"{tmp_path}/model").register(spark)
+    tracemalloc.start()
+    try:
+        found = [list(mentions) for mentions in finders[0](["at Bank of York Soon", "at", ""])]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [[("Bank of York", "ORG")], [], []]
+    assert peak_bytes < 2_000_000
+
+
+@pytest.mark.parametrize("n_rows", [0, 1000])
+def test_mapped_columns_are_in_order_across_files(spark, as_on_a_cluster, n_rows):
+    numbers = spark.range(n_rows).selectExpr("xxhash64(id) AS key", "float(id) AS value")
+    columns = mapped_columns(numbers, "key")()
+    assert list(zip(columns["key"].tolist(), columns["value"].tolist(), strict=True)) == sorted(rows(numbers))
+
+
 def test_sql_callers_get_what_the_models_give_for_tables(spark, sample_dir):
     in_sql = {row[0]: row[2:] for row in rows(learning.sql_caller_models(spark, sample_dir))}
     mentions = defaultdict(list)
