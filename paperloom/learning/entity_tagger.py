@@ -20,9 +20,12 @@ from xxhash import xxh64_intdigest
 from paperloom.functions.loading import PerWorker, mapped_columns
 from paperloom.functions.text import GAP_CHAR, TOKEN_CHAR, normalize_entity, token_stretches, tokens
 from paperloom.operators.entities import Tagger, register_finder
-from paperloom.storage import materialize
+from paperloom.operators.groups import broadcast_if_small, count_batches
+from paperloom.session import ship_package
 
 MAX_BROADCAST_FEATURES = 300_000
+TEXT_BYTES_PER_BATCH = 4 << 20
+_BATCH = "_batch"
 _OUTSIDE, _BEGINS, _CONTINUES = "O", "B", "I"
 _SMOOTHING = 0.05
 _TOKENS_AT_ONCE = 4096
@@ -64,7 +67,7 @@ def train_tagger(samples: DataFrame, path: str) -> None:
         .agg(F.min(F.concat("role", "category")).alias("label"))
     )
     counts = (
-        _candidates(labelled, ["sample_id"], _read_gates(samples.sparkSession, path))
+        _candidates(labelled, ["sample_id"], _n_batches(labelled), _read_gates(samples.sparkSession, path))
         .join(labels, ["sample_id", "start_pos"], "left")
         .select(
             F.explode(F.array(*_FEATURE_COLUMNS)).alias("feature"), F.coalesce("label", F.lit(_OUTSIDE)).alias("label")
@@ -104,37 +107,27 @@ class _Labels:
 class LearnedTagger(Tagger):
     """Tags with a model that :func:`train_tagger` saved. A span's ``entity`` is exactly its stretch of the text.
 
-    The weights of the commonest features are broadcast. Those of any others, which are all rare, are joined once.
+    Texts are dealt into batches of a few megabytes. Each batch asks once for each distinct feature in it, and a join
+    with the model brings it just those weights. So neither tokens nor their scores are shuffled before they are
+    labelled, and no task needs the whole model. One of up to ``max_broadcast`` weights is broadcast for that join.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_broadcast: int = MAX_BROADCAST_FEATURES):
         counts = spark.read.schema("feature bigint, label string, count bigint").parquet(f"{path}/counts")
         totals = dict(counts.groupBy("label").agg(F.sum("count")).collect()) or {_OUTSIDE: 1}
-        n_entries = counts.count()
-        self._gates = _read_gates(spark, path)
-        self._labels = sorted(totals)
-        # Priors and weights have single precision, so their sums in double precision are exact in any order.
-        self._priors = np.log([totals[label] for label in self._labels]).astype(np.float32).tolist()
-
-        def log_likelihood(label: str) -> Column:
-            seen = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
-            return F.ln((seen + _SMOOTHING) / (totals[label] + _SMOOTHING * n_entries)).cast("float")
-
-        weights = F.array(*map(log_likelihood, self._labels)).alias("weights")
-        self._weights = materialize(counts.groupBy("feature").agg(weights, F.sum("count").alias("n")))
-        norms = [totals[label] + _SMOOTHING * n_entries for label in self._labels]
-        unseen = np.log(np.divide(_SMOOTHING, norms)).astype(np.float32)
-        self._choice = _Labels(self._labels, np.float32(self._priors), unseen)
-        label_no = (F.array_position(F.lit(self._labels), F.col("label")) - 1).cast("int")
+        n_entries, names = counts.count(), sorted(totals)
+        norms = [totals[name] + _SMOOTHING * n_entries for name in names]
+        priors, unseen = np.log([totals[name] for name in names]), np.log(np.divide(_SMOOTHING, norms))
+        label_no = (F.array_position(F.lit(names), F.col("label")) - 1).cast("int")
         weight = F.ln((F.col("count") + _SMOOTHING) / F.get(F.lit(norms), label_no)).cast("float")
-        self._entries = counts.select("feature", label_no.alias("label_no"), weight.alias("weight"))
-        self._has_rare_features = n_entries > max_broadcast
-        commonest = self._weights.orderBy(F.desc("n"), "feature").limit(max_broadcast)
-        self._common = (materialize(commonest) if self._has_rare_features else self._weights).drop("n")
+        self._labels = _Labels(names, priors.astype(np.float32), unseen.astype(np.float32))
+        self._weights = counts.select("feature", label_no.alias("label_no"), weight.alias("weight"))
+        self._is_small = n_entries <= max_broadcast
+        self._gates = _read_gates(spark, path)
 
     def register(self, spark: SparkSession, name: str = "extract_entities") -> None:
         gates = mapped_columns(self._gates.select(F.xxhash64("gate").alias("gate")), "gate")
-        finder = PerWorker(partial(_SpanFinder, mapped_columns(self._entries, "feature"), gates, self._choice))
+        finder = PerWorker(partial(_SpanFinder, mapped_columns(self._weights, "feature"), gates, self._labels))
         register_finder(spark, name, lambda texts: map(finder(), texts))
 
     def spans(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -145,43 +138,36 @@ class LearnedTagger(Tagger):
     def mentions(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return self._find(rows, key).withColumn("entity", normalize_entity("entity"))
 
-    def _label(self, candidates: DataFrame) -> DataFrame:
-        """Add up the weights of each token's features, and give it its likeliest ``label``."""
-        token = [column for column in candidates.columns if column not in _FEATURE_COLUMNS]
-        looked_up = {feature: f"weights_of_{feature}" for feature in _FEATURE_COLUMNS}
-        for feature, weights in looked_up.items():
-            candidates = candidates.join(F.broadcast(self._common.toDF(feature, weights)), feature, "left")
-        missed = F.array_compact(F.array(*(F.when(F.isnull(found), F.col(name)) for name, found in looked_up.items())))
-        found = F.array_compact(F.array(*looked_up.values()))
-        candidates = candidates.select(*token, found.alias("found"), missed.alias("missed"))
-        if self._has_rare_features:
-            candidates = self._with_rare_weights(candidates, token)
-        scores = F.aggregate(
-            "found",
-            F.lit(self._priors),
-            lambda totals, weights: F.zip_with(totals, weights, lambda total, weight: total + weight),
+    def _label(self, candidates: DataFrame, token: list[str], n_batches: int) -> DataFrame:
+        """The ``token`` columns and likeliest ``label`` of the candidates that lie in an entity."""
+        labels = self._labels
+
+        def label_batch(batch: pa.Table, weights: pa.Table) -> pa.Table:
+            features = np.column_stack([batch[name].to_numpy() for name in _FEATURE_COLUMNS])
+            order = np.argsort(weights["feature"].to_numpy())
+            best = labels.likeliest(features, {name: weights[name].to_numpy()[order] for name in weights.column_names})
+            return batch.select(token).append_column("label", pa.array(labels.names).take(best))
+
+        asked = candidates.select(_BATCH, F.explode(F.array(*_FEATURE_COLUMNS)).alias("feature")).distinct()
+        answers = asked.join(F.broadcast(self._weights) if self._is_small else self._weights, "feature")
+        ship_package(candidates.sparkSession)
+        return (
+            candidates.select(_BATCH, *token, *_FEATURE_COLUMNS)
+            .groupBy(_BATCH)
+            .cogroup(answers.withColumnRenamed(_BATCH, "asker").repartitionById(n_batches, "asker").groupBy("asker"))
+            .applyInArrow(label_batch, candidates.select(*token, F.lit("").alias("label")).schema.toNullable())
+            .where(F.col("label") != _OUTSIDE)
         )
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
-        # Exploding an array of one keeps later filters from computing the scores again.
-        scored = candidates.withColumn("scores", F.explode(F.array(scores)))
-        return scored.withColumn("label", F.element_at(F.lit(self._labels), best))
-
-    def _with_rare_weights(self, candidates: DataFrame, token: list[str]) -> DataFrame:
-        # A token's first row carries what is found already. Its key is the token's own hash, so these rows spread.
-        keys = F.posexplode(F.array_prepend("missed", F.xxhash64(*token))).alias("place", "feature")
-        asking = candidates.select("*", keys).withColumn("found", F.when(F.col("place") == 0, F.col("found")))
-        found = F.concat(F.first("found", ignorenulls=True), F.collect_list("weights")).alias("found")
-        return asking.join(self._weights.drop("n"), "feature", "left").groupBy(*token).agg(found)
 
     def _find(self, rows: DataFrame, key: Sequence[str], *positions: str) -> DataFrame:
-        """Join labelled tokens into mentions. All tokens are shuffled only if a position is asked for."""
-        labelled = self._label(_candidates(rows, key, self._gates))
+        """Join labelled tokens into mentions. All tokens are sorted only if a position is asked for."""
+        n_batches, token = _n_batches(rows), [*key, "token_no", "gap", "word", *positions]
+        labelled = self._label(_candidates(rows, key, n_batches, self._gates), token, n_batches)
         in_text = Window.partitionBy(*key).orderBy("token_no")
         follows = F.lag("token_no").over(in_text).eqNullSafe(F.col("token_no") - 1)
         piece = F.when(F.col("continues"), F.concat("gap", "word")).otherwise(F.col("word")).alias("piece")
         found = (
-            labelled.where(F.col("label") != _OUTSIDE)
-            .withColumn("continues", follows & F.col("label").startswith(_CONTINUES))
+            labelled.withColumn("continues", follows & F.col("label").startswith(_CONTINUES))
             .withColumn("mention_no", (F.count_if(~F.col("continues")).over(in_text) - 1).cast("int"))
             .groupBy(*key, "mention_no")
             .agg(
@@ -256,8 +242,12 @@ def _read_gates(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("gate string").parquet(f"{path}/gates")
 
 
-def _candidates(rows: DataFrame, key: Sequence[str], gates: DataFrame) -> DataFrame:
-    """The tokens that pass a gate: their place, ``word``, the ``gap`` before it, and hashed ``features``."""
+def _n_batches(rows: DataFrame) -> int:
+    return max(count_batches(rows, TEXT_BYTES_PER_BATCH), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _candidates(rows: DataFrame, key: Sequence[str], n_batches: int, gates: DataFrame) -> DataFrame:
+    """The tokens that pass a gate, by batch: their place, ``word``, the ``gap`` before it, and hashed ``features``."""
 
     def word_of(stretch: Column | str) -> Column:
         return F.regexp_extract(stretch, f"{TOKEN_CHAR}+", 0)
@@ -268,7 +258,8 @@ def _candidates(rows: DataFrame, key: Sequence[str], gates: DataFrame) -> DataFr
     def shape(word: str) -> Column:
         return F.coalesce(*(F.when(F.col(word).rlike(pattern), name) for name, pattern in _SHAPES.items()), F.lit(""))
 
-    ends_at = F.sum(F.length("stretch")).over(Window.partitionBy(*key).orderBy("token_no"))
+    ends_at = F.sum(F.length("stretch")).over(Window.partitionBy(_BATCH, *key).orderBy("token_no"))
+    passes = (_gate(word_of("stretch")) == F.col("gate")) & F.isnotnull("stretch")
     stretches = {
         nearby("stretch", n): F.coalesce(F.get("stretches", F.col("token_no") + n), F.lit("")) for n in _OFFSETS if n
     }
@@ -277,15 +268,17 @@ def _candidates(rows: DataFrame, key: Sequence[str], gates: DataFrame) -> DataFr
         for name, facts in zip(_FEATURE_COLUMNS, _FEATURES)
     )
     return (
-        rows.select(*key, token_stretches("text").alias("stretches"))
+        rows.select(F.pmod(F.xxhash64(*key), F.lit(n_batches)).cast("int").alias(_BATCH), *key, "text")
+        .repartitionById(n_batches, _BATCH)
+        .select(_BATCH, *key, token_stretches("text").alias("stretches"))
         .select("*", F.posexplode_outer("stretches").alias("token_no", "stretch"))
         .withColumns(stretches)
         .withColumn("ends_at", ends_at)
-        .join(gates, (_gate(word_of("stretch")) == F.col("gate")) & F.isnotnull("stretch"), "left_semi")
+        .join(broadcast_if_small(gates), passes, "left_semi")
         .withColumns({nearby("word", n): word_of(nearby("stretch", n)) for n in _OFFSETS})
         .withColumns({nearby("gap", n): F.regexp_extract(nearby("stretch", n), f"^{GAP_CHAR}*", 0) for n in _OFFSETS})
         .withColumns({nearby("shape", n): shape(nearby("word", n)) for n in _OFFSETS})
         .withColumn("ending", F.right("word", F.lit(3)))
         .withColumn("start_pos", (F.col("ends_at") - F.length("word")).cast("int"))
-        .select(*key, "token_no", "start_pos", "gap", "word", *features)
+        .select(_BATCH, *key, "token_no", "start_pos", "gap", "word", *features)
     )

@@ -4,6 +4,7 @@ A plain window sends a whole group to one task. These stand in for it wherever a
 bound: the copies of a live page, the documents of a famous entity, the pages of an archive scanned as one file.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,6 +50,12 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS, size: C
     return F.broadcast(rows) if (measured or 0) <= limit else rows
 
 
+def count_batches(rows: DataFrame, batch_bytes: int) -> int:
+    """How many batches of ``batch_bytes`` the ``text`` of the rows fills."""
+    (n_bytes,) = rows.agg(F.sum(F.octet_length("text"))).first()
+    return math.ceil((n_bytes or 0) / batch_bytes)
+
+
 def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
     """A number that deals the rows of a large group out over the shuffle partitions."""
     return F.pmod(F.xxhash64(*spread_by), F.lit(_n_salts(rows)))

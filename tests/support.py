@@ -75,6 +75,7 @@ def physical_plan(result: DataFrame) -> str:
 class Work(NamedTuple):
     n_jobs: int
     n_rows_read: int
+    n_bytes_shuffled: int
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -87,7 +88,8 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     tracker = spark.sparkContext.statusTracker()
     # Stages that were skipped, and so read nothing, may be forgotten already.
     stages = filter(tracker.getStageInfo, {stage for job in map(tracker.getJobInfo, jobs) for stage in job.stageIds})
-    return Work(len(jobs), sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages))
+    done = list(map(context.statusStore().lastStageAttempt, stages))
+    return Work(len(jobs), sum(run.inputRecords() for run in done), sum(run.shuffleWriteBytes() for run in done))
 
 
 class Crash(Exception):

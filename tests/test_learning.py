@@ -19,7 +19,7 @@ from paperloom.learning.topic_model import assign_topics, describe_topics, train
 from paperloom.plans import learning
 from paperloom.plans.shared_sql import terms
 from paperloom.sources.inputs import read_table
-from tests.support import frame, physical_plan, rows, run_sql
+from tests.support import frame, physical_plan, rows, run_sql, work_of
 
 
 def test_the_tagger_finds_held_out_spans(spark, large_dir):
@@ -55,6 +55,19 @@ def test_a_model_too_large_to_broadcast_is_joined_once_and_tags_alike(spark, sam
     assert rows(small) == rows(large) != []
 
 
+def test_tagging_with_a_large_model_shuffles_little_more_than_the_text(spark, tmp_path):
+    def text(seed: int, n_words: int) -> str:
+        return "York " + " ".join(f"Word{n}" for n in np.random.default_rng(seed).integers(30, size=n_words))
+
+    columns = "sample_id int, text string, spans array<struct<start_pos: int, end_pos: int, category: string>>"
+    train_tagger(frame(columns, [(n, text(n, 20), [(0, 4, "GPE")]) for n in range(200)]), f"{tmp_path}/model")
+    texts, found = [(n, text(n, 500)) for n in range(200)], []
+    tagger, table = LearnedTagger(spark, f"{tmp_path}/model", max_broadcast=100), frame("id int, text string", texts)
+    work = work_of(spark, lambda: found.extend(rows(tagger.spans(table, ["id"]))))
+    assert found == [(n, 0, 4, "York", "GPE") for n in range(200)]
+    assert work.n_bytes_shuffled < 3 * sum(len(text) for _, text in texts)
+
+
 def test_a_worker_tags_for_sql_without_holding_the_model_in_memory(spark, tmp_path, monkeypatch):
     columns = "sample_id int, text string, spans array<struct<start_pos: int, end_pos: int, category: string>>"
     train_tagger(frame(columns, [(n, "at Bank of York Soon", [(3, 15, "ORG")]) for n in range(5)]), f"{tmp_path}/model")
