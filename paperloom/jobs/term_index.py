@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from paperloom.operators.groups import count_batches
 from paperloom.operators.search import match_postings, postings, term_dictionary, wanted_terms
 from paperloom.sources.tables import Table
 from paperloom.sources.warehouse import Warehouse
 
+# Sorting the postings of a text takes some 25 times its size in memory.
+TEXT_BYTES_PER_FILE = 4 << 20
+
 
 class TermIndex:
     """Postings sorted by term within each file, so that a filter on terms skips most of the data."""
@@ -16,8 +20,10 @@ class TermIndex:
         self._indexed = warehouse.table("blocks_with_postings", "block_id string")
 
     def add(self, blocks: DataFrame, label: str | None = None) -> None:
-        """Index the blocks that aren't indexed yet."""
+        """Index the blocks that aren't indexed yet. More text makes more files, so no task sorts more than a share."""
         new_blocks = blocks.join(self._indexed_blocks(), "block_id", "left_anti")
+        if (n_files := count_batches(new_blocks, TEXT_BYTES_PER_FILE)) > 1:
+            new_blocks = new_blocks.repartition(n_files, "block_id")
         self.postings.append(postings(new_blocks), label)
 
     def follow(self, blocks: Table) -> None:

@@ -1,5 +1,9 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from paperloom.jobs.term_index import TermIndex
 from paperloom.operators.search import find_by_value, match_fuzzily, match_phrases
 from paperloom.plans import search
 from tests.support import frame, physical_plan, rows
@@ -32,6 +36,17 @@ def test_a_search_that_finds_nothing_still_gives_a_row():
     assert rows(found) == [(1, "a"), (2, "a"), (3, None), (4, None)]
 
 
+def test_more_text_in_one_split_gives_more_files_of_postings_and_not_larger_ones(spark, warehouse):
+    text = F.concat(F.lit("common word"), F.col("id"), F.repeat(F.lit(" "), 10_000)).alias("text")
+    blocks = spark.range(2000, numPartitions=1).select(F.col("id").cast("string").alias("block_id"), text)
+    index = TermIndex(warehouse)
+    index.add(blocks.withColumn("doc_id", F.lit("d")))
+    sizes = Counter(rows(index.postings.read().select(F.input_file_name()))).values()
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+    found = index.search(frame(SEARCHES, [(1, "common word7")]))
+    assert rows(found) == sorted((1, str(n), "d", 1 + (n == 7), n == 7) for n in range(2000))
+
+
 def test_short_lists_of_keys_reach_the_scan_and_long_ones_give_the_same_rows(spark, sample_dir, monkeypatch):
     plans = []
     monkeypatch.setattr("paperloom.operators.search.materialize", lambda hit: plans.append(physical_plan(hit)) or hit)
