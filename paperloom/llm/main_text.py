@@ -6,11 +6,13 @@ the host's template and go; the unique runs stay. What no repetition can reveal,
 of a host's only page, is recognised by its markup.
 
 A large host is cut into shards, each with its own suffix array. A repeated substring may be on just one page of a
-shard, so the shards report all of theirs. The counts are dealt into as many buckets as the host has shards and summed
-there, and each common substring goes back only to the shards that hold it. The blocks are shuffled once, and every
-step reads that shuffle.
+shard, so the shards first compare short fingerprints of all of theirs, of two or three bytes each. Equal substrings
+have equal fingerprints, so one whose fingerprint has no match is in no other shard. The rest, and those that are common
+within their shard, are counted over the host by their full hashes. Answers go back only to the shards that hold a
+substring, and name it by its number there. The blocks are shuffled once, and every step reads that shuffle.
 """
 
+import math
 import zlib
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.batches import map_cogroups, map_groups, map_pieces, pieces_of
 from paperloom.llm.kernels import arrays
+from paperloom.llm.kernels.packing import pack_rising, unpack_rising
 from paperloom.llm.kernels.suffix_array import shared_substrings
 from paperloom.llm.kernels.words import Words
 from paperloom.llm.page_blocks import HEADLINE, Role, page_blocks
@@ -35,12 +38,17 @@ HTML_BYTES_PER_SHARD = 6 << 20
 PAGES_PER_SHARD = 500
 _COPIED_SHARE = 0.8
 _SHARD = ["host", "shard"]
-_COUNTS = "host string, shard bigint, n_pages bigint, bucket bigint, substrings array<bigint>, counts array<int>"
-_TEMPLATE = "host string, shard bigint, substrings array<bigint>, counts array<bigint>, is_site_wide array<boolean>"
+# More possible fingerprints make each longer, and fewer make more of them match by chance. Results are not affected.
+_FINGERPRINTS_PER_BYTE = 2
+_SHARDS_PER_BUCKET = 4
+_FINGERPRINTS = "host string, shard bigint, bucket bigint, first_number bigint, fingerprints binary"
+_MATCHES = "host string, shard bigint, numbers binary"
+_COUNTS = "host string, shard bigint, bucket bigint, numbers binary, substrings array<bigint>, counts binary"
+_TEMPLATE = "host string, shard bigint, numbers binary, counts binary"
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 _PARSED = (
     "page_id bigint, url string, n_copies bigint, page_hash bigint, host string, n_shards bigint, n_pages bigint, "
-    "shard bigint, packed_texts binary, blocks array<struct<slot: int, container: int, role: tinyint, kinship: int>>"
+    "shard bigint, packed_texts binary, packed_markup binary"
 )
 
 
@@ -77,8 +85,13 @@ def extract_main_text(
 
 def _main_texts(pages: DataFrame, repetition: Repetition, shard_bytes: int) -> DataFrame:
     shards = _parsed_shards(pages, shard_bytes)
-    counts = map_groups(shards, _SHARD, partial(_count_substrings, repetition=repetition), _COUNTS)
+    take_fingerprints = partial(_fingerprints, length=repetition.length, per_shard=_FINGERPRINTS_PER_BYTE * shard_bytes)
+    fingerprints = map_groups(shards, _SHARD, take_fingerprints, _FINGERPRINTS)
+    matches = map_groups(fingerprints, ["host", "bucket"], _matching_fingerprints, _MATCHES)
+    counts = map_cogroups(shards, matches, _SHARD, partial(_count_substrings, repetition=repetition), _COUNTS)
     template = map_groups(counts, ["host", "bucket"], partial(_common_substrings, repetition=repetition), _TEMPLATE)
+    # Both of the steps that read the template share this shuffle.
+    template = template.repartition(*_SHARD)
     count_bare = partial(_count_bare_pages, repetition=repetition)
     votes = map_cogroups(shards, template, _SHARD, count_bare, "host string, n_shards bigint, n_bare bigint, n bigint")
     hosts = votes.groupBy("host", "n_shards").agg(F.expr("2 * sum(n_bare) > sum(n) AS is_mostly_bare"))
@@ -93,8 +106,9 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     def parse(batch: pa.RecordBatch) -> list:
         parsed = list(map(page_blocks, batch["text"].to_pylist()))
         # Prose deflates to about two thirds of what the shuffle's own fast codec leaves. No block holds a newline.
-        packed = [zlib.compress("".join(f"{block.text}\n" for block in blocks).encode(), 3) for blocks in parsed]
-        return [*batch.columns[:-1], packed, [[block[1:] for block in blocks] for blocks in parsed]]
+        texts = [_deflate("".join(f"{block.text}\n" for block in blocks).encode()) for blocks in parsed]
+        markup = [_deflate(np.array([block[1:] for block in blocks], np.int32).tobytes()) for blocks in parsed]
+        return [*batch.columns[:-1], texts, markup]
 
     page_hash = F.xxhash64("page_id", "url", "html")
     host = F.coalesce(F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")), page_hash.cast("string"))
@@ -110,6 +124,14 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     return map_pieces(sharded, parse, _PARSED).repartition(*_SHARD)
 
 
+def _deflate(data: bytes) -> bytes:
+    return zlib.compress(data, wbits=-zlib.MAX_WBITS)
+
+
+def _inflated(column: pa.ChunkedArray) -> list[bytes]:
+    return [zlib.decompress(data, -zlib.MAX_WBITS) for data in column.to_pylist()]
+
+
 def _for_each_shard(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
 
@@ -118,10 +140,11 @@ class _Streams:
     """The concatenated token streams of some pages, with the offsets of their blocks and pages."""
 
     def __init__(self, pages: pa.Table, length: int):
-        blocks, self.blocks_per_page = arrays.flattened(pages["blocks"])
-        unpacked = map(zlib.decompress, pages["packed_texts"].to_pylist())
-        self.texts = pa.array([text for page in unpacked for text in page.splitlines()], pa.string())
-        self.slots, self.containers, self.roles, self.kinships = (column.to_numpy() for column in blocks.flatten())
+        texts = [page.splitlines() for page in _inflated(pages["packed_texts"])]
+        self.blocks_per_page = np.array(list(map(len, texts)))
+        self.texts = pa.array([text for page in texts for text in page], pa.string())
+        markup = np.frombuffer(b"".join(_inflated(pages["packed_markup"])), np.int32)
+        self.slots, self.containers, self.roles, self.kinships = markup.reshape(-1, 4).T
         pieces = [Words.of(self.texts[piece]) for piece in [slice(0), *pieces_of(self.texts)]]
         self.sizes = np.concatenate([words.per_text for words in pieces]) + 1
         hashes = np.concatenate([words.hashes() for words in pieces])
@@ -129,16 +152,16 @@ class _Streams:
         self.block_offsets = arrays.offsets_of(self.sizes)
         self.first_blocks = arrays.offsets_of(self.blocks_per_page)
         self.page_offsets = self.block_offsets[self.first_blocks]
-        self.length = length
-
-    def substrings(self, starts: np.ndarray) -> np.ndarray:
-        return arrays.SpanHasher(self.tokens)(starts, starts + self.length).view(np.int64)
+        self.length, self.host_pages = length, pages["n_pages"][0].as_py() or len(pages)
 
-    def find(self, substrings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each start within a page of one of the sorted substrings, and which one it is."""
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each start of a substring that lies within a page, and that substring's hash."""
         starts = arrays.ranges(self.page_offsets[:-1], np.maximum(np.diff(self.page_offsets) - self.length + 1, 0))
-        found = arrays.positions_in(substrings, self.substrings(starts))
-        return starts[found >= 0], found[found >= 0]
+        return starts, self.substrings(starts)
+
+    def substrings(self, starts: np.ndarray) -> np.ndarray:
+        """The hashes of some substrings. A substring's number is the rank of its hash among the distinct ones."""
+        return arrays.SpanHasher(self.tokens)(starts, starts + self.length)
 
     def blocks_covered(self, starts: np.ndarray, coverage: float) -> np.ndarray:
         is_covered = arrays.covered(starts, self.length, len(self.tokens))
@@ -174,45 +197,98 @@ def _distinct(pages: pa.Table) -> pa.Table:
     return pages.take(np.unique(pages["page_hash"].to_numpy(), return_index=True)[1])
 
 
-def _lists_by(keys: np.ndarray, *columns: np.ndarray) -> list:
-    """The distinct keys, and for each column the list of its values under each key."""
-    order = np.argsort(keys)
-    offsets = arrays.run_offsets(keys[order])
-    return [keys[order[offsets[:-1]]], *(arrays.list_array(column[order], offsets) for column in columns)]
+def _n_buckets(n_shards: int) -> int:
+    return math.ceil(n_shards / _SHARDS_PER_BUCKET)
 
 
-def _values(lists: pa.ChunkedArray) -> np.ndarray:
-    return arrays.flattened(lists)[0].to_numpy(zero_copy_only=False)
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return unpack_rising(column.combine_chunks())
 
 
-def _count_substrings(pages: pa.Table, repetition: Repetition) -> list:
-    """A shard's substrings and the number of its pages that hold each, in one row for each bucket."""
-    pages = _distinct(pages)
-    streams = _Streams(pages, repetition.length)
-    host, shard, n_shards, n_pages = (pages[name][0].as_py() for name in (*_SHARD, "n_shards", "n_pages"))
-    min_pages = repetition.common_pages if n_shards == 1 else 1
-    starts, counts = shared_substrings(streams.tokens, streams.page_offsets, repetition.length, min_pages)
-    substrings = streams.substrings(starts)
-    buckets, *lists = _lists_by(substrings % n_shards, substrings, counts.astype(np.int32))
-    return [*(pa.repeat(value, len(buckets)) for value in (host, shard, n_pages or len(pages))), buckets, *lists]
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each row of counts as the steps between its running totals, so that a small count takes one byte."""
+    totals = arrays.offsets_of(counts)
+    return pack_rising(totals[1:] - totals[offsets[:-1]].repeat(np.diff(offsets)), offsets)
+
+
+def _unpacked_counts(column: pa.ChunkedArray) -> np.ndarray:
+    """The counts that :func:`_pack_counts` was given. No row may be empty."""
+    totals, offsets = _unpacked(column)
+    counts = np.diff(totals, prepend=0)
+    counts[offsets[:-1]] = totals[offsets[:-1]]
+    return counts
+
+
+def _to_buckets(pages: pa.Table, buckets: np.ndarray) -> tuple[list, np.ndarray]:
+    """The host, shard and bucket of one row for each run in ``buckets``, and the offsets of these runs."""
+    offsets = arrays.run_offsets(buckets)
+    return [*(pa.repeat(pages[name][0], len(offsets) - 1) for name in _SHARD), buckets[offsets[:-1]]], offsets
+
+
+def _to_shards(bucket: pa.Table, offsets: np.ndarray, is_chosen: np.ndarray) -> tuple[list, np.ndarray]:
+    """The host and shard of each row of a bucket that has chosen values, and these rows' offsets among the chosen."""
+    sizes = arrays.row_sums(is_chosen, offsets)
+    return bucket.select(_SHARD).filter(sizes > 0).columns, arrays.offsets_of(sizes[sizes > 0])
+
+
+def _fingerprints(pages: pa.Table, length: int, per_shard: float) -> list:
+    """The fingerprint of each of a shard's substrings, in one row for each bucket.
+
+    It is the hash, scaled down to ``per_shard`` values for each shard. So chance matches stay rare on any host.
+    """
+    n_shards = pages["n_shards"][0].as_py()
+    hashes = np.sort(_Streams(_distinct(pages), length).windows()[1]) if n_shards > 1 else np.empty(0, np.uint64)
+    substrings = hashes[arrays.run_offsets(hashes)[:-1]]
+    per_bucket = max(2, math.ceil(per_shard * n_shards / _n_buckets(n_shards)))
+    scaled = substrings // np.uint64(2**64 // (per_bucket * _n_buckets(n_shards)) + 1)
+    buckets, fingerprints = np.divmod(scaled.astype(np.int64), per_bucket)
+    keys, offsets = _to_buckets(pages, buckets)
+    return [*keys, offsets[:-1], pack_rising(fingerprints, offsets)]
+
+
+def _matching_fingerprints(bucket: pa.Table) -> list:
+    """The numbers of the substrings whose fingerprint occurs more than once, in one row for each shard that has any."""
+    fingerprints, offsets = _unpacked(bucket["fingerprints"])
+    order = np.argsort(fingerprints, kind="stable")
+    pairs, has_match = np.flatnonzero(np.diff(fingerprints[order]) == 0), np.zeros(len(order), bool)
+    has_match[order[pairs]] = has_match[order[pairs + 1]] = True
+    numbers = arrays.ranges(bucket["first_number"].to_numpy(), np.diff(offsets))
+    keys, offsets = _to_shards(bucket, offsets, has_match)
+    return [*keys, pack_rising(numbers[has_match], offsets)]
+
+
+def _count_substrings(pages: pa.Table, matches: pa.Table, repetition: Repetition) -> list:
+    """A shard's substrings that may be common and the number of its pages that hold each, in a row for each bucket."""
+    streams = _Streams(_distinct(pages), repetition.length)
+    starts, counts = shared_substrings(streams.tokens, streams.page_offsets, repetition.length, 1)
+    substrings, numbers = np.unique(streams.substrings(starts), return_inverse=True)
+    counts = np.bincount(numbers, counts).astype(np.int64)
+    may_be_common = counts >= repetition.common_pages
+    may_be_common[_unpacked(matches["numbers"])[0]] = True
+    numbers = np.flatnonzero(may_be_common)
+    substrings, n_buckets = substrings[numbers], _n_buckets(pages["n_shards"][0].as_py())
+    keys, offsets = _to_buckets(pages, ((substrings >> 32) * n_buckets >> 32).astype(np.int64))
+    hashes = arrays.list_array(substrings.view(np.int64), offsets)
+    return [*keys, pack_rising(numbers, offsets), hashes, _pack_counts(counts[numbers], offsets)]
 
 
 def _common_substrings(bucket: pa.Table, repetition: Repetition) -> list:
     """The substrings of a bucket that are common over the whole host, in one row for each shard that holds some."""
-    numbers = np.unique(substrings := _values(bucket["substrings"]), return_inverse=True)[1]
-    totals = np.bincount(numbers, _values(bucket["counts"])).astype(np.int64)[numbers]
-    shares, is_common = totals / bucket["n_pages"][0].as_py(), totals >= repetition.common_pages
-    is_site_wide = (shares >= repetition.site_wide_share) & (totals >= repetition.site_wide_pages)
-    holders = bucket["shard"].to_numpy().repeat(pc.list_value_length(bucket["substrings"]).to_numpy())
-    shards, *lists = _lists_by(holders[is_common], substrings[is_common], totals[is_common], is_site_wide[is_common])
-    return [pa.repeat(bucket["host"][0], len(shards)), shards, *lists]
+    ranks = np.unique(arrays.flattened(bucket["substrings"])[0].to_numpy(), return_inverse=True)[1]
+    totals = np.bincount(ranks, _unpacked_counts(bucket["counts"])).astype(np.int64)[ranks]
+    (numbers, offsets), is_common = _unpacked(bucket["numbers"]), totals >= repetition.common_pages
+    keys, offsets = _to_shards(bucket, offsets, is_common)
+    return [*keys, pack_rising(numbers[is_common], offsets), _pack_counts(totals[is_common], offsets)]
 
 
-def _covered_blocks(streams: _Streams, template: pa.Table, coverage: float) -> tuple[np.ndarray, np.ndarray]:
+def _covered_blocks(streams: _Streams, template: pa.Table, repetition: Repetition) -> tuple[np.ndarray, np.ndarray]:
     """On how many pages each block recurs, or 0 if it isn't common, and whether it is site-wide."""
-    order = np.argsort(substrings := _values(template["substrings"]))
-    starts, found = streams.find(substrings[order])
-    counts, is_site_wide = (_values(template[name])[order][found] for name in ("counts", "is_site_wide"))
+    starts, hashes = streams.windows()
+    by_number = np.zeros(len(starts), np.int64)
+    by_number[_unpacked(template["numbers"])[0]] = _unpacked_counts(template["counts"])
+    counts = by_number[np.unique(hashes, return_inverse=True)[1]]
+    starts, counts, coverage = starts[counts > 0], counts[counts > 0], repetition.coverage
+    is_site_wide = (counts / streams.host_pages >= repetition.site_wide_share) & (counts >= repetition.site_wide_pages)
     return streams.block_counts(starts, counts, coverage), streams.blocks_covered(starts[is_site_wide], coverage)
 
 
@@ -220,7 +296,7 @@ def _count_bare_pages(pages: pa.Table, template: pa.Table, repetition: Repetitio
     """How many of a shard's pages have no text of their own, and how many pages it has."""
     pages = _distinct(pages)
     streams = _Streams(pages, repetition.length)
-    counts, is_site_wide = _covered_blocks(streams, template, repetition.coverage)
+    counts, is_site_wide = _covered_blocks(streams, template, repetition)
     is_bare = _fills_body(streams, _body_blocks(streams, counts > 0, is_site_wide), is_site_wide)
     n_bare = np.count_nonzero(arrays.row_sums(is_bare, streams.first_blocks))
     return [pages["host"][:1], pages["n_shards"][:1], [n_bare], [len(pages)]]
@@ -230,7 +306,7 @@ def _clean(pages: pa.Table, template: pa.Table, repetition: Repetition) -> list:
     streams = _Streams(_distinct(pages), repetition.length)
     # A shard without common substrings gets no rows and so no flag, but then none of its pages is bare.
     is_mostly_bare = any(template["is_mostly_bare"].to_pylist())
-    is_repeated = _template_blocks(streams, *_covered_blocks(streams, template, repetition.coverage), is_mostly_bare)
+    is_repeated = _template_blocks(streams, *_covered_blocks(streams, template, repetition), is_mostly_bare)
     is_kept = _near_headline(streams, ~is_repeated & (streams.roles != Role.FURNITURE))
     kept = arrays.list_array(streams.texts.filter(is_kept), arrays.offsets_of(is_kept)[streams.first_blocks])
     counts = streams.blocks_per_page, arrays.row_sums(is_repeated, streams.first_blocks)

@@ -12,7 +12,7 @@ from paperloom.llm import queries
 from paperloom.llm.kernels.suffix_array import shared_substrings, suffix_array
 from paperloom.llm.main_text import extract_main_text
 from tests.llm.corpus import in_order, prose, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, rows, work_of
 
 PAGES = "page_id bigint, url string, html string"
 # Pages of different hosts, and their main texts.
@@ -93,6 +93,23 @@ def test_a_notice_on_a_few_pages_is_found_however_large_the_host(spark, n_pages,
     assert sum(text != expected for text, expected in zip(found, own, strict=True)) == 0
 
 
+def test_shards_exchange_only_a_few_bytes_for_a_substring_that_does_not_repeat(spark):
+    own, found = [prose(i, 1000) for i in range(200)], []
+    pages = site(f"<div>{prose(1000 + i // 2, 10)}</div><p>{text}" for i, text in enumerate(own))
+    whole, sharded = (
+        work_of(spark, lambda size=size: found.append(texts_of(pages, shard_bytes=size))) for size in (10**9, 200_000)
+    )
+    assert found == [own, own]
+    assert sharded.n_bytes_shuffled - whole.n_bytes_shuffled < 4 * 200 * 1000
+
+
+def test_fingerprints_that_match_by_chance_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr("paperloom.llm.main_text._FINGERPRINTS_PER_BYTE", 1e-6)
+    articles = [(prose(100 + i, 10), prose(i, 40)) for i in range(20)]
+    pages = (f"<div>{prose(200 + i // 2, 10)}</div><div>{top}</div><p>{text}" for i, (top, text) in enumerate(articles))
+    assert texts_of(site(pages), shard_bytes=1000) == list(map(" ".join, articles))
+
+
 def test_an_inset_that_recurs_goes_and_a_page_of_template_alone_is_empty(spark):
     top, advert, own = prose(20, 30), prose(21, 10), [prose(i, 40) for i in range(9)]
     pages = [f"<p>{top}<article><p>{text}</p><div>{advert * (i < 2)}</div></article>" for i, text in enumerate(own)]
