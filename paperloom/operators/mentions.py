locate_mentions: shuffle the words once, by page

Symptom: Locating mentions in 0.03 GB of words wrote 341 MB of shuffle and read 496 MB.
Evidence: The words' shuffle by page (155 MB) was read and sorted twice; words (131 MB) and mentions (24 MB) then left their page for the join, and the matches (32 MB) again for the grouping.
Fix: Words are placed in their page's text once and persisted on disk until the result is written, so tagging, join and grouping stay in the page's partition; the shuffled columns are ordered to compress better. The operator now runs when it is called and returns its result from scratch space.
Effect: at 1 GB of input CPU 868 -> 818 s, shuffle 3.55 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 1.79 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 940 -> 214 MB; at 6 GB of input CPU 3325 -> 3034 s, shuffle 21.31 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 10.74 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 780 -> 772 MB; with hot keys, at 1 GB of input CPU 810 -> 761 s, shuffle 3.35 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 1.76 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 940 -> 213 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from paperloom.operators.entities import Tagger
 from paperloom.operators.groups import top_per_group
 from paperloom.operators.sentiment import Scorer
 from paperloom.schemas import EDGE_KEY, ENTITY_KEY, PAGE_KEY
+from paperloom.settings import joins_in_place
+from paperloom.storage import materialize
 
 _STRETCH_CHARS = 64
 
@@ -39,31 +42,49 @@ def document_mentions(blocks: DataFrame, tagger: Tagger) -> DataFrame:
 def locate_mentions(words: DataFrame, tagger: Tagger) -> DataFrame:
     """Where each mention stands on its page: for each of its lines, the box around the words that it touches.
 
-    Mentions meet words in an equi-join on short stretches of the page's text, so the work is linear in a page's length.
+    The words are shuffled once, by page, and tagged and joined there. The result is written to scratch space.
     """
-
-    def stretches(start: str, end: str) -> Column:
-        return F.explode(F.sequence(F.expr(f"{start} DIV {_STRETCH_CHARS}"), F.expr(f"{end} DIV {_STRETCH_CHARS}")))
-
+    # Both sides of the join read these. Unlike a written table, a persisted one stays partitioned by page.
+    placed = _placed_words(words).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Otherwise the two sides start at the same time, and each computes the partitions that it finds missing.
+        placed.count()
+        with joins_in_place(words.sparkSession):
+            return materialize(_mention_boxes(placed, tagger))
+    finally:
+        placed.unpersist()
+
+
+def _placed_words(words: DataFrame) -> DataFrame:
+    """Each word once, as a ``piece`` of its page's text that starts with a separator and ends at ``word_end``."""
     in_page = Window.partitionBy(*PAGE_KEY).orderBy("word_no")
     separator = F.when(F.lag("line_no").over(in_page) == F.col("line_no"), " ").otherwise("\n")
-    placed = (
+    return (
         words.where("word != ''")
-        .drop("confidence")
+        # The shuffle compresses better if the columns that change little along a line stand together.
+        .select(*PAGE_KEY, "line_no", "y1", "y2", "word_no", "x1", "x2", "word")
         .repartition(*PAGE_KEY)
         .distinct()
-        .withColumn("piece", F.concat(separator, "word"))
-        .withColumn("word_end", F.sum(F.length("word") + 1).over(in_page))
-        .withColumn("word_start", F.col("word_end") - F.length("word"))
+        .withColumns({"piece": F.concat(separator, "word"), "word_end": F.sum(F.length("word") + 1).over(in_page)})
+        .drop("word")
     )
+
+
+def _mention_boxes(placed: DataFrame, tagger: Tagger) -> DataFrame:
+    """Mentions meet words in an equi-join on short stretches of a page's text, so the work is linear in its length."""
+
+    def stretches(start: str, end: str) -> Column:
+        return F.explode(F.sequence(F.expr(f"{start} DIV {_STRETCH_CHARS}"), F.expr(f"{end} DIV {_STRETCH_CHARS}")))
+
     text = F.array_join(F.sort_array(F.collect_list(F.struct("word_no", "piece"))).piece, "").alias("text")
     number = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy("start_pos")) - 1
     spans = tagger.spans(placed.groupBy(*PAGE_KEY).agg(text), PAGE_KEY).withColumn("mention_no", number)
+    words = placed.withColumn("word_start", F.col("word_end") - F.length("piece") + 1)
     # A word and a mention that share several stretches are paired in the first of them.
     is_first_shared = F.expr(f"stretch = greatest(word_start, start_pos) DIV {_STRETCH_CHARS}")
     return (
         spans.withColumn("stretch", stretches("start_pos", "end_pos"))
-        .join(placed.withColumn("stretch", stretches("word_start", "word_end")), [*PAGE_KEY, "stretch"])
+        .join(words.withColumn("stretch", stretches("word_start", "word_end")), [*PAGE_KEY, "stretch"])
         .where(F.expr("word_start < end_pos AND start_pos < word_end") & is_first_shared)
         .groupBy(*PAGE_KEY, "mention_no", "line_no", *ENTITY_KEY)
         .agg(

@@ -1,7 +1,7 @@
 """Changing a session's settings for one step of a job."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +17,8 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def joins_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """For plans that run within the block, sides partitioned alike by some of a join's keys are not shuffled again."""
+    return with_defaults(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
