threshold_sweep: count a page's words where they first meet its boxes

Symptom: Sweeping the thresholds over 0.03 GB of words and boxes wrote and read 213 MB of shuffle.
Evidence: The words were shuffled to drop copies (76 MB) and again for the join (74 MB); the other 63 MB moved boxes and counts between block, band and page keys.
Fix: Words and boxes are partitioned by page, and copies are dropped, words joined and counted by box in that partition; empty boxes follow by subtraction. A count over the page key alone finds pages too large for one task, which are still spread by word and band.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 685 -> 540 s, shuffle 3.55 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.39 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 2718 -> 1950 s, shuffle 23.00 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.32 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 668 -> 657 s, shuffle 3.59 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.39 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -4,13 +4,18 @@ Words meet boxes in an equi-join on the page and a horizontal band of it. A long
 many tasks, and a word is compared only with the boxes at its own height.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions.boxes import OCR_PADDING, Box, Padding
 from paperloom.functions.ids import block_id
 from paperloom.functions.times import utc_now
+from paperloom.operators.groups import first_per_group, hot_keys
 from paperloom.schemas import BLOCK_KEY, CORNERS, PAGE_KEY
+from paperloom.settings import joins_in_place
 from paperloom.storage import materialize
 
 # The layout model's classes, by class_id.
@@ -139,49 +144,36 @@ def ocr_coverage(
 def threshold_sweep(
     detections: DataFrame, words: DataFrame, n_steps: int = 16, padding: Padding = OCR_PADDING
 ) -> DataFrame:
-    """What each of ``n_steps`` evenly spaced thresholds from 0 would keep and capture, in one pass over the words.
+    """What each of ``n_steps`` evenly spaced thresholds from 0 would keep and capture, from one join of the words.
 
-    A word stays captured up to the score of its best box, and repeated up to that of the second best. Words in
-    the same boxes fare alike, and are counted together before they meet the thresholds.
+    A word stays captured up to the score of its best box, and repeated up to that of the second best. So words are
+    counted by box, and only these counts meet the thresholds.
     """
-    boxes = confident_detections(detections, threshold=0.0)
-    region = F.struct("score", "block_no", *Box.of().padded(padding).columns())
-    nearby = _in_bands(boxes, padding).groupBy(*_BAND_KEY).agg(
-        F.sort_array(F.collect_list(region), False).alias("nearby")
-    )
-    captors = F.filter("nearby", lambda box: Box.of(box).contains(F.col("x"), F.col("y"))).alias("captors")
-    centres = _word_centres(words).select(*_BAND_KEY, "word_no", "x", "y").distinct()
-    alike = materialize(
-        centres.join(nearby, _BAND_KEY, "left")
-        .select(*PAGE_KEY, captors)
-        .groupBy(*PAGE_KEY, F.col("captors.block_no").alias("blocks"), F.col("captors.score").alias("scores"))
-        .count()
-    )
+    hot = _hot_pages(words)
+    scored = _page_by_page(partial(confident_detections, threshold=0.0), hot, detections)
+    boxes = materialize(scored.select(*BLOCK_KEY, *CORNERS, "score"))
+    centres = _word_centres(words).select(*PAGE_KEY, "y", "word_no", "x")
+    with joins_in_place(words.sparkSession):
+        captured = materialize(_page_by_page(partial(_count_words, padding=padding), hot, boxes, centres))
+    tallies = captured.unionByName(boxes.select("score", F.lit(1).alias("n_blocks")), allowMissingColumns=True)
     each_step = F.posexplode(F.lit([step / n_steps for step in range(n_steps)])).alias("step_no", "threshold")
 
-    def words_above(place: int) -> Column:
-        return F.sum(F.when(F.get("scores", place) > F.col("threshold"), F.col("count")).otherwise(0))
+    def kept(count: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("score") > F.col("threshold"), F.col(count))))
 
-    word_counts = (
-        alike.select("scores", "count", each_step)
+    counts = (
+        tallies.select("*", each_step)
         .groupBy("step_no")
         .agg(
-            words_above(0).alias("n_captured"),
-            words_above(1).alias("n_repeated"),
-            (words_above(0) / F.sum("count")).alias("recall"),
+            kept("n_blocks").alias("n_blocks"),
+            (kept("n_blocks") - kept("n_filled")).alias("n_empty"),
+            kept("n_best").alias("n_captured"),
+            kept("n_second_best").alias("n_repeated"),
+            (kept("n_best") / F.sum("n_best")).alias("recall"),
         )
     )
-    filled = alike.select(*PAGE_KEY, F.explode("blocks").alias("block_no")).distinct().withColumn("filled", F.lit(True))
-    block_counts = (
-        boxes.join(filled, BLOCK_KEY, "left")
-        .select("score", "filled", each_step)
-        .where("score > threshold")
-        .groupBy("step_no")
-        .agg(F.count("*").alias("n_blocks"), F.count_if(F.isnull("filled")).alias("n_empty"))
-    )
     steps = detections.sparkSession.range(1).select(each_step)
-    counted = steps.join(block_counts, "step_no", "left").join(word_counts, "step_no", "left")
-    return counted.fillna(0, ["n_blocks", "n_empty", "n_captured", "n_repeated"])
+    return steps.join(counts, "step_no", "left").fillna(0, ["n_blocks", "n_empty", "n_captured", "n_repeated"])
 
 
 def flatten_boxes(layouts: DataFrame) -> DataFrame:
@@ -204,6 +196,46 @@ def flatten_boxes(layouts: DataFrame) -> DataFrame:
     )
 
 
+def _hot_pages(words: DataFrame) -> list[int]:
+    """The hashes of the pages that have too many words for one task, copies included."""
+    return hot_keys(words.groupBy(*PAGE_KEY).count(), PAGE_KEY)
+
+
+def _page_by_page(work: Callable[..., DataFrame], hot: list[int], *tables: DataFrame) -> DataFrame:
+    """Give ``work`` the tables partitioned by page, so that it can join and group a page's rows where they are.
+
+    The ``hot`` pages go through it apart and without their copies, and are spread by its own finer keys.
+    """
+    is_hot = F.xxhash64(*PAGE_KEY).isin(hot)
+    result = work(*(rows.where(~is_hot).repartition(*PAGE_KEY) for rows in tables))
+    return result.unionByName(work(*(rows.where(is_hot).distinct() for rows in tables))) if hot else result
+
+
+def _count_words(boxes: DataFrame, centres: DataFrame, padding: Padding) -> DataFrame:
+    """For each box that holds a word, its ``score`` and for how many words it is the best and the second best box.
+
+    The words in no box count as the ``n_best`` of a null score.
+    """
+    region = F.struct("score", "block_no", *Box.of().padded(padding).columns())
+    nearby = _in_bands(boxes, padding).groupBy(*_BAND_KEY).agg(
+        F.sort_array(F.collect_list(region), False).alias("nearby")
+    )
+    captors = F.filter("nearby", lambda box: Box.of(box).contains(F.col("x"), F.col("y")))
+    return (
+        # A task holds its words only once: a sort drops their copies, and the join hashes the far fewer boxes.
+        first_per_group(centres, [*PAGE_KEY, "word_no", "x", "y"], ["word_no"])
+        .withColumn("band", _band(F.col("y")))
+        .join(nearby.hint("shuffle_hash"), _BAND_KEY, "left")
+        .select(*PAGE_KEY, F.posexplode_outer(captors).alias("place", "box"))
+        .groupBy(*PAGE_KEY, "box.block_no", "box.score")
+        .agg(
+            F.count_if(F.zeroifnull("place") == 0).alias("n_best"),
+            F.count_if(F.col("place") == 1).alias("n_second_best"),
+        )
+        .select("score", F.isnotnull("block_no").cast("int").alias("n_filled"), "n_best", "n_second_best")
+    )
+
+
 def _band(y: Column) -> Column:
     """The band at a height. The outer bands take in whatever lies beyond them."""
     return F.least(F.greatest(y / _BAND_HEIGHT, F.lit(0)), F.lit(_LAST_BAND)).cast("int")

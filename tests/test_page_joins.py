@@ -1,13 +1,16 @@
 """Work within a page moves the words only once, and takes odd rows as they come. All pages here are made up."""
 
+import math
 from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
 
+from paperloom.operators import groups
 from paperloom.operators.entities import Tagger, gazetteer_tagger
+from paperloom.operators.layout import threshold_sweep
 from paperloom.operators.mentions import locate_mentions
-from paperloom.schemas import OCR_WORDS, PAGE_KEY
+from paperloom.schemas import DETECTIONS, OCR_WORDS, PAGE_KEY
 from paperloom.storage import materialize
 from tests.support import frame, rows, work_of
 
@@ -22,8 +25,48 @@ def many_words(spark) -> DataFrame:
     return materialize(spark.range(40_000).selectExpr(*place, *corners, "if(id % 7 = 0, '', 'w') || id word"))
 
 
-def word(word_no: int, text: str | None, doc_id="d", page_no=0, line_no=0, y=0) -> tuple:
-    return doc_id, page_no, word_no, line_no, 10 * word_no, y, 10 * word_no + 8, y, text, None
+@pytest.fixture(scope="module")
+def many_boxes(spark) -> DataFrame:
+    """Four boxes on each of those pages, with five lines in each."""
+    place = ["'d' doc_id", "int(id DIV 4) page_no", "int(id % 4) block_no"]
+    corners = ["0d x1", "block_no * 250d y1", "1000d x2", "y1 + 230 y2"]
+    return materialize(spark.range(800).selectExpr(*place, *corners, "0 class_id", "float(0.9) score"))
+
+
+@pytest.fixture(params=[100, 2, 0], ids=["no hot page", "some hot pages", "only hot pages"])
+def any_hot_pages(request, monkeypatch):
+    monkeypatch.setattr(groups, "HOT_KEY_ROWS", request.param)
+
+
+def word(word_no: int | None, text: str | None, doc_id="d", page_no=0, line_no=0, y=0) -> tuple:
+    x = 10 * (word_no or 0)
+    return doc_id, page_no, word_no, line_no, x, y, x + 8, y, text, None
+
+
+def box(block_no: int | None, score: float | None, doc_id="d", page_no=0, y2=600) -> tuple:
+    return doc_id, page_no, block_no, 900, 900, 0, 0, 100, y2, None, score
+
+
+def odd_pages() -> tuple[DataFrame, DataFrame]:
+    """Copies, null keys, a number that two words share, pages with only words or boxes, and a box without an edge."""
+    boxes = [
+        *[box(0, 1), box(1, 0.75, y2=100), box(2, None), box(3, math.nan), box(4, 0), box(5, 1, y2=None)] * 2,
+        box(0, 1, doc_id=None),
+        box(0, 1, page_no=None),
+        box(None, 1, page_no=1),
+        box(0, 0.25, page_no=2),
+    ]
+    words = [
+        *[word(0, "a"), word(1, None), word(2, ""), word(3, "b", y=500), word(4, "c", line_no=1)] * 2,
+        word(4, "d", line_no=1, y=300),
+        word(5, "nowhere", y=None),
+        word(0, "lost", doc_id=None),
+        word(0, "lost", page_no=None),
+        word(None, "unnumbered", page_no=1),
+        word(0, "lost", page_no=3),
+        word(0, "lost", doc_id="e"),
+    ]
+    return frame(DETECTIONS, boxes), frame(OCR_WORDS, words)
 
 
 def tagger(max_inline_phrases: int = 10) -> Tagger:
@@ -59,3 +102,23 @@ def test_mentions_among_odd_words(max_inline_phrases):
         ("d", 2, 1, 0, "3", "CARDINAL", 2, 0, 0, 8, 5),
     ]
     assert rows(locate_mentions(frame(OCR_WORDS, []), tagger(max_inline_phrases))) == []
+
+
+def test_a_sweep_shuffles_only_the_centres_of_the_words_and_only_once(many_boxes, many_words):
+    assert times_shuffled(many_words, lambda: rows(threshold_sweep(many_boxes, many_words))) < 0.7
+
+
+@pytest.mark.usefixtures("any_hot_pages")
+def test_a_sweep_over_odd_pages():
+    assert rows(threshold_sweep(*odd_pages(), n_steps=4)) == [
+        (0, 0, 7, 5, 5, 2, 0.5),
+        (1, 0.25, 6, 4, 5, 2, 0.5),
+        (2, 0.5, 6, 4, 5, 2, 0.5),
+        (3, 0.75, 5, 4, 5, 0, 0.5),
+    ]
+
+
+def test_a_sweep_without_words_or_without_boxes():
+    boxes, words = odd_pages()
+    assert rows(threshold_sweep(boxes, words.limit(0), n_steps=1)) == [(0, 0, 7, 7, 0, 0, None)]
+    assert rows(threshold_sweep(boxes.limit(0), words, n_steps=1)) == [(0, 0, 0, 0, 0, 0, 0)]
