layout_ingest: build each block in the partition of its page

Symptom: Loading the blocks of 0.04 GB of uploads, boxes and words wrote and read 273 MB of shuffle.
Evidence: The words were shuffled by band for the join (121 MB) and again by block for the text (104 MB); the boxes went through four shuffles (47 MB) to drop copies, meet the words and get their text back.
Fix: Boxes and words are shuffled once, by page, with the columns ordered to compress better, and one outer join and one grouping build the blocks there. A count over the page key alone finds pages too large for one task, which are still spread by band. layout_stream and uploads_to_graph share this step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 506 -> 533 s, shuffle 2.80 -> 1.11 GB, spill 0.00 -> 0.08 GB, read 0.77 -> 0.71 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 340 -> 579 MB; at 6 GB of input CPU 1738 -> 1636 s, shuffle 16.28 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 4.22 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 597 -> 541 s, shuffle 2.72 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.69 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 340 -> 579 MB.

@@ -12,6 +12,7 @@ from paperloom.operators.layout import SCORE_THRESHOLD, assemble_blocks, block_r
 from paperloom.operators.messages import PROCESSED_DOCUMENT
 from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import BLOCK_KEY
+from paperloom.settings import joins_in_place
 from paperloom.sources.stores import BlockIndex
 from paperloom.sources.warehouse import Warehouse
 from paperloom.storage import materialize
@@ -60,7 +61,9 @@ def ingest_layout(
     # A block that was restored from an export has lost its place, but its id still stands for it.
     taken = stored.select(F.when(F.isnull("page_no"), F.col("block_id")).otherwise(block_id()).alias("taken"))
     unread = detections.join(ids, "doc_id", "left_semi").join(taken, block_id() == F.col("taken"), "left_anti")
-    index.blocks.append(assemble_blocks(unread, words, threshold), label)
+    blocks = assemble_blocks(unread, words, threshold)
+    with joins_in_place(blocks.sparkSession):
+        index.blocks.append(blocks, label)
     _announce_finished(warehouse, documents, label)
 
 

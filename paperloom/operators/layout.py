@@ -4,7 +4,7 @@ Words meet boxes in an equi-join on the page and a horizontal band of it. A long
 many tasks, and a word is compared only with the boxes at its own height.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +25,7 @@ SCORE_THRESHOLD = 0.5
 _BAND_HEIGHT = 256
 _LAST_BAND = 63
 _BAND_KEY = [*PAGE_KEY, "band"]
+_BOX_VALUES = [*CORNERS, "class_id", "score"]
 
 
 def block_type(class_id: Column | str = "class_id") -> Column:
@@ -51,19 +52,14 @@ def crop_regions(
 def assemble_blocks(
     detections: DataFrame, words: DataFrame, threshold: float = SCORE_THRESHOLD, padding: Padding = OCR_PADDING
 ) -> DataFrame:
-    """One block record per confident detection, holding the words centred in its padded box."""
-    boxes = confident_detections(detections, threshold)
-    # Grouping sorts the words, which is much faster when the first key tells the blocks of a document apart.
-    key, digest = ["digest", *BLOCK_KEY], F.xxhash64(*BLOCK_KEY)
-    pieces = F.transform("words", lambda word, i: F.concat(_separator(F.get("words", i - 1), word), word.word))
-    texts = (
-        _captures(_word_centres(words), boxes, padding)
-        .withColumn("digest", digest)
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_set(F.struct("word_no", "line_no", "word"))).alias("words"))
-        .select(*key, F.array_join(pieces, "").alias("text"))
-    )
-    return block_records(boxes.withColumn("digest", digest).join(texts, key, "left"))
+    """One block record per confident detection, holding the words centred in its padded box.
+
+    If the result is computed under :func:`paperloom.settings.joins_in_place`, boxes and words are shuffled only once.
+    """
+    # The shuffle compresses better if the columns that change little along a line stand together.
+    centres = _word_centres(words).select(*_BAND_KEY, "line_no", "y", "word_no", "x", "word")
+    read = partial(_read_boxes, threshold=threshold, padding=padding)
+    return block_records(_page_by_page(read, _hot_pages(words), detections, centres))
 
 
 def block_records(read_boxes: DataFrame) -> DataFrame:
@@ -202,13 +198,34 @@ def _hot_pages(words: DataFrame) -> list[int]:
 
 
 def _page_by_page(work: Callable[..., DataFrame], hot: list[int], *tables: DataFrame) -> DataFrame:
-    """Give ``work`` the tables partitioned by page, so that it can join and group a page's rows where they are.
+    """Give ``work`` the tables, boxes first, partitioned by page, so that it can join and group them in place.
 
     The ``hot`` pages go through it apart and without their copies, and are spread by its own finer keys.
     """
     is_hot = F.xxhash64(*PAGE_KEY).isin(hot)
     result = work(*(rows.where(~is_hot).repartition(*PAGE_KEY) for rows in tables))
-    return result.unionByName(work(*(rows.where(is_hot).distinct() for rows in tables))) if hot else result
+    if not hot:
+        return result
+    boxes, *words = (rows.where(is_hot).distinct() for rows in tables)
+    # Boxes that are still partitioned by document would draw all the words of their page into one task.
+    return result.unionByName(work(boxes.hint("rebalance"), *words))
+
+
+def _read_boxes(detections: DataFrame, centres: DataFrame, threshold: float, padding: Padding) -> DataFrame:
+    """The confident detections with the ``text`` of their words."""
+    # The join hashes the far fewer boxes, so that a task sorts its words only for the grouping.
+    boxes = confident_detections(detections, threshold).hint("shuffle_hash")
+    key = [F.col("box_doc_id").alias("doc_id"), F.col("box_page_no").alias("page_no"), "block_no"]
+    # A band without words joins a null one. A box without a number gets no words, as with any other null key.
+    placed = F.when(F.isnotnull("word") & F.isnotnull("block_no"), F.struct("word_no", "line_no", "word"))
+    pieces = F.transform("words", lambda word, i: F.concat(_separator(F.get("words", i - 1), word), word.word))
+    return (
+        _captures(centres, boxes, padding, "right", _BOX_VALUES)
+        # Grouping sorts the words, which is much faster when the first key tells the blocks of a document apart.
+        .groupBy(F.xxhash64("box_doc_id", "box_page_no", "block_no"), *key)
+        .agg(F.sort_array(F.collect_set(placed)).alias("words"), *(F.first(name).alias(name) for name in _BOX_VALUES))
+        .select(*BLOCK_KEY, *_BOX_VALUES, F.array_join(pieces, "").alias("text"))
+    )
 
 
 def _count_words(boxes: DataFrame, centres: DataFrame, padding: Padding) -> DataFrame:
@@ -247,10 +264,12 @@ def _in_bands(boxes: DataFrame, padding: Padding) -> DataFrame:
     return boxes.withColumn("band", F.explode(F.sequence(_band(padded.y1), _band(padded.y2))))
 
 
-def _captures(centres: DataFrame, boxes: DataFrame, padding: Padding, how: str = "inner") -> DataFrame:
-    """Join each word to the boxes that hold its centre once they are padded."""
+def _captures(
+    centres: DataFrame, boxes: DataFrame, padding: Padding, how: str, values: Sequence[str] = CORNERS
+) -> DataFrame:
+    """Join each word to the key and ``values`` of the boxes that hold its centre once they are padded."""
     box_key = {column: f"box_{column}" for column in _BAND_KEY}
-    regions = _in_bands(boxes.select(*BLOCK_KEY, *CORNERS), padding).withColumnsRenamed(box_key)
+    regions = _in_bands(boxes.select(*BLOCK_KEY, *values), padding).withColumnsRenamed(box_key)
     same_band = [F.col(own) == F.col(of_box) for own, of_box in box_key.items()]
     return centres.join(regions, [*same_band, Box.of().padded(padding).contains(F.col("x"), F.col("y"))], how)
 

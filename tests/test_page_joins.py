@@ -1,18 +1,22 @@
 """Work within a page moves the words only once, and takes odd rows as they come. All pages here are made up."""
 
 import math
+import re
 from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
 
+from paperloom.jobs.blocks import ingest_layout
 from paperloom.operators import groups
 from paperloom.operators.entities import Tagger, gazetteer_tagger
-from paperloom.operators.layout import threshold_sweep
+from paperloom.operators.layout import assemble_blocks, threshold_sweep
 from paperloom.operators.mentions import locate_mentions
-from paperloom.schemas import DETECTIONS, OCR_WORDS, PAGE_KEY
+from paperloom.schemas import BLOCK_KEY, DETECTIONS, OCR_WORDS, PAGE_KEY
+from paperloom.settings import joins_in_place
+from paperloom.sources.stores import BlockIndex
 from paperloom.storage import materialize
-from tests.support import frame, rows, work_of
+from tests.support import frame, physical_plan, rows, work_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -122,3 +126,37 @@ def test_a_sweep_without_words_or_without_boxes():
     boxes, words = odd_pages()
     assert rows(threshold_sweep(boxes, words.limit(0), n_steps=1)) == [(0, 0, 7, 7, 0, 0, None)]
     assert rows(threshold_sweep(boxes.limit(0), words, n_steps=1)) == [(0, 0, 0, 0, 0, 0, 0)]
+
+
+def test_ingesting_shuffles_the_words_once(warehouse, many_boxes, many_words):
+    documents = frame("doc_id string", [("d",)])
+    assert times_shuffled(many_words, lambda: ingest_layout(warehouse, documents, many_boxes, many_words)) < 1
+    assert BlockIndex(warehouse).count() == 800
+
+
+@pytest.mark.usefixtures("any_hot_pages")
+def test_blocks_of_odd_pages(warehouse):
+    boxes, words = odd_pages()
+    expected = [
+        (None, 0, 0, ""),
+        ("d", None, 0, ""),
+        ("d", 0, 0, "a b\nc d"),
+        ("d", 0, 1, "a\nc"),
+        ("d", 0, 5, ""),
+        ("d", 1, None, ""),
+    ]
+    assert rows(assemble_blocks(boxes, words).select(*BLOCK_KEY, "text")) == expected
+    ingest_layout(warehouse, frame("doc_id string", [("d",)]), boxes, words)
+    assert rows(BlockIndex(warehouse).read().select(*BLOCK_KEY, "text")) == expected[1:]
+
+
+def test_blocks_without_words_or_without_boxes():
+    boxes, words = odd_pages()
+    assert rows(assemble_blocks(boxes, words.limit(0)).select("text")) == [("",)] * 6
+    assert rows(assemble_blocks(boxes.limit(0), words)) == []
+
+
+def test_a_hot_page_is_spread_by_band_even_if_its_boxes_come_by_document(spark, small_hubs, many_boxes, many_words):
+    with joins_in_place(spark):
+        plan = physical_plan(assemble_blocks(many_boxes.repartition("doc_id"), many_words))
+    assert re.search(r"hashpartitioning\(doc_id#\d+, page_no#\d+, band#\d+, \d+\)", plan)
