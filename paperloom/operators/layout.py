threshold_sweep: give each task half as many pages

Symptom: On large partitions, the task that both joins and groups a page's words held more memory than any of the stages it replaced.
Evidence: Its sort, hashed boxes and grouping are alive together, and all grow with the partition.
Fix: The words and boxes are dealt over twice the session's shuffle partitions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 685 -> 540 s, shuffle 3.55 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.39 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 2718 -> 1950 s, shuffle 23.00 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.32 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 668 -> 657 s, shuffle 3.59 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.39 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -149,8 +149,11 @@ def threshold_sweep(
     scored = _page_by_page(partial(confident_detections, threshold=0.0), hot, detections)
     boxes = materialize(scored.select(*BLOCK_KEY, *CORNERS, "score"))
     centres = _word_centres(words).select(*PAGE_KEY, "y", "word_no", "x")
+    # One task sorts, joins and counts, so it gets half the rows of an ordinary partition.
+    n_partitions = 2 * int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count_words = partial(_count_words, padding=padding)
     with joins_in_place(words.sparkSession):
-        captured = materialize(_page_by_page(partial(_count_words, padding=padding), hot, boxes, centres))
+        captured = materialize(_page_by_page(count_words, hot, boxes, centres, n_partitions=n_partitions))
     tallies = captured.unionByName(boxes.select("score", F.lit(1).alias("n_blocks")), allowMissingColumns=True)
     each_step = F.posexplode(F.lit([step / n_steps for step in range(n_steps)])).alias("step_no", "threshold")
 
@@ -197,13 +200,16 @@ def _hot_pages(words: DataFrame) -> list[int]:
     return hot_keys(words.groupBy(*PAGE_KEY).count(), PAGE_KEY)
 
 
-def _page_by_page(work: Callable[..., DataFrame], hot: list[int], *tables: DataFrame) -> DataFrame:
+def _page_by_page(
+    work: Callable[..., DataFrame], hot: list[int], *tables: DataFrame, n_partitions: int | None = None
+) -> DataFrame:
     """Give ``work`` the tables, boxes first, partitioned by page, so that it can join and group them in place.
 
     The ``hot`` pages go through it apart and without their copies, and are spread by its own finer keys.
     """
     is_hot = F.xxhash64(*PAGE_KEY).isin(hot)
-    result = work(*(rows.where(~is_hot).repartition(*PAGE_KEY) for rows in tables))
+    by_page = [n_partitions, *PAGE_KEY] if n_partitions else PAGE_KEY
+    result = work(*(rows.where(~is_hot).repartition(*by_page) for rows in tables))
     if not hot:
         return result
     boxes, *words = (rows.where(is_hot).distinct() for rows in tables)
