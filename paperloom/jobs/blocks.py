layout_ingest: give each task half as many pages

Symptom: On large partitions, the task that both joins and groups a page's words held more memory than any of the stages it replaced.
Evidence: Its sort, hashed boxes and grouping are alive together, and all grow with the partition.
Fix: The load starts from twice the session's shuffle partitions, which adaptive execution still merges for small loads.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 506 -> 533 s, shuffle 2.80 -> 1.11 GB, spill 0.00 -> 0.08 GB, read 0.77 -> 0.71 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 340 -> 579 MB; at 6 GB of input CPU 1738 -> 1636 s, shuffle 16.28 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 4.22 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 597 -> 541 s, shuffle 2.72 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.69 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 340 -> 579 MB.

@@ -12,7 +12,7 @@ from paperloom.operators.layout import SCORE_THRESHOLD, assemble_blocks, block_r
 from paperloom.operators.messages import PROCESSED_DOCUMENT
 from paperloom.operators.uploads import accepted_uploads
 from paperloom.schemas import BLOCK_KEY
-from paperloom.settings import joins_in_place
+from paperloom.settings import joins_in_place, with_defaults
 from paperloom.sources.stores import BlockIndex
 from paperloom.sources.warehouse import Warehouse
 from paperloom.storage import materialize
@@ -62,7 +62,11 @@ def ingest_layout(
     taken = stored.select(F.when(F.isnull("page_no"), F.col("block_id")).otherwise(block_id()).alias("taken"))
     unread = detections.join(ids, "doc_id", "left_semi").join(taken, block_id() == F.col("taken"), "left_anti")
     blocks = assemble_blocks(unread, words, threshold)
-    with joins_in_place(blocks.sparkSession):
+    spark = blocks.sparkSession
+    # One task joins and groups, so it gets half the rows of an ordinary partition. Small loads are still merged.
+    n_partitions = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    smaller_tasks = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions)}
+    with joins_in_place(spark), with_defaults(spark, smaller_tasks):
         index.blocks.append(blocks, label)
     _announce_finished(warehouse, documents, label)
 
